@@ -22,6 +22,11 @@ def cell_corner(degrees: Column | str, size: Column | float = CELL_SIZE) -> Colu
 
 
 def cell_step(corner: Column | str, size: float = CELL_SIZE) -> Column:
-    """A corner's place along its axis in whole cells; null if too far out to have neighbours."""
+    """A corner's place along its axis, in whole cells.
+
+    Corners so far off the globe that doubles cannot tell adjacent cells apart are scattered by a hash,
+    which leaves them next to nothing but themselves.
+    """
     steps = as_column(corner) / size
-    return F.when(F.abs(steps) < _WHOLE / 4, F.rint(steps).cast("long"))
+    scattered = F.shiftright(F.xxhash64(corner), 12)
+    return F.when(F.abs(steps) < _WHOLE / 4, F.rint(steps).cast("long")).otherwise(scattered)

@@ -101,13 +101,9 @@ def with_origin(
     Two cell-weeks are linked if they are one of the (weeks, rows, columns) ``offsets`` apart.
     """
     steps = [F.floor(F.unix_date("week_start") / 7), cell_step("lat_grid"), cell_step("lon_grid")]
-    indexed = cell_weeks.withColumns(dict(zip(_AXES, steps)))
-    on_grid = F.isnotnull("_y") & F.isnotnull("_x")
-    pieces = materialize(_tile_pieces(indexed.where(on_grid), offsets, tile))
+    pieces = materialize(_tile_pieces(cell_weeks.withColumns(dict(zip(_AXES, steps))), offsets, tile))
 
     partner = F.min("node").over(Window.partitionBy(*CELL_WEEK)).alias("partner")
     links = pieces.where("_on_border").select("node", partner).where("node != partner")
     merged = pieces.where("_at_home").join(smallest_reachable(links), "node", "left")
-    connected = merged.select(*cell_weeks.columns, F.coalesce("partner", "node").alias("origin"))
-    alone = indexed.where(~on_grid).select(*cell_weeks.columns, F.struct(*CELL_WEEK).alias("origin"))
-    return connected.unionByName(alone)
+    return merged.select(*cell_weeks.columns, F.coalesce("partner", "node").alias("origin"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import total
-from cellweek.operators.frames import overall, typed_values
+from cellweek.operators.frames import overall, typed_values, with_a_row_for_each
 from cellweek.operators.ordering import running_totals
 from cellweek.operators.profiling import value_counts
 from cellweek.spec import MODEL_INPUTS, FeatureSpec
@@ -68,9 +68,12 @@ def feature_drift(features: DataFrame, spec: FeatureSpec = MODEL_INPUTS) -> Data
     )
     numeric = F.col("input_column").isin(*spec.numeric)
     distance = F.when(numeric, F.max(up_to_value)).otherwise(F.sum(at_value) / 2)
-    return ranked.groupBy("input_column").agg(
-        F.when(numeric, "numeric").otherwise("categorical").alias("kind"),
+    figures = ranked.groupBy("input_column").agg(
         *(F.count_if(F.col(split) > 0).alias(f"{split}_values") for split in splits),
         # Summing many shares can overshoot 1 by a rounding error.
         F.when(distance > 1, 1.0).otherwise(distance).alias("distance"),
     )
+    sizes = ["train_values", "test_values"]
+    return with_a_row_for_each(figures, "input_column", spec.names, sizes).select(
+        "input_column", F.when(numeric, "numeric").otherwise("categorical").alias("kind"), *sizes, "distance"
+    )

@@ -7,10 +7,9 @@ from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import dominant, first_by
 from cellweek.functions.dates import week_label
-from cellweek.operators.frames import overall, require_columns
+from cellweek.operators.frames import overall, require_columns, with_a_row_for_each
 from cellweek.operators.history import earlier_in_cell, fill_quiet_weeks, with_history
-from cellweek.operators.hotspots import hotspot_threshold, label_against, label_hotspots
-from cellweek.sources.inputs import small_table
+from cellweek.operators.hotspots import hotspot_threshold, label_against
 from cellweek.spec import CELL, CELL_WEEK, FIRST_TEST_YEAR, HISTORY, MODEL_INPUTS, REPORT_DETAILS
 
 # Features that are a cell-week's most frequent value, and the report columns they come from.
@@ -92,9 +91,9 @@ def snapshot_table(first_reports: DataFrame, first_test_year: int = FIRST_TEST_Y
     return rows.select(*CELL_WEEK, "week", "row_id", *REPORT_DETAILS, "hotspot", "split")
 
 
-def sort_chronologically(snapshots: DataFrame) -> DataFrame:
+def sort_chronologically(snapshots: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """Order rows by week, then by the first report's date and hour."""
-    return snapshots.orderBy("week_start", "year", "month", "day", "hour", *CELL)
+    return snapshots.orderBy(*within, "week_start", "year", "month", "day", "hour", *CELL)
 
 
 def forecast_inputs(profiles: DataFrame, weeks_ahead: int = 0) -> DataFrame:
@@ -131,9 +130,8 @@ def split_summary(rows: DataFrame, subsets: Sequence[str] = ("train", "test")) -
         F.min("week_start").alias("first_week"),
         F.max("week_start").alias("last_week"),
     )
-    expected = small_table(rows.sparkSession, [[name] for name in (*subsets, "all")], "subset string")
-    complete = expected.join(figures.drop("split"), "subset", "left")
-    return complete.fillna(0, ["row_count", "hotspots", "non_hotspots"])
+    counts = ["row_count", "hotspots", "non_hotspots"]
+    return with_a_row_for_each(figures.drop("split"), "subset", [*subsets, "all"], counts)
 
 
 def balanced_class_weights(train: DataFrame) -> DataFrame:

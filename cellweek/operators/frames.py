@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweek.errors import ValidationError
+from cellweek.sources.inputs import small_table
 
 SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
 
@@ -60,6 +61,14 @@ def stack_tables(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, tables)
 
 
+def with_a_row_for_each(
+    figures: DataFrame, name: str, values: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    """Complete a grouped result: groups without input rows get zero ``counts`` and other nulls."""
+    expected = small_table(figures.sparkSession, [[value] for value in values], f"{name} string")
+    return expected.join(figures, name, "left").fillna(0, list(counts))
+
+
 def overall(table: DataFrame, aggregate: Column) -> Column:
     """One aggregate of a whole table, as a value that any row can use."""
     return table.agg(aggregate).scalar()

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from cellweek.functions.aggregates import heaviest, total
 from cellweek.functions.dates import report_time
 from cellweek.functions.text import is_missing, null_if_missing, to_number
-from cellweek.operators.frames import evaluate_once, fan_out, stack_tables
+from cellweek.operators.frames import evaluate_once, fan_out, stack_tables, with_a_row_for_each
 from cellweek.operators.ordering import running_totals
-from cellweek.sources.inputs import small_table
 
 
 def missing_as_null(table: DataFrame) -> DataFrame:
@@ -35,12 +34,6 @@ def value_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return values.groupBy("column_name", "value").count()
 
 
-def _for_every_column(figures: DataFrame, names: Sequence[str], counts: list[str]) -> DataFrame:
-    """Give columns without any value a row too, with zero counts."""
-    expected = small_table(figures.sparkSession, [[name] for name in names], "column_name string")
-    return expected.join(figures, "column_name", "left").fillna(0, counts)
-
-
 def table_overview(table: DataFrame) -> DataFrame:
     """Each column's type, and how many of its values are missing and present."""
     present = F.array(*(F.count(f"`{name}`") for name in table.columns))
@@ -68,7 +61,7 @@ def describe_categorical(table: DataFrame) -> DataFrame:
         heaviest("value", "count").alias("top_value"),
         F.max("count").alias("top_count"),
     )
-    return _for_every_column(figures, names, ["value_count", "distinct_count"])
+    return with_a_row_for_each(figures, "column_name", names, ["value_count", "distinct_count"])
 
 
 def column_profile(table: DataFrame) -> DataFrame:
@@ -123,7 +116,7 @@ def describe_numeric(table: DataFrame, names: Sequence[str]) -> DataFrame:
         *(_interpolated(level / 100).alias(f"p{level}") for level in (25, 50, 75)),
         F.max("value").alias("maximum"),
     )
-    return _for_every_column(figures, names, ["value_count"])
+    return with_a_row_for_each(figures, "column_name", names, ["value_count"])
 
 
 def date_parse_audit(table: DataFrame, source: str = "date_occ") -> DataFrame:

@@ -23,16 +23,15 @@ def export_splits(
     workspace: Workspace, name: str, rows: DataFrame, spec: FeatureSpec, in_time_order: bool = False
 ) -> None:
     """Publish the inputs and the labels of both splits, paired by key, and the list of inputs."""
-    inputs = [name for name in spec.names if name not in CELL_WEEK]
-    writes = []
-    for split in ("train", "test"):
-        chosen = rows.where(F.col("split") == split)
-        if in_time_order:
-            chosen = features.sort_chronologically(chosen)
-        for part, columns in (("inputs", inputs), ("labels", ["hotspot"])):
-            table = workspace.table(f"{name}_{split}_{part}")
-            writes.append(partial(table.replace, chosen.select(*CELL_WEEK, *columns)))
-    side_by_side(workspace.spark, writes)
+    if in_time_order:
+        rows = features.sort_chronologically(rows, within=["split"])
+    parts = {"inputs": [column for column in spec.names if column not in CELL], "labels": ["hotspot"]}
+
+    def publish(part: str) -> None:
+        keyed = rows.select(*CELL_WEEK, *parts[part], "split")
+        workspace.table(f"{name}_{part}").replace(keyed, partition_by=["split"])
+
+    side_by_side(workspace.spark, [partial(publish, part) for part in parts])
     workspace.document(f"{name}_input_names").write(spec.names)
 
 

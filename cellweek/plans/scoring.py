@@ -11,7 +11,7 @@ from cellweek.models.classifiers import HotspotModel
 from cellweek.operators import predictions, requests
 from cellweek.operators.frames import spread_over_cores
 from cellweek.operators.rules import enforce, refused, sound, violations
-from cellweek.plans.training import saved_forest
+from cellweek.plans.training import saved_features, saved_forest
 from cellweek.sources.inputs import read_table
 from cellweek.sources.scratch import materialize
 from cellweek.sources.workspace import Table, Workspace

@@ -5,7 +5,10 @@ from pathlib import Path
 
 import pytest
 
+from cellweek.models.classifiers import HotspotModel
+from cellweek.plans.stages import run_all_stages
 from cellweek.session import build_session
+from cellweek.sources.workspace import Workspace
 from tests import tables
 
 
@@ -44,3 +47,16 @@ def empty_data(tmp_path_factory) -> str:
 @pytest.fixture
 def out_dir(tmp_path) -> str:
     return str(tmp_path / "out")
+
+
+@pytest.fixture(scope="session")
+def trained(spark, medium_data, tmp_path_factory) -> Workspace:
+    """A workspace in which the whole chain has run."""
+    folder = str(tmp_path_factory.mktemp("trained"))
+    run_all_stages(spark, medium_data, folder)
+    return Workspace(spark, folder)
+
+
+@pytest.fixture(scope="session")
+def forest(trained) -> HotspotModel:
+    return HotspotModel.load(trained.model("random_forest"))

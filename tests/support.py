@@ -1,10 +1,15 @@
 """Comparing results, and running under other session settings."""
 
 from contextlib import contextmanager
+from itertools import count
 from math import isclose
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pytest
+
+from cellweek.sources.workspace import Table
 
 DUCKDB_TYPES = {
     "bigint": "BIGINT",
@@ -38,6 +43,23 @@ def settings(spark, changes):
             spark.conf.set(name, value)
 
 
+@contextmanager
+def crash_at_write(table_name, after=0, once_written=False, expecting="made-up crash"):
+    """Expect the block to die at a table's next write, or at the one ``after`` so many others."""
+    write = Table._write
+    earlier_writes = count()
+
+    def write_or_crash(table, *arguments):
+        if not table.folder.path.endswith(f"/{table_name}") or next(earlier_writes) < after:
+            return write(table, *arguments)
+        if once_written:
+            write(table, *arguments)
+        raise RuntimeError("made-up crash")
+
+    with patch.object(Table, "_write", write_or_crash), pytest.raises(Exception, match=expecting):
+        yield
+
+
 def duckdb_over(data_dir):
     """A connection in which every table of the folder is a view."""
     connection = duckdb.connect()
