@@ -3,10 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellweek.functions.text import as_column
+from cellweek.functions.text import as_column, quoted
 
-WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
-MONTHS = [
+WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+MONTHS = (
     "January",
     "February",
     "March",
@@ -19,27 +19,26 @@ MONTHS = [
     "October",
     "November",
     "December",
-]
+)
 
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
 _REPORT_TIME = rf"(\d\d?)/(\d\d?)/({_YEAR}) (0?[1-9]|1[0-2])(:[0-5]?\d:[0-5]?\d) [AaPp][Mm]"
 
 
-def report_time(text: Column | str) -> Column:
+def report_time(name: str) -> Column:
     """The time in ``M/D/YYYY h:m:s AM`` text; null for other layouts and impossible dates."""
+    text = quoted(name)
     # Reordering into ISO form and casting is faster than pattern parsing, and has no zone gaps.
-    iso = F.regexp_replace(text, rf"(?s)\A(?:{_REPORT_TIME}\z|.*)", "$3-$1-$2 $4$5")
-    on_the_dial = iso.try_cast("timestamp_ntz")
-    afternoon = F.substring(text, -2, 1).isin("P", "p").cast("int")
-    reads_twelve = (F.hour(on_the_dial) == 12).cast("int")
-    return on_the_dial + (afternoon - reads_twelve) * F.expr("INTERVAL 12 HOURS")
+    iso = rf"regexp_replace({text}, r'(?s)\A(?:{_REPORT_TIME}\z|.*)', '$3-$1-$2 $4$5')"
+    half_days = f"int(contains({text}, 'P') OR contains({text}, 'p')) - int(contains({text}, ' 12:'))"
+    return F.expr(f"try_cast({iso} AS timestamp_ntz) + ({half_days}) * INTERVAL 12 HOURS")
 
 
-def log_time(text: Column | str) -> Column:
+def log_time(name: str) -> Column:
     """The time in text that is exactly a real ``YYYY-MM-DD HH:MM:SS``, else null."""
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A{_ISO_DATE} \d\d:\d\d:\d\d\z"), text).try_cast("timestamp_ntz")
+    exact = rf"{quoted(name)} RLIKE r'\A{_ISO_DATE} \d\d:\d\d:\d\d\z'"
+    return F.expr(f"try_cast(if({exact}, {quoted(name)}, NULL) AS timestamp_ntz)")
 
 
 def whole_seconds(time: Column | str) -> Column:
@@ -48,32 +47,31 @@ def whole_seconds(time: Column | str) -> Column:
     return time - F.make_dt_interval(secs=F.extract(F.lit("second"), time) % 1)
 
 
-def clock_hour(hhmm: Column | str) -> Column:
+def clock_hour(name: str) -> Column:
     """The hour in unpadded HHMM text, of which only the digits count; null unless 0 to 23."""
-    digits = F.regexp_replace(hhmm, "[^0-9]+", "")
-    hour = F.substring(F.lpad(F.nullif(digits, F.lit("")), 4, "0"), 1, 2).cast("int")
-    return F.when(hour <= 23, hour)
+    digits = f"nullif(regexp_replace({quoted(name)}, '[^0-9]+', ''), '')"
+    # Looking the number up among the valid hours checks its range without reading it twice.
+    return F.expr(f"get(sequence(0, 23), int(left(lpad({digits}, 4, '0'), 2)))")
 
 
-def weekday_name(day: Column | str) -> Column:
+def weekday_name(name: str) -> Column:
     """The full English name of the day of the week."""
-    return F.get(F.lit(WEEKDAYS), F.weekday(day))
+    return F.expr(f"get(array{WEEKDAYS}, weekday({quoted(name)}))")
 
 
-def month_number(name: Column | str) -> Column:
+def month_number(name: str) -> Column:
     """1 to 12 for an exact English month name, else null."""
-    return F.nullifzero(F.array_position(F.lit(MONTHS), as_column(name))).cast("int")
+    return F.expr(f"int(nullif(array_position(array{MONTHS}, {quoted(name)}), 0))")
 
 
-def monday_of(time: Column | str) -> Column:
+def monday_of(name: str) -> Column:
     """The Monday on or before a date or time."""
-    return F.trunc(as_column(time).cast("date"), "week")
+    return F.expr(f"trunc(date({quoted(name)}), 'week')")
 
 
-def week_label(monday: Column | str) -> Column:
+def week_label(monday: str) -> Column:
     """A week as ``YYYY-MM-DD/YYYY-MM-DD``, Monday to Sunday."""
-    monday = as_column(monday)
-    return F.concat(monday.cast("string"), F.lit("/"), F.date_add(monday, 6).cast("string"))
+    return F.expr(f"concat(string({quoted(monday)}), '/', string(date_add({quoted(monday)}, 6)))")
 
 
 def label_start(label: Column | str) -> Column:

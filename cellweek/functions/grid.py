@@ -3,30 +3,30 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from cellweek.functions.text import as_column
+from cellweek.functions.text import quoted
 from cellweek.spec import CELL_SIZE
 
 # From here on a double has no fraction left to round away.
-_WHOLE = float(2**52)
+_WHOLE = 2**52
 
 
-def cell_corner(degrees: Column | str, size: Column | float = CELL_SIZE) -> Column:
+def cell_corner(degrees: str, size: float = CELL_SIZE) -> Column:
     """The south or west edge of a coordinate's cell, to four decimals.
 
     The division is binary, so 34.05 falls in cell 34.04. For the same reason a corner must never
     be snapped a second time.
     """
-    steps = as_column(degrees) / size
-    corner = F.rint(F.floor(steps) * size * 1e4) / 1e4
-    return F.when(F.abs(steps) < _WHOLE, corner).otherwise(steps * size)
+    side = f"{float(size)}D"
+    steps = f"{quoted(degrees)} / {side}"
+    return F.expr(f"if(abs({steps}) < {_WHOLE}, rint(floor({steps}) * {side} * 1e4) / 1e4, {steps} * {side})")
 
 
-def cell_step(corner: Column | str, size: float = CELL_SIZE) -> Column:
+def cell_step(corner: str, size: float = CELL_SIZE) -> Column:
     """A corner's place along its axis, in whole cells.
 
     Corners so far off the globe that doubles cannot tell adjacent cells apart are scattered by a hash,
     which leaves them next to nothing but themselves.
     """
-    steps = as_column(corner) / size
+    steps = F.col(corner) / size
     scattered = F.shiftright(F.xxhash64(corner), 12)
     return F.when(F.abs(steps) < _WHOLE / 4, F.rint(steps).cast("long")).otherwise(scattered)

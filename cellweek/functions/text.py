@@ -4,10 +4,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Texts that stand for an absent value in exported files.
-MISSING_TOKENS = ["", "NA", "N/A", "NULL", "null", "None", "NaN", "nan"]
+MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "None", "NaN", "nan")
 
 # A plain cast would also accept "1d", "0x1p3" and "Infinity".
-_DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
+_DECIMAL = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
 
 _WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
@@ -17,23 +17,26 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
-def is_missing(text: Column | str) -> Column:
+def quoted(name: str) -> str:
+    """A column name in the form that is safe inside SQL, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def is_missing(name: str) -> Column:
     """True for null and for the missing-value tokens; never null."""
-    return F.coalesce(as_column(text).isin(MISSING_TOKENS), F.lit(True))
+    return F.expr(f"coalesce({quoted(name)} IN {MISSING_TOKENS}, true)")
 
 
-def null_if_missing(text: Column | str) -> Column:
+def null_if_missing(name: str) -> Column:
     """The text unchanged, or null if it stands for an absent value."""
-    text = as_column(text)
-    return F.when(~text.isin(MISSING_TOKENS), text)
+    return F.expr(f"if({quoted(name)} IN {MISSING_TOKENS}, NULL, {quoted(name)})")
 
 
-def to_number(text: Column | str) -> Column:
+def to_number(name: str) -> Column:
     """The finite double that decimal text spells, else null."""
-    text = as_column(text)
-    value = F.when(text.rlike(_DECIMAL), text).try_cast("double")
+    value = f"try_cast(if({quoted(name)} RLIKE r'{_DECIMAL}', {quoted(name)}, NULL) AS double)"
     # Adding zero times the value changes only an overflow to infinity, which becomes NaN.
-    return F.nanvl(value + value * 0.0, F.lit(None))
+    return F.expr(f"nanvl({value} + {value} * 0, NULL)")
 
 
 def strip(text: Column | str) -> Column:

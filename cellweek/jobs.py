@@ -23,6 +23,7 @@ from cellweek.plans import (
     stages,
     steps,
     training,
+    trends,
 )
 from cellweek.streaming import predictions as prediction_streams
 from cellweek.streaming import reports as report_streams
@@ -33,6 +34,7 @@ JOB_MODULES = [
     profiling,
     hotspots,
     spatial,
+    trends,
     exploration,
     features,
     training,

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweek.functions.kernels import pool_starts
@@ -86,10 +86,8 @@ def apply_calibration(scores: DataFrame, steps: DataFrame, groups: Sequence[str]
 
     A score below a model's first step gets that step's value; an unknown model gives null.
     """
-    first_step = F.isnull(F.lag("probability").over(Window.partitionBy(*groups).orderBy("probability")))
-    starts = steps.withColumn(
-        "probability", F.when(first_step, float("-inf")).otherwise(F.col("probability"))
-    )
+    floors = steps.groupBy(*groups).agg(F.min("calibrated").alias("calibrated"))
+    starts = steps.unionByName(floors.withColumn("probability", F.lit(float("-inf"))))
     # Steps sort before the scores that equal them. Equal scores may go to different tasks.
     spread = scores.withColumn("_spread", F.xxhash64(*scores.columns))
     timeline = spread.unionByName(starts, allowMissingColumns=True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import total
 from cellweek.functions.dates import clock_hour, report_time, weekday_name
-from cellweek.functions.text import as_column, null_if_missing, to_number
+from cellweek.functions.text import null_if_missing, quoted, to_number
 from cellweek.operators.frames import evaluate_once, overall, require_columns
 from cellweek.spec import REPORT_DETAILS, REPORT_FIELDS, UNKNOWN_CODE, UNKNOWN_TEXT
 
@@ -48,10 +48,9 @@ def coerce_numeric(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return table.withColumns({name: to_number(name) for name in names})
 
 
-def has_coordinates(lat: Column | str = "lat", lon: Column | str = "lon") -> Column:
+def has_coordinates(lat: str = "lat", lon: str = "lon") -> Column:
     """Whether both numbers are present and non-zero; exports write 0 for an unknown place."""
-    lat, lon = (F.nanvl(as_column(degrees), F.lit(0.0)) for degrees in (lat, lon))
-    return F.coalesce((lat != 0) & (lon != 0), F.lit(False))
+    return F.expr(f"coalesce(nanvl({quoted(lat)}, 0) != 0 AND nanvl({quoted(lon)}, 0) != 0, false)")
 
 
 def filter_valid_coordinates(reports: DataFrame) -> DataFrame:
@@ -70,11 +69,9 @@ def fill_defaults(
 
 def clean_incidents(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the raw reports and drop those without a place. Repeats and the ``keep`` columns stay."""
-    needed = ["row_id", *REPORT_FIELDS, *keep]
-    require_columns(raw, needed, "raw reports")
+    require_columns(raw, ["row_id", *REPORT_FIELDS, *keep], "raw reports")
     return (
-        raw.select(*needed)
-        .transform(parse_event_time)
+        raw.transform(parse_event_time)
         .transform(coerce_numeric, ["lat", "lon"])
         .transform(evaluate_once, "occurred_at", "lat", "lon")
         .transform(filter_valid_coordinates)
@@ -89,7 +86,8 @@ def clean_incidents(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 def without_coordinates(raw: DataFrame) -> DataFrame:
     """The raw reports that cleaning drops, unchanged."""
-    return raw.where(~has_coordinates(to_number("lat"), to_number("lon")))
+    numbers = raw.withColumns({"_lat": to_number("lat"), "_lon": to_number("lon")})
+    return evaluate_once(numbers, "_lat", "_lon").where(~has_coordinates("_lat", "_lon")).drop("_lat", "_lon")
 
 
 def cleaning_report(raw: DataFrame, clean: DataFrame) -> DataFrame:

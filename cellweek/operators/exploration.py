@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import heaviest, percentage
 from cellweek.functions.dates import WEEKDAYS
-from cellweek.operators.frames import fan_out, stack_tables, typed_values
+from cellweek.operators.frames import stack_tables, typed_values
 from cellweek.operators.hotspots import label_hotspots
 from cellweek.operators.joins import lookup_join
 from cellweek.operators.ordering import top_per_group

@@ -22,6 +22,7 @@ DOMINANT_SOURCES = {
     "dominant_premise": "premise",
 }
 
+PROFILE_SOURCES = [*CELL_WEEK, "row_id", "year", "month", *DOMINANT_SOURCES.values()]
 KEYED_INPUTS = [*CELL_WEEK, *(name for name in MODEL_INPUTS.names if name not in CELL)]
 FEATURE_COLUMNS = [*KEYED_INPUTS, "incident_count", "hotspot", "split"]
 
@@ -53,8 +54,7 @@ def cell_week_profiles(placed: DataFrame) -> DataFrame:
     Incidents that are labelled already pass on their count and label. There is one shuffle, in which
     tasks send value frequencies rather than reports, so a hot cell is no burden.
     """
-    needed = [*CELL_WEEK, "row_id", "year", "month", *DOMINANT_SOURCES.values()]
-    require_columns(placed, needed, "incidents")
+    require_columns(placed, PROFILE_SOURCES, "incidents")
     if "hotspot" in placed.columns:
         figures = [F.max(name).alias(name) for name in ("incident_count", "hotspot")]
     else:

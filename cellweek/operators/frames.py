@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweek.errors import ValidationError
+from cellweek.functions.text import quoted
 from cellweek.sources.inputs import small_table
 
 SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
@@ -25,8 +26,8 @@ def evaluate_once(table: DataFrame, *names: str) -> DataFrame:
     Spark pushes a filter below a projection by copying the column's expression into every
     condition that mentions it. It pushes nothing through a generator, even one of a single row.
     """
-    others = [f"`{name}`" for name in table.columns if name not in names]
-    return table.selectExpr(*others, f"inline(array(struct({', '.join(names)})))")
+    listed = ", ".join(map(quoted, names))
+    return table.selectExpr(f"* EXCEPT ({listed})", f"inline(array(struct({listed})))")
 
 
 def named(columns: Mapping[str, Column]) -> list[Column]:

@@ -20,14 +20,14 @@ def week_bucket(incidents: DataFrame, time: str = "occurred_at") -> DataFrame:
     return with_monday.withColumn("week", week_label("week_start"))
 
 
-def snap_to_grid(incidents: DataFrame, size: Column | float = CELL_SIZE) -> DataFrame:
+def snap_to_grid(incidents: DataFrame, size: float = CELL_SIZE) -> DataFrame:
     """Add the south-west corner of the incident's cell."""
     return incidents.withColumns(
         {"lat_grid": cell_corner("lat", size), "lon_grid": cell_corner("lon", size)}
     )
 
 
-def in_cell_weeks(incidents: DataFrame, size: Column | float = CELL_SIZE) -> DataFrame:
+def in_cell_weeks(incidents: DataFrame, size: float = CELL_SIZE) -> DataFrame:
     """The dated incidents, each with its week and cell."""
     return snap_to_grid(week_bucket(incidents.where(F.isnotnull("occurred_at"))), size)
 
@@ -88,12 +88,13 @@ def hotspot_summary(cell_weeks: DataFrame) -> DataFrame:
     return cell_weeks.agg(*figures)
 
 
-def hotspot_sensitivity(
-    incidents: DataFrame, sizes: Sequence[float], percentiles: Sequence[int]
-) -> DataFrame:
+def hotspot_sensitivity(placed: DataFrame, sizes: Sequence[float], percentiles: Sequence[int]) -> DataFrame:
     """What the labelling would be for each cell size and percentile, from one pass over incidents."""
-    sized = incidents.select("*", fan_out({"cell_size": size} for size in sizes))
-    counts = in_cell_weeks(sized, F.col("cell_size")).groupBy("cell_size", *CELL_WEEK).count()
+    grids = fan_out(
+        {"cell_size": size, "lat_grid": cell_corner("lat", size), "lon_grid": cell_corner("lon", size)}
+        for size in sizes
+    )
+    counts = placed.select("week_start", grids).groupBy("cell_size", *CELL_WEEK).count()
     opens_cell = F.row_number().over(Window.partitionBy("cell_size", *CELL).orderBy("week_start"))
     # From here on a grid is only its histogram: how many cell-weeks have each count.
     histogram = (

@@ -1,62 +1,29 @@
-"""Keeping the feature table equal to a full rebuild while reports arrive in loads.
-
-A most frequent value cannot be updated from the previous winner alone, so each load leaves tallies:
-how often each value occurred in each cell-week. Tallies of different loads simply add up.
-"""
+"""Finding the rows of a stored feature table that a load of reports changes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cellweek.functions.aggregates import first_by, heaviest
-from cellweek.operators.features import (
-    DOMINANT_SOURCES,
-    FEATURE_COLUMNS,
-    drop_incomplete_rows,
-    temporal_split,
-)
-from cellweek.operators.frames import typed_values
+from cellweek.operators.features import FEATURE_COLUMNS, drop_incomplete_rows, temporal_split
 from cellweek.operators.history import with_history
 from cellweek.operators.hotspots import label_against
-from cellweek.spec import CELL, CELL_WEEK, MODEL_INPUTS
-
-_TALLY_KEY = [*CELL_WEEK, "column_name", "number", "text"]
+from cellweek.operators.joins import lookup_join
+from cellweek.sources.scratch import materialize
+from cellweek.spec import CELL, CELL_WEEK
 
 
-def _summed(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*_TALLY_KEY).agg(
-        F.sum("count").alias("count"),
-        F.min("row_id").alias("row_id"),
-        *(first_by(name).alias(name) for name in ("year", "month")),
-    )
-
+def with_earlier_incidents(arrived: DataFrame, earlier: DataFrame, profiles: DataFrame) -> DataFrame:
+    """The newly arrived incidents, and the earlier ones that share a cell-week with any of them.
 
-def value_tallies(placed: DataFrame) -> DataFrame:
-    """Per cell-week, feature and value: its frequency, and its first report's id, year and month."""
-    values = typed_values(placed, DOMINANT_SOURCES)
-    return _summed(placed.select(*CELL_WEEK, "row_id", "year", "month", F.lit(1).alias("count"), values))
-
-
-def profiles_from_tallies(tallies: DataFrame) -> DataFrame:
-    """What ``cell_week_profiles`` would give for all the reports behind the tallies."""
-    winners = [
-        heaviest(
-            F.when(
-                F.col("column_name") == name,
-                F.col("text" if name in MODEL_INPUTS.categorical else "number"),
-            ),
-            "count",
-        ).alias(name)
-        for name in DOMINANT_SOURCES
-    ]
-    return (
-        _summed(tallies.repartition(*CELL_WEEK))
-        .groupBy(*CELL_WEEK)
-        .agg(
-            F.expr(f"sum(count) div {len(DOMINANT_SOURCES)} AS incident_count"),
-            *(first_by(name).alias(name) for name in ("year", "month")),
-            *winners,
-        )
+    A most frequent value cannot be updated from the previous winner, so such a cell-week must be voted
+    on again. ``profiles`` are those of the earlier incidents.
+    """
+    touched = arrived.select(*CELL_WEEK).distinct()
+    sizes = profiles.select(*CELL_WEEK, F.col("incident_count").alias("count"))
+    reopened = materialize(sizes.join(touched, CELL_WEEK, "left_semi"))
+    companions = lookup_join(
+        earlier, reopened.drop("count"), CELL_WEEK, "left_semi", spread_by="row_id", key_sizes=reopened
     )
+    return arrived.unionByName(companions)
 
 
 def feature_changes(
@@ -68,7 +35,8 @@ def feature_changes(
     threshold has moved past a row's count.
     """
     cells = touched.select(*CELL).distinct()
-    weeks = with_history(label_against(profiles.join(cells, CELL, "left_semi"), threshold))
+    affected = profiles if stored is None else profiles.join(cells, CELL, "left_semi")
+    weeks = with_history(label_against(affected, threshold))
     rebuilt = temporal_split(drop_incomplete_rows(weeks)).select(*FEATURE_COLUMNS)
     if stored is None:
         return rebuilt.withColumn("change", F.lit("inserted"))

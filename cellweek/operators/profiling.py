@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import heaviest, total
 from cellweek.functions.dates import report_time
-from cellweek.functions.text import is_missing, null_if_missing, to_number
+from cellweek.functions.text import is_missing, null_if_missing, quoted, to_number
 from cellweek.operators.frames import evaluate_once, fan_out, stack_tables, with_a_row_for_each
 from cellweek.operators.ordering import running_totals
 
 
 def missing_as_null(table: DataFrame) -> DataFrame:
     """Turn missing-value tokens and NaN into null in every column."""
-    texts = {name: null_if_missing(f"`{name}`") for name in text_columns(table)}
+    texts = {name: null_if_missing(name) for name in text_columns(table)}
     floats = {
-        name: F.nanvl(f"`{name}`", F.lit(None))
+        name: F.nanvl(quoted(name), F.lit(None))
         for name, kind in table.dtypes
         if kind in ("float", "double")
     }
@@ -30,13 +30,13 @@ def text_columns(table: DataFrame) -> list[str]:
 
 def value_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """(column_name, value, count) for columns of one type, all in a single pass."""
-    values = table.unpivot([], [f"`{name}`" for name in names], "column_name", "value")
+    values = table.unpivot([], list(map(quoted, names)), "column_name", "value")
     return values.groupBy("column_name", "value").count()
 
 
 def table_overview(table: DataFrame) -> DataFrame:
     """Each column's type, and how many of its values are missing and present."""
-    present = F.array(*(F.count(f"`{name}`") for name in table.columns))
+    present = F.array(*(F.count(quoted(name)) for name in table.columns))
     counts = missing_as_null(table).agg(F.count("*").alias("row_count"), present.alias("present"))
     per_column = fan_out(
         {"column_name": name, "data_type": kind, "present_count": F.get("present", index)}
@@ -73,7 +73,7 @@ def column_profile(table: DataFrame) -> DataFrame:
 def duplicate_row_count(table: DataFrame, ignore: Sequence[str] = ("row_id",)) -> DataFrame:
     """One row on how many rows merely repeat another; missing values equal each other."""
     content = missing_as_null(table.drop(*ignore))
-    groups = content.groupBy(*(f"`{name}`" for name in content.columns))
+    groups = content.groupBy(F.struct(*map(quoted, content.columns)))
     return groups.agg(F.count("*").alias("_copies")).agg(
         total("_copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
@@ -140,7 +140,7 @@ def preview_rows(table: DataFrame, rows: int = 5, order: str = "row_id") -> Data
         ]
     )
     position = F.row_number().over(Window.partitionBy("side").orderBy(order))
-    return ends.select("side", position.alias("position"), *(f"`{name}`" for name in table.columns))
+    return ends.select("side", position.alias("position"), *map(quoted, table.columns))
 
 
 def reporting_delay(placed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from cellweek.functions.dates import MONTHS, WEEKDAYS, monday_of, month_number, whole_seconds
 from cellweek.functions.records import json_members, json_strings, last_member
 from cellweek.functions.text import to_number
+from cellweek.operators.cleaning import coerce_numeric
 from cellweek.operators.frames import evaluate_once, require_columns
 from cellweek.operators.rules import violations, with_problems
 from cellweek.spec import CELL, HISTORY, MODEL_INPUTS, OUTPUTS, FeatureSpec
@@ -38,7 +39,7 @@ def review_requests(requests: DataFrame) -> DataFrame:
         )
         for name, (_, lowest, highest) in FORM_NUMBERS.items()
     } | {
-        name: F.when(F.col(name).isin(known), None).otherwise("unknown_name")
+        name: F.when(F.col(name).isin(*known), None).otherwise("unknown_name")
         for name, known in FORM_NAMES.items()
     }
     return with_problems(requests.withColumns(numbers), rules).drop(*numbers)
@@ -69,9 +70,10 @@ def review_calls(calls: DataFrame, spec: FeatureSpec = MODEL_INPUTS) -> DataFram
     """Read each call's JSON ``payload`` into typed inputs, a ``status`` and its ``offending_keys``."""
     require_columns(calls, ["call_id", "payload"], "scoring calls")
     members = F.col("members")
-    numbers = {name: to_number(last_member(members, name)) for name in spec.numeric}
+    numerals = {name: last_member(members, name) for name in spec.numeric}
     parsed = evaluate_once(calls.withColumn("members", json_members("payload")), "members")
-    typed = parsed.withColumns(numbers | json_strings("payload", spec.categorical))
+    texts = parsed.withColumns(numerals | json_strings("payload", spec.categorical))
+    typed = coerce_numeric(texts, spec.numeric)
 
     keys, inputs = F.map_keys(members), F.lit(list(spec.names))
     unreadable = F.array(*(F.when(F.isnull(name), name) for name in spec.numeric))

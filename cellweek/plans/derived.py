@@ -5,17 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cellweek.operators import cleaning, features, history, hotspots
-from cellweek.operators.frames import require_columns, spread_over_cores
+from cellweek.operators.frames import spread_over_cores
 from cellweek.sources.inputs import read_reports
 from cellweek.sources.scratch import materialize
-from cellweek.spec import CELL_SIZE, REPORT_DETAILS, REPORT_FIELDS
+from cellweek.spec import CELL_SIZE, REPORT_DETAILS
 
 
 def raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw reports, ready for parsing on all cores."""
-    raw = read_reports(spark, data_dir)
-    require_columns(raw, REPORT_FIELDS, "raw reports")
-    return spread_over_cores(raw, "lat", "lon")
+    return spread_over_cores(read_reports(spark, data_dir), "row_id")
 
 
 def incidents(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:

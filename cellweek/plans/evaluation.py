@@ -70,7 +70,8 @@ def calibrate_scores(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """Learn and save each model's mapping from inflated scores to realistic probabilities."""
     points = materialize(calibration.score_points(_scores(spark, data_dir), MODEL))
     steps = Workspace(spark, out_dir).table("calibration_steps")
-    return calibration.apply_calibration(points, steps.replace(calibration.fit_isotonic(points, MODEL)), MODEL)
+    saved = steps.replace(calibration.fit_isotonic(points, MODEL))
+    return calibration.apply_calibration(points, saved, MODEL)
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,7 @@ def hotspot_sensitivity(
     percentiles: Sequence[int] = (50, 75, 90),
 ) -> DataFrame:
     """Show how the hotspots respond to other cell sizes and percentiles."""
-    return hotspots.hotspot_sensitivity(derived.incidents(spark, data_dir), cell_sizes, percentiles)
+    return hotspots.hotspot_sensitivity(derived.placed_incidents(spark, data_dir), cell_sizes, percentiles)
 
 
 def repeat_report_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweek.operators import amendments, cleaning, hotspots, increments
-from cellweek.operators.features import FEATURE_COLUMNS
+from cellweek.operators.features import FEATURE_COLUMNS, PROFILE_SOURCES, cell_week_profiles
 from cellweek.operators.rules import refused, sound
 from cellweek.plans import derived
 from cellweek.sources.inputs import read_reports, read_table
@@ -67,41 +67,47 @@ def relabel_after_amendments(
 
 
 class FeatureStore:
-    """A stored feature table that takes in named loads of raw reports."""
+    """A stored feature table that takes in named loads of raw reports.
+
+    A load passes through three tables: the cleaned incidents, the cell-week profiles and the features.
+    Each remembers the loads that it has seen, so a stopped load resumes where it was.
+    """
 
     def __init__(self, workspace: Workspace):
-        self.tallies = workspace.table("feature_store/tallies")
+        self.incidents = workspace.table("feature_store/incidents")
         self.profiles = workspace.table("feature_store/profiles", CELL_WEEK)
         self.features = workspace.table("feature_store/features", CELL_WEEK)
 
     def loads(self) -> list[str]:
-        """The names of the loads whose reports have been counted, oldest first."""
-        return self.tallies.batches()
+        """The names of the loads whose reports have been taken in, oldest first."""
+        return self.incidents.batches()
 
     def apply(self, load: str, raw: DataFrame) -> None:
-        """Count a load's reports unless that name was applied before, and update the features."""
-        self.catch_up()
+        """Take in a load's reports unless that name was applied before, and update the features."""
         placed = hotspots.in_cell_weeks(cleaning.clean_incidents(raw))
-        self.tallies.append(increments.value_tallies(placed), load)
+        self.incidents.append(placed.select(*PROFILE_SOURCES), load)
         self.catch_up()
 
     def catch_up(self) -> None:
-        """Carry any counted load through to the features, such as one that was stopped halfway."""
-        finished = self.features.batches()
-        for load in (name for name in self.loads() if name not in finished):
-            touched = self.tallies.read_batch(load).select(*CELL_WEEK).distinct()
-            tallies = self.tallies.read()
-            if self.profiles.exists():
-                tallies = tallies.join(touched, CELL_WEEK, "left_semi")
-            self.profiles.upsert(increments.profiles_from_tallies(tallies), load)
-
-            profiles = self.profiles.read()
-            threshold = hotspots.hotspot_threshold(profiles).first()[0]
-            stored = self.features.read() if self.features.exists() else None
-            changes = increments.feature_changes(
-                stored, profiles, self.profiles.read_batch(load), threshold
-            )
-            self.features.upsert(changes.withColumn("load", F.lit(load)), load)
+        """Carry every load that was taken in through to the features."""
+        loads = self.loads()
+        for number in range(len(self.features.batches()), len(loads)):
+            self._update_profiles(loads[number], loads[:number])
+            self._update_features(loads[number])
+
+    def _update_profiles(self, load: str, earlier_loads: list[str]) -> None:
+        affected = self.incidents.read_batches(load)
+        if earlier_loads:
+            earlier = self.incidents.read_batches(*earlier_loads)
+            affected = increments.with_earlier_incidents(affected, earlier, self.profiles.read())
+        self.profiles.upsert(cell_week_profiles(affected), load)
+
+    def _update_features(self, load: str) -> None:
+        profiles = self.profiles.read()
+        threshold = hotspots.hotspot_threshold(profiles).first()[0]
+        stored = self.features.read() if self.features.exists() else None
+        changes = increments.feature_changes(stored, profiles, self.profiles.read_batches(load), threshold)
+        self.features.upsert(changes.withColumn("load", F.lit(load)), load)
 
     def read(self) -> DataFrame:
         """The feature table, with the ``change`` that the latest load made to each row."""

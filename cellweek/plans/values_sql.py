@@ -4,7 +4,9 @@ MISSING = "('', 'NA', 'N/A', 'NULL', 'null', 'None', 'NaN', 'nan')"
 CELL = "lat_grid, lon_grid"
 KEY = f"week_start, {CELL}"
 HISTORY = "lag_1, lag_2, lag_3, rolling_4, total_previous"
-INPUTS = f"year, month, day_of_week, hour, area, area_name, {CELL}, dominant_category, dominant_premise, {HISTORY}"
+INPUTS = (
+    f"year, month, day_of_week, hour, area, area_name, {CELL}, dominant_category, dominant_premise, {HISTORY}"
+)
 NUMERIC_INPUTS = f"year, month, hour, area, {CELL}, {HISTORY}".split(", ")
 CATEGORICAL_INPUTS = ["day_of_week", "area_name", "dominant_category", "dominant_premise"]
 RAW_FIELDS = "date_occ, time_occ, area, area_name, category_code, category, premise, lat, lon"

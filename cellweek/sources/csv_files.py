@@ -77,10 +77,7 @@ def read_incidents_csv(spark: SparkSession, path: str, multi_line: bool = True)
         raise ValidationError(f"{path} lacks the columns {absent}")
     return with_file_positions(scanned).select(
         F.col("position").alias("row_id"),
-        *(
-            null_if_missing(f"`{header}`").alias(REPORT_HEADERS.get(header, header))
-            for header in scanned.columns
-        ),
+        *(null_if_missing(header).alias(REPORT_HEADERS.get(header, header)) for header in scanned.columns),
     )
 
 

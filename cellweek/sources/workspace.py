@@ -121,10 +121,11 @@ class Table(Output):
         untouched = rows.join(changes.select(*key), key, "left_anti")
         return newest.drop("_age").unionByName(untouched)
 
-    def read_batch(self, batch: str) -> DataFrame:
-        """The rows that one named batch brought."""
-        write = {write.batch: write for write in self.writes()}[batch]
-        return self.spark.read.schema(self._schema(write)).parquet(write.path)
+    def read_batches(self, *batches: str) -> DataFrame:
+        """The rows that the named batches brought."""
+        writes = {write.batch: write for write in self.writes()}
+        chosen = [writes[batch] for batch in batches]
+        return self.spark.read.schema(self._schema(chosen[0])).parquet(*(write.path for write in chosen))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
         """The stored rows within the range that ``rows`` spans in the first key column.

@@ -114,7 +114,7 @@ def stream_hotspot_alerts(
                 both = earliest.unionByName(known).select(*CELL_WEEK, F.inline("arrivals"))
                 earliest = earliest_arrivals(both, threshold)
             evidence.upsert(earliest, batch)
-        alerts.upsert(alerts_from(evidence.read_batch(batch), threshold), batch)
+        alerts.upsert(alerts_from(evidence.read_batches(batch), threshold), batch)
 
     reports = _placed_stream(spark, data_dir).select(*CELL_WEEK, *_ARRIVAL)
     run_stream(reports, workspace, "alerts", apply_batch, every=every)

@@ -29,6 +29,8 @@ from cellweek.plans import (
     steps_sql,
     training,
     training_sql,
+    trends,
+    trends_sql,
 )
 from cellweek.streaming import predictions as prediction_streams
 from cellweek.streaming import predictions_sql as prediction_streams_sql
@@ -60,6 +62,10 @@ EXACT_JOBS = {
     spatial.hotspot_streaks: spatial_sql.HOTSPOT_STREAKS,
     spatial.hotspot_regions: spatial_sql.HOTSPOT_REGIONS,
     spatial.hotspot_episodes: spatial_sql.HOTSPOT_EPISODES,
+    trends.hotspot_transitions: trends_sql.HOTSPOT_TRANSITIONS,
+    trends.cell_week_surges: trends_sql.CELL_WEEK_SURGES,
+    trends.patrol_hit_rates: trends_sql.PATROL_HIT_RATES,
+    trends.label_maturity: trends_sql.LABEL_MATURITY,
     exploration.exploration_report: exploration_sql.CHART_BARS,
     exploration.counts_by_year: exploration_sql.CELL_WEEKS_BY_YEAR,
     exploration.counts_by_weekday: exploration_sql.CELL_WEEKS_BY_WEEKDAY,

@@ -281,6 +281,7 @@ def _scores(dice):
 def _importances(dice):
     names = [f"num__{name}" for name in MODEL_INPUTS.names] + [f"cat__area_name_{name}" for name in NAMES]
     names += [" num__hour\t", "week", "cat__week_start_x", "cat__week_x", "num__hotspot", "cat__x_hotspot"]
+    weights = ["0", "-0.0", "-1", "2e-3", " .5", "10"]
     for line_id in range(600):
         forest_id = dice.mostly(0, range(1, 16), 0.7)
         faults = 0.1 if forest_id > 11 else 0
@@ -288,7 +289,7 @@ def _importances(dice):
             "line_id": line_id,
             "forest_id": forest_id,
             "feature": dice.mostly(dice.choice(names), [" \t", " NA ", *ABSENT], faults),
-            "importance": dice.mostly(dice.choice(["0", "-0.0", "-1", "2e-3", " .5", "10"]), NOT_NUMBERS, faults),
+            "importance": dice.mostly(dice.choice(weights), NOT_NUMBERS, faults),
         }
 
 

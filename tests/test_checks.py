@@ -68,7 +68,8 @@ def test_disagreeing_cell_weeks_are_found(spark):
     monday = date(2024, 1, 1)
     rows = [(monday, 1.0, 2, 0)] * 2 + [(monday, 2.0, 2, 0), (monday, 2.0, 2, 1), (None, 2.0, None, None)]
     rows += [(monday, 3.0, 1, 0), (monday, 3.0, 5, 0), (monday, 3.0, 5, 0)]
-    labelled = spark.createDataFrame(rows, "week_start date, lat_grid double, incident_count long, hotspot int")
+    schema = "week_start date, lat_grid double, incident_count long, hotspot int"
+    labelled = spark.createDataFrame(rows, schema)
     found = operators.check_group_consistency(labelled.withColumn("lon_grid", F.lit(0.0))).collect()
     assert [(row.lat_grid, *row[3:]) for row in sorted(found)] == [(2.0, 2, 1, 2, 2, 2), (3.0, 3, 2, 1, 1, 5)]
 

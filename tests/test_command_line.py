@@ -16,7 +16,8 @@ def test_help_says_what_every_job_does(capsys):
 
 def test_parameters_reach_the_job_and_its_result_is_kept(spark, small_data, out_dir, capsys):
     lifted = ["--set", "area=null", "--set", "dates=null", "--set", "probability=[0, 0.2]"]
-    main(["filter_history", small_data, "--cores", "8", "--out", out_dir, "--set", "label=NOT A HOTSPOT", *lifted])
+    label = ["--set", "label=NOT A HOTSPOT"]
+    main(["filter_history", small_data, "--cores", "8", "--out", out_dir, *label, *lifted])
     rows = Workspace(spark, out_dir).table("results/filter_history").read().collect()
     assert all(row.prediction_label == "NOT A HOTSPOT" and row.probability <= 0.2 for row in rows)
     assert len({row.area_name for row in rows}) > 1 and "position" in capsys.readouterr().out
@@ -25,7 +26,8 @@ def test_parameters_reach_the_job_and_its_result_is_kept(spark, small_data, out_
 def test_saving_jobs_get_the_output_folder(spark, small_data, out_dir):
     main(["history_dashboard", small_data, "--cores", "8", "--out", out_dir])
     workspace = Workspace(spark, out_dir)
-    assert all(workspace.table(f"dashboard/{name}").exists() for name in ("headline", "histogram", "trend", "map"))
+    for panel in ("headline", "histogram", "trend", "map"):
+        assert workspace.table(f"dashboard/{panel}").exists()
 
 
 def test_an_unknown_parameter_is_refused(small_data, capsys):

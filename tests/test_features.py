@@ -19,7 +19,7 @@ from tests.tables import report, write_tables
 @pytest.fixture
 def one_cell_with_gaps(tmp_path):
     counts = {0: 2, 1: 5, 3: 1, 4: 7, 5: 3, 9: 4}
-    days = [date(2023, 11, 27) + timedelta(weeks=week) for week, count in counts.items() for _ in range(count)]
+    days = [date(2023, 11, 27) + timedelta(weeks=week) for week in counts for _ in range(counts[week])]
     unusable = [report(100, lat="0"), report(101, date_occ="pending")]
     return write_tables(tmp_path, incident_reports=[*(report(*pair) for pair in enumerate(days)), *unusable])
 

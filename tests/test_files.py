@@ -46,7 +46,8 @@ def test_a_csv_export_cleans_like_the_parquet_table(spark, tmp_path, line_end):
 def test_row_ids_follow_file_order_across_splits_and_files(spark, tmp_path):
     write_export(tmp_path / "b.csv", [report(at) for at in range(301, 2001)])
     write_export(tmp_path / "a.csv", [report(at) for at in range(1, 301)])
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"}):
+    tiny_splits = {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"}
+    with settings(spark, tiny_splits):
         raw = read_incidents_csv(spark, str(tmp_path), multi_line=False).collect()
     assert sorted((row.row_id, int(row["Rpt. No"])) for row in raw) == [(at, at) for at in range(1, 2001)]
 
@@ -78,8 +79,9 @@ def test_any_text_survives_the_history_export_in_order(spark, tmp_path, out_dir)
     # Made-up values built from everything that CSV readers and writers treat specially.
     texts = ["".join(dice.choices('a ,"\\\n\r\t#\0é😀﻿', k=dice.randint(1, 5))) for _ in range(3000)]
     history = [record(at, area_name=text) for at, text in enumerate(texts)]
+    data = write_tables(tmp_path, prediction_history=history)
     with settings(spark, LIKE_A_CLUSTER):
-        read_back = predictions.export_history_csv(spark, write_tables(tmp_path, prediction_history=history), out_dir)
+        read_back = predictions.export_history_csv(spark, data, out_dir)
     assert [row.area_name for row in sorted(read_back.collect(), key=lambda row: row.position)] == texts
 
     files = exported_files(spark, out_dir, "prediction_history")

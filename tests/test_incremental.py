@@ -34,7 +34,8 @@ def test_amendments_merge_alike_in_any_batches(spark, awkward_data, tmp_path, ou
 
 def test_a_stopped_merge_keeps_the_table_and_an_older_upsert_stays_overruled(spark, tmp_path, out_dir):
     withdrawal = amendment(1, 1, "2024-02-01", "withdraw")
-    first = write_tables(tmp_path / "1", incident_reports=[report(1), report(2)], report_amendments=[withdrawal])
+    reports = [report(1), report(2)]
+    first = write_tables(tmp_path / "1", incident_reports=reports, report_amendments=[withdrawal])
     late = [amendment(2, 1, "2024-01-01"), amendment(3, 2, "2024-01-01")]
     second = write_tables(tmp_path / "2", report_amendments=late)
     maintenance.merge_report_amendments(spark, first, out_dir)
@@ -57,10 +58,11 @@ def test_relabelling_moves_counts_and_the_threshold_once(spark, tmp_path, out_di
     assert [row.change for row in sorted(changed)] == ["relabelled", "recounted", "vanished", "appeared"]
     assert maintenance.relabel_after_amendments(spark, data, out_dir).isEmpty()
     stored = sorted(Workspace(spark, out_dir).table("cell_weeks").read().collect())
-    assert [(row.lat_grid, row.incident_count, row.hotspot) for row in stored] == [(1, 2, 1), (2, 1, 0), (4, 1, 0)]
+    labels = {row.lat_grid: (row.incident_count, row.hotspot) for row in stored}
+    assert labels == {1: (2, 1), 2: (1, 0), 4: (1, 0)}
 
 
-@pytest.mark.parametrize("table", ["tallies", "profiles", "features"])
+@pytest.mark.parametrize("table", ["incidents", "profiles", "features"])
 def test_a_stopped_load_counts_no_report_twice(spark, awkward_data, out_dir, table):
     with crash_at_write(table, after=1):
         maintenance.refresh_feature_table(spark, awkward_data, out_dir)

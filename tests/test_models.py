@@ -63,7 +63,8 @@ def test_one_class_cannot_be_learnt(spark, small_data, label):
 def test_logistic_regression_minimises_the_stated_loss(spark, awkward_data):
     prepared = TrainingSet.prepare(derived.feature_rows(spark, awkward_data))
     fitted = fit_logistic_regression(prepared).classifier
-    inputs, labels, weights = map(np.array, zip(*((x.toArray(), y, w) for x, y, w in prepared.matrix.collect())))
+    rows = [(row.features.toArray(), row.label, row.weight) for row in prepared.matrix.collect()]
+    inputs, labels, weights = map(np.array, zip(*rows))
     coefficients = fitted.coefficients.toArray()
     errors = weights * (1 / (1 + np.exp(-(inputs @ coefficients + fitted.intercept))) - labels)
     gradient = np.r_[inputs.T @ errors + coefficients, errors.sum()]
@@ -142,7 +143,8 @@ def test_finished_stages_are_skipped_and_counted(spark, medium_data, trained):
 def test_a_stopped_chain_names_the_stage_and_resumes_there(spark, awkward_data, out_dir):
     with crash_at_write("features_labels", expecting="stage build_feature_table failed"):
         stages.run_all_stages(spark, awkward_data, out_dir)
-    summary = {row.stage: row.row_count for row in stages.run_all_stages(spark, awkward_data, out_dir).collect()}
+    resumed = stages.run_all_stages(spark, awkward_data, out_dir).collect()
+    summary = {row.stage: row.row_count for row in resumed}
     workspace = Workspace(spark, out_dir)
     assert [len(workspace.table(name).writes()) for name in ("labelled_incidents", "features")] == [1, 2]
     assert summary["build_feature_table"] == len(sql_rows(awkward_data, features_sql.FEATURE_TABLE))
@@ -178,7 +180,8 @@ def test_tuning_chooses_on_the_validation_year(spark, small_data, out_dir):
     assert [row for row in rows if row.chosen or row.test_auc] == [best]
     refitted = HotspotModel.load(workspace.model("tuned_forest"))
     assert refitted.classifier.getMaxDepth() == best.max_depth
-    assert best.test_auc == pytest.approx(pairwise_auc(refitted.score(held_out(workspace)).collect(), "probability"))
+    scored = refitted.score(held_out(workspace)).collect()
+    assert best.test_auc == pytest.approx(pairwise_auc(scored, "probability"))
 
 
 def test_the_backtest_grows_year_by_year_and_resumes(spark, medium_data, trained):
@@ -213,7 +216,7 @@ def test_the_forecast_ranks_every_established_cell(spark, awkward_data, out_dir)
 
     workspace = Workspace(spark, out_dir)
     assert workspace.table(f"forecasts/{rows[0].week_start}").read().count() == len(rows)
-    ((threshold,),) = sql_rows(awkward_data, f"SELECT DISTINCT threshold FROM ({features_sql.FORECAST_TABLE})")
+    ((threshold,),) = sql_rows(awkward_data, f"SELECT max(threshold) FROM ({features_sql.FORECAST_TABLE})")
     assert HotspotModel.load(workspace.model("forecast")).threshold == threshold
 
 

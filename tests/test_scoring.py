@@ -77,10 +77,12 @@ def test_calls_get_the_first_status_that_applies(spark, tmp_path, out_dir, model
         (payload(["year"], hotspot=None), "leakage", ["hotspot"]),
         (payload(["hour"], HOUR=1), "missing_input", ["hour"]),
         (payload(client={"hotspot": 1}, year="x"), "unexpected_input", ["client"]),
-        (payload(year=None, hour=True, area=[1], lag_1="NaN"), "not_numeric", ["year", "hour", "area", "lag_1"]),
+        (payload(year=None, hour=True), "not_numeric", ["year", "hour"]),
+        (payload(area=[1], lag_1="NaN"), "not_numeric", ["area", "lag_1"]),
         (payload()[:-1] + ', "lag_2": 1e999}', "not_numeric", ["lag_2"]),
     ]
-    calls = [{"call_id": at, "called_at": datetime(2024, 1, 1), "payload": case[0]} for at, case in enumerate(cases)]
+    sent = datetime(2024, 1, 1)
+    calls = [{"call_id": at, "called_at": sent, "payload": case[0]} for at, case in enumerate(cases)]
     data = write_tables(tmp_path, api_requests=calls, form_requests=[request(1)])
     replies = sorted(scoring.score_api_requests(spark, data, out_dir, model_dir).collect())
     assert [row.status for row in replies] == [status for _, status, _ in cases]
@@ -111,14 +113,15 @@ def test_the_stream_answers_like_the_batch_job(spark, awkward_data, tmp_path, ou
     batch = scoring.score_form_requests(spark, awkward_data, model_dir=model_dir)
     assert_same_rows(scored.collect(), batch.select(*scored.columns).collect())
     faults = Counter(row[0] for row in sql_rows(awkward_data, checks_sql.REQUEST_VIOLATIONS))
-    rejected = statuses.where("status = 'rejected' AND probability IS NULL").select("request_id", "bad_fields")
-    assert_same_rows(rejected.collect(), faults.items())
+    rejected = statuses.where("status = 'rejected' AND probability IS NULL")
+    assert_same_rows(rejected.select("request_id", "bad_fields").collect(), faults.items())
 
 
 def test_scoring_the_feature_table_agrees_with_training(spark, medium_data, trained):
     answers = scoring.score_hotspots(spark, medium_data, trained.path).where("split = 'test'").collect()
     expected = sorted(trained.table("random_forest_test_scores").read().collect())
-    assert [row.probability for row in sorted(answers)] == pytest.approx([row[-1] for row in expected], abs=1e-6)
+    served = [row.probability for row in sorted(answers)]
+    assert served == pytest.approx([row.probability for row in expected], abs=1e-6)
 
 
 def test_new_answers_continue_the_history(spark, awkward_data, out_dir, model_dir):

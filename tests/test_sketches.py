@@ -59,7 +59,7 @@ def test_busiest_locations(spark, data):
 
 def test_busiest_locations_once_the_sketch_overflows(spark):
     place = F.when(F.rand(1) < 0.3, F.floor(F.pow(F.rand(2), 3) * 2000)).otherwise(F.col("id") + 2000)
-    incidents = spark.range(600_000, numPartitions=4).select((place / 7).alias("lat"), F.lit(-1e-5).alias("lon"))
+    incidents = spark.range(600_000, numPartitions=4).withColumns({"lat": place / 7, "lon": F.lit(-1e-5)})
     exact = {row[:2]: row[2] for row in incidents.groupBy("lat", "lon").count().collect()}
     reported = sketches.approx_busiest_locations(incidents).collect()
     assert len(reported) > 20

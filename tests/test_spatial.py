@@ -77,5 +77,6 @@ def test_a_cell_far_off_the_grid_stands_alone(spark):
 
 def test_a_long_shuffled_chain_collapses_to_its_smallest_node(spark):
     chain = random.Random(6).sample(range(300), 300)
-    links = spark.createDataFrame([sorted(pair)[::-1] for pair in zip(chain, chain[1:])], "node int, partner int")
+    pairs = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
+    links = spark.createDataFrame(pairs, "node int, partner int")
     assert sorted(map(tuple, smallest_reachable(links).collect())) == [(node, 0) for node in range(1, 300)]
