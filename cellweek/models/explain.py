@@ -11,7 +11,7 @@ from cellweek.errors import ValidationError
 from cellweek.functions.kernels import path_contributions
 from cellweek.models.classifiers import HotspotModel
 from cellweek.operators.evaluation import roc_auc
-from cellweek.operators.frames import overall, spread_over_cores
+from cellweek.operators.frames import overall, spread_over_cores, with_a_row_for_each
 from cellweek.operators.ordering import number_rows
 from cellweek.sources.scratch import materialize
 from cellweek.spec import CELL_WEEK, SEED
@@ -45,15 +45,16 @@ def shuffled_copies(rows: DataFrame, names: Sequence[str], seed: int = SEED) ->
 
 def permutation_importance(model: HotspotModel, test: DataFrame, seed: int = SEED) -> DataFrame:
     """How far the ROC AUC drops when each input is shuffled; all copies are scored in one pass."""
-    scored = model.score(shuffled_copies(test, model.encoder.spec.names, seed))
+    names = model.encoder.spec.names
+    scored = model.score(shuffled_copies(test, names, seed))
     areas = materialize(roc_auc(scored.withColumnRenamed("hotspot", "actual"), ["input_column"]))
-    is_intact = F.col("input_column") == _INTACT
+    intact = overall(areas.where(F.col("input_column") == _INTACT), F.max("roc_auc"))
     return (
-        areas.where(~is_intact)
+        with_a_row_for_each(areas, "input_column", names, ["positives", "negatives"])
         .select(
             "input_column",
             F.expr("positives + negatives AS test_rows"),
-            overall(areas.where(is_intact), F.max("roc_auc")).alias("intact_auc"),
+            intact.alias("intact_auc"),
             F.col("roc_auc").alias("shuffled_auc"),
         )
         .withColumn("auc_drop", F.col("intact_auc") - F.col("shuffled_auc"))

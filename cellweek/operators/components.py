@@ -1,7 +1,7 @@
 """Connected components of cell-weeks, however large one of them grows.
 
 Space and time are cut into tiles that overlap by one step, and each tile is solved in a task. Only
-the pieces that meet in an overlap are then merged, with the large-star/small-star rounds of Kiveris
+the pieces that meet in an overlap are then merged, with the large-star/small-star passes of Kiveris
 et al., "Connected Components in MapReduce and Beyond" (2014).
 """
 
@@ -19,8 +19,8 @@ from cellweek.operators.joins import lookup_join
 from cellweek.sources.scratch import materialize
 from cellweek.spec import CELL_WEEK
 
-# Weeks, rows and columns per tile. A task holds at most 513 x 49 x 49 cell-weeks, about 1.2 million.
-TILE = (512, 48, 48)
+# A distance or an extent, in (weeks, rows, columns).
+Steps = tuple[int, int, int]
 
 _AXES = ["_t", "_y", "_x"]
 _PIECE = ["_piece_week", "_piece_lat", "_piece_lon"]
@@ -36,7 +36,7 @@ def _with_smallest_partner(pairs: DataFrame) -> DataFrame:
     )
 
 
-def _star_round(links: DataFrame) -> DataFrame:
+def _star_pass(links: DataFrame) -> DataFrame:
     """Rewire links, which point from a node to a smaller partner, towards the smallest nearby node."""
     node, partner, smallest = F.col("node"), F.col("partner"), F.col("smallest")
     both_ways = links.select(
@@ -63,17 +63,16 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     """From (node, smaller partner) links, pair every node with the smallest that it can reach."""
     links = materialize(links.distinct())
     while not _forms_stars(links):
-        links = materialize(_star_round(links))
+        links = materialize(_star_pass(links))
     return links
 
 
-def _tile_pieces(
-    located: DataFrame, offsets: list[tuple[int, int, int]], tile: tuple[int, int, int]
-) -> DataFrame:
+def _tile_pieces(located: DataFrame, offsets: list[Steps], tile: Steps) -> DataFrame:
     """Copy cell-weeks into the tiles that hold them, and name the piece they belong to in each."""
     tiled, at_home, on_border = located, [], []
-    for axis, size in zip(_AXES, tile):
-        home, previous = (F.floor((F.col(axis) - back) / size) for back in (0, 1))
+    for axis, size, moves in zip(_AXES, tile, zip(*offsets)):
+        overlap = int(any(moves))
+        home, previous = F.floor(F.col(axis) / size), F.floor((F.col(axis) - overlap) / size)
         tiled = tiled.withColumn(f"{axis}_tile", F.explode(F.sequence(previous, home)))
         at_home.append(F.col(f"{axis}_tile") == home)
         on_border.append(previous != home)
@@ -93,12 +92,10 @@ def _tile_pieces(
     )
 
 
-def with_origin(
-    cell_weeks: DataFrame, offsets: list[tuple[int, int, int]], tile: tuple[int, int, int] = TILE
-) -> DataFrame:
+def with_origin(cell_weeks: DataFrame, offsets: list[Steps], tile: Steps) -> DataFrame:
     """Add ``origin``: the key of the smallest cell-week that chains of links lead to.
 
-    Two cell-weeks are linked if they are one of the (weeks, rows, columns) ``offsets`` apart.
+    Two cell-weeks are linked if they are one of the ``offsets`` apart. ``tile`` bounds what a task holds.
     """
     steps = [F.floor(F.unix_date("week_start") / 7), cell_step("lat_grid"), cell_step("lon_grid")]
     pieces = materialize(_tile_pieces(cell_weeks.withColumns(dict(zip(_AXES, steps))), offsets, tile))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cellweek.operators.frames import estimated_bytes
 
-ROWS_PER_SLICE = 250_000
+ROWS_PER_SLICE = 20_000
 MAX_SLICES = 65_536
 
 # Bounds the broadcast list of hot keys. Any key beyond it holds under 1/50,000 of the rows, and is

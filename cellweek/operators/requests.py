@@ -1,5 +1,7 @@
 """Validating and typing scoring requests, from the form and from programs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,15 +31,15 @@ REQUEST_COLUMNS = ["request_id", "session_id", "submitted_at", *MODEL_INPUTS.nam
 RECORD_COLUMNS = ["predicted_at", *MODEL_INPUTS.names, *OUTPUTS]
 
 
-def review_requests(requests: DataFrame) -> DataFrame:
-    """Add each form request's ``problems``."""
+def review_requests(requests: DataFrame, limits: Mapping[str, tuple] = FORM_NUMBERS) -> DataFrame:
+    """Add each form request's ``problems``. ``limits`` is shaped like ``FORM_NUMBERS``."""
     require_columns(requests, ["request_id", *MODEL_INPUTS.names], "form requests")
-    numbers = {f"_{name}": to_number(name) for name in FORM_NUMBERS}
+    numbers = {f"_{name}": to_number(name) for name in limits}
     rules = {
         name: F.when(F.isnull(f"_{name}"), "not_numeric").when(
             ~F.col(f"_{name}").between(lowest, highest), "out_of_range"
         )
-        for name, (_, lowest, highest) in FORM_NUMBERS.items()
+        for name, (_, lowest, highest) in limits.items()
     } | {
         name: F.when(F.col(name).isin(*known), None).otherwise("unknown_name")
         for name, known in FORM_NAMES.items()

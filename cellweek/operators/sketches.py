@@ -1,42 +1,55 @@
-"""One-pass estimates whose memory and shuffle do not grow with the data."""
+"""One-pass estimates from sketches of a fixed size.
+
+Every input task leaves a sketch, and a large table has too many of those for one task to merge. So they
+are merged in two steps.
+"""
 
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import total
 from cellweek.operators.cleaning import coerce_numeric
-from cellweek.operators.frames import fan_out
+from cellweek.operators.frames import fan_out, with_a_row_for_each
+
+MERGE_TASKS = 256
 
-# 2^14 registers give a standard error of 0.8%.
+# 2^14 HyperLogLog registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 
-# Frequent-item sketches are large, so this many tasks merge them before a last one does.
-MERGE_TASKS = 256
+# A KLL sketch of this size misses a rank by under 0.0004 in 99 of 100 cases.
+KLL_SIZE = 8192
 
 
-def approx_percentiles(
-    table: DataFrame, names: Sequence[str], percentiles: Sequence[int], accuracy: int = 5000
-) -> DataFrame:
-    """Percentiles of the numbers in text columns, each within 1/accuracy of its true rank."""
-    fractions = [level / 100 for level in percentiles]
-    sketches = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            F.count(name).alias("value_count"),
-            F.percentile_approx(name, fractions, accuracy).alias("estimates"),
-        )
-        for name in names
-    ]
-    summary = coerce_numeric(table, names).agg(F.array(*sketches).alias("sketches"))
+def _per_merge_task(table: DataFrame, *groups: str) -> GroupedData:
+    merger = F.pmod(F.spark_partition_id(), MERGE_TASKS)
+    return table.withColumn("_merger", merger).groupBy("_merger", *groups)
+
+
+def approx_percentiles(table: DataFrame, names: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
+    """Percentiles of the numbers in text columns, each within about 0.0004 of its true rank."""
+    partial = _per_merge_task(coerce_numeric(table, names)).agg(
+        *(F.kll_sketch_agg_double(name, KLL_SIZE).alias(name) for name in names)
+    )
+    merged = (
+        partial.unpivot([], list(names), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.kll_merge_agg_double("sketch", KLL_SIZE).alias("sketch"))
+        .withColumn("value_count", F.kll_sketch_get_n_double("sketch"))
+    )
+    fractions = F.lit([level / 100 for level in percentiles])
+    estimates = F.when(F.col("value_count") > 0, F.kll_sketch_get_quantile_double("sketch", fractions))
+    per_column = merged.select("column_name", "value_count", estimates.alias("estimates"))
     per_level = fan_out(
-        {"percentile": level, "estimate": F.get("estimates", index)}
-        for index, level in enumerate(percentiles)
+        {"percentile": level, "estimate": F.get("estimates", at)} for at, level in enumerate(percentiles)
+    )
+    return (
+        with_a_row_for_each(per_column, "column_name", names, ["value_count"])
+        .select("*", per_level)
+        .select("column_name", "percentile", "value_count", "estimate")
     )
-    estimates = summary.select(F.inline("sketches")).select("*", per_level)
-    return estimates.select("column_name", "percentile", "value_count", "estimate")
 
 
 def approx_distinct_counts(placed: DataFrame) -> DataFrame:
@@ -46,36 +59,28 @@ def approx_distinct_counts(placed: DataFrame) -> DataFrame:
         "locations": F.xxhash64("lat", "lon"),
         "cell_weeks": F.xxhash64("week_start", "lat_grid", "lon_grid"),
     }
-    years = placed.groupBy(F.col("year").cast("string").alias("period")).agg(
+    partial = _per_merge_task(placed, "year").agg(
         F.count("*").alias("reports"),
         *(F.hll_sketch_agg(item, HLL_PRECISION).alias(name) for name, item in items.items()),
     )
-    all_years = years.agg(
-        F.lit("all").alias("period"),
+    merged = [
         total("reports").alias("reports"),
-        *(F.hll_union_agg(name).alias(name) for name in items),
-    )
-    estimates = {name: F.hll_sketch_estimate(name) for name in items}
-    return years.unionByName(all_years).withColumns(estimates)
+        *(F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in items),
+    ]
+    years = partial.groupBy(F.col("year").cast("string").alias("period")).agg(*merged)
+    return years.unionByName(partial.agg(F.lit("all").alias("period"), *merged))
 
 
-def approx_busiest_locations(
-    incidents: DataFrame, share: float = 0.0005, error: float = 0.0001
-) -> DataFrame:
+def approx_busiest_locations(incidents: DataFrame, share: float = 0.0005, error: float = 0.0001) -> DataFrame:
     """Every exact location with at least ``share`` of the incidents, and none under share - error.
 
-    A frequent-items sketch of m slots never undercounts an item that it reports, and overcounts by
-    at most 3.5 n / m.
+    A frequent-items sketch of m slots never undercounts an item that it reports, and overcounts by at most
+    3.5 n / m.
     """
     slots = ceil(3.5 / error)
-    location = F.concat_ws(",", "lat", "lon").alias("location")
-    partial = (
-        incidents.select(location, F.pmod(F.spark_partition_id(), MERGE_TASKS).alias("merge_task"))
-        .groupBy("merge_task")
-        .agg(
-            F.expr(f"approx_top_k_accumulate(location, {slots})").alias("sketch"),
-            F.count("*").alias("total_reports"),
-        )
+    partial = _per_merge_task(incidents).agg(
+        F.expr(f"approx_top_k_accumulate(concat_ws(',', lat, lon), {slots})").alias("sketch"),
+        F.count("*").alias("total_reports"),
     )
     # Grouping by a constant gives no row for no input, where merging no sketches would fail.
     merged = partial.groupBy(F.lit("all")).agg(

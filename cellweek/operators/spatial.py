@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import heaviest
 from cellweek.functions.grid import cell_step
-from cellweek.operators.components import TILE, with_origin
+from cellweek.operators.components import Steps, with_origin
 from cellweek.operators.frames import fan_out, overall
 from cellweek.operators.history import along_cell
 from cellweek.operators.joins import lookup_join
@@ -16,6 +16,10 @@ from cellweek.spec import CELL, CELL_WEEK
 TOUCHING = [(0, 0, 1), (0, 1, -1), (0, 1, 0), (0, 1, 1)]
 NEXT_WEEK = (1, 0, 0)
 
+# Either tile holds at most about a million cell-weeks. Regions never span weeks, so theirs is flat.
+REGION_TILE = (16, 256, 256)
+EPISODE_TILE = (512, 48, 48)
+
 
 def neighbour_history(cell_weeks: DataFrame) -> DataFrame:
     """Add what happened a week earlier in the eight cells around each cell-week."""
@@ -65,7 +69,7 @@ def hotspot_streaks(cell_weeks: DataFrame) -> DataFrame:
     return streaks.drop("run").withColumn("ongoing", ongoing)
 
 
-def hotspot_regions(cell_weeks: DataFrame, tile: tuple[int, int, int] = TILE) -> DataFrame:
+def hotspot_regions(cell_weeks: DataFrame, tile: Steps = REGION_TILE) -> DataFrame:
     """Give each hot cell-week the smallest cell, size and incidents of its contiguous region."""
     members = materialize(with_origin(_hot(cell_weeks), TOUCHING, tile))
     regions = members.groupBy("origin").agg(
@@ -86,7 +90,7 @@ def hotspot_regions(cell_weeks: DataFrame, tile: tuple[int, int, int] = TILE) ->
     )
 
 
-def hotspot_episodes(cell_weeks: DataFrame, tile: tuple[int, int, int] = TILE) -> DataFrame:
+def hotspot_episodes(cell_weeks: DataFrame, tile: Steps = EPISODE_TILE) -> DataFrame:
     """One row per set of hot cell-weeks that hang together in space or from week to week."""
     members = with_origin(_hot(cell_weeks), [*TOUCHING, NEXT_WEEK], tile)
     by_week_and_by_cell = members.groupingSets(

@@ -5,13 +5,14 @@ it. So a stopped job leaves the earlier output readable, half-written output is
 job can replace a table that it is reading. Nothing is deleted, and an output has one writer at a
 time. A table that was replaced once and then appended to looks like this::
 
-    00000001/   00000001.replace.
-    00000002/   00000002.replace.
+    00000001/   00000001.replace
+    00000002/   00000002.replace
     00000003/   00000003.append.batch-0
 """
 
 import json
 import logging
+import re
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any, NamedTuple
@@ -31,6 +32,8 @@ log = logging.getLogger("cellweek")
 # After this many upserts a table is rewritten in one piece, which keeps reading it cheap.
 UPSERTS_BEFORE_REWRITE = 16
 
+_MARKER = re.compile(r"(?P<number>\d+)\.(?P<mode>replace|append|upsert)(?:\.(?P<batch>.+))?")
+
 
 class Write(NamedTuple):
     """One finished write: its folder, how it relates to earlier ones, and the batch it held."""
@@ -49,11 +52,10 @@ class Output:
 
     def writes(self) -> list[Write]:
         """All finished writes, oldest first."""
-        markers = [name.split(".", 2) for name in self.folder.names() if name.count(".") >= 2]
+        markers = filter(None, map(_MARKER.fullmatch, self.folder.names()))
         return [
-            Write(f"{self.folder.path}/{number}", mode, unquote(batch))
-            for number, mode, batch in markers
-            if number.isdigit()
+            Write(f"{self.folder.path}/{marker['number']}", marker["mode"], unquote(marker["batch"] or ""))
+            for marker in markers
         ]
 
     def exists(self) -> bool:
@@ -76,8 +78,9 @@ class Output:
         """Yield a new folder to fill, and mark it finished unless the block raises."""
         numbers = [name.partition(".")[0] for name in self.folder.names()]
         number = 1 + max((int(text) for text in numbers if text.isdigit()), default=0)
-        yield self.folder / f"{number:08d}"
-        (self.folder / f"{number:08d}.{mode}.{quote(batch, safe='')}").create()
+        name = f"{number:08d}"
+        yield self.folder / name
+        (self.folder / ".".join(filter(None, [name, mode, quote(batch, safe="")]))).create()
 
 
 class Document(Output):

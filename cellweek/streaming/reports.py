@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import dominant
 from cellweek.operators import cleaning, history, hotspots
+from cellweek.operators.frames import spread_over_cores
 from cellweek.operators.ordering import top_per_group
 from cellweek.sources.inputs import stream_table
 from cellweek.sources.workspace import Workspace
@@ -45,7 +46,7 @@ def stream_clean_incidents(
     clean, quarantine = workspace.table("live/clean_incidents"), workspace.table("live/rejected_reports")
 
     def apply_batch(raw: DataFrame, batch: str) -> None:
-        clean.append(cleaning.clean_incidents(raw, ["received_at"]), batch)
+        clean.append(cleaning.clean_incidents(spread_over_cores(raw, "row_id"), ["received_at"]), batch)
         quarantine.append(cleaning.without_coordinates(raw), batch)
 
     raw = stream_table(spark, data_dir, "incident_reports")

@@ -1,30 +1,40 @@
 """Every exact job against its SQL: on ordinary data, on awkward data, and on no data at all."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from cellweek.errors import ValidationError
 from tests.exact_jobs import EXACT_JOBS
 from tests.support import LIKE_A_CLUSTER, assert_matches_sql, settings
 
+SETTINGS = {"small_data": {}, "awkward_data": LIKE_A_CLUSTER, "empty_data": {}}
 NEED_TRAINING_ROWS = {"fit_feature_encoder", "encode_features", "standardize", "one_hot_encode"}
 
-every_job = pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def data_name(request):
+    return request.param
 
 
-@every_job
-def test_ordinary_tables(spark, small_data, job):
-    assert_matches_sql(job(spark, small_data), small_data, EXACT_JOBS[job])
+@pytest.fixture(scope="module")
+def comparisons(request, spark, data_name):
+    """The outcome for each selected job. One small job leaves most cores idle, so several run at once."""
+    data = request.getfixturevalue(data_name)
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    selected = dict.fromkeys(test.callspec.params["job"] for test in tests)
 
+    def compare(job):
+        assert_matches_sql(job(spark, data), data, EXACT_JOBS[job])
 
-@every_job
-def test_awkward_tables_without_broadcasts(spark, awkward_data, job):
-    with settings(spark, LIKE_A_CLUSTER):
-        assert_matches_sql(job(spark, awkward_data), awkward_data, EXACT_JOBS[job])
+    with settings(spark, SETTINGS[data_name]), ThreadPoolExecutor(6) as pool:
+        return {job: pool.submit(compare, job) for job in selected}
 
 
-@every_job
-def test_empty_tables(spark, empty_data, job):
-    if job.__name__ in NEED_TRAINING_ROWS:
-        with pytest.raises(ValueError, match="no training rows"):
-            job(spark, empty_data)
+@pytest.mark.parametrize("job", EXACT_JOBS, ids=lambda job: job.__name__)
+def test_job_matches_its_sql(comparisons, data_name, job):
+    if data_name == "empty_data" and job.__name__ in NEED_TRAINING_ROWS:
+        with pytest.raises(ValidationError, match="no training rows"):
+            comparisons[job].result()
     else:
-        assert_matches_sql(job(spark, empty_data), empty_data, EXACT_JOBS[job])
+        comparisons[job].result()
