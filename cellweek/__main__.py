@@ -6,20 +6,21 @@ import json
 import logging
 from collections.abc import Sequence
 
+from cellweek.errors import CellweekError
 from cellweek.jobs import jobs
 from cellweek.session import build_session
 from cellweek.sources.workspace import Workspace
 
 
 def _option(text: str) -> tuple[str, object]:
-    """Read NAME=VALUE, where the value is JSON or else plain text."""
+    """Read NAME=VALUE, where the value is JSON, a Python constant or else plain text."""
     name, separator, value = text.partition("=")
     if not separator:
         raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {text!r}")
     try:
         return name, json.loads(value)
     except json.JSONDecodeError:
-        return name, value
+        return name, {"True": True, "False": False, "None": None}.get(value, value)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,12 +55,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("cellweek").setLevel(logging.INFO)
     spark = build_session(chosen.cores, {"spark.driver.memory": chosen.memory} if chosen.cores else None)
-    if "out_dir" in accepted:
-        result = job(spark, chosen.data_dir, **{"out_dir": chosen.out} | options)
-    else:
+    saves_itself = "out_dir" in accepted
+    if saves_itself:
+        options.setdefault("out_dir", chosen.out)
+    try:
         result = job(spark, chosen.data_dir, **options)
-        if chosen.out:
-            result = Workspace(spark, chosen.out).table(f"results/{chosen.job}").replace(result)
+    except CellweekError as error:
+        parser.exit(1, f"{chosen.job}: {error}\n")
+    if chosen.out and not saves_itself:
+        result = Workspace(spark, chosen.out).table(f"results/{chosen.job}").replace(result)
     result.show(truncate=40)
 
 

@@ -1,7 +1,11 @@
 """Errors that callers are expected to tell apart."""
 
 
-class ValidationError(ValueError):
+class CellweekError(Exception):
+    """A failure that the data or the saved outputs explain, as opposed to a defect."""
+
+
+class ValidationError(CellweekError, ValueError):
     """The data or a feature list breaks a rule that a job relies on."""
 
 
@@ -9,15 +13,15 @@ class SingleClassError(ValidationError):
     """The training rows hold only hotspots, or none, so there is nothing to learn."""
 
 
-class MissingArtifactError(FileNotFoundError):
+class MissingArtifactError(CellweekError, FileNotFoundError):
     """A table, report or model has never been saved completely."""
 
 
-class UnreadableArtifactError(RuntimeError):
+class UnreadableArtifactError(CellweekError):
     """A report or model was saved, but cannot be loaded."""
 
 
-class StageError(RuntimeError):
+class StageError(CellweekError):
     """One stage of a chain of jobs failed; the cause is attached."""
 
     def __init__(self, stage: str, cause: Exception):

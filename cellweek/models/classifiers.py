@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from cellweek.errors import SingleClassError, UnreadableArtifactError, ValidationError
 from cellweek.models.encoder import FeatureEncoder
-from cellweek.operators.features import balanced_class_weights
+from cellweek.operators.features import balanced_class_weights, class_sizes
 from cellweek.sources.inputs import small_table
 from cellweek.sources.scratch import checkpoint
 from cellweek.sources.workspace import Output
@@ -49,15 +49,16 @@ class TrainingSet:
     @classmethod
     def prepare(cls, train: DataFrame, encoder: FeatureEncoder | None = None) -> "TrainingSet":
         """Encode labelled cell-weeks, fitting an encoder to them only if none is given."""
-        rows, hotspots = train.agg(F.count("*"), F.count_if(F.col("hotspot") == 1)).first()
-        if hotspots in (0, rows):
-            raise SingleClassError(f"training needs both classes, but {hotspots} of {rows} rows are hot")
+        sizes = class_sizes(train)
+        if sizes.keys() != {0, 1}:
+            raise SingleClassError(f"training needs both classes, but the rows per label are {sizes}")
+        rows = sum(sizes.values())
         encoder = encoder or FeatureEncoder.fit(train)
         most, fewest = (ceil(rows / size) for size in ROWS_PER_TASK)
         tasks = max(fewest, min(most, train.sparkSession.sparkContext.defaultParallelism))
         # Bootstrap samples follow the row order, so fixing that makes a seed give the same forest.
         ordered = (
-            balanced_class_weights(train)
+            balanced_class_weights(train, sizes)
             .repartition(tasks, *CELL_WEEK)
             .sortWithinPartitions(*CELL, "week_start")
         )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import dominant, first_by
 from cellweek.functions.dates import week_label
-from cellweek.operators.frames import overall, require_columns, with_a_row_for_each
+from cellweek.operators.frames import require_columns, with_a_row_for_each
 from cellweek.operators.history import earlier_in_cell, fill_quiet_weeks, with_history
 from cellweek.operators.hotspots import hotspot_threshold, label_against
 from cellweek.spec import CELL, CELL_WEEK, FIRST_TEST_YEAR, HISTORY, MODEL_INPUTS, REPORT_DETAILS
@@ -134,9 +134,15 @@ def split_summary(rows: DataFrame, subsets: Sequence[str] = ("train", "test")) -
     return with_a_row_for_each(figures.drop("split"), "subset", [*subsets, "all"], counts)
 
 
-def balanced_class_weights(train: DataFrame) -> DataFrame:
-    """Add the ``weight`` that gives both classes the same total. Reads ``train`` twice."""
-    sizes = F.array(*(F.count_if(F.col("hotspot") == label) for label in (0, 1)))
-    share = F.try_divide(F.count("*"), F.max("hotspot") - F.min("hotspot") + 1)
-    weights = overall(train, F.transform(sizes, lambda size: F.try_divide(share, size)))
-    return train.withColumn("weight", F.get(weights, "hotspot"))
+def class_sizes(rows: DataFrame) -> dict[int, int]:
+    """The number of rows with each label that occurs."""
+    return dict(rows.groupBy("hotspot").count().collect())
+
+
+def balanced_class_weights(train: DataFrame, sizes: dict[int, int] | None = None) -> DataFrame:
+    """Add the ``weight`` that gives every class the same total; ``sizes`` spares counting them again."""
+    sizes = sizes or class_sizes(train)
+    weight = F.lit(None).cast("double")
+    for label, size in sizes.items():
+        weight = F.when(F.col("hotspot") == label, sum(sizes.values()) / len(sizes) / size).otherwise(weight)
+    return train.withColumn("weight", weight)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cellweek.functions.aggregates import heaviest, total
 from cellweek.functions.dates import report_time
 from cellweek.functions.text import is_missing, null_if_missing, quoted, to_number
-from cellweek.operators.frames import evaluate_once, fan_out, stack_tables, with_a_row_for_each
+from cellweek.operators.frames import evaluate_once, fan_out, overall, stack_tables, with_a_row_for_each
 from cellweek.operators.ordering import running_totals
 
 
@@ -65,9 +65,12 @@ def describe_categorical(table: DataFrame) -> DataFrame:
 
 
 def column_profile(table: DataFrame) -> DataFrame:
-    """``table_overview`` and ``describe_categorical`` side by side."""
-    categorical = describe_categorical(table).drop("value_count")
-    return table_overview(table).join(categorical, "column_name", "left")
+    """``table_overview`` and ``describe_categorical`` side by side, reading each column only once."""
+    texts = describe_categorical(table).withColumnRenamed("value_count", "present_count")
+    sized = texts.withColumns({"data_type": F.lit("string"), "row_count": overall(table, F.count("*"))})
+    return table_overview(table.drop(*text_columns(table))).unionByName(
+        sized.withColumn("missing_count", F.expr("row_count - present_count")), allowMissingColumns=True
+    )
 
 
 def duplicate_row_count(table: DataFrame, ignore: Sequence[str] = ("row_id",)) -> DataFrame:
@@ -131,13 +134,19 @@ def date_parse_audit(table: DataFrame, source: str = "date_occ") -> DataFrame:
     )
 
 
+def end_rows(table: DataFrame, side: str, rows: int = 5, order: str = "row_id") -> DataFrame:
+    """The 'first' or 'last' rows by a unique id.
+
+    The ids are found first, so that the other columns are read only where those rows are stored.
+    """
+    ids = table.select(order).orderBy(order, ascending=side == "first").take(rows)
+    return table.where(F.col(order).isin([row[order] for row in ids]))
+
+
 def preview_rows(table: DataFrame, rows: int = 5, order: str = "row_id") -> DataFrame:
     """The first and the last rows in file order, numbered within each ``side``."""
     ends = stack_tables(
-        [
-            table.orderBy(direction(order)).limit(rows).withColumn("side", F.lit(side))
-            for side, direction in (("first", F.asc), ("last", F.desc))
-        ]
+        [end_rows(table, side, rows, order).withColumn("side", F.lit(side)) for side in ("first", "last")]
     )
     position = F.row_number().over(Window.partitionBy("side").orderBy(order))
     return ends.select("side", position.alias("position"), *map(quoted, table.columns))

@@ -1,5 +1,6 @@
 """Looking at the raw export before trusting it, exactly or by sketches."""
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +12,10 @@ from cellweek.sources.inputs import read_reports
 from cellweek.sources.workspace import Workspace
 from cellweek.spec import REPORT_FIELDS
 
-NUMERIC_FIELDS = ["time_occ", "area", "district", "category_code", "victim_age", "lat", "lon"]
+NUMERIC_FIELDS = ("time_occ", "area", "district", "category_code", "victim_age", "lat", "lon")
 
 
-def _those_present(names: list[str], table: DataFrame) -> list[str]:
+def _those_present(names: Sequence[str], table: DataFrame) -> list[str]:
     return [name for name in names if name in table.columns]
 
 
@@ -29,7 +30,7 @@ def inspect_raw_reports(spark: SparkSession, data_dir: str, out_dir: str | None
         "numbers": lambda: profiling.describe_numeric(raw, _those_present(NUMERIC_FIELDS, raw)),
         "duplicates": lambda: profiling.duplicate_row_count(raw),
         "dates": lambda: profiling.date_parse_audit(raw),
-        "first_rows": lambda: raw.orderBy("row_id").limit(5),
+        "first_rows": lambda: profiling.end_rows(raw, "first"),
     }
     workspace = Workspace(spark, out_dir)
 
@@ -73,10 +74,10 @@ def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.duplicate_row_count(read_reports(spark, data_dir))
 
 
-def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_numeric(spark: SparkSession, data_dir: str, fields: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
     """Give exact statistics, quartiles included, of the raw numeric fields."""
     raw = read_reports(spark, data_dir)
-    return profiling.describe_numeric(raw, _those_present(NUMERIC_FIELDS, raw))
+    return profiling.describe_numeric(raw, _those_present(fields, raw))
 
 
 def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +90,15 @@ def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.reporting_delay(derived.placed_incidents(spark, data_dir, ["received_at"]))
 
 
-def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_describe_numeric(
+    spark: SparkSession,
+    data_dir: str,
+    fields: Sequence[str] = NUMERIC_FIELDS,
+    percentiles: Sequence[int] = (1, 25, 50, 75, 99),
+) -> DataFrame:
     """Estimate the quartiles and tails of the raw numeric fields, without sorting anything."""
     raw = derived.raw_reports(spark, data_dir)
-    return sketches.approx_percentiles(raw, _those_present(NUMERIC_FIELDS, raw), [1, 25, 50, 75, 99])
+    return sketches.approx_percentiles(raw, _those_present(fields, raw), percentiles)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,8 +17,9 @@ from cellweek.spec import MODEL_INPUTS, REPORT_FIELDS
 STREAM_COLUMNS = {
     "incident_reports": {
         "row_id": "bigint",
+        "report_no": "bigint",
         "received_at": "timestamp_ntz",
-        **dict.fromkeys(REPORT_FIELDS, "string"),
+        **dict.fromkeys([*REPORT_FIELDS, "district", "victim_age", "address", "narrative"], "string"),
     },
     "form_requests": {
         "request_id": "bigint",
@@ -34,6 +35,9 @@ STREAM_COLUMNS = {
     },
 }
 
+# These are only carried along into quarantines, so files may lack them.
+OPTIONAL_COLUMNS = {"report_no", "district", "victim_age", "address", "narrative"}
+
 
 def read_table(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] | None = None
@@ -63,7 +67,7 @@ def stream_table(
     columns = STREAM_COLUMNS[name]
     stored = Location(spark, f"{data_dir}/{name}.parquet")
     if any(not entry.startswith(("_", ".")) for entry in stored.names()):
-        read_table(spark, data_dir, name, list(columns))
+        read_table(spark, data_dir, name, [column for column in columns if column not in OPTIONAL_COLUMNS])
     schema = ", ".join(f"{column} {kind}" for column, kind in columns.items())
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A file stream wants a folder or a pattern, and a pattern also matches a single-file table.

@@ -23,6 +23,7 @@ def checkpoint_folder(spark: SparkSession) -> str:
 
 @cache
 def _own_folder(spark: SparkSession, parent: str) -> str:
+    """The session's one scratch folder, made on first use."""
     folder = Location(spark, parent) / f"cellweek-{uuid4().hex}"
     folder.create_temporary_folder()
     return folder.path

@@ -34,3 +34,10 @@ def test_an_unknown_parameter_is_refused(small_data, capsys):
     with pytest.raises(SystemExit):
         main(["label_hotspots", small_data, "--set", "size=1"])
     assert "cell_size" in capsys.readouterr().err
+
+
+def test_a_strict_check_exits_with_its_findings_only_when_switched_on(spark, awkward_data, capsys):
+    main(["check_leakage", awkward_data, "--cores", "8", "--set", "strict=False"])
+    with pytest.raises(SystemExit, match="1"):
+        main(["check_leakage", awkward_data, "--cores", "8", "--set", "strict=true"])
+    assert "columns leak into forests" in capsys.readouterr().err
