@@ -19,12 +19,8 @@ from cellweek.sources.workspace import Workspace
 from cellweek.spec import CELL, CELL_WEEK, FIRST_TEST_YEAR, MODEL_INPUTS, SNAPSHOT_INPUTS, FeatureSpec
 
 
-def export_splits(
-    workspace: Workspace, name: str, rows: DataFrame, spec: FeatureSpec, in_time_order: bool = False
-) -> None:
+def export_splits(workspace: Workspace, name: str, rows: DataFrame, spec: FeatureSpec) -> None:
     """Publish the inputs and the labels of both splits, paired by key, and the list of inputs."""
-    if in_time_order:
-        rows = features.sort_chronologically(rows, within=["split"])
     parts = {"inputs": [column for column in spec.names if column not in CELL], "labels": ["hotspot"]}
 
     def publish(part: str) -> None:
@@ -37,8 +33,7 @@ def export_splits(
 
 def _split_figures(rows: DataFrame) -> dict[str, dict]:
     """The figures of 'train', 'test' and 'all'; fails if the two splits leave rows out."""
-    summary = features.split_summary(rows).collect()
-    figures = {row.subset: dict(list(row.asDict().items())[1:]) for row in summary}
+    figures = {row.subset: row.asDict() for row in features.split_summary(rows).collect()}
     lost = figures["all"]["row_count"] - figures["train"]["row_count"] - figures["test"]["row_count"]
     if lost:
         raise ValidationError(f"{lost} rows belong to neither split")
@@ -70,7 +65,8 @@ def build_feature_table(
         profiles = profiles_of_labelled(labelled.read())
     else:
         profiles = hotspots.label_hotspots(derived.profiles(spark, data_dir))
-    table = workspace.table("features").replace(features.feature_table(profiles, first_test_year))
+    rows = features.feature_table(profiles, first_test_year)
+    table = workspace.table("features").replace(rows, partition_by=["split"])
     figures = _split_figures(table)
     export_splits(workspace, "features", table, MODEL_INPUTS)
     too_young = profiles.count() - figures["all"]["row_count"]
@@ -103,8 +99,8 @@ def build_snapshot_table(
     if last_train and first_test and first_test < last_train:
         raise ValidationError(f"test week {first_test} precedes training week {last_train}")
     workspace = Workspace(spark, out_dir)
-    table = workspace.table("snapshots").replace(features.sort_chronologically(table))
-    export_splits(workspace, "snapshots", table, SNAPSHOT_INPUTS, in_time_order=True)
+    in_time_order = features.sort_chronologically(table, within=["split"])
+    export_splits(workspace, "snapshots", in_time_order, SNAPSHOT_INPUTS)
     workspace.report("snapshots", figures)
     return table
 

@@ -1,6 +1,8 @@
 """Keeping stored tables current as amendments and late reports arrive."""
 
+import re
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +17,7 @@ from cellweek.sources.workspace import Workspace
 from cellweek.spec import CELL_WEEK
 
 _BEGINNING_OF_TIME = "0001-01-01 00:00:00"
+_SPAN_NAME = re.compile(r"load \d+, .+ to (?P<until>.+)")
 
 
 def record_amendments(workspace: Workspace, received: DataFrame) -> DataFrame:
@@ -35,7 +38,7 @@ def _exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_report_amendments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge corrections, additions and withdrawals into the stored reports, and return those.
 
-    The first run starts from the raw export. Decisions are stored before the reports are, so a run
+    Only the first run reads the raw export. Decisions are stored before the reports are, so a run
     that stops in between is completed by the next.
     """
     workspace = Workspace(spark, out_dir)
@@ -50,18 +53,19 @@ def relabel_after_amendments(
 ) -> DataFrame:
     """Bring the stored weekly counts and labels up to date, and list the cell-weeks that changed.
 
-    The export's own counts are computed once and kept. Each run adjusts them by the amended cases
-    alone, so running again with the same amendments changes nothing.
+    The export's own counts are kept until it grows. Each run adjusts them by the amended cases alone,
+    so running again with the same amendments changes nothing.
     """
     workspace = Workspace(spark, out_dir)
-    exported = workspace.table("unamended_counts")
+    records = _exported_records(spark, data_dir)
+    exported = workspace.table(f"unamended_counts/of_{records.count()}_reports")
     if not exported.exists():
         exported.replace(derived.weekly_counts(spark, data_dir))
     stored = workspace.table("cell_weeks")
     old = stored.read() if stored.exists() else stored.replace(hotspots.label_hotspots(exported.read()))
 
     decisions = record_amendments(workspace, read_table(spark, data_dir, "report_amendments"))
-    counts = amendments.amended_counts(exported.read(), _exported_records(spark, data_dir), decisions)
+    counts = amendments.amended_counts(exported.read(), records, decisions)
     new = stored.replace(hotspots.label_hotspots(materialize(counts)))
     return amendments.changed_cell_weeks(old, new)
 
@@ -116,6 +120,19 @@ class FeatureStore:
         return self.features.read().select(*FEATURE_COLUMNS, change.alias("change"))
 
 
+def pending_loads(applied: list[str], load_starts: Sequence[str], end: str) -> dict[str, tuple[str, str]]:
+    """Name the spans of arrival time, each without its end, from the applied spans up to ``end``."""
+    reached = [match["until"] for match in map(_SPAN_NAME.fullmatch, applied) if match]
+    start = max(reached, default=_BEGINNING_OF_TIME)
+    if reached and start >= end:
+        return {}
+    bounds = [start, *(min(time, end) for time in sorted(load_starts) if time > start), end]
+    return {
+        f"load {number}, {since} to {until}": (since, until)
+        for number, (since, until) in enumerate(pairwise(bounds), len(applied) + 1)
+    }
+
+
 def refresh_feature_table(
     spark: SparkSession,
     data_dir: str,
@@ -131,12 +148,7 @@ def refresh_feature_table(
     store.catch_up()
     just_after = F.max("received_at") + F.expr("INTERVAL 1 MICROSECOND")
     end = read_reports(spark, data_dir).agg(just_after.cast("string")).first()[0] or _BEGINNING_OF_TIME
-    applied = store.loads()
-    start = applied[-1].rpartition(" to ")[2] if applied else _BEGINNING_OF_TIME
-    if start < end or not applied:
-        raw = derived.raw_reports(spark, data_dir)
-        bounds = [start, *(min(time, end) for time in sorted(load_starts) if time > start), end]
-        for number, (since, until) in enumerate(zip(bounds, bounds[1:]), len(applied) + 1):
-            arrived = (F.col("received_at") >= since) & (F.col("received_at") < until)
-            store.apply(f"load {number}, {since} to {until}", raw.where(arrived))
+    raw, arrival = derived.raw_reports(spark, data_dir), F.col("received_at")
+    for load, (since, until) in pending_loads(store.loads(), load_starts, end).items():
+        store.apply(load, raw.where((arrival >= since) & (arrival < until)))
     return store.read()

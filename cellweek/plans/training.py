@@ -36,7 +36,7 @@ def saved_features(workspace: Workspace, data_dir: str) -> DataFrame:
     table = workspace.table("features")
     if table.exists():
         return table.read()
-    return table.replace(derived.feature_rows(workspace.spark, data_dir))
+    return table.replace(derived.feature_rows(workspace.spark, data_dir), partition_by=["split"])
 
 
 def _fit_encoder(workspace: Workspace, rows: DataFrame) -> FeatureEncoder:

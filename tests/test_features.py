@@ -12,7 +12,7 @@ from cellweek.plans import features, features_sql, hotspots, ingest
 from cellweek.sources.inputs import read_reports
 from cellweek.sources.workspace import Workspace
 from cellweek.spec import CELL_WEEK, LEAKING_COLUMNS, MODEL_INPUTS, SNAPSHOT_INPUTS, FeatureSpec
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.support import LIKE_A_CLUSTER, assert_matches_sql, assert_same_rows, settings
 from tests.tables import report, write_tables
 
 
@@ -94,12 +94,15 @@ def test_published_inputs_and_labels_pair_up_by_key(spark, small_data, out_dir,
     assert_same_rows(paired.collect(), table.select(*paired.columns).collect())
 
 
-def test_snapshots_are_written_in_time_order(spark, small_data, out_dir):
-    features.build_snapshot_table(spark, small_data, out_dir)
-    for name in ("snapshots", "snapshots_inputs"):
-        for file in Workspace(spark, out_dir).table(name).read().inputFiles():
-            rows = spark.read.parquet(file).select("week_start", "year", "month", "day", "hour").collect()
-            assert rows == sorted(rows)
+def test_snapshots_are_written_in_time_order_across_files(spark, small_data, out_dir):
+    with settings(spark, LIKE_A_CLUSTER):
+        features.build_snapshot_table(spark, small_data, out_dir)
+    files = sorted(Workspace(spark, out_dir).table("snapshots_inputs").read().inputFiles())
+    assert len(files) > 2
+    for split in ("train", "test"):
+        parts = [spark.read.parquet(file) for file in files if f"split={split}" in file]
+        rows = [row for part in parts for row in part.collect()]
+        assert rows == sorted(rows, key=lambda row: (row.week_start, row.year, row.month, row.day, row.hour))
 
 
 def test_cleaning_names_absent_columns(spark, small_data):

@@ -61,6 +61,10 @@ def test_relabelling_moves_counts_and_the_threshold_once(spark, tmp_path, out_di
     labels = {row.lat_grid: (row.incident_count, row.hotspot) for row in stored}
     assert labels == {1: (2, 1), 2: (1, 0), 4: (1, 0)}
 
+    write_tables(data, incident_reports=[report(20, lat="5.005"), report(21, report_no=2, lat="2.005")])
+    (grown,) = maintenance.relabel_after_amendments(spark, data, out_dir).collect()
+    assert (grown.lat_grid, grown.change) == (5, "appeared")
+
 
 @pytest.mark.parametrize("table", ["incidents", "profiles", "features"])
 def test_a_stopped_load_counts_no_report_twice(spark, awkward_data, out_dir, table):
@@ -82,6 +86,13 @@ def test_later_loads_need_only_their_own_reports(spark, awkward_data, tmp_path,
     assert_matches_sql(refreshed.drop("change"), awkward_data, features_sql.FEATURE_TABLE)
 
 
+def test_a_load_named_by_hand_does_not_move_the_arrival_mark():
+    applied = [*maintenance.pending_loads([], ["2024-02-01"], "2024-03-01"), "backfill from A to Z"]
+    assert maintenance.pending_loads(applied, ["2024-02-01"], "2024-03-01") == {}
+    later = maintenance.pending_loads(applied, ["2024-02-01"], "2024-04-01")
+    assert list(later.values()) == [("2024-03-01", "2024-04-01")]
+
+
 def test_the_log_survives_a_stop_and_other_batch_bounds(spark, awkward_data, out_dir):
     with crash_at_write("prediction_log", after=1):
         predictions.append_prediction_log(spark, awkward_data, out_dir)

@@ -3,6 +3,7 @@
 import json
 from collections import Counter, defaultdict
 from datetime import datetime
+from math import isfinite
 from statistics import mean, median
 
 import numpy as np
@@ -12,6 +13,7 @@ from cellweek.errors import MissingArtifactError
 from cellweek.functions.kernels import path_contributions
 from cellweek.operators import predictions, requests
 from cellweek.plans import checks_sql, scoring, steps_sql
+from cellweek.sources.inputs import read_table
 from cellweek.sources.workspace import Workspace
 from cellweek.spec import MODEL_INPUTS
 from cellweek.streaming.predictions import stream_score_requests
@@ -93,6 +95,32 @@ def test_calls_get_the_first_status_that_applies(spark, tmp_path, out_dir, model
     assert [row.offending_keys for row in refused] == [keys for _, status, keys in cases if status != "ok"]
 
 
+def status_by_hand(text):
+    try:
+        call = json.loads(text or "")
+    except ValueError:
+        return "malformed"
+    if not isinstance(call, dict):
+        return "malformed"
+    if call.keys() & {"incident_count", "hotspot"}:
+        return "leakage"
+    if call.keys() != INPUTS.keys():
+        return "missing_input" if INPUTS.keys() - call.keys() else "unexpected_input"
+    try:
+        numeric = all(isfinite(float(str(call[name]))) for name in MODEL_INPUTS.numeric)
+    except ValueError:
+        numeric = False
+    return "ok" if numeric else "not_numeric"
+
+
+def test_call_statuses_agree_with_the_standard_library(spark, medium_data):
+    calls = read_rows(medium_data, "api_requests")
+    expected = {call["call_id"]: status_by_hand(call["payload"]) for call in calls}
+    reviewed = requests.review_calls(read_table(spark, medium_data, "api_requests"))
+    assert dict(reviewed.select("call_id", "status").collect()) == expected
+    assert len(set(expected.values())) == 6
+
+
 def test_only_json_strings_count_as_categories(spark):
     values = ["7", 7, None, True, ["a"], {"a": 1}, 'x\n"é"😀']
     texts = [payload(area_name=value) for value in values] + [payload()[:-1] + ', "area_name": null}']
