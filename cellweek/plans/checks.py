@@ -23,7 +23,7 @@ def check_feature_table(
     tables: Sequence[str] = ("form_requests", "prediction_history", "holdout_scores"),
     strict: bool = False,
 ) -> DataFrame:
-    """Tell why tables cannot be fed to the encoder as they are stored."""
+    """Compare stored tables with the model's input list, column by column, before encoding is tried."""
     findings = [
         checks.check_feature_table(read_table(spark, data_dir, name)).select(
             F.lit(name).alias("table_name"), "*"
@@ -34,7 +34,7 @@ def check_feature_table(
 
 
 def check_leakage(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """Find forests whose features include the current count, the label or a week key."""
+    """Catch forests that were shown the answer, going by the feature names in their importance files."""
     leaks = importances.check_leakage(read_table(spark, data_dir, "importance_lines"))
     return enforce(leaks, "columns leak into forests", strict)
 
@@ -45,7 +45,7 @@ def check_split(
     cutoff_years: Sequence[int] = (2021, 2022, 2023, 2024),
     strict: bool = False,
 ) -> DataFrame:
-    """Test splits by year of occurrence and of arrival: no test week may precede a training week."""
+    """Verify that no test row lies in the past of training, for several cutoffs and two kinds of year."""
     placed = derived.placed_incidents(spark, data_dir, ["received_at"])
     firsts = features.first_values(placed, CELL_WEEK, ["year", "received_at"])
     years = {"occurred": F.col("year"), "received": F.year("received_at")}
@@ -56,19 +56,19 @@ def check_split(
 
 
 def check_requests(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """List every field of a scoring request that breaks the form's rules."""
+    """Say why form requests would be refused: one row per request and offending field."""
     found = requests.check_requests(read_table(spark, data_dir, "form_requests"))
     return enforce(found, "request fields break the form's rules", strict)
 
 
 def check_prediction_records(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """List logged predictions whose class, label or probability is absent or impossible."""
+    """Say why history records would be kept out of the log: one row per record and offending output."""
     reviewed = predictions.review_records(read_table(spark, data_dir, "prediction_history"))
     return enforce(violations(reviewed, ["log_id"]), "prediction fields are invalid", strict)
 
 
 def check_importances(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
-    """List the lines of importance files that lack a name or a numeric weight."""
+    """Say why importance files would be refused: one row per line and unusable field."""
     reviewed = importances.review_importances(read_table(spark, data_dir, "importance_lines"))
     return enforce(importances.check_importances(reviewed), "importance fields are invalid", strict)
 

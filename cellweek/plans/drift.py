@@ -14,7 +14,7 @@ from cellweek.spec import MODEL_INPUTS
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rebuild the form's drop-down lists from the training rows, and show what changes."""
+    """Keep the form's lists in step with training: save the new ones, and mark what is added or retired."""
     train = derived.feature_rows(spark, data_dir).where("split = 'train'")
     entries = drift.category_vocabulary(train, read_table(spark, data_dir, "form_choices"))
     current = entries.where("train_rows > 0").select("list_name", "choice")
@@ -24,7 +24,7 @@ def category_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find category values in test rows and requests that the encoder would silently ignore."""
+    """Warn of names in test rows and requests that the encoder has no indicator for, such as renamings."""
     categories = MODEL_INPUTS.categorical
     rows = materialize(derived.feature_rows(spark, data_dir).select("split", *categories))
     requests = read_table(spark, data_dir, "form_requests").select("request_id", *categories)
@@ -38,5 +38,5 @@ def unseen_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each model input has shifted between the training years and the test period."""
+    """Score every input from 0 to 1 by how differently it is distributed in the train and test rows."""
     return drift.feature_drift(derived.feature_rows(spark, data_dir))

@@ -16,13 +16,13 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count actual against predicted classes for every model."""
+    """Tabulate each model's hits, misses, false alarms and correct all-clears, one row for each."""
     counts = evaluation.outcome_counts(_scores(spark, data_dir), MODEL)
     return evaluation.confusion_matrix(counts, MODEL)
 
 
 def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every model's precision, recall and F1 per class, with accuracy and averages."""
+    """Break each model's quality down by class, since accuracy alone flatters the common one."""
     counts = evaluation.outcome_counts(_scores(spark, data_dir), MODEL)
     return evaluation.classification_report(counts, MODEL)
 
@@ -47,27 +47,27 @@ def compare_models(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 
 
 def sliced_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where and when each model is weak, by evaluating it per area and per week."""
+    """Recompute each model's metrics within every area and week, where averages hide blind spots."""
     return evaluation.sliced_metrics(_scores(spark, data_dir), MODEL)
 
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace hits, false alarms and precision at every cutoff, to choose a better one than 0.5."""
+    """Lay out what each possible cutoff would catch and cost, for choosing an operating point."""
     return evaluation.roc_curve(_scores(spark, data_dir), MODEL)
 
 
 def approx_roc_auc(spark: SparkSession, data_dir: str, width: float = 0.005) -> DataFrame:
-    """Estimate every model's ROC AUC without sorting its scores, within a guaranteed interval."""
+    """Bracket every model's ROC AUC from a histogram, for score tables that are costly to sort."""
     return evaluation.approx_roc_auc(_scores(spark, data_dir), MODEL, width)
 
 
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each model's stated probabilities with how often the cases really were hotspots."""
+    """Set predicted against observed hotspot rates in ten bins, to see if scores can be read as odds."""
     return calibration.calibration_table(_scores(spark, data_dir), MODEL)
 
 
 def calibrate_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn and save each model's mapping from inflated scores to realistic probabilities."""
+    """Undo the optimism that class weights cause, with a saved isotonic step function per model."""
     points = materialize(calibration.score_points(_scores(spark, data_dir), MODEL))
     steps = Workspace(spark, out_dir).table("calibration_steps")
     saved = steps.replace(calibration.fit_isotonic(points, MODEL))
@@ -75,6 +75,6 @@ def calibrate_scores(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def baseline_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score three untrained rules on the test rows, as the bar that trained models must clear."""
+    """Judge three rules of thumb on the test rows; a model that cannot beat them is not worth serving."""
     rows = features.drop_incomplete_rows(derived.split_cell_weeks(spark, data_dir))
     return evaluation.baseline_metrics(rows.where("split = 'test'"))

@@ -36,7 +36,7 @@ def tune_random_forest(
     leaf_sizes: tuple[int, ...] = (5, 10),
     validation_year: int = FIRST_TEST_YEAR - 1,
 ) -> DataFrame:
-    """Choose the forest's depth and leaf size on a validation year, then refit and test the winner.
+    """Try a grid of forest shapes against the last training year, then refit and test the winner.
 
     Ties go to the simpler forest. Test rows play no part until the choice is made.
     """
@@ -100,7 +100,7 @@ def _backtest_year(workspace: Workspace, rows: DataFrame, year: int) -> dict:
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay yearly retraining of the logistic regression, to see whether quality holds over time."""
+    """Judge each year by a logistic regression that knows only the years before, to expose decay."""
     workspace = Workspace(spark, out_dir)
     rows = saved_features(workspace, data_dir)
     years = sorted(year for (year,) in rows.select("year").distinct().collect())
@@ -114,7 +114,7 @@ def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def forecast_next_week(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Rank all established cells by their chance of being hot in the week after the data ends."""
+    """Predict the coming week from past weeks alone, and order the cells from most to least at risk."""
     profiles = derived.profiles(spark, data_dir)
     threshold = features.training_threshold(profiles)
     next_week = profiles.agg(F.date_add(F.max("week_start"), 7)).first()[0]
@@ -136,7 +136,7 @@ def forecast_next_week(spark: SparkSession, data_dir: str, out_dir: str | None =
 def permutation_importance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Measure how much the forest's test ROC AUC depends on each input, by shuffling one at a time."""
+    """Scramble each input in turn and record the test ROC AUC lost: what the forest truly needs."""
     workspace = Workspace(spark, out_dir)
     model = HotspotModel.load(saved_forest(workspace, data_dir, model_dir))
     test = saved_features(workspace, data_dir).where("split = 'test'")

@@ -62,7 +62,7 @@ def top_categories(spark: SparkSession, data_dir: str, categories: int = 10) ->
 
 
 def peak_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the busiest category, weekday, hour and year, among cell-weeks and among all reports."""
+    """Name the most common offence, weekday, hour and year, counting by cell-week and by report."""
     incidents = derived.incidents(spark, data_dir)
     firsts = features.first_per_cell_week(hotspots.in_cell_weeks(incidents), exploration.PEAK_COLUMNS)
     return stack_tables(
@@ -74,7 +74,7 @@ def peak_values(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cell_activity_map(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the points of the activity map: how many weeks each cell was active and hot."""
+    """Total each cell's active weeks, hot weeks and incidents, ready to be drawn on a map."""
     return exploration.cell_activity_map(hotspots.label_hotspots(derived.weekly_counts(spark, data_dir)))
 
 
@@ -84,10 +84,10 @@ def hotspot_cell_map(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_cells_by_area(spark: SparkSession, data_dir: str, cells: int = 3) -> DataFrame:
-    """List each police area's busiest cells in every week, with their leading offence."""
+    """Give every area a weekly shortlist of its cells with the most reports, and their main offence."""
     return exploration.top_cells_by_area(derived.placed_incidents(spark, data_dir), cells)
 
 
 def area_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report how much crime falls in hotspots by year, area and category, with subtotals."""
+    """Break the share of reports inside hotspots down by year, then area, then offence."""
     return exploration.area_year_rollup(derived.placed_incidents(spark, data_dir))

@@ -54,7 +54,7 @@ def build_feature_table(
     out_dir: str | None = None,
     first_test_year: int = FIRST_TEST_YEAR,
 ) -> DataFrame:
-    """Save the training table: cell-weeks with dominant values, history, label and split.
+    """Save what the models learn from: each established cell-week's 15 inputs, label and split.
 
     It is built from the labelled table in ``out_dir`` if there is one, and otherwise straight from
     the raw reports, which spares joining labels to reports only to group them again.
@@ -106,7 +106,7 @@ def build_snapshot_table(
 
 
 def forecast_feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Save a training table for true forecasts, in which no input knows the week that it predicts.
+    """Save a leak-free training table, whose inputs were all knowable before their week began.
 
     Quiet weeks get rows too, and the threshold comes from the training period alone.
     """
@@ -121,31 +121,31 @@ def forecast_feature_table(spark: SparkSession, data_dir: str, out_dir: str | No
 
 
 def cell_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every cell-week its cell's earlier counts, and say whether it has enough for training."""
+    """Attach the five history features to all cell-weeks, flagging those complete enough to train on."""
     rows = history.with_history(derived.weekly_counts(spark, data_dir))
     return rows.withColumn("complete", F.isnotnull("lag_3"))
 
 
 def calendar_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the history over true calendar weeks, counting a week without reports as zero."""
+    """Fill each cell's quiet weeks with zeros, so that a lag really means so many weeks ago."""
     counts = materialize(derived.weekly_counts(spark, data_dir))
     return history.with_history(history.fill_quiet_weeks(counts))
 
 
 def request_history_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up the true history of each request's cell as of its week, so users need not guess it."""
+    """Replace the counts that a requester had to guess by those that the cell really had by then."""
     asks = requested_cell_weeks(read_table(spark, data_dir, "form_requests"))
     return history.history_as_of(asks, derived.weekly_counts(spark, data_dir), "request_id")
 
 
 def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Account for every cell-week: how many train, test, or drop out for want of history."""
+    """Reconcile the training table with all cell-weeks: size, classes and period of each part."""
     fate = F.when(F.isnull("lag_3"), "dropped").otherwise(F.col("split"))
     rows = derived.split_cell_weeks(spark, data_dir).withColumn("split", fate)
     return features.split_summary(rows, ["train", "test", "dropped"])
 
 
 def balanced_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Weight the training rows so that hotspots and other cell-weeks count equally."""
+    """Give each training row the weight that keeps the rarer hotspots from being outvoted."""
     rows = features.drop_incomplete_rows(derived.split_cell_weeks(spark, data_dir))
     return features.balanced_class_weights(rows.where("split = 'train'").select(*CELL_WEEK, "hotspot"))

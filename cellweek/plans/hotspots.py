@@ -17,7 +17,7 @@ def label_hotspots(
     cell_size: float = CELL_SIZE,
     quantile: float = HOTSPOT_QUANTILE,
 ) -> DataFrame:
-    """Count reports per week and cell, and mark the counts at or above a quantile as hotspots."""
+    """Decide which cell-weeks are hot: those whose report count reaches a quantile of all counts."""
     placed = derived.placed_incidents(spark, data_dir, cell_size=cell_size)
     return hotspots.label_hotspots(hotspots.cell_week_counts(placed), quantile)
 
@@ -45,12 +45,12 @@ def label_incidents(
 
 
 def hotspot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the labelling: its threshold, class sizes, and the cells, weeks and areas covered."""
+    """Show in one row where the threshold fell, how many cell-weeks it made hot, and what they span."""
     return hotspots.hotspot_summary(derived.first_reports(spark, data_dir, ["area_name"]))
 
 
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how the hotspot share differs between counting cell-weeks and counting reports."""
+    """Weigh the two labels by cell-weeks and by reports: few cell-weeks hold most of the crime."""
     return exploration.class_balance(label_hotspots(spark, data_dir))
 
 
@@ -60,10 +60,10 @@ def hotspot_sensitivity(
     cell_sizes: Sequence[float] = (0.005, 0.01, 0.02),
     percentiles: Sequence[int] = (50, 75, 90),
 ) -> DataFrame:
-    """Show how the hotspots respond to other cell sizes and percentiles."""
+    """Redo the labelling on several grids and percentiles, to see how much those choices matter."""
     return hotspots.hotspot_sensitivity(derived.placed_incidents(spark, data_dir), cell_sizes, percentiles)
 
 
 def repeat_report_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the weekly counts and labels that owe their value to cases filed more than once."""
+    """Count each case only once, and list the cell-weeks whose count or label would then differ."""
     return hotspots.repeat_report_impact(derived.placed_incidents(spark, data_dir, ["report_no"]))

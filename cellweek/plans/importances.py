@@ -33,10 +33,10 @@ def rank_feature_importances(
 
 
 def importance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each sound importance file: its features, their total, highest and lowest weight."""
+    """Give the size, total and extremes of each sound file; a total far from 1 means missing lines."""
     return importances.importance_summary(_reviewed_lines(spark, data_dir))
 
 
 def importance_by_input(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold indicator importances back into the model inputs, and show how stable each one is."""
+    """Add each category's indicators up to their input, and compare its weight from forest to forest."""
     return importances.importance_by_input(_reviewed_lines(spark, data_dir))

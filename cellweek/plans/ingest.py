@@ -50,5 +50,5 @@ def stage_table(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile raw and cleaned reports: rows removed, remaining gaps, extent and vocabulary."""
+    """Show in one row what cleaning cost and what it left, to spot a bad export at a glance."""
     return cleaning.cleaning_report(read_reports(spark, data_dir), derived.incidents(spark, data_dir))

@@ -51,7 +51,7 @@ def merge_report_amendments(spark: SparkSession, data_dir: str, out_dir: str | N
 def relabel_after_amendments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Bring the stored weekly counts and labels up to date, and list the cell-weeks that changed.
+    """Carry amendments through to the stored cell-weeks, and return the differences that they made.
 
     The export's own counts are kept until it grows. Each run adjusts them by the amended cases alone,
     so running again with the same amendments changes nothing.
@@ -139,7 +139,7 @@ def refresh_feature_table(
     out_dir: str | None = None,
     load_starts: Sequence[str] = ("2024-07-01 00:00:00",),
 ) -> DataFrame:
-    """Add newly received reports, late ones too, to a stored feature table, equalling a rebuild.
+    """Update a stored feature table load by load, ending exactly where a rebuild from scratch would.
 
     A load is a span of arrival times. It continues where the stored loads end, and a new one begins
     at each time in ``load_starts``. Rows say what the last load did to them.

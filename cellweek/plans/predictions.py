@@ -81,7 +81,7 @@ def filter_history(
     probability: tuple[float, float] = (0.5, 0.9),
     dates: tuple[str, str] | None = ("2024-03-01", "2024-10-31"),
 ) -> DataFrame:
-    """Search the history by label, area, probability and dates, newest first; None lifts a filter."""
+    """Pick out history records and number them from the newest; a filter set to None matches all."""
     return predictions.filter_history(_history(spark, data_dir), label, area, probability, dates)
 
 
@@ -96,31 +96,31 @@ def export_history_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def probability_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
-    """Count the logged probabilities in equal bins over their observed range."""
+    """Bin the logged probabilities, to see whether the model answers decisively or hovers in between."""
     return predictions.probability_histogram(_history(spark, data_dir), bins)
 
 
 def predictions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the logged predictions per calendar day."""
+    """Track how much the service is used: one row for each day on which something was logged."""
     return predictions.predictions_per_day(_history(spark, data_dir))
 
 
 def prediction_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the map point and label of every logged prediction with usable coordinates."""
+    """Place the logged predictions on a map, leaving out those whose coordinates are not numbers."""
     return predictions.prediction_map_points(_history(spark, data_dir))
 
 
 def history_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the choices for searching the history: its areas in order, and its first and last date."""
+    """Fill a search form for the history: the areas that occur in it, and the dates that it spans."""
     return predictions.history_facets(_history(spark, data_dir))
 
 
 def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each session's most recent prediction."""
+    """Show where every session left off: its newest record, and how many it has logged."""
     return predictions.latest_per_session(_history(spark, data_dir))
 
 
 def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor served predictions, week by week, against what then happened in their cells."""
+    """Check past answers against the labels that their cells later got, as weekly counts and Brier score."""
     cell_weeks = derived.labelled_cell_weeks(spark, data_dir)
     return predictions.prediction_outcomes(_history(spark, data_dir), cell_weeks)

@@ -20,7 +20,7 @@ def _those_present(names: Sequence[str], table: DataFrame) -> list[str]:
 
 
 def inspect_raw_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Profile every raw column: its type, gaps, distinct values and most frequent value.
+    """Take stock of a new export before anything is built on it, returning one row per column.
 
     The first rows, the duplicates, the numeric statistics and the date audit are saved beside it.
     """
@@ -63,30 +63,30 @@ def distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def preview_rows(spark: SparkSession, data_dir: str, rows: int = 5) -> DataFrame:
-    """Show the first and last records of the raw export, in file order."""
+    """Peek at both ends of the export, where truncated or misaligned files give themselves away."""
     raw = read_reports(spark, data_dir)
     shown = _those_present(["row_id", "report_no", *REPORT_FIELDS], raw)
     return profiling.preview_rows(raw.select(*shown), rows)
 
 
 def duplicate_row_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the raw records that merely repeat another."""
+    """Tell how much of the export is exact copies, which cleaning keeps and counts would include."""
     return profiling.duplicate_row_count(read_reports(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str, fields: Sequence[str] = NUMERIC_FIELDS) -> DataFrame:
-    """Give exact statistics, quartiles included, of the raw numeric fields."""
+    """Summarise each numeric raw field exactly, to reveal placeholder values and outliers."""
     raw = read_reports(spark, data_dir)
     return profiling.describe_numeric(raw, _those_present(fields, raw))
 
 
 def date_parse_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the incident dates that cannot be read, and give the range of the others."""
+    """Tell how many reports no weekly count will see for want of a date, and what period the rest span."""
     return profiling.date_parse_audit(read_reports(spark, data_dir))
 
 
 def reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how late reports arrive, which tells how long a weekly count keeps changing."""
+    """Profile the days from incident to arrival per year and area; recent weeks undercount by that lag."""
     return profiling.reporting_delay(derived.placed_incidents(spark, data_dir, ["received_at"]))
 
 
@@ -96,16 +96,16 @@ def approx_describe_numeric(
     fields: Sequence[str] = NUMERIC_FIELDS,
     percentiles: Sequence[int] = (1, 25, 50, 75, 99),
 ) -> DataFrame:
-    """Estimate the quartiles and tails of the raw numeric fields, without sorting anything."""
+    """Sketch percentiles of the numeric raw fields in one pass, for tables too large to sort."""
     raw = derived.raw_reports(spark, data_dir)
     return sketches.approx_percentiles(raw, _those_present(fields, raw), percentiles)
 
 
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct cases, locations and cell-weeks of each year and of all years."""
+    """Size up each year, and all together, by sketching its distinct cases, points and cell-weeks."""
     return sketches.approx_distinct_counts(derived.placed_incidents(spark, data_dir, ["report_no"]))
 
 
 def approx_busiest_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find single points that draw many reports, such as default addresses that fake a hotspot."""
+    """Spot exact points with 0.05% of all reports or more: usually a station's own address."""
     return sketches.approx_busiest_locations(derived.incidents(spark, data_dir))

@@ -79,7 +79,7 @@ def union_history(
 def score_api_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Check JSON scoring calls against the exact input list, and score those that pass."""
+    """Reply to every JSON call, with a prediction or with the reason why it was turned away."""
     workspace = Workspace(spark, out_dir)
     model = HotspotModel.load(saved_forest(workspace, data_dir, model_dir))
     payloads = spread_over_cores(read_table(spark, data_dir, "api_requests"), "call_id")
@@ -97,7 +97,7 @@ def score_api_requests(
 def explain_forest_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Explain each valid form request by how much every input raised or lowered its probability."""
+    """Break every valid request's probability into 15 signed parts, one per input, largest first."""
     saved = saved_forest(Workspace(spark, out_dir), data_dir, model_dir)
     model = HotspotModel.load(saved)
     nodes = explain.forest_nodes(spark, model, saved.latest().path)

@@ -7,20 +7,20 @@ from cellweek.plans import derived
 
 
 def neighbour_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each cell-week last week's activity in the eight cells around it."""
+    """Add the previous week's reports and hotspots next door, since crime spills over cell borders."""
     return spatial.neighbour_history(derived.labelled_cell_weeks(spark, data_dir))
 
 
 def hotspot_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell lasting hotspots from passing ones by listing each cell's unbroken runs of hot weeks."""
+    """List every run of consecutive hot weeks per cell; long runs mark chronic trouble spots."""
     return spatial.hotspot_streaks(derived.labelled_cell_weeks(spark, data_dir))
 
 
 def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join touching hotspot cells into contiguous regions, week by week."""
+    """Group each week's hot cells into patches that touch, the natural unit for a patrol."""
     return spatial.hotspot_regions(derived.labelled_cell_weeks(spark, data_dir))
 
 
 def hotspot_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow regions as they grow, merge and fade, with one record per episode."""
+    """Link each week's hot patches to the next week's, and describe every resulting flare-up."""
     return spatial.hotspot_episodes(derived.labelled_cell_weeks(spark, data_dir))

@@ -127,7 +127,7 @@ def _train(spark: SparkSession, data_dir: str, out_dir: str | None, kind: str) -
 
 
 def fit_feature_encoder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Validate the feature table, then fit and save the scaling and indicators all models share."""
+    """Learn and save how inputs become vectors, after checking that the feature table is fit for it."""
     workspace = Workspace(spark, out_dir)
     rows = saved_features(workspace, data_dir)
     encoder = _fit_encoder(workspace, rows)
@@ -147,7 +147,7 @@ def fit_feature_encoder(spark: SparkSession, data_dir: str, out_dir: str | None
 
 
 def encode_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Apply the encoder to both splits, giving the sparse design matrix that the models see."""
+    """Spell out every row's feature vector entry by entry, to inspect what the classifiers are fed."""
     workspace = Workspace(spark, out_dir)
     rows = saved_features(workspace, data_dir)
     entries = saved_encoder(workspace, data_dir).entries(rows, [*CELL_WEEK, "split"])
@@ -157,31 +157,31 @@ def encode_features(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def train_logistic_regression(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Train, evaluate and save a class-balanced logistic regression; return its test scores."""
+    """Fit and save the linear model, report its quality, and return its scores for the test rows."""
     return _train(spark, data_dir, out_dir, "logistic_regression")
 
 
 def train_decision_tree(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train, evaluate and save a class-balanced decision tree; return its test scores."""
+    """Fit and save the single tree, report its quality, and return its scores for the test rows."""
     return _train(spark, data_dir, out_dir, "decision_tree")
 
 
 def train_random_forest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train, evaluate and save the forest that answers scoring requests; return its test scores."""
+    """Fit and save the serving forest, report its quality, and return its scores for the test rows."""
     return _train(spark, data_dir, out_dir, "random_forest")
 
 
 def forest_feature_importances(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Show how much the saved forest relies on each encoded feature, and export the ranking."""
+    """Rank the encoded features by the impurity that the saved forest's splits remove, and export that."""
     workspace = Workspace(spark, out_dir)
     importances = _export_importances(workspace, HotspotModel.load(saved_forest(workspace, data_dir)))
     return workspace.table("forest_importances").replace(importances.coalesce(1))
 
 
 def select_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Train all three classifiers on one encoding, and save the one with the best test ROC AUC."""
+    """Let the three classifiers compete on equal terms, and save the one with the top test ROC AUC."""
     workspace = Workspace(spark, out_dir)
     training = _training_set(workspace, data_dir)
     fitted = side_by_side(spark, [partial(fit, training) for fit in LEARNERS.values()])

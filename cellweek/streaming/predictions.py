@@ -59,7 +59,7 @@ def stream_score_requests(
 def stream_session_dashboard(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep each session's dashboard figures current as its predictions are logged."""
+    """Maintain one row of running totals per session, so a dashboard never has to scan the log."""
     workspace = Workspace(spark, out_dir)
     table = workspace.table("live/sessions", ["session_id"])
     figures = session_kpis(stream_table(spark, data_dir, "prediction_history"))

@@ -41,7 +41,7 @@ def arrivals_per_day(clean: DataFrame, quarantined: DataFrame) -> DataFrame:
 def stream_clean_incidents(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Clean reports as they arrive and keep the rejects; return the account by day of arrival."""
+    """Sort incoming reports into a clean table and a quarantine, and tally both per day received."""
     workspace = Workspace(spark, out_dir)
     clean, quarantine = workspace.table("live/clean_incidents"), workspace.table("live/rejected_reports")
 
@@ -100,7 +100,7 @@ def stream_hotspot_alerts(
     every: str | None = None,
     threshold: int = FROZEN_THRESHOLD,
 ) -> DataFrame:
-    """Raise one alert per cell-week that reaches the threshold, and say whether it came in time.
+    """Record the moment at which each cell-week turned hot, and whether its week was still running.
 
     If a report that was received earlier turns up later, the stored alert is corrected.
     """

@@ -1,5 +1,7 @@
 """Running jobs by name."""
 
+from pathlib import Path
+
 import pytest
 
 from cellweek.__main__ import main
@@ -14,6 +16,11 @@ def test_help_says_what_every_job_does(capsys):
     assert all(f"  {name}: " in printed for name in jobs())
 
 
+def test_the_documentation_lists_exactly_the_jobs():
+    lines = (Path(__file__).parents[1] / "JOBS.md").read_text().splitlines()
+    assert [line.removeprefix("### ") for line in lines if line.startswith("### ")] == list(jobs())
+
+
 def test_parameters_reach_the_job_and_its_result_is_kept(spark, small_data, out_dir, capsys):
     lifted = ["--set", "area=null", "--set", "dates=null", "--set", "probability=[0, 0.2]"]
     label = ["--set", "label=NOT A HOTSPOT"]
