@@ -35,7 +35,7 @@ MODEL_TYPES = {
 ROWS_PER_TASK = (250, 500_000)
 
 # A gradient step costs little per row, so tasks with fewer rows than this are mostly overhead.
-ROWS_PER_GRADIENT_TASK = 20_000
+ROWS_PER_GRADIENT_TASK = 100_000
 
 
 @dataclass(frozen=True)

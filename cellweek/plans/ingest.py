@@ -1,9 +1,13 @@
 """Getting reports in: loading delivered files, and cleaning the raw table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cellweek.operators import cleaning, deliveries
+from cellweek.operators import cleaning
+from cellweek.operators.deliveries import LINE, parse_deliveries
 from cellweek.plans import derived
+from cellweek.session import side_by_side
 from cellweek.sources.csv_files import read_csv, read_delivery_lines
 from cellweek.sources.inputs import read_reports, read_table
 from cellweek.sources.scratch import materialize
@@ -23,14 +27,13 @@ def ingest_report_files(
         lines = read_table(spark, data_dir, "report_file_lines")
     else:
         lines = read_delivery_lines(spark, files)
-    parsed = materialize(deliveries.parse_deliveries(lines))
+    parsed = materialize(parse_deliveries(lines))
     workspace = Workspace(spark, out_dir)
-    workspace.table("delivered_reports", deliveries.LINE).append_new(
-        parsed.where("status = 'ok'").select(*deliveries.LINE, *REPORT_FIELDS)
-    )
-    workspace.table("quarantined_lines", deliveries.LINE).append_new(
-        parsed.where("status != 'ok'").select(*deliveries.LINE, "status", "line_text")
-    )
+    tables = {
+        "delivered_reports": parsed.where("status = 'ok'").select(*LINE, *REPORT_FIELDS),
+        "quarantined_lines": parsed.where("status != 'ok'").select(*LINE, "status", "line_text"),
+    }
+    side_by_side(spark, [partial(workspace.table(name, LINE).append_new, tables[name]) for name in tables])
     return parsed.drop("line_text")
 
 

@@ -1,5 +1,7 @@
 """Streams over arriving reports. None sets a watermark: a report counts however late it comes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,6 +9,7 @@ from cellweek.functions.aggregates import dominant
 from cellweek.operators import cleaning, history, hotspots
 from cellweek.operators.frames import spread_over_cores
 from cellweek.operators.ordering import top_per_group
+from cellweek.session import side_by_side
 from cellweek.sources.inputs import stream_table
 from cellweek.sources.workspace import Workspace
 from cellweek.spec import CELL, CELL_WEEK
@@ -46,8 +49,9 @@ def stream_clean_incidents(
     clean, quarantine = workspace.table("live/clean_incidents"), workspace.table("live/rejected_reports")
 
     def apply_batch(raw: DataFrame, batch: str) -> None:
-        clean.append(cleaning.clean_incidents(spread_over_cores(raw, "row_id"), ["received_at"]), batch)
-        quarantine.append(cleaning.without_coordinates(raw), batch)
+        kept = cleaning.clean_incidents(spread_over_cores(raw, "row_id"), ["received_at"])
+        rejected = cleaning.without_coordinates(raw)
+        side_by_side(spark, [partial(clean.append, kept, batch), partial(quarantine.append, rejected, batch)])
 
     raw = stream_table(spark, data_dir, "incident_reports")
     run_stream(raw, workspace, "clean_incidents", apply_batch, every=every)
