@@ -1,4 +1,4 @@
-"""The three array routines that run inside tasks, each on a bounded slice that Spark has cut."""
+"""The array routines that run inside tasks, each on a bounded slice that Spark has cut."""
 
 import sys
 
@@ -9,6 +9,17 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def smallest_linked(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For nodes 0 to ``count`` - 1 and links between them, the smallest node that each can reach."""
+    root = np.arange(count)
+    while (root[left] != root[right]).any():
+        ends = root[left], root[right]
+        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def smallest_connected(points: np.ndarray, offsets: list[tuple[int, ...]]) -> np.ndarray:
     """For sorted, distinct lattice points, the index of the first point connected to each.
 
@@ -20,15 +31,7 @@ def smallest_connected(points: np.ndarray, offsets: list[tuple[int, ...]]) -> np
     wanted = np.concatenate([np.ravel_multi_index((padded + step).T, shape) for step in offsets])
     nearest = np.searchsorted(codes, wanted).clip(max=len(codes) - 1)
     found = np.flatnonzero(codes[nearest] == wanted)
-    left, right = found % len(codes), nearest[found]
-
-    root = np.arange(len(codes))
-    while (root[left] != root[right]).any():
-        ends = root[left], root[right]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
-        while (root != root[root]).any():
-            root = root[root]
-    return root
+    return smallest_linked(len(codes), found % len(codes), nearest[found])
 
 
 def pool_starts(rows: np.ndarray, positives: np.ndarray, opens_group: np.ndarray) -> np.ndarray:
