@@ -24,11 +24,18 @@ def document_key() -> Column:
 
     It is never null, so it can be joined on. Rows that agree in id and text have the same key.
     """
-    return F.struct(
-        F.isnull("doc_id").alias("unnumbered"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64(text_or_empty()).alias("text_hash"),
-    )
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64(text_or_empty()))
+    # With exactly the type of a key read from Parquet, joining the two needs no cast and so no new shuffle.
+    return key.cast("struct<unnumbered: boolean, doc_id: long, text_hash: long>")
+
+
+def join_decisions(docs: DataFrame, decisions: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Bring a few values per document to the documents themselves, without sorting or spilling the texts.
+
+    Such a table grows with the corpus and is never broadcast. Adaptive execution splits a key that very many
+    repeated rows share.
+    """
+    return docs.join(decisions.hint("shuffle_hash"), keys, how)
 
 
 def hex64(value: Column | str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweek.errors import ValidationError
-from cellweek.llm.documents import WORD, boxed, document_key, let, text_or_empty, unboxed
+from cellweek.llm.documents import WORD, boxed, document_key, join_decisions, let, text_or_empty, unboxed
 from cellweek.operators.joins import lookup_join
 from cellweek.sources.scratch import materialize
 
@@ -79,7 +79,8 @@ def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) ->
     if window_lines < 1:
         raise ValidationError("a window must hold at least one line")
     spans = _repeated_spans(docs, window_lines)
-    joined = boxed(docs, key=document_key(), text=F.col("text").cast("string")).join(spans, "key", "left")
+    keyed = boxed(docs, key=document_key(), text=F.col("text").cast("string"))
+    joined = join_decisions(keyed, spans, ["key"], "left")
     removed = F.coalesce("spans", F.array())
     shortened = let(F.split("text", "\n"), lambda lines: F.array_join(_outside(lines, F.col("spans")), "\n"))
     return unboxed(

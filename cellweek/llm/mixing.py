@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cellweek.errors import ValidationError
-from cellweek.llm.documents import boxed, document_key, text_or_empty, unboxed, word_count
+from cellweek.llm.documents import boxed, document_key, join_decisions, text_or_empty, unboxed, word_count
 from cellweek.operators.frames import stack_tables
 from cellweek.operators.joins import lookup_join
 from cellweek.operators.ordering import number_rows
@@ -160,7 +160,7 @@ def _planned(
     plan = _sample(expected, block_documents).select(
         "stratum", "key", "size", "source_size", "target", F.col("copies").cast("int")
     )
-    return boxed(docs, stratum=stratum, key=document_key()).join(plan, ["stratum", "key"])
+    return join_decisions(boxed(docs, stratum=stratum, key=document_key()), plan, ["stratum", "key"])
 
 
 def plan_mix(

@@ -18,7 +18,7 @@ from xxhash import xxh64_intdigest
 
 from cellweek.errors import ValidationError
 from cellweek.functions.kernels import smallest_linked
-from cellweek.llm.documents import boxed, document_key, text_or_empty, unboxed
+from cellweek.llm.documents import boxed, document_key, join_decisions, text_or_empty, unboxed
 from cellweek.operators.components import smallest_reachable
 from cellweek.operators.frames import fan_out
 from cellweek.operators.joins import lookup_join
@@ -201,4 +201,4 @@ def drop_near_duplicates(
     place = F.row_number().over(Window.partitionBy("first").orderBy(other_values))
     # Spark applies this limit before the shuffle too, so repeated rows never gather in one task.
     unrepeated = boxed(docs, first=document_key()).withColumn("place", place).where("place = 1")
-    return unboxed(unrepeated.join(groups.select("first"), "first"))
+    return unboxed(join_decisions(unrepeated, groups.select("first"), ["first"]))

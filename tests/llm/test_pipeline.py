@@ -8,6 +8,7 @@ import corpus_pipeline
 from cellweek.sources.scratch import materialize
 from cellweek.sources.workspace import Workspace
 from tests.llm.corpus import documents, prose, words_of
+from tests.support import executed_plan
 
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
@@ -52,3 +53,10 @@ def test_every_stage_takes_awkward_and_empty_tables(spark, awkward, empty, name,
     if name != STAGE_NAMES[-1]:
         assert result.dtypes == awkward.dtypes and set(result.collect()) <= set(awkward.collect())
     assert materialize(stage(spark, empty, "")).isEmpty()
+
+
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES[1:4], ids=STAGE_NAMES[1:4])
+def test_decisions_meet_the_texts_in_one_shuffle_each(spark, small_data, name, stage):
+    docs = spark.read.parquet(f"{small_data}/documents.parquet")
+    plan = executed_plan(stage(spark, docs, small_data)).partition("== Initial Plan ==")[0]
+    assert plan.count("Exchange") == 2 and "ShuffledHashJoin" in plan
