@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from cellweek.errors import CellweekError
 from cellweek.jobs import jobs
-from cellweek.session import build_session
+from cellweek.session import DATE_FORMATS, build_session
 from cellweek.sources.workspace import Workspace
 
 
@@ -36,6 +36,9 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--out", metavar="DIR", help="the folder in which to keep the outputs")
     parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
     parser.add_argument("--memory", default="4g", help="the heap to use with --cores (default: 4g)")
+    parser.add_argument(
+        "--date-format", action="append", metavar="PATTERN", help="a further layout of dates, such as yyyy-MM-dd"
+    )
     parser.add_argument(
         "--set", type=_option, action="append", default=[], metavar="NAME=VALUE", help="a job parameter"
     )
@@ -55,6 +58,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(message)s")
     logging.getLogger("cellweek").setLevel(logging.INFO)
     spark = build_session(chosen.cores, {"spark.driver.memory": chosen.memory} if chosen.cores else None)
+    if chosen.date_format:
+        spark.conf.set(DATE_FORMATS, "|".join(chosen.date_format))
     saves_itself = "out_dir" in accepted
     if saves_itself:
         options.setdefault("out_dir", chosen.out)

@@ -1,5 +1,7 @@
 """Wall-clock times and Monday-to-Sunday weeks. Nothing here depends on the session's time zone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,13 +28,23 @@ _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
 _REPORT_TIME = rf"(\d\d?)/(\d\d?)/({_YEAR}) (0?[1-9]|1[0-2])(:[0-5]?\d:[0-5]?\d) [AaPp][Mm]"
 
 
-def report_time(name: str) -> Column:
-    """The time in ``M/D/YYYY h:m:s AM`` text; null for other layouts and impossible dates."""
+def _time_by_pattern(name: str, pattern: str) -> Column:
+    # Reading the text as UTC keeps times that the session's zone would skip.
+    instant = F.try_to_timestamp(F.concat(F.col(quoted(name)), F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
+
+
+def report_time(name: str, formats: Sequence[str] = ()) -> Column:
+    """The time in ``M/D/YYYY h:m:s AM`` text, or else by the first of the Spark patterns that fits.
+
+    Null for other layouts and impossible dates.
+    """
     text = quoted(name)
     # Reordering into ISO form and casting is faster than pattern parsing, and has no zone gaps.
     iso = rf"regexp_replace({text}, r'(?s)\A(?:{_REPORT_TIME}\z|.*)', '$3-$1-$2 $4$5')"
     half_days = f"int(contains({text}, 'P') OR contains({text}, 'p')) - int(contains({text}, ' 12:'))"
-    return F.expr(f"try_cast({iso} AS timestamp_ntz) + ({half_days}) * INTERVAL 12 HOURS")
+    standard = F.expr(f"try_cast({iso} AS timestamp_ntz) + ({half_days}) * INTERVAL 12 HOURS")
+    return F.coalesce(standard, *(_time_by_pattern(name, pattern) for pattern in formats))
 
 
 def log_time(name: str) -> Column:

@@ -2,7 +2,7 @@
 
 import json
 from dataclasses import dataclass
-from math import ceil
+from math import ceil, sqrt
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
@@ -31,11 +31,20 @@ MODEL_TYPES = {
     "random_forest": RandomForestClassificationModel,
 }
 
-# Training tasks get between this few and this many rows, and otherwise one task runs per core.
-ROWS_PER_TASK = (250, 500_000)
+TREES = 150
+BYTES_PER_TASK = 128 * 1024 * 1024
 
-# A gradient step costs little per row, so tasks with fewer rows than this are mostly overhead.
-ROWS_PER_GRADIENT_TASK = 100_000
+# Merging one task's statistics costs about as much as learning from this many rows.
+ROWS_PER_MERGE = 1000
+
+
+def task_count(rows: int, width: int) -> int:
+    """How many tasks share a matrix. It depends on the data alone, so every cluster fits the same model.
+
+    The square root balances each task's work against that of merging them all. Beyond that, memory
+    decides: a forest holds an integer per feature and two per tree for every row.
+    """
+    return ceil(max(1, sqrt(rows / ROWS_PER_MERGE), 4 * rows * (width + 2 * TREES) / BYTES_PER_TASK))
 
 
 @dataclass(frozen=True)
@@ -54,20 +63,14 @@ class TrainingSet:
             raise SingleClassError(f"training needs both classes, but the rows per label are {sizes}")
         rows = sum(sizes.values())
         encoder = encoder or FeatureEncoder.fit(train)
-        most, fewest = (ceil(rows / size) for size in ROWS_PER_TASK)
-        tasks = max(fewest, min(most, train.sparkSession.sparkContext.defaultParallelism))
         # Bootstrap samples follow the row order, so fixing that makes a seed give the same forest.
         ordered = (
             balanced_class_weights(train, sizes)
-            .repartition(tasks, *CELL_WEEK)
+            .repartition(task_count(rows, len(encoder.layout)), *CELL_WEEK)
             .sortWithinPartitions(*CELL, "week_start")
         )
-        # Without per-feature attributes, trees split indicators as numbers, which is a third faster.
-        matrix = (
-            encoder.transform(ordered)
-            .select("features", F.col("hotspot").alias("label"), "weight")
-            .withMetadata("features", {"ml_attr": {"num_attrs": len(encoder.layout)}})
-        )
+        # The vector's attributes mark indicators as categories, so trees can split on even the rarest.
+        matrix = encoder.transform(ordered).select("features", F.col("hotspot").alias("label"), "weight")
         return cls(encoder, checkpoint(matrix), rows)
 
 
@@ -105,10 +108,10 @@ class HotspotModel:
             "position int, feature string, input_column string, importance double, importance_rank int",
         )
 
-    def save(self, output: Output) -> None:
+    def save(self, output: Output, batch: str = "") -> None:
         """Publish the classifier, encoder and input lists as one new version."""
         manifest = {"kind": self.kind, "threshold": self.threshold, "encoder": self.encoder.to_dict()}
-        with output.writing() as folder:
+        with output.writing(batch=batch) as folder:
             self.classifier.save((folder / "classifier").path)
             (folder / "model.json").create(json.dumps(manifest, indent=2))
 
@@ -131,8 +134,7 @@ def fit_logistic_regression(training: TrainingSet, max_iterations: int = 1000) -
     learner = LogisticRegression(
         weightCol="weight", regParam=1 / training.rows, standardization=False, maxIter=max_iterations
     )
-    matrix = training.matrix.coalesce(ceil(training.rows / ROWS_PER_GRADIENT_TASK))
-    return HotspotModel("logistic_regression", training.encoder, learner.fit(matrix))
+    return HotspotModel("logistic_regression", training.encoder, learner.fit(training.matrix))
 
 
 def _tree_settings(max_depth: int, min_leaf: int, seed: int) -> dict:
@@ -155,7 +157,7 @@ def fit_decision_tree(
 
 
 def fit_random_forest(
-    training: TrainingSet, trees: int = 150, max_depth: int = 15, min_leaf: int = 5, seed: int = SEED
+    training: TrainingSet, trees: int = TREES, max_depth: int = 15, min_leaf: int = 5, seed: int = SEED
 ) -> HotspotModel:
     """Grow trees on bootstrap samples, trying the square root of the features at each split."""
     learner = RandomForestClassifier(

@@ -1,7 +1,10 @@
 """Turning model inputs into feature vectors, with statistics from the training rows only."""
 
 from dataclasses import dataclass
+from decimal import Decimal
+from fractions import Fraction
 from itertools import accumulate
+from math import sqrt
 
 from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,14 +19,29 @@ from cellweek.spec import MODEL_INPUTS, FeatureSpec
 MAX_INDICATORS = 100_000
 
 
-def collect_categories(values: DataFrame, names: tuple[str, ...]) -> dict[str, list[str]]:
-    """Gather distinct (name, value) rows into sorted lists, refusing more than a model can hold."""
-    pairs = values.limit(MAX_INDICATORS + 1).collect()
-    if len(pairs) > MAX_INDICATORS:
-        raise ValidationError(f"{names} have over {MAX_INDICATORS} values, too many for categories")
+def collect_categories(
+    values: DataFrame, names: tuple[str, ...], limit: int = MAX_INDICATORS
+) -> dict[str, list[str]]:
+    """Gather distinct (name, value) rows into sorted lists, refusing more than ``limit`` in all."""
+    pairs = values.limit(limit + 1).collect()
+    if len(pairs) > limit:
+        raise ValidationError(f"{names} have over {limit} values, too many for categories")
     return {name: sorted(value for owner, value in pairs if owner == name) for name in names}
 
 
+def _exact_sums(name: str) -> Column:
+    """An input's count, sum and sum of squares, as decimals, which add up alike in any order."""
+    value = F.col(name).cast("decimal(18,6)")
+    return F.struct(F.count(value), F.sum(value), F.sum(value * value))
+
+
+def _mean_and_scale(count: int, total: Decimal | None, squares: Decimal | None) -> tuple[float, float]:
+    if count == 0:
+        return 0.0, 1.0
+    mean = Fraction(total) / count
+    return float(mean), sqrt(Fraction(squares) / count - mean**2) or 1.0
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
     """Z-scores for the numeric inputs, followed by one indicator per known category value."""
@@ -34,23 +52,24 @@ class FeatureEncoder:
     categories: dict[str, list[str]]
 
     @classmethod
-    def fit(cls, train: DataFrame, spec: FeatureSpec = MODEL_INPUTS) -> "FeatureEncoder":
-        """Learn means, population deviations (1 for a constant input) and category values."""
+    def fit(
+        cls, train: DataFrame, spec: FeatureSpec = MODEL_INPUTS, max_indicators: int = MAX_INDICATORS
+    ) -> "FeatureEncoder":
+        """Learn means, population deviations (1 for a constant input) and category values.
+
+        Numeric inputs count to six decimals, which holds counts and cell corners exactly.
+        """
         require_columns(train, spec.names, "training rows")
-        scales = [
-            F.when(F.min(name) < F.max(name), F.stddev_pop(name)).otherwise(1.0)
-            for name in spec.numeric
-        ]
-        rows, means, scales = train.agg(
-            F.count("*"), F.array(*map(F.avg, spec.numeric)), F.array(*scales)
-        ).first()
+        rows, *sums = train.agg(F.count("*"), *map(_exact_sums, spec.numeric)).first()
         if rows == 0:
             raise ValidationError("there are no training rows to fit the encoder on")
-        categories = {}
+        means, scales, categories = {}, {}, {}
+        for name, figures in zip(spec.numeric, sums):
+            means[name], scales[name] = _mean_and_scale(*figures)
         if spec.categorical:
             values = train.unpivot([], list(spec.categorical), "name", "value").dropna().distinct()
-            categories = collect_categories(values, spec.categorical)
-        return cls(spec, dict(zip(spec.numeric, means)), dict(zip(spec.numeric, scales)), categories)
+            categories = collect_categories(values, spec.categorical, max_indicators)
+        return cls(spec, means, scales, categories)
 
     @classmethod
     def from_dict(cls, saved: dict) -> "FeatureEncoder":

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from cellweek.errors import ValidationError
 from cellweek.functions.kernels import path_contributions
-from cellweek.models.classifiers import HotspotModel
+from cellweek.models.classifiers import HotspotModel, task_count
 from cellweek.operators.evaluation import roc_auc
-from cellweek.operators.frames import overall, spread_over_cores, with_a_row_for_each
+from cellweek.operators.frames import overall, with_a_row_for_each
 from cellweek.operators.ordering import number_rows
 from cellweek.sources.scratch import materialize
 from cellweek.spec import CELL_WEEK, SEED
@@ -33,8 +33,9 @@ def shuffled_copies(rows: DataFrame, names: Sequence[str], seed: int = SEED) ->
         *CELL_WEEK, F.xxhash64(F.lit(seed), *CELL_WEEK).alias("lot"), F.struct(*names).alias("drawn")
     )
     givers = number_rows(lottery, ["lot", *CELL_WEEK]).select("position", "drawn")
-    # The rows multiply and each is then costly to score, so small tables too must use every core.
-    paired = spread_over_cores(materialize(takers.join(givers, "position")), "position")
+    # Each row is about to multiply, so its bytes say too little about how many tasks it needs.
+    tasks = task_count(rows.count() * (1 + len(names)), len(names))
+    paired = takers.join(givers, "position").repartition(tasks, *CELL_WEEK)
     copies = paired.withColumn("input_column", F.explode(F.lit([_INTACT, *names])))
     swapped = {
         name: F.when(F.col("input_column") == name, F.col(f"drawn.{name}")).otherwise(F.col(name))
@@ -66,13 +67,16 @@ def forest_nodes(spark: SparkSession, model: HotspotModel, folder: str) -> dict[
     if model.kind != "random_forest" or model.classifier.totalNumNodes > MAX_NODES:
         raise ValidationError(f"only a forest of at most {MAX_NODES} nodes can be explained")
     saved = spark.read.parquet(f"{folder}/classifier/data").select("treeID", "nodeData.*")
+    # A split on an indicator lists the values that go left. Where that is 1, the children change places.
+    on_indicator = "split.numCategories > 0"
+    mirrored = f"{on_indicator} AND array_contains(split.leftCategoriesOrThreshold, 1D)"
     table = saved.selectExpr(
         "treeID AS tree",
         "id",
-        "leftChild AS left",
-        "rightChild AS right",
+        f"if({mirrored}, rightChild, leftChild) AS left",
+        f"if({mirrored}, leftChild, rightChild) AS right",
         "split.featureIndex AS feature",
-        "zeroifnull(get(split.leftCategoriesOrThreshold, 0)) AS threshold",
+        f"if({on_indicator}, 0.5D, zeroifnull(get(split.leftCategoriesOrThreshold, 0))) AS threshold",
         "zeroifnull(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])) AS rate",
     )
     ordered = table.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])

@@ -9,6 +9,7 @@ from cellweek.functions.aggregates import total
 from cellweek.functions.dates import clock_hour, report_time, weekday_name
 from cellweek.functions.text import null_if_missing, quoted, to_number
 from cellweek.operators.frames import evaluate_once, overall, require_columns
+from cellweek.session import date_formats
 from cellweek.spec import REPORT_DETAILS, REPORT_FIELDS, UNKNOWN_CODE, UNKNOWN_TEXT
 
 CLEAN_COLUMNS = ["row_id", "occurred_at", *REPORT_DETAILS, "lat", "lon"]
@@ -16,9 +17,13 @@ CODE_COLUMNS = ["area", "category_code"]
 NAME_COLUMNS = ["area_name", "category", "premise"]
 
 
-def parse_event_time(reports: DataFrame, source: str = "date_occ") -> DataFrame:
-    """Add ``occurred_at``. An unreadable date becomes null and its row stays."""
-    return reports.withColumn("occurred_at", report_time(source))
+def parse_event_time(reports: DataFrame, source: str = "date_occ", formats: Sequence[str] | None = None) -> DataFrame:
+    """Add ``occurred_at``. An unreadable date becomes null and its row stays.
+
+    ``formats`` are further layouts to accept, by default those that the session names.
+    """
+    formats = date_formats(reports.sparkSession) if formats is None else formats
+    return reports.withColumn("occurred_at", report_time(source, formats))
 
 
 def calendar_features(reports: DataFrame, time: str = "occurred_at") -> DataFrame:

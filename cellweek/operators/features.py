@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import dominant, first_by
@@ -25,6 +25,7 @@ DOMINANT_SOURCES = {
 PROFILE_SOURCES = [*CELL_WEEK, "row_id", "year", "month", *DOMINANT_SOURCES.values()]
 KEYED_INPUTS = [*CELL_WEEK, *(name for name in MODEL_INPUTS.names if name not in CELL)]
 FEATURE_COLUMNS = [*KEYED_INPUTS, "incident_count", "hotspot", "split"]
+TIME_ORDER = ["week_start", "year", "month", "day", "hour", *CELL]
 
 
 def dominant_values(table: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
@@ -48,8 +49,8 @@ def first_per_cell_week(placed: DataFrame, names: Sequence[str] = REPORT_DETAILS
     )
 
 
-def cell_week_profiles(placed: DataFrame) -> DataFrame:
-    """Each cell-week's count, its first report's year and month, and its dominant values.
+def cell_week_profiles(placed: DataFrame, *more: Column) -> DataFrame:
+    """Each cell-week's count, its first report's year and month, its dominant values and ``more`` aggregates.
 
     Incidents that are labelled already pass on their count and label. There is one shuffle, in which
     tasks send value frequencies rather than reports, so a hot cell is no burden.
@@ -63,6 +64,7 @@ def cell_week_profiles(placed: DataFrame) -> DataFrame:
         *figures,
         *(first_by(name).alias(name) for name in ("year", "month")),
         *(dominant(source).alias(name) for name, source in DOMINANT_SOURCES.items()),
+        *more,
     )
 
 
@@ -91,9 +93,9 @@ def snapshot_table(first_reports: DataFrame, first_test_year: int = FIRST_TEST_Y
     return rows.select(*CELL_WEEK, "week", "row_id", *REPORT_DETAILS, "hotspot", "split")
 
 
-def sort_chronologically(snapshots: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+def sort_chronologically(snapshots: DataFrame) -> DataFrame:
     """Order rows by week, then by the first report's date and hour."""
-    return snapshots.orderBy(*within, "week_start", "year", "month", "day", "hour", *CELL)
+    return snapshots.orderBy(*TIME_ORDER)
 
 
 def forecast_inputs(profiles: DataFrame, weeks_ahead: int = 0) -> DataFrame:

@@ -10,8 +10,6 @@ from cellweek.errors import ValidationError
 from cellweek.functions.text import quoted
 from cellweek.sources.inputs import small_table
 
-SMALL_BYTES_PER_CORE = 2 * 1024 * 1024
-
 
 def require_columns(table: DataFrame, names: Iterable[str], what: str) -> None:
     """Fail, naming every absent column, before any work starts."""
@@ -78,15 +76,3 @@ def overall(table: DataFrame, aggregate: Column) -> Column:
 def estimated_bytes(table: DataFrame) -> int:
     """The size that Spark itself goes by when it decides whether to broadcast a table."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def spread_over_cores(table: DataFrame, *by: Column | str) -> DataFrame:
-    """Deal a small stored table out to all cores before costly row-by-row work.
-
-    Parquet is read one row group per task, which leaves most cores idle on a few megabytes. A larger
-    table has enough splits of its own and is returned untouched.
-    """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if table.isStreaming or estimated_bytes(table) > cores * SMALL_BYTES_PER_CORE:
-        return table
-    return table.repartition(cores, *by)

@@ -64,15 +64,44 @@ def history_after(counts: DataFrame) -> DataFrame:
     )
 
 
-def latest_history(counts: DataFrame) -> DataFrame:
-    """One row per cell with the history that its next week would get."""
-    newest = history_after(counts).where(F.isnull("next_active_week"))
-    return newest.select(
+def advance_latest_history(
+    changed: DataFrame, old_counts: DataFrame | None = None, old_history: DataFrame | None = None
+) -> DataFrame:
+    """For each cell with ``changed`` counts, the history that its next week would get.
+
+    ``old_counts`` must hold what those cell-weeks counted before, and ``old_history`` the earlier results
+    for their cells. No other week is needed, as a result keeps its cell's ``recent`` ones.
+    """
+    count = F.col("incident_count")
+    weeks = changed.withColumns({"added": count, "opened": F.lit(1)})
+    if old_counts is not None:
+        replaced = old_counts.join(changed, CELL_WEEK, "left_semi")
+        cells = old_history.join(changed.select(*CELL).distinct(), CELL, "left_semi")
+        for more in (
+            replaced.withColumns({"added": -count, "opened": F.lit(-1)}),
+            cells.selectExpr(*CELL, "latest_week AS week_start", "total_previous AS added", "active_weeks AS opened"),
+            cells.select(*CELL, F.inline("recent")),
+        ):
+            weeks = weeks.unionByName(more, allowMissingColumns=True)
+    # Counts only grow, so the largest that a week has had is its current one.
+    merged = weeks.groupBy(*CELL_WEEK).agg(
+        F.max(count).alias("incident_count"), *(F.sum(name).alias(name) for name in ("added", "opened"))
+    )
+    newest_first = F.sort_array(F.collect_list(F.struct("week_start", "incident_count")), asc=False)
+    totals = merged.groupBy(*CELL).agg(
+        F.sum("opened").alias("active_weeks"),
+        F.sum("added").alias("total_previous"),
+        F.slice(newest_first, 1, ROLLING_WEEKS).alias("recent"),
+    )
+    return totals.select(
         *CELL,
-        F.col("week_start").alias("latest_week"),
+        F.get("recent.week_start", 0).alias("latest_week"),
         "active_weeks",
-        *HISTORY,
+        *(F.get("recent.incident_count", lag - 1).alias(f"lag_{lag}") for lag in LAGS),
+        F.expr("aggregate(recent.incident_count, 0L, (total, count) -> total + count) AS rolling_4"),
+        "total_previous",
         (F.col("active_weeks") >= max(LAGS)).alias("ready"),
+        "recent",
     )
 
 

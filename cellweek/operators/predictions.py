@@ -43,9 +43,14 @@ def review_records(records: DataFrame) -> DataFrame:
     return with_problems(records.withColumn("_chance", to_number("probability")), rules).drop("_chance")
 
 
+def as_history(records: DataFrame) -> DataFrame:
+    """Give answered requests a ``log_id``. It is -1 - request_id, so no place in an earlier log has it."""
+    return records.select((-1 - F.col("request_id")).alias("log_id"), "*")
+
+
 def union_history(history: DataFrame, records: DataFrame) -> DataFrame:
-    """A history with further records added, typed alike. Equal entries all stay."""
-    alike = [coerce_numeric(typed_history(table), CELL) for table in (history, records)]
+    """A history with answered requests added, typed alike and under one key. Equal entries all stay."""
+    alike = [coerce_numeric(typed_history(table), CELL) for table in (history, as_history(records))]
     return alike[0].unionByName(alike[1], allowMissingColumns=True)
 
 

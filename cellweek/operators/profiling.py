@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import heaviest, total
-from cellweek.functions.dates import report_time
 from cellweek.functions.text import is_missing, null_if_missing, quoted, to_number
+from cellweek.operators.cleaning import parse_event_time
 from cellweek.operators.frames import evaluate_once, fan_out, overall, stack_tables, with_a_row_for_each
 from cellweek.operators.ordering import running_totals
 
@@ -28,6 +28,19 @@ def text_columns(table: DataFrame) -> list[str]:
     return [name for name, kind in table.dtypes if kind == "string"]
 
 
+def infer_types(table: DataFrame) -> DataFrame:
+    """Turn each text column whose present values are all numbers into bigint or double, by one full pass."""
+    texts = {name: null_if_missing(name) for name in text_columns(table)}
+
+    def fitting_type(name: str) -> Column:
+        present = F.count(texts[name])
+        whole = F.when(F.count(texts[name].try_cast("bigint")) == present, "bigint").otherwise("double")
+        return F.when((present > 0) & (F.count(to_number(name)) == present), whole)
+
+    _, *kinds = table.agg(F.count("*"), *map(fitting_type, texts)).first()
+    return table.withColumns({name: texts[name].cast(kind) for name, kind in zip(texts, kinds) if kind})
+
+
 def value_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
     """(column_name, value, count) for columns of one type, all in a single pass."""
     values = table.unpivot([], list(map(quoted, names)), "column_name", "value")
@@ -122,9 +135,10 @@ def describe_numeric(table: DataFrame, names: Sequence[str]) -> DataFrame:
     return with_a_row_for_each(figures, "column_name", names, ["value_count"])
 
 
-def date_parse_audit(table: DataFrame, source: str = "date_occ") -> DataFrame:
+def date_parse_audit(table: DataFrame, source: str = "date_occ", formats: Sequence[str] | None = None) -> DataFrame:
     """One row on how many dates cannot be read, and the range of those that can."""
-    dates = table.select(report_time(source).alias("time"), is_missing(source).alias("missing"))
+    parsed = parse_event_time(table, source, formats)
+    dates = parsed.select(F.col("occurred_at").alias("time"), is_missing(source).alias("missing"))
     return dates.agg(
         F.count("*").alias("row_count"),
         F.count_if(F.isnull("time")).alias("unparsable_count"),

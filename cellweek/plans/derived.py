@@ -3,24 +3,16 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cellweek.operators import cleaning, features, history, hotspots
-from cellweek.operators.frames import spread_over_cores
 from cellweek.sources.inputs import read_reports
 from cellweek.sources.scratch import materialize
 from cellweek.spec import CELL_SIZE, REPORT_DETAILS
 
 
-def raw_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw reports, ready for parsing on all cores."""
-    # Neighbours in an export tend to share a week, so runs of rows aggregate better than single rows.
-    return spread_over_cores(read_reports(spark, data_dir), F.expr("row_id div 1024"))
-
-
 def incidents(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
     """The cleaned reports, with any further raw columns named in ``keep``."""
-    return cleaning.clean_incidents(raw_reports(spark, data_dir), keep)
+    return cleaning.clean_incidents(read_reports(spark, data_dir), keep)
 
 
 def placed_incidents(

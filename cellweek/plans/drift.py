@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cellweek.models.encoder import collect_categories
+from cellweek.models.encoder import MAX_INDICATORS, collect_categories
 from cellweek.operators import drift
 from cellweek.operators.frames import stack_tables
 from cellweek.plans import derived
@@ -13,12 +13,14 @@ from cellweek.sources.workspace import Workspace
 from cellweek.spec import MODEL_INPUTS
 
 
-def category_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def category_vocabulary(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_choices: int = MAX_INDICATORS
+) -> DataFrame:
     """Keep the form's lists in step with training: save the new ones, and mark what is added or retired."""
     train = derived.feature_rows(spark, data_dir).where("split = 'train'")
     entries = drift.category_vocabulary(train, read_table(spark, data_dir, "form_choices"))
     current = entries.where("train_rows > 0").select("list_name", "choice")
-    lists = collect_categories(current, tuple(drift.FORM_LISTS))
+    lists = collect_categories(current, tuple(drift.FORM_LISTS), max_choices)
     Workspace(spark, out_dir).document("form_choices").write(lists)
     return entries
 

@@ -1,5 +1,6 @@
 """Tuning, backtesting, probing and forecasting with the classifiers."""
 
+from collections import ChainMap
 from dataclasses import replace
 from functools import partial
 from itertools import product
@@ -18,7 +19,8 @@ from cellweek.models.classifiers import (
 from cellweek.operators import features
 from cellweek.operators.ordering import number_rows
 from cellweek.plans import derived
-from cellweek.plans.training import BASELINE, auc_order, judge, saved_features, saved_forest
+from cellweek.plans.lineage import ENCODER, Lineage
+from cellweek.plans.training import BASELINE, auc_order, judge, saved_features, serving_model
 from cellweek.session import side_by_side
 from cellweek.sources.inputs import small_table
 from cellweek.sources.scratch import materialize
@@ -35,13 +37,15 @@ def tune_random_forest(
     depths: tuple[int, ...] = (10, 15),
     leaf_sizes: tuple[int, ...] = (5, 10),
     validation_year: int = FIRST_TEST_YEAR - 1,
+    at_once: int = 2,
 ) -> DataFrame:
     """Try a grid of forest shapes against the last training year, then refit and test the winner.
 
-    Ties go to the simpler forest. Test rows play no part until the choice is made.
+    Ties go to the simpler forest. Test rows play no part until the choice is made. Each forest is judged
+    and let go, so that no more than ``at_once`` are ever in memory.
     """
     workspace = Workspace(spark, out_dir)
-    rows = saved_features(workspace, data_dir)
+    rows = saved_features(Lineage(workspace, data_dir))
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
     validation = train.where(F.col("year") == validation_year)
     earlier = TrainingSet.prepare(train.where(F.col("year") < validation_year))
@@ -49,12 +53,12 @@ def tune_random_forest(
     def grow(training: TrainingSet, candidate: tuple[int, int]) -> HotspotModel:
         return fit_random_forest(training, max_depth=candidate[0], min_leaf=candidate[1])
 
+    def try_out(candidate: tuple[int, int]) -> dict[str, dict]:
+        return judge(validation, {str(candidate): grow(earlier, candidate).score(validation)})
+
     simplest_first = list(product(sorted(depths), sorted(leaf_sizes, reverse=True)))
-    forests = side_by_side(spark, [partial(grow, earlier, candidate) for candidate in simplest_first])
-    figures = judge(
-        validation,
-        {str(candidate): forest.score(validation) for candidate, forest in zip(simplest_first, forests)},
-    )
+    trials = side_by_side(spark, [partial(try_out, candidate) for candidate in simplest_first], at_once)
+    figures = ChainMap(*trials)
     chosen = min(simplest_first, key=lambda candidate: auc_order(figures[str(candidate)]))
 
     final = grow(TrainingSet.prepare(train), chosen)
@@ -74,10 +78,11 @@ def tune_random_forest(
     return workspace.table("forest_candidates").replace(results.coalesce(1))
 
 
-def _backtest_year(workspace: Workspace, rows: DataFrame, year: int) -> dict:
-    """Fit on the years before ``year`` and judge on it, unless an earlier run finished doing so."""
+def _backtest_year(lineage: Lineage, rows: DataFrame, year: int) -> dict:
+    """Fit on the years before ``year`` and judge on it, unless an earlier run did so on these rows."""
+    workspace = lineage.workspace
     result = workspace.document(f"backtest/{year}")
-    if result.exists():
+    if lineage.is_current(ENCODER, result):
         return result.read()
     past, judged = rows.where(F.col("year") < year), rows.where(F.col("year") == year)
     try:
@@ -95,16 +100,16 @@ def _backtest_year(workspace: Workspace, rows: DataFrame, year: int) -> dict:
         "baseline_auc": figures[BASELINE]["roc_auc"],
         **{name: figures["model"][name] for name in _BACKTEST_METRICS},
     }
-    result.write(summary)
+    result.write(summary, lineage.stamp(ENCODER))
     return summary
 
 
 def walk_forward_backtest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Judge each year by a logistic regression that knows only the years before, to expose decay."""
-    workspace = Workspace(spark, out_dir)
-    rows = saved_features(workspace, data_dir)
+    lineage = Lineage(Workspace(spark, out_dir), data_dir)
+    rows = saved_features(lineage)
     years = sorted(year for (year,) in rows.select("year").distinct().collect())
-    summaries = side_by_side(spark, [partial(_backtest_year, workspace, rows, y) for y in years[1:]])
+    summaries = side_by_side(spark, [partial(_backtest_year, lineage, rows, y) for y in years[1:]])
     return small_table(
         spark,
         [list(summary.values()) for summary in summaries],
@@ -137,7 +142,7 @@ def permutation_importance(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Scramble each input in turn and record the test ROC AUC lost: what the forest truly needs."""
-    workspace = Workspace(spark, out_dir)
-    model = HotspotModel.load(saved_forest(workspace, data_dir, model_dir))
-    test = saved_features(workspace, data_dir).where("split = 'test'")
+    lineage = Lineage(Workspace(spark, out_dir), data_dir)
+    model = HotspotModel.load(serving_model(lineage, model_dir))
+    test = saved_features(lineage).where("split = 'test'")
     return explain.permutation_importance(model, test)

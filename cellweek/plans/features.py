@@ -11,10 +11,12 @@ from cellweek.operators.checks import check_group_consistency, parse_week_start
 from cellweek.operators.frames import require_columns
 from cellweek.operators.requests import requested_cell_weeks
 from cellweek.plans import derived
+from cellweek.plans.hotspots import label_incidents
+from cellweek.plans.lineage import FEATURES, LABELLED, Lineage
 from cellweek.session import side_by_side
 from cellweek.sources.csv_files import read_csv
 from cellweek.sources.inputs import read_table
-from cellweek.sources.scratch import materialize
+from cellweek.sources.scratch import checkpoint, materialize
 from cellweek.sources.workspace import Workspace
 from cellweek.spec import CELL, CELL_WEEK, FIRST_TEST_YEAR, MODEL_INPUTS, SNAPSHOT_INPUTS, FeatureSpec
 
@@ -43,9 +45,32 @@ def _split_figures(rows: DataFrame) -> dict[str, dict]:
 def profiles_of_labelled(labelled: DataFrame) -> DataFrame:
     """Cell-week profiles from a labelled table, which must agree with itself."""
     require_columns(labelled, ["week", *CELL, "incident_count", "hotspot"], "labelled incidents")
-    placed = parse_week_start(labelled.where(F.isnotnull("week")), on_error="raise")
-    check_group_consistency(placed, strict=True)
-    return materialize(features.cell_week_profiles(placed))
+    dated = labelled.where(F.isnotnull("week"))
+    placed = parse_week_start(dated, on_error="keep")
+    disagrees = F.expr("min(incident_count) < max(incident_count) OR min(hotspot) < max(hotspot) AS disagrees")
+    profiles = materialize(features.cell_week_profiles(placed, disagrees))
+    if not profiles.where("disagrees OR week_start IS NULL").isEmpty():
+        # Only a faulty table is read again, to say what is wrong with it.
+        check_group_consistency(parse_week_start(dated, on_error="raise"), strict=True)
+    return profiles.drop("disagrees")
+
+
+def labelled_profiles(lineage: Lineage) -> DataFrame:
+    """Labelled cell-week profiles, from the saved labelled table if there is one, brought up to date."""
+    labelled = lineage.workspace.table("labelled_incidents")
+    if not labelled.exists():
+        return hotspots.label_hotspots(derived.profiles(lineage.spark, lineage.data_dir))
+    if not lineage.is_current(LABELLED):
+        label_incidents(lineage.spark, lineage.data_dir, lineage.workspace.path, **lineage.settings(LABELLED))
+    return profiles_of_labelled(labelled.read())
+
+
+def save_features(lineage: Lineage, profiles: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:
+    """Replace the workspace's feature table, and return it as read back."""
+    rows = features.feature_table(profiles, first_test_year)
+    table = lineage.workspace.table("features").replace(rows, ["split"], lineage.stamp(FEATURES))
+    lineage.remember(FEATURES, first_test_year=first_test_year)
+    return table
 
 
 def build_feature_table(
@@ -57,16 +82,13 @@ def build_feature_table(
     """Save what the models learn from: each established cell-week's 15 inputs, label and split.
 
     It is built from the labelled table in ``out_dir`` if there is one, and otherwise straight from
-    the raw reports, which spares joining labels to reports only to group them again.
+    the raw reports, which spares joining labels to reports only to group them again. A labelled table
+    that is out of date is first rebuilt with the settings that it had.
     """
     workspace = Workspace(spark, out_dir)
-    labelled = workspace.table("labelled_incidents")
-    if labelled.exists():
-        profiles = profiles_of_labelled(labelled.read())
-    else:
-        profiles = hotspots.label_hotspots(derived.profiles(spark, data_dir))
-    rows = features.feature_table(profiles, first_test_year)
-    table = workspace.table("features").replace(rows, partition_by=["split"])
+    lineage = Lineage(workspace, data_dir)
+    profiles = labelled_profiles(lineage)
+    table = save_features(lineage, profiles, first_test_year)
     figures = _split_figures(table)
     export_splits(workspace, "features", table, MODEL_INPUTS)
     too_young = profiles.count() - figures["all"]["row_count"]
@@ -99,7 +121,9 @@ def build_snapshot_table(
     if last_train and first_test and first_test < last_train:
         raise ValidationError(f"test week {first_test} precedes training week {last_train}")
     workspace = Workspace(spark, out_dir)
-    in_time_order = features.sort_chronologically(table, within=["split"])
+    order = ["split", *features.TIME_ORDER]
+    # Inputs and labels are written from the same ranges, so the rows are shuffled only once.
+    in_time_order = checkpoint(table.repartitionByRange(*order)).sortWithinPartitions(*order)
     export_splits(workspace, "snapshots", in_time_order, SNAPSHOT_INPUTS)
     workspace.report("snapshots", figures)
     return table

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cellweek.operators import exploration, hotspots
 from cellweek.plans import derived, ingest
+from cellweek.plans.lineage import CLEAN, LABELLED, Lineage
 from cellweek.sources.scratch import materialize
 from cellweek.sources.workspace import Workspace
 from cellweek.spec import CELL_SIZE, HOTSPOT_QUANTILE
@@ -31,15 +32,16 @@ def label_incidents(
 ) -> DataFrame:
     """Save the cleaned reports with the count and hotspot label of their cell-week."""
     workspace = Workspace(spark, out_dir)
-    cleaned = workspace.table("clean_incidents")
-    if not cleaned.exists():
+    lineage = Lineage(workspace, data_dir)
+    if not lineage.is_current(CLEAN):
         ingest.clean_incidents(spark, data_dir, workspace.path)
-    incidents = cleaned.read()
+    incidents = workspace.table("clean_incidents").read()
     counts = hotspots.cell_week_counts(hotspots.in_cell_weeks(incidents, cell_size))
     cell_weeks = hotspots.label_hotspots(materialize(counts), quantile)
     labelled = workspace.table("labelled_incidents").replace(
-        hotspots.attach_hotspot_labels(incidents, cell_weeks, cell_size)
+        hotspots.attach_hotspot_labels(incidents, cell_weeks, cell_size), batch=lineage.stamp(LABELLED)
     )
+    lineage.remember(LABELLED, cell_size=cell_size, quantile=quantile)
     workspace.report("labelling", hotspots.hotspot_summary(cell_weeks).first().asDict())
     return labelled
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellweek.operators import cleaning
 from cellweek.operators.deliveries import LINE, parse_deliveries
 from cellweek.plans import derived
+from cellweek.plans.lineage import CLEAN, Lineage
 from cellweek.session import side_by_side
 from cellweek.sources.csv_files import read_csv, read_delivery_lines
 from cellweek.sources.inputs import read_reports, read_table
@@ -40,8 +41,9 @@ def ingest_report_files(
 def clean_incidents(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Save the raw reports as a typed table, without those that have no usable coordinates."""
     workspace = Workspace(spark, out_dir)
-    clean = workspace.table("clean_incidents").replace(derived.incidents(spark, data_dir))
-    read, kept = read_reports(spark, data_dir).count(), clean.count()
+    stamp, raw = Lineage(workspace, data_dir).stamp(CLEAN), read_reports(spark, data_dir)
+    clean = workspace.table("clean_incidents").replace(cleaning.clean_incidents(raw), batch=stamp)
+    read, kept = raw.count(), clean.count()
     workspace.report("cleaning", {"rows_read": read, "rows_kept": kept, "rows_removed": read - kept})
     return clean
 

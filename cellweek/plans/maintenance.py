@@ -1,34 +1,35 @@
 """Keeping stored tables current as amendments and late reports arrive."""
 
-import re
 from collections.abc import Sequence
-from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellweek.errors import ValidationError
 from cellweek.operators import amendments, cleaning, hotspots, increments
 from cellweek.operators.features import FEATURE_COLUMNS, PROFILE_SOURCES, cell_week_profiles
+from cellweek.operators.frames import require_columns
 from cellweek.operators.rules import refused, sound
 from cellweek.plans import derived
-from cellweek.sources.inputs import read_reports, read_table
+from cellweek.sources.inputs import files_version, read_reports, read_table, reports_version, small_table
 from cellweek.sources.scratch import materialize
-from cellweek.sources.workspace import Workspace
-from cellweek.spec import CELL_WEEK
+from cellweek.sources.workspace import BY_MONTH, Table, Workspace
+from cellweek.spec import CELL_WEEK, REPORT_FIELDS
 
-_BEGINNING_OF_TIME = "0001-01-01 00:00:00"
-_SPAN_NAME = re.compile(r"load \d+, .+ to (?P<until>.+)")
 
-
-def record_amendments(workspace: Workspace, received: DataFrame) -> DataFrame:
-    """Fold a batch of amendments into the stored decisions, and return all of those."""
-    reviewed = amendments.review_amendments(received)
-    workspace.table("refused_amendments", ["amendment_id"]).append_new(refused(reviewed).distinct())
+def record_amendments(workspace: Workspace, data_dir: str) -> Table:
+    """Fold a folder's amendments into the stored decisions, unless those very files were folded in last."""
+    received = read_table(workspace.spark, data_dir, "report_amendments")
+    delivery = files_version(workspace.spark, f"{data_dir}/report_amendments.parquet")
     decisions = workspace.table("amendment_decisions")
-    candidates = sound(reviewed)
-    if decisions.exists():
-        candidates = candidates.unionByName(decisions.read())
-    return decisions.replace(amendments.deciding_amendments(candidates))
+    if decisions.batches()[-1:] != [delivery]:
+        reviewed = amendments.review_amendments(received)
+        workspace.table("refused_amendments", ["amendment_id"]).append_new(refused(reviewed).distinct())
+        candidates = sound(reviewed)
+        if decisions.exists():
+            candidates = candidates.unionByName(decisions.read())
+        decisions.replace(amendments.deciding_amendments(candidates), batch=delivery)
+    return decisions
 
 
 def _exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,14 +39,28 @@ def _exported_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_report_amendments(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge corrections, additions and withdrawals into the stored reports, and return those.
 
-    Only the first run reads the raw export. Decisions are stored before the reports are, so a run
-    that stops in between is completed by the next.
+    A changed export adds its new rows and overwrites those with a known ``row_id``; all decisions so far
+    then apply to them too. If neither export nor amendments changed, nothing is written. Decisions are
+    stored before the reports are, so a run that stops in between is completed by the next.
     """
     workspace = Workspace(spark, out_dir)
-    decisions = record_amendments(workspace, read_table(spark, data_dir, "report_amendments"))
+    decisions = record_amendments(workspace, data_dir)
     stored = workspace.table("current_reports")
-    records = stored.read() if stored.exists() else _exported_records(spark, data_dir)
-    return stored.replace(amendments.apply_amendments(records, decisions))
+    last_merge = "".join(stored.batches()[-1:])
+    merged_export = last_merge.partition("-")[0]
+    export = reports_version(spark, data_dir) or merged_export
+    this_merge = f"{export}-{len(decisions.writes())}"
+    if this_merge == last_merge:
+        return stored.read()
+
+    if not stored.exists():
+        records = _exported_records(spark, data_dir)
+    elif export == merged_export:
+        records = stored.read()
+    else:
+        exported = _exported_records(spark, data_dir)
+        records = exported.unionByName(stored.read().join(exported, ["origin", "source_id"], "left_anti"))
+    return stored.replace(amendments.apply_amendments(records, decisions.read()), batch=this_merge)
 
 
 def relabel_after_amendments(
@@ -53,19 +68,18 @@ def relabel_after_amendments(
 ) -> DataFrame:
     """Carry amendments through to the stored cell-weeks, and return the differences that they made.
 
-    The export's own counts are kept until it grows. Each run adjusts them by the amended cases alone,
-    so running again with the same amendments changes nothing.
+    The export's own counts are kept until any of its files changes. Each run adjusts them by the amended
+    cases alone, so running again with the same amendments changes nothing.
     """
     workspace = Workspace(spark, out_dir)
-    records = _exported_records(spark, data_dir)
-    exported = workspace.table(f"unamended_counts/of_{records.count()}_reports")
-    if not exported.exists():
-        exported.replace(derived.weekly_counts(spark, data_dir))
+    export, records = reports_version(spark, data_dir), _exported_records(spark, data_dir)
+    exported = workspace.table("unamended_counts")
+    if exported.batches()[-1:] != [export]:
+        exported.replace(derived.weekly_counts(spark, data_dir), batch=export)
     stored = workspace.table("cell_weeks")
     old = stored.read() if stored.exists() else stored.replace(hotspots.label_hotspots(exported.read()))
 
-    decisions = record_amendments(workspace, read_table(spark, data_dir, "report_amendments"))
-    counts = amendments.amended_counts(exported.read(), records, decisions)
+    counts = amendments.amended_counts(exported.read(), records, record_amendments(workspace, data_dir).read())
     new = stored.replace(hotspots.label_hotspots(materialize(counts)))
     return amendments.changed_cell_weeks(old, new)
 
@@ -74,22 +88,32 @@ class FeatureStore:
     """A stored feature table that takes in named loads of raw reports.
 
     A load passes through three tables: the cleaned incidents, the cell-week profiles and the features.
-    Each remembers the loads that it has seen, so a stopped load resumes where it was.
+    Each remembers the loads that it has seen, so a stopped load resumes where it was. Beside its
+    incidents, and in the same write, a load stores every raw ``row_id`` as a receipt without a week.
     """
 
     def __init__(self, workspace: Workspace):
-        self.incidents = workspace.table("feature_store/incidents")
+        self.incidents = workspace.table("feature_store/incidents", CELL_WEEK, BY_MONTH)
         self.profiles = workspace.table("feature_store/profiles", CELL_WEEK)
         self.features = workspace.table("feature_store/features", CELL_WEEK)
+        if not self.incidents.part:
+            raise ValidationError(f"the feature store in {workspace.path} has no receipts; build it in a new folder")
 
     def loads(self) -> list[str]:
         """The names of the loads whose reports have been taken in, oldest first."""
         return self.incidents.batches()
 
+    def unseen(self, raw: DataFrame) -> DataFrame:
+        """The raw reports that no load has taken in."""
+        if not self.incidents.exists():
+            return raw
+        without_week = small_table(raw.sparkSession, [[None]], "week_start date")
+        return materialize(raw.join(self.incidents.read_near(without_week), "row_id", "left_anti"))
+
     def apply(self, load: str, raw: DataFrame) -> None:
         """Take in a load's reports unless that name was applied before, and update the features."""
-        placed = hotspots.in_cell_weeks(cleaning.clean_incidents(raw))
-        self.incidents.append(placed.select(*PROFILE_SOURCES), load)
+        placed = hotspots.in_cell_weeks(cleaning.clean_incidents(raw)).select(*PROFILE_SOURCES)
+        self.incidents.append(placed.unionByName(raw.select("row_id"), allowMissingColumns=True), load)
         self.catch_up()
 
     def catch_up(self) -> None:
@@ -100,9 +124,9 @@ class FeatureStore:
             self._update_features(loads[number])
 
     def _update_profiles(self, load: str, earlier_loads: list[str]) -> None:
-        affected = self.incidents.read_batches(load)
+        affected = self.incidents.read_batches(load).where(F.isnotnull("week_start"))
         if earlier_loads:
-            earlier = self.incidents.read_batches(*earlier_loads)
+            earlier = self.incidents.read_batches(*earlier_loads, near=affected)
             affected = increments.with_earlier_incidents(affected, earlier, self.profiles.read())
         self.profiles.upsert(cell_week_profiles(affected), load)
 
@@ -120,19 +144,6 @@ class FeatureStore:
         return self.features.read().select(*FEATURE_COLUMNS, change.alias("change"))
 
 
-def pending_loads(applied: list[str], load_starts: Sequence[str], end: str) -> dict[str, tuple[str, str]]:
-    """Name the spans of arrival time, each without its end, from the applied spans up to ``end``."""
-    reached = [match["until"] for match in map(_SPAN_NAME.fullmatch, applied) if match]
-    start = max(reached, default=_BEGINNING_OF_TIME)
-    if reached and start >= end:
-        return {}
-    bounds = [start, *(min(time, end) for time in sorted(load_starts) if time > start), end]
-    return {
-        f"load {number}, {since} to {until}": (since, until)
-        for number, (since, until) in enumerate(pairwise(bounds), len(applied) + 1)
-    }
-
-
 def refresh_feature_table(
     spark: SparkSession,
     data_dir: str,
@@ -141,14 +152,22 @@ def refresh_feature_table(
 ) -> DataFrame:
     """Update a stored feature table load by load, ending exactly where a rebuild from scratch would.
 
-    A load is a span of arrival times. It continues where the stored loads end, and a new one begins
-    at each time in ``load_starts``. Rows say what the last load did to them.
+    Every report whose ``row_id`` has not been taken in is loaded, however early it was received. A new
+    load begins at each arrival time in ``load_starts``. Rows say what the last load did to them.
     """
     store = FeatureStore(Workspace(spark, out_dir))
     store.catch_up()
-    just_after = F.max("received_at") + F.expr("INTERVAL 1 MICROSECOND")
-    end = read_reports(spark, data_dir).agg(just_after.cast("string")).first()[0] or _BEGINNING_OF_TIME
-    raw, arrival = derived.raw_reports(spark, data_dir), F.col("received_at")
-    for load, (since, until) in pending_loads(store.loads(), load_starts, end).items():
-        store.apply(load, raw.where((arrival >= since) & (arrival < until)))
+    raw, needed = read_reports(spark, data_dir), ["row_id", "received_at", *REPORT_FIELDS]
+    require_columns(raw, needed, "raw reports")
+    fresh = store.unseen(raw.select(*needed))
+
+    starts = ["the beginning", *sorted(set(load_starts))]
+    span = F.lit(starts[-1])
+    for start, end in reversed(list(zip(starts, starts[1:]))):
+        span = F.when(F.col("received_at") < end, start).otherwise(span)
+    filled = {start for (start,) in fresh.select(span).distinct().collect()}
+    for start in starts:
+        # An empty span is loaded once too, so that ``change`` always refers to the last of them.
+        if start in filled or not any(load.endswith(f" from {start}") for load in store.loads()):
+            store.apply(f"load {len(store.loads()) + 1} from {start}", fresh.where(span == start))
     return store.read()

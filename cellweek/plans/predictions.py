@@ -1,4 +1,8 @@
-"""Keeping, searching, exporting and monitoring the history of predictions."""
+"""Keeping, searching, exporting and monitoring the history of predictions.
+
+The jobs read the table ``prediction_history``. Given ``served_in``, the output folder of the scoring jobs,
+they also read the answers logged there; with ``earlier=False``, only those.
+"""
 
 from collections.abc import Sequence
 from functools import partial
@@ -6,19 +10,28 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellweek.errors import ValidationError
 from cellweek.functions.dates import log_time
 from cellweek.operators import predictions
 from cellweek.operators.requests import RECORD_COLUMNS
 from cellweek.operators.rules import refused, sound
 from cellweek.plans import derived
+from cellweek.plans.scoring import request_log
 from cellweek.session import side_by_side
 from cellweek.sources.csv_files import read_csv, with_file_positions
 from cellweek.sources.inputs import read_table
-from cellweek.sources.workspace import Workspace
+from cellweek.sources.workspace import Workspace, by_id_run
 
 
-def _history(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "prediction_history")
+def _history(spark: SparkSession, data_dir: str, served_in: str | None, earlier: bool) -> DataFrame:
+    if served_in is None:
+        if not earlier:
+            raise ValidationError("leaving out the earlier history needs served_in")
+        return read_table(spark, data_dir, "prediction_history")
+    answers = request_log(Workspace(spark, served_in)).read()
+    if not earlier:
+        return predictions.as_history(answers)
+    return predictions.union_history(read_table(spark, data_dir, "prediction_history"), answers)
 
 
 def append_records(workspace: Workspace, records: DataFrame) -> DataFrame:
@@ -27,8 +40,8 @@ def append_records(workspace: Workspace, records: DataFrame) -> DataFrame:
     A record whose ``log_id`` is stored already is passed over, so a batch can safely be offered again.
     """
     reviewed = predictions.review_records(records)
-    log = workspace.table("prediction_log", ["log_id"])
-    quarantine = workspace.table("refused_predictions", ["log_id"])
+    log = workspace.table("prediction_log", ["log_id"], by_id_run("log_id"))
+    quarantine = workspace.table("refused_predictions", ["log_id"], by_id_run("log_id"))
     accepted = predictions.typed_history(sound(reviewed))
     side_by_side(
         workspace.spark,
@@ -48,7 +61,7 @@ def append_prediction_log(
     A new batch begins at each date in ``batch_starts``; unreadable times go with the first batch.
     """
     workspace = Workspace(spark, out_dir)
-    history = _history(spark, data_dir)
+    history = read_table(spark, data_dir, "prediction_history")
     day = F.to_date(log_time("predicted_at"))
     batch = F.zeroifnull(sum(((day >= start).cast("int") for start in batch_starts), F.lit(0)))
     for number in range(len(batch_starts) + 1):
@@ -56,9 +69,11 @@ def append_prediction_log(
     return log
 
 
-def history_dashboard(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def history_dashboard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, served_in: str | None = None, earlier: bool = True
+) -> DataFrame:
     """Refresh the dashboard's histogram, trend and map, and return its headline figures."""
-    history = _history(spark, data_dir)
+    history = _history(spark, data_dir, served_in, earlier)
     workspace = Workspace(spark, out_dir)
     panels = {
         "headline": predictions.history_kpis,
@@ -80,14 +95,18 @@ def filter_history(
     area: str | None = "Quillmarket",
     probability: tuple[float, float] = (0.5, 0.9),
     dates: tuple[str, str] | None = ("2024-03-01", "2024-10-31"),
+    served_in: str | None = None,
+    earlier: bool = True,
 ) -> DataFrame:
     """Pick out history records and number them from the newest; a filter set to None matches all."""
-    return predictions.filter_history(_history(spark, data_dir), label, area, probability, dates)
+    return predictions.filter_history(_history(spark, data_dir, served_in, earlier), label, area, probability, dates)
 
 
-def export_history_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_history_csv(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, served_in: str | None = None, earlier: bool = True
+) -> DataFrame:
     """Export the whole history as CSV, newest first, and return the files' content as read back."""
-    records = predictions.typed_history(_history(spark, data_dir)).select("log_id", *RECORD_COLUMNS)
+    records = predictions.typed_history(_history(spark, data_dir, served_in, earlier)).select("log_id", *RECORD_COLUMNS)
     folder = Workspace(spark, out_dir).export_csv(
         "prediction_history", records.orderBy(*predictions.newest_first())
     )
@@ -95,32 +114,44 @@ def export_history_csv(spark: SparkSession, data_dir: str, out_dir: str | None =
     return exported.select("log_id", "position", *RECORD_COLUMNS)
 
 
-def probability_histogram(spark: SparkSession, data_dir: str, bins: int = 10) -> DataFrame:
+def probability_histogram(
+    spark: SparkSession, data_dir: str, bins: int = 10, served_in: str | None = None, earlier: bool = True
+) -> DataFrame:
     """Bin the logged probabilities, to see whether the model answers decisively or hovers in between."""
-    return predictions.probability_histogram(_history(spark, data_dir), bins)
+    return predictions.probability_histogram(_history(spark, data_dir, served_in, earlier), bins)
 
 
-def predictions_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def predictions_per_day(
+    spark: SparkSession, data_dir: str, served_in: str | None = None, earlier: bool = True
+) -> DataFrame:
     """Track how much the service is used: one row for each day on which something was logged."""
-    return predictions.predictions_per_day(_history(spark, data_dir))
+    return predictions.predictions_per_day(_history(spark, data_dir, served_in, earlier))
 
 
-def prediction_map_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_map_points(
+    spark: SparkSession, data_dir: str, served_in: str | None = None, earlier: bool = True
+) -> DataFrame:
     """Place the logged predictions on a map, leaving out those whose coordinates are not numbers."""
-    return predictions.prediction_map_points(_history(spark, data_dir))
+    return predictions.prediction_map_points(_history(spark, data_dir, served_in, earlier))
 
 
-def history_facets(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_facets(
+    spark: SparkSession, data_dir: str, served_in: str | None = None, earlier: bool = True
+) -> DataFrame:
     """Fill a search form for the history: the areas that occur in it, and the dates that it spans."""
-    return predictions.history_facets(_history(spark, data_dir))
+    return predictions.history_facets(_history(spark, data_dir, served_in, earlier))
 
 
-def latest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_predictions(
+    spark: SparkSession, data_dir: str, served_in: str | None = None, earlier: bool = True
+) -> DataFrame:
     """Show where every session left off: its newest record, and how many it has logged."""
-    return predictions.latest_per_session(_history(spark, data_dir))
+    return predictions.latest_per_session(_history(spark, data_dir, served_in, earlier))
 
 
-def prediction_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_outcomes(
+    spark: SparkSession, data_dir: str, served_in: str | None = None, earlier: bool = True
+) -> DataFrame:
     """Check past answers against the labels that their cells later got, as weekly counts and Brier score."""
     cell_weeks = derived.labelled_cell_weeks(spark, data_dir)
-    return predictions.prediction_outcomes(_history(spark, data_dir), cell_weeks)
+    return predictions.prediction_outcomes(_history(spark, data_dir, served_in, earlier), cell_weeks)

@@ -19,15 +19,20 @@ def _those_present(names: Sequence[str], table: DataFrame) -> list[str]:
     return [name for name in names if name in table.columns]
 
 
-def inspect_raw_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def inspect_raw_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, infer: bool = False
+) -> DataFrame:
     """Take stock of a new export before anything is built on it, returning one row per column.
 
-    The first rows, the duplicates, the numeric statistics and the date audit are saved beside it.
+    The first rows, the duplicates, the numeric statistics and the date audit are saved beside it. With
+    ``infer``, every text column that holds only numbers is typed and described as numeric.
     """
     raw = read_reports(spark, data_dir)
+    typed = profiling.infer_types(raw) if infer else raw
+    numeric = [name for name, kind in raw.dtypes if name in NUMERIC_FIELDS or (name, kind) not in typed.dtypes]
     sections = {
-        "columns": lambda: profiling.column_profile(raw),
-        "numbers": lambda: profiling.describe_numeric(raw, _those_present(NUMERIC_FIELDS, raw)),
+        "columns": lambda: profiling.column_profile(typed),
+        "numbers": lambda: profiling.describe_numeric(raw, numeric),
         "duplicates": lambda: profiling.duplicate_row_count(raw),
         "dates": lambda: profiling.date_parse_audit(raw),
         "first_rows": lambda: profiling.end_rows(raw, "first"),
@@ -97,7 +102,7 @@ def approx_describe_numeric(
     percentiles: Sequence[int] = (1, 25, 50, 75, 99),
 ) -> DataFrame:
     """Sketch percentiles of the numeric raw fields in one pass, for tables too large to sort."""
-    raw = derived.raw_reports(spark, data_dir)
+    raw = read_reports(spark, data_dir)
     return sketches.approx_percentiles(raw, _those_present(fields, raw), percentiles)
 
 

@@ -1,7 +1,7 @@
 """Answering scoring requests in bulk with a saved model.
 
-``model_dir`` names the model to load. Without it the forest in ``out_dir`` serves, and is trained
-first if that folder has none.
+``model_dir`` names the model to load. Without it the forest in ``out_dir`` serves, and it is an error
+if there is none. Only a trial call that names neither folder trains a forest, and then discards it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,23 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from cellweek.models import explain
 from cellweek.models.classifiers import HotspotModel
 from cellweek.operators import predictions, requests
-from cellweek.operators.frames import spread_over_cores
 from cellweek.operators.rules import enforce, refused, sound, violations
-from cellweek.plans.training import saved_features, saved_forest
+from cellweek.plans.lineage import Lineage
+from cellweek.plans.training import saved_features, serving_model
 from cellweek.sources.inputs import read_table
 from cellweek.sources.scratch import materialize
-from cellweek.sources.workspace import Table, Workspace
+from cellweek.sources.workspace import Table, Workspace, by_id_run
 from cellweek.spec import CELL_WEEK, OUTPUTS
 
 
 def request_log(workspace: Workspace) -> Table:
     """The log of answered form requests."""
-    return workspace.table("request_log", ["request_id"])
+    return workspace.table("request_log", ["request_id"], by_id_run("request_id"))
 
 
 def request_quarantine(workspace: Workspace) -> Table:
     """The form requests that were refused, with their problems."""
-    return workspace.table("refused_requests", ["request_id"])
+    return workspace.table("refused_requests", ["request_id"], by_id_run("request_id"))
 
 
 def answer_requests(model: HotspotModel, reviewed: DataFrame) -> DataFrame:
@@ -39,33 +39,36 @@ def require_sound_records(records: DataFrame) -> None:
     enforce(impossible, "model outputs are invalid")
 
 
-def _distinct_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    delivered = read_table(spark, data_dir, "form_requests", requests.REQUEST_COLUMNS)
-    return spread_over_cores(delivered, "request_id").distinct()
+def _delivered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "form_requests", requests.REQUEST_COLUMNS)
 
 
 def score_hotspots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score every row of the feature table, to set the model's view beside each true label."""
-    workspace = Workspace(spark, out_dir)
-    model = HotspotModel.load(saved_forest(workspace, data_dir, model_dir))
-    answers = requests.as_answers(model.score(saved_features(workspace, data_dir)))
+    lineage = Lineage(Workspace(spark, out_dir), data_dir)
+    model = HotspotModel.load(serving_model(lineage, model_dir))
+    answers = requests.as_answers(model.score(saved_features(lineage)))
     return answers.select(*CELL_WEEK, "split", "hotspot", *OUTPUTS)
 
 
 def score_form_requests(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Validate, type and score the form's requests, log each answer once, and set the rest aside."""
+    """Validate, type and score the form's requests, log each answer once, and set the rest aside.
+
+    A request that is in the log already is not scored again; its logged answer is returned.
+    """
     workspace = Workspace(spark, out_dir)
-    reviewed = requests.review_requests(_distinct_requests(spark, data_dir))
-    model = HotspotModel.load(saved_forest(workspace, data_dir, model_dir))
+    delivered, log = _delivered_requests(spark, data_dir), request_log(workspace)
+    model = HotspotModel.load(serving_model(Lineage(workspace, data_dir), model_dir))
+    reviewed = requests.review_requests(log.unseen(delivered).distinct())
     records = materialize(answer_requests(model, reviewed))
     require_sound_records(records)
     request_quarantine(workspace).append_new(refused(reviewed))
-    request_log(workspace).append_new(records)
-    return records
+    log.append(records)
+    return log.read_near(delivered).join(delivered.select("request_id").distinct(), "request_id", "left_semi")
 
 
 def union_history(
@@ -81,9 +84,8 @@ def score_api_requests(
 ) -> DataFrame:
     """Reply to every JSON call, with a prediction or with the reason why it was turned away."""
     workspace = Workspace(spark, out_dir)
-    model = HotspotModel.load(saved_forest(workspace, data_dir, model_dir))
-    payloads = spread_over_cores(read_table(spark, data_dir, "api_requests"), "call_id")
-    calls = materialize(requests.review_calls(payloads, model.encoder.spec))
+    model = HotspotModel.load(serving_model(Lineage(workspace, data_dir), model_dir))
+    calls = materialize(requests.review_calls(read_table(spark, data_dir, "api_requests"), model.encoder.spec))
     turned_away = workspace.table("refused_calls").replace(
         calls.where("status != 'ok'").select("call_id", "status", "offending_keys")
     )
@@ -98,8 +100,8 @@ def explain_forest_scores(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Break every valid request's probability into 15 signed parts, one per input, largest first."""
-    saved = saved_forest(Workspace(spark, out_dir), data_dir, model_dir)
+    saved = serving_model(Lineage(Workspace(spark, out_dir), data_dir), model_dir)
     model = HotspotModel.load(saved)
     nodes = explain.forest_nodes(spark, model, saved.latest().path)
-    valid = sound(requests.review_requests(_distinct_requests(spark, data_dir)))
+    valid = sound(requests.review_requests(_delivered_requests(spark, data_dir).distinct()))
     return explain.explain_scores(model, nodes, requests.normalize_requests(valid), "request_id")

@@ -5,38 +5,39 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from cellweek.errors import StageError
-from cellweek.plans import features, hotspots, ingest, training
+from cellweek.plans import features, hotspots, ingest, lineage, training
 from cellweek.sources.inputs import small_table
 from cellweek.sources.workspace import Workspace
 
 log = logging.getLogger("cellweek")
 
-STAGES = [
-    ingest.clean_incidents,
-    hotspots.label_incidents,
-    features.build_feature_table,
-    training.fit_feature_encoder,
-    training.train_random_forest,
-    training.forest_feature_importances,
-]
+STAGES = {
+    ingest.clean_incidents: lineage.CLEAN,
+    hotspots.label_incidents: lineage.LABELLED,
+    features.build_feature_table: lineage.FEATURES,
+    training.fit_feature_encoder: lineage.ENCODER,
+    training.train_random_forest: lineage.FOREST,
+    training.forest_feature_importances: lineage.IMPORTANCES,
+}
 
 
 def run_all_stages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean, label, build features, encode, train and rank importances, resuming after a stop.
 
     Each stage reads what the earlier ones saved in ``out_dir``, and is recorded as finished only once
-    all its outputs are. Finished stages are skipped, so new data needs a new ``out_dir``.
+    all its outputs are. A finished stage is skipped unless the raw reports or an earlier stage changed.
     """
     workspace = Workspace(spark, out_dir)
+    chain = lineage.Lineage(workspace, data_dir)
     summary = []
-    for position, stage in enumerate(STAGES, 1):
+    for position, (stage, output) in enumerate(STAGES.items(), 1):
         name = stage.__name__
         receipt = workspace.document(f"stages/{name}")
-        if receipt.exists():
+        if chain.is_current(output, receipt):
             log.info("stage %s has finished before and is skipped", name)
         else:
             try:
-                receipt.write({"row_count": stage(spark, data_dir, workspace.path).count()})
+                receipt.write({"row_count": stage(spark, data_dir, workspace.path).count()}, chain.stamp(output))
             except Exception as cause:
                 raise StageError(name, cause) from cause
         auc = None

@@ -6,13 +6,13 @@ from cellweek.models.encoder import FeatureEncoder
 from cellweek.operators import cleaning, features, history, hotspots, requests
 from cellweek.operators.frames import named
 from cellweek.plans import derived
-from cellweek.sources.inputs import read_table
+from cellweek.sources.inputs import read_reports, read_table
 from cellweek.spec import CELL_WEEK, MODEL_INPUTS, FeatureSpec
 
 
 def parse_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each report's date text beside the time read from it."""
-    parsed = cleaning.parse_event_time(derived.raw_reports(spark, data_dir))
+    parsed = cleaning.parse_event_time(read_reports(spark, data_dir))
     return parsed.select("row_id", "date_occ", "occurred_at")
 
 
@@ -23,20 +23,20 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_from_hhmm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each report's clock text beside the hour read from it."""
-    read = cleaning.hour_from_hhmm(derived.raw_reports(spark, data_dir))
+    read = cleaning.hour_from_hhmm(read_reports(spark, data_dir))
     return read.select("row_id", "time_occ", "hour")
 
 
 def resolve_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each report's final hour beside the clock text and the time that it may come from."""
-    read = cleaning.hour_from_hhmm(cleaning.parse_event_time(derived.raw_reports(spark, data_dir)))
+    read = cleaning.hour_from_hhmm(cleaning.parse_event_time(read_reports(spark, data_dir)))
     return cleaning.resolve_hour(read).select("row_id", "time_occ", "occurred_at", "hour")
 
 
 def coerce_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each report's codes and coordinates as numbers, or null."""
     names = [*cleaning.CODE_COLUMNS, "lat", "lon"]
-    return cleaning.coerce_numeric(derived.raw_reports(spark, data_dir), names).select("row_id", *names)
+    return cleaning.coerce_numeric(read_reports(spark, data_dir), names).select("row_id", *names)
 
 
 def filter_valid_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def filter_valid_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fill_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show each report's codes and names with the gaps marked as unknown."""
-    coded = cleaning.coerce_numeric(derived.raw_reports(spark, data_dir), cleaning.CODE_COLUMNS)
+    coded = cleaning.coerce_numeric(read_reports(spark, data_dir), cleaning.CODE_COLUMNS)
     return cleaning.fill_defaults(coded).select("row_id", *cleaning.CODE_COLUMNS, *cleaning.NAME_COLUMNS)
 
 

@@ -1,8 +1,10 @@
 """Fitting the shared encoder and the three classifiers.
 
-Each job works on what earlier jobs saved in ``out_dir``, and first builds whatever is not there.
+Each job works on what earlier jobs saved in ``out_dir``, and first builds whatever is missing or out
+of date.
 """
 
+import logging
 from collections.abc import Mapping
 from functools import partial
 
@@ -10,18 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweek.models.classifiers import LEARNERS, HotspotModel, TrainingSet
-from cellweek.models.encoder import FeatureEncoder
+from cellweek.models.encoder import MAX_INDICATORS, FeatureEncoder
 from cellweek.operators import evaluation
 from cellweek.operators.checks import check_feature_table
 from cellweek.operators.evaluation import METRICS, OUTCOMES
 from cellweek.operators.frames import stack_tables
 from cellweek.operators.rules import enforce
-from cellweek.plans import derived
+from cellweek.plans.features import labelled_profiles, save_features
+from cellweek.plans.lineage import ENCODER, FEATURES, FOREST, Lineage
 from cellweek.session import side_by_side
 from cellweek.sources.inputs import small_table
 from cellweek.sources.workspace import Output, Workspace
 from cellweek.spec import CELL_WEEK
 
+log = logging.getLogger("cellweek")
+
 BASELINE = "rolling_4"
 
 _NO_ROWS = {
@@ -31,42 +36,46 @@ _NO_ROWS = {
 }
 
 
-def saved_features(workspace: Workspace, data_dir: str) -> DataFrame:
-    """The workspace's feature table, built from the raw reports if there is none yet."""
-    table = workspace.table("features")
-    if table.exists():
-        return table.read()
-    return table.replace(derived.feature_rows(workspace.spark, data_dir), partition_by=["split"])
+def saved_features(lineage: Lineage) -> DataFrame:
+    """The workspace's feature table, built first if it is missing or out of date."""
+    if lineage.is_current(FEATURES):
+        return lineage.workspace.table("features").read()
+    return save_features(lineage, labelled_profiles(lineage), **lineage.settings(FEATURES))
 
 
-def _fit_encoder(workspace: Workspace, rows: DataFrame) -> FeatureEncoder:
+def _fit_encoder(lineage: Lineage, rows: DataFrame, max_indicators: int = MAX_INDICATORS) -> FeatureEncoder:
     inputs = rows.drop("week_start", "incident_count", "hotspot", "split")
     enforce(check_feature_table(inputs), "columns of the feature table cannot be encoded")
-    encoder = FeatureEncoder.fit(rows.where("split = 'train'"))
-    workspace.document("encoder").write(encoder.to_dict())
+    encoder = FeatureEncoder.fit(rows.where("split = 'train'"), max_indicators=max_indicators)
+    lineage.workspace.document("encoder").write(encoder.to_dict(), lineage.stamp(ENCODER))
+    lineage.remember(ENCODER, max_indicators=max_indicators)
     return encoder
 
 
-def saved_encoder(workspace: Workspace, data_dir: str) -> FeatureEncoder:
-    """The workspace's encoder, fitted only if there is none yet."""
-    document = workspace.document("encoder")
-    if document.exists():
-        return FeatureEncoder.from_dict(document.read())
-    return _fit_encoder(workspace, saved_features(workspace, data_dir))
+def saved_encoder(lineage: Lineage) -> FeatureEncoder:
+    """The workspace's encoder, fitted only if it is missing or out of date."""
+    if lineage.is_current(ENCODER):
+        return FeatureEncoder.from_dict(lineage.workspace.document("encoder").read())
+    return _fit_encoder(lineage, saved_features(lineage), **lineage.settings(ENCODER))
+
 
+def _training_set(lineage: Lineage) -> TrainingSet:
+    return TrainingSet.prepare(saved_features(lineage).where("split = 'train'"), saved_encoder(lineage))
 
-def _training_set(workspace: Workspace, data_dir: str) -> TrainingSet:
-    train = saved_features(workspace, data_dir).where("split = 'train'")
-    return TrainingSet.prepare(train, saved_encoder(workspace, data_dir))
 
+def serving_model(lineage: Lineage, model_dir: str | None = None) -> Output:
+    """Where the model that answers is: in ``model_dir``, or else the workspace's forest.
 
-def saved_forest(workspace: Workspace, data_dir: str, model_dir: str | None = None) -> Output:
-    """Where the serving model is: in ``model_dir``, or else the workspace's, trained if need be."""
+    Serving never trains, so loading from there fails if nothing was saved. Only a call that names no
+    folder at all has nowhere to load from, and gets a forest made for the occasion.
+    """
     if model_dir is not None:
-        return Output(workspace.spark, model_dir)
-    output = workspace.model("random_forest")
-    if not output.exists():
-        LEARNERS["random_forest"](_training_set(workspace, data_dir)).save(output)
+        return Output(lineage.spark, model_dir)
+    output = lineage.output(FOREST)
+    if lineage.workspace.is_scratch:
+        LEARNERS["random_forest"](_training_set(lineage)).save(output)
+    elif output.exists() and not lineage.is_current(FOREST):
+        log.warning("the forest in %s was trained on earlier data", output.folder.path)
     return output
 
 
@@ -111,8 +120,9 @@ def _export_importances(workspace: Workspace, forest: HotspotModel) -> DataFrame
 
 def _train(spark: SparkSession, data_dir: str, out_dir: str | None, kind: str) -> DataFrame:
     workspace = Workspace(spark, out_dir)
-    model = LEARNERS[kind](_training_set(workspace, data_dir))
-    test = saved_features(workspace, data_dir).where("split = 'test'")
+    lineage = Lineage(workspace, data_dir)
+    model = LEARNERS[kind](_training_set(lineage))
+    test = saved_features(lineage).where("split = 'test'")
 
     def assess() -> DataFrame:
         scored = model.score(test).select(*CELL_WEEK, "hotspot", "prediction", "probability")
@@ -120,17 +130,20 @@ def _train(spark: SparkSession, data_dir: str, out_dir: str | None, kind: str) -
         _report_quality(workspace, kind, judge(test, {kind: scores})[kind])
         return scores
 
-    steps = [assess, partial(model.save, workspace.model(kind))]
+    steps = [assess, partial(model.save, workspace.model(kind), lineage.stamp(FOREST))]
     if kind == "random_forest":
         steps.append(partial(_export_importances, workspace, model))
     return side_by_side(spark, steps)[0]
 
 
-def fit_feature_encoder(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def fit_feature_encoder(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_indicators: int = MAX_INDICATORS
+) -> DataFrame:
     """Learn and save how inputs become vectors, after checking that the feature table is fit for it."""
     workspace = Workspace(spark, out_dir)
-    rows = saved_features(workspace, data_dir)
-    encoder = _fit_encoder(workspace, rows)
+    lineage = Lineage(workspace, data_dir)
+    rows = saved_features(lineage)
+    encoder = _fit_encoder(lineage, rows, max_indicators)
     spec = encoder.spec
     workspace.document("model_inputs").write({"numeric": spec.numeric, "categorical": spec.categorical})
     sizes = {"train": (0, 0), "test": (0, 0)}
@@ -148,9 +161,9 @@ def fit_feature_encoder(spark: SparkSession, data_dir: str, out_dir: str | None
 
 def encode_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Spell out every row's feature vector entry by entry, to inspect what the classifiers are fed."""
-    workspace = Workspace(spark, out_dir)
-    rows = saved_features(workspace, data_dir)
-    entries = saved_encoder(workspace, data_dir).entries(rows, [*CELL_WEEK, "split"])
+    lineage = Lineage(Workspace(spark, out_dir), data_dir)
+    rows = saved_features(lineage)
+    entries = saved_encoder(lineage).entries(rows, [*CELL_WEEK, "split"])
     return entries.select(*CELL_WEEK, "position", "split", "feature", "encoded_value")
 
 
@@ -176,17 +189,21 @@ def forest_feature_importances(
 ) -> DataFrame:
     """Rank the encoded features by the impurity that the saved forest's splits remove, and export that."""
     workspace = Workspace(spark, out_dir)
-    importances = _export_importances(workspace, HotspotModel.load(saved_forest(workspace, data_dir)))
+    lineage = Lineage(workspace, data_dir)
+    if not lineage.is_current(FOREST):
+        train_random_forest(spark, data_dir, workspace.path)
+    importances = _export_importances(workspace, HotspotModel.load(lineage.output(FOREST)))
     return workspace.table("forest_importances").replace(importances.coalesce(1))
 
 
 def select_best_model(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Let the three classifiers compete on equal terms, and save the one with the top test ROC AUC."""
     workspace = Workspace(spark, out_dir)
-    training = _training_set(workspace, data_dir)
+    lineage = Lineage(workspace, data_dir)
+    training = _training_set(lineage)
     fitted = side_by_side(spark, [partial(fit, training) for fit in LEARNERS.values()])
     models = dict(zip(LEARNERS, fitted))
-    test = saved_features(workspace, data_dir).where("split = 'test'")
+    test = saved_features(lineage).where("split = 'test'")
     figures = judge(test, {kind: model.score(test) for kind, model in models.items()})
     for kind in models:
         _report_quality(workspace, kind, figures[kind])

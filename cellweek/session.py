@@ -26,6 +26,14 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Further layouts of ``date_occ``, as Spark datetime patterns with "|" between them.
+DATE_FORMATS = "spark.cellweek.dateFormats"
+
+
+def date_formats(spark: SparkSession) -> list[str]:
+    """The date layouts that every job of the session accepts beside the standard one."""
+    return [pattern for pattern in spark.conf.get(DATE_FORMATS, "").split("|") if pattern]
+
 
 def build_session(cores: int | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Start a session: on this machine if ``cores`` is given, else where spark-submit points."""

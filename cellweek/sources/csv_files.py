@@ -1,5 +1,6 @@
 """CSV in and out, with each record's place in its file, which Spark's readers do not give."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -8,9 +9,15 @@ from pyspark.sql.types import StructType
 
 from cellweek.errors import ValidationError
 from cellweek.functions.text import null_if_missing
+from cellweek.operators.ordering import number_rows
 from cellweek.sources.scratch import materialize
 from cellweek.spec import REPORT_HEADERS
 
+log = logging.getLogger("cellweek")
+
+# A line of whole fields, and then a quoted one that does not end.
+_ENDS_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
+
 # RFC 4180 quoting. Naming the line separator keeps carriage returns inside values as they are.
 _LOSSLESS = {
     "header": True,
@@ -36,48 +43,94 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def with_file_positions(scanned: DataFrame) -> DataFrame:
-    """Number the records of a plain file scan without moving them.
+    """Number the records of a plain file scan without moving or copying them.
 
     Adds ``file_path``, ``line_no`` (the place in that file) and ``position`` (the place in all
-    files, taken in name order), both from 1. Only one count per file split is ever sorted.
+    files, taken in name order), both from 1. A first scan counts each file split; that is one row per
+    split that Spark has planned, which is safe to broadcast.
     """
     split = ["file_path", "_split"]
-    marked = materialize(
-        scanned.select(
-            "*",
-            F.col("_metadata.file_path").alias("file_path"),
-            F.col("_metadata.file_block_start").alias("_split"),
-            F.monotonically_increasing_id().alias("_seen"),
-        )
+    marked = scanned.select(
+        "*",
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_split"),
+        F.monotonically_increasing_id().alias("_seen"),
     )
     earlier = Window.orderBy(*split).rowsBetween(Window.unboundedPreceding, -1)
     sizes = marked.groupBy(*split).agg(F.count("*").alias("_size"), F.min("_seen").alias("_first"))
-    offsets = sizes.select(
-        *split,
-        "_first",
-        F.zeroifnull(F.sum("_size").over(earlier.partitionBy("file_path"))).alias("_in_file"),
-        F.zeroifnull(F.sum("_size").over(earlier)).alias("_in_all"),
+    offsets = sizes.withColumns(
+        {
+            "_in_file": F.zeroifnull(F.sum("_size").over(earlier.partitionBy("file_path"))),
+            "_in_all": F.zeroifnull(F.sum("_size").over(earlier)),
+        }
+    )
+    place = F.col("_seen") - F.col("_first") + 1
+    in_split = F.when(place.between(1, F.col("_size")), place).otherwise(
+        F.raise_error("the files, or the way they are split, changed while they were read")
     )
-    in_split = F.col("_seen") - F.col("_first") + 1
-    numbered = marked.join(offsets, split).withColumns(
+    numbered = marked.join(F.broadcast(offsets), split, "left").withColumns(
         {"line_no": in_split + F.col("_in_file"), "position": in_split + F.col("_in_all")}
     )
-    return numbered.drop("_split", "_seen", "_first", "_in_file", "_in_all")
+    return numbered.drop("_split", "_seen", "_first", "_size", "_in_file", "_in_all")
 
 
-def read_incidents_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def _broken_records(lines: DataFrame) -> DataFrame | None:
+    """For each line of a record that spans several, the ``start`` of that record.
+
+    Lines with an odd number of quotes open and close such records in turn. None if they do not,
+    because a quote stands inside an unquoted value or is never closed.
+    """
+    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
+    odd = lines.where(quotes % 2 == 1).select("file_path", "position", F.col("value").rlike(_ENDS_OPEN).alias("opens"))
+    numbered = number_rows(materialize(odd), ["position"], "turn", ["file_path"])
+    records = materialize(
+        numbered.groupBy("file_path", F.ceil(F.col("turn") / 2).alias("pair")).agg(
+            F.min("position").alias("start"),
+            F.max("position").alias("end"),
+            F.min_by("opens", "position").alias("opens"),
+        )
+    )
+    if not records.where("start = end OR NOT opens").isEmpty():
+        return None
+    return materialize(records.select("start", F.explode(F.sequence("start", "end")).alias("position")))
+
+
+def _read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
+    """The ``position`` and the text ``fields`` of every record below the headers."""
+    columns = ", ".join(f"field_{place} string" for place in range(width))
+    lines = materialize(with_file_positions(spark.read.text(path, lineSep="\n")))
+    text = F.regexp_replace("value", r"\r\z", "")
+    fields = F.from_csv(text, columns, {"escape": '"'}).alias("fields")
+    if lines.where("line_no = 1").select(fields).distinct().count() > 1:
+        raise ValidationError(f"the files of {path} have different headers")
+
+    broken = _broken_records(lines)
+    if broken is None:
+        log.warning("%s has stray quotes, so each of its files has to be read by a single task", path)
+        whole = spark.read.csv(path, columns, header=True, escape='"', multiLine=True)
+        return with_file_positions(whole).select("position", F.struct(*whole.columns).alias("fields"))
+
+    body = lines.where("line_no > 1").select("position", "value")
+    in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
+    mended = body.join(broken, "position").groupBy("start").agg(F.array_join(in_order, "\n"))
+    records = body.join(broken, "position", "left_anti").union(mended).where(F.trim(text) != "")
+    return number_rows(records.toDF("line", "value"), ["line"]).select("position", fields)
+
+
+def read_incidents_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV export as a raw report table: all text, with ``row_id`` in file order.
 
-    Spark can split a large file between tasks only with ``multi_line=False``, which is safe when
-    no value holds a line break.
+    Spark cannot split a CSV file whose values hold line breaks. So the file is read as lines, by any
+    number of tasks, and the few records that span lines are put together again before parsing.
     """
-    scanned = spark.read.csv(path, header=True, escape='"', multiLine=multi_line, enforceSchema=False)
-    absent = [header for header in REPORT_HEADERS if header not in scanned.columns]
+    headers = spark.read.csv(path, header=True, escape='"').columns
+    absent = [header for header in REPORT_HEADERS if header not in headers]
     if absent:
         raise ValidationError(f"{path} lacks the columns {absent}")
-    return with_file_positions(scanned).select(
+    records = _read_records(spark, path, len(headers)).selectExpr("position", "inline(array(fields))")
+    return records.select(
         F.col("position").alias("row_id"),
-        *(null_if_missing(header).alias(REPORT_HEADERS.get(header, header)) for header in scanned.columns),
+        *(null_if_missing(f"field_{at}").alias(REPORT_HEADERS.get(name, name)) for at, name in enumerate(headers)),
     )
 
 

@@ -2,15 +2,20 @@
 
 import re
 from collections.abc import Sequence
+from functools import cache
+from hashlib import sha256
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from cellweek.errors import ValidationError
+from cellweek.session import date_formats
 from cellweek.sources.csv_files import read_incidents_csv
 from cellweek.sources.files import Location
+from cellweek.sources.scratch import materialize
 from cellweek.spec import MODEL_INPUTS, REPORT_FIELDS
 
 # The columns that streams read, with their types.
@@ -52,11 +57,37 @@ def read_table(
     return table.select(*columns)
 
 
+def files_version(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of the files at a path. None of them is opened."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    name = F.substring_index("path", "/", -2)
+    return files.agg(F.hex(F.zeroifnull(F.bit_xor(F.xxhash64(name, "length", "modificationTime"))))).first()[0]
+
+
+def _reports_path(spark: SparkSession, data_dir: str) -> str | None:
+    paths = (f"{data_dir}/incident_reports.{kind}" for kind in ("parquet", "csv"))
+    return next((path for path in paths if Location(spark, path).exists()), None)
+
+
+def reports_version(spark: SparkSession, data_dir: str) -> str | None:
+    """A name that changes with the raw reports or the way their dates are read; None if there are none."""
+    path = _reports_path(spark, data_dir)
+    return path and sha256(f"{files_version(spark, path)} {date_formats(spark)}".encode()).hexdigest()[:16]
+
+
+@cache
+def _converted_export(spark: SparkSession, path: str, version: str) -> DataFrame:
+    return materialize(read_incidents_csv(spark, path))
+
+
 def read_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw reports: the Parquet table, or else an export named ``incident_reports.csv``."""
-    export = Location(spark, f"{data_dir}/incident_reports.csv")
-    if export.exists() and not Location(spark, f"{data_dir}/incident_reports.parquet").exists():
-        return read_incidents_csv(spark, export.path)
+    """The raw reports: the Parquet table, or else an export named ``incident_reports.csv``.
+
+    An export is parsed once per session and version, and read as Parquet from then on.
+    """
+    path = _reports_path(spark, data_dir)
+    if path and path.endswith(".csv"):
+        return _converted_export(spark, path, files_version(spark, path))
     return read_table(spark, data_dir, "incident_reports")
 
 

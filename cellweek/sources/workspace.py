@@ -8,35 +8,51 @@ time. A table that was replaced once and then appended to looks like this::
     00000001/   00000001.replace
     00000002/   00000002.replace
     00000003/   00000003.append.batch-0
+
+A table that takes many small batches can be cut into parts by its key. Each write then has a subfolder
+per part, and a batch reads and rewrites only the parts that its own keys fall in.
 """
 
 import json
 import logging
 import re
-from collections.abc import Iterator, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
+from functools import cache
+from itertools import chain
 from typing import Any, NamedTuple
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cellweek.errors import MissingArtifactError, UnreadableArtifactError, ValidationError
+from cellweek.functions.text import quoted
 from cellweek.sources.csv_files import write_csv
 from cellweek.sources.files import Location
 from cellweek.sources.scratch import scratch_path
 
 log = logging.getLogger("cellweek")
 
-# After this many upserts a table is rewritten in one piece, which keeps reading it cheap.
+# After this many upserts a table, or a part of one, is rewritten in one piece, which keeps reading it cheap.
 UPSERTS_BEFORE_REWRITE = 16
 
-_MARKER = re.compile(r"(?P<number>\d+)\.(?P<mode>replace|append|upsert)(?:\.(?P<batch>.+))?")
+_MARKER = re.compile(r"(?P<number>\d+)\.(?P<mode>replace|append|upsert|rewrite)(?:\.(?P<batch>.+))?")
+
+# Ways to cut a table into parts. Each gives a bounded number, whatever the keys.
+BY_MONTH = "date_format(week_start, 'yyyy-MM')"
+BY_DISTRICT = "pmod(xxhash64(round(lat_grid, 1), round(lon_grid, 1)), 64)"
+
+
+def by_id_run(name: str) -> str:
+    """Parts in which runs of 100,000 consecutive ids stay together."""
+    return f"pmod({name} DIV 100000, 256)"
 
 
 class Write(NamedTuple):
-    """One finished write: its folder, how it relates to earlier ones, and the batch it held."""
+    """One finished write: its folder, how it relates to earlier ones, and the name of what it held."""
 
     path: str
     mode: str
@@ -86,9 +102,9 @@ class Output:
 class Document(Output):
     """A small JSON document, such as a summary or a feature list."""
 
-    def write(self, content: Any) -> None:
+    def write(self, content: Any, batch: str = "") -> None:
         text = json.dumps(content, indent=2, ensure_ascii=False, default=str)
-        with self.writing() as folder:
+        with self.writing(batch=batch) as folder:
             (folder / "content.json").create(text)
 
     def read(self) -> Any:
@@ -100,41 +116,39 @@ class Document(Output):
 
 
 class Table(Output):
-    """A Parquet table. ``key`` is needed only by the methods that compare or update rows."""
+    """A Parquet table. ``key`` is needed only by the methods that compare or update rows.
+
+    ``part`` is an SQL expression of the key that names a row's part. It takes effect when the table is
+    created; a table that exists keeps the parts that it has.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ()):
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), part: str | None = None):
         super().__init__(spark, path)
         self.key = list(key)
+        writes = self.writes()
+        self.part = self._description(writes[-1]).get("part") if writes else part
+        self._parts_of = cache(self._list_parts)
 
     def batches(self) -> list[str]:
         """The names of the batches applied so far, oldest first."""
         return [write.batch for write in self.writes() if write.batch]
 
     def read(self) -> DataFrame:
-        writes = self.current()
-        reader = self.spark.read.schema(self._schema(writes[0]))
-        rows = reader.parquet(*(write.path for write in writes if write.mode != "upsert"))
-        upserts = [write.path for write in writes if write.mode == "upsert"]
-        if not upserts:
-            return rows
-        key = self._description(writes[-1])["key"]
-        changes = reader.parquet(*upserts)
-        newest_first = Window.partitionBy(*key).orderBy(F.desc("_metadata.file_path"))
-        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        untouched = rows.join(changes.select(*key), key, "left_anti")
-        return newest.drop("_age").unionByName(untouched)
+        return self._combined(chain.from_iterable(self._layers(self.current()).values()))
 
-    def read_batches(self, *batches: str) -> DataFrame:
-        """The rows that the named batches brought."""
+    def read_batches(self, *batches: str, near: DataFrame | None = None) -> DataFrame:
+        """The rows that the named batches brought; with ``near``, only in the parts of those rows."""
         writes = {write.batch: write for write in self.writes()}
-        chosen = [writes[batch] for batch in batches]
-        return self.spark.read.schema(self._schema(chosen[0])).parquet(*(write.path for write in chosen))
+        return self._scan(self._layers_near([writes[batch] for batch in batches], near))
 
     def read_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows within the range that ``rows`` spans in the first key column.
+        """Some stored rows, among them all that share a key with ``rows``.
 
-        The range reaches the Parquet scan, so a batch of recent keys skips most of an old table.
+        Only the parts of those keys are read. A table without parts is narrowed to the range that they
+        span in the first key column, which reaches the Parquet scan.
         """
+        if self.part:
+            return self._combined(self._layers_near(self.current(), rows))
         lowest, highest = rows.agg(F.min(self.key[0]), F.max(self.key[0])).first()
         return self.read().where(F.col(self.key[0]).between(lowest, highest))
 
@@ -144,10 +158,10 @@ class Table(Output):
             return rows
         return rows.join(self.read_near(rows), self.key, "left_anti").select(*rows.columns)
 
-    def replace(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(self, rows: DataFrame, partition_by: Sequence[str] = (), batch: str = "") -> DataFrame:
         """Make the rows the table's whole content, and return them as read back."""
-        path = self._write(rows, "replace", "", partition_by)
-        return self.spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+        path = self._write(rows, "replace", batch, partition_by)
+        return self.spark.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
     def append(self, rows: DataFrame, batch: str = "") -> None:
         """Add rows. A named batch that has been applied before is skipped."""
@@ -163,16 +177,62 @@ class Table(Output):
         if batch in self.batches():
             return
         self._write(self._conformed(rows), "upsert" if self.exists() else "replace", batch)
-        if len(self.current()) > UPSERTS_BEFORE_REWRITE:
-            self.replace(self.read())
+        layers = self._layers(self.current()).values()
+        crowded = [layer for stack in layers if len(stack) > UPSERTS_BEFORE_REWRITE for layer in stack]
+        if crowded:
+            self._write(self._combined(crowded), "rewrite" if self.part else "replace", "")
 
     def _write(self, rows: DataFrame, mode: str, batch: str, partition_by: Sequence[str] = ()) -> str:
-        description = {"key": self.key, "schema": rows.schema.jsonValue()}
+        description = {"key": self.key, "part": self.part, "schema": rows.schema.jsonValue()}
+        if self.part:
+            rows, partition_by = rows.withColumn("_part", self._part_name()).hint("rebalance", "_part"), ["_part"]
         with self.writing(mode, batch) as folder:
             rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
             (folder / "_table.json").create(json.dumps(description))
         return folder.path
 
+    def _part_name(self) -> Column:
+        return F.coalesce(F.expr(self.part).cast("string"), F.lit("none"))
+
+    def _list_parts(self, write: Write) -> list[str]:
+        if not self.part:
+            return [""]
+        return [name for name in Location(self.spark, write.path).names() if name.startswith("_part=")]
+
+    def _layers(self, writes: Iterable[Write]) -> dict[str, list[Write]]:
+        """Per part, the folders that hold it, oldest first. A rewrite stands for all before it."""
+        layers = defaultdict(list)
+        for write in writes:
+            for part in self._parts_of(write):
+                if write.mode == "rewrite":
+                    layers[part].clear()
+                layers[part].append(write._replace(path=f"{write.path}/{part}"))
+        return layers
+
+    def _layers_near(self, writes: Iterable[Write], rows: DataFrame | None) -> list[Write]:
+        layers = wanted = self._layers(writes)
+        if self.part and rows is not None:
+            wanted = [f"_part={name}" for (name,) in rows.select(self._part_name()).distinct().collect()]
+        return [layer for part in wanted for layer in layers[part]]
+
+    def _scan(self, layers: Iterable[Write]) -> DataFrame:
+        schema, paths = self._schema(self.current()[-1]), [layer.path for layer in layers]
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _combined(self, layers: Iterable[Write]) -> DataFrame:
+        """The rows of the layers, where the newest upsert of a key hides its other rows."""
+        layers = list(layers)
+        upserts = [layer for layer in layers if layer.mode == "upsert"]
+        rows = self._scan(layer for layer in layers if layer.mode != "upsert")
+        if not upserts:
+            return rows
+        key = self._description(self.current()[-1])["key"]
+        changes = self._scan(upserts)
+        newest_first = Window.partitionBy(*key).orderBy(F.desc("_metadata.file_path"))
+        newest = changes.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
+        untouched = rows.join(changes.select(*key), key, "left_anti")
+        return newest.drop("_age").unionByName(untouched)
+
     def _description(self, write: Write) -> dict:
         return json.loads(Location(self.spark, f"{write.path}/_table.json").read_text())
 
@@ -196,10 +256,11 @@ class Workspace:
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
+        self.is_scratch = not path
         self.path = str(path).rstrip("/") if path else scratch_path(spark)
 
-    def table(self, name: str, key: Sequence[str] = ()) -> Table:
-        return Table(self.spark, f"{self.path}/tables/{name}", key)
+    def table(self, name: str, key: Sequence[str] = (), part: str | None = None) -> Table:
+        return Table(self.spark, f"{self.path}/tables/{name}", key, part)
 
     def document(self, name: str) -> Document:
         return Document(self.spark, f"{self.path}/reports/{name}")

@@ -9,9 +9,10 @@ from cellweek.operators.predictions import session_kpis
 from cellweek.operators.requests import review_requests
 from cellweek.operators.rules import refused
 from cellweek.plans import scoring
-from cellweek.plans.training import saved_forest
+from cellweek.plans.lineage import Lineage
+from cellweek.plans.training import serving_model
 from cellweek.sources.inputs import stream_table
-from cellweek.sources.workspace import Workspace
+from cellweek.sources.workspace import Workspace, by_id_run
 from cellweek.spec import OUTPUTS
 from cellweek.streaming.runner import cached, run_stream
 
@@ -41,7 +42,7 @@ def stream_score_requests(
     comes, and even if the batch job answered the original.
     """
     workspace = Workspace(spark, out_dir)
-    model = HotspotModel.load(saved_forest(workspace, data_dir, model_dir))
+    model = HotspotModel.load(serving_model(Lineage(workspace, data_dir), model_dir))
     log, quarantine = scoring.request_log(workspace), scoring.request_quarantine(workspace)
 
     def apply_batch(requests: DataFrame, batch: str) -> None:
@@ -61,7 +62,7 @@ def stream_session_dashboard(
 ) -> DataFrame:
     """Maintain one row of running totals per session, so a dashboard never has to scan the log."""
     workspace = Workspace(spark, out_dir)
-    table = workspace.table("live/sessions", ["session_id"])
+    table = workspace.table("live/sessions", ["session_id"], by_id_run("session_id"))
     figures = session_kpis(stream_table(spark, data_dir, "prediction_history"))
     run_stream(figures, workspace, "sessions", table.upsert, "update", every)
     return table.read()

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import dominant
 from cellweek.operators import cleaning, history, hotspots
-from cellweek.operators.frames import spread_over_cores
 from cellweek.operators.ordering import top_per_group
 from cellweek.session import side_by_side
 from cellweek.sources.inputs import stream_table
-from cellweek.sources.workspace import Workspace
+from cellweek.sources.workspace import BY_DISTRICT, BY_MONTH, Workspace
 from cellweek.spec import CELL, CELL_WEEK
 from cellweek.streaming.runner import cached, run_stream
 
@@ -49,7 +48,7 @@ def stream_clean_incidents(
     clean, quarantine = workspace.table("live/clean_incidents"), workspace.table("live/rejected_reports")
 
     def apply_batch(raw: DataFrame, batch: str) -> None:
-        kept = cleaning.clean_incidents(spread_over_cores(raw, "row_id"), ["received_at"])
+        kept = cleaning.clean_incidents(raw, ["received_at"])
         rejected = cleaning.without_coordinates(raw)
         side_by_side(spark, [partial(clean.append, kept, batch), partial(quarantine.append, rejected, batch)])
 
@@ -72,7 +71,7 @@ def stream_cell_week_counts(
     )
     labelled = hotspots.label_against(counts, threshold).drop("threshold")
     workspace = Workspace(spark, out_dir)
-    table = workspace.table("live/cell_weeks", CELL_WEEK)
+    table = workspace.table("live/cell_weeks", CELL_WEEK, BY_MONTH)
     run_stream(labelled, workspace, "cell_weeks", table.upsert, "update", every)
     return table.read()
 
@@ -109,8 +108,8 @@ def stream_hotspot_alerts(
     If a report that was received earlier turns up later, the stored alert is corrected.
     """
     workspace = Workspace(spark, out_dir)
-    evidence = workspace.table("live/earliest_arrivals", CELL_WEEK)
-    alerts = workspace.table("live/alerts", CELL_WEEK)
+    evidence = workspace.table("live/earliest_arrivals", CELL_WEEK, BY_MONTH)
+    alerts = workspace.table("live/alerts", CELL_WEEK, BY_MONTH)
 
     def apply_batch(reports: DataFrame, batch: str) -> None:
         with cached(earliest_arrivals(reports, threshold)) as earliest:
@@ -129,16 +128,20 @@ def stream_hotspot_alerts(
 def stream_latest_cell_history(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Keep a lookup table of the history features that each cell's next week would get."""
+    """Keep a lookup table of the history features that each cell's next week would get.
+
+    A batch adjusts its cells' stored totals, and so reads only the months that it has reports for.
+    """
     workspace = Workspace(spark, out_dir)
-    weeks = workspace.table("live/weekly_counts", [*CELL, "week_start"])
-    lookup = workspace.table("live/cell_history", CELL)
+    weeks = workspace.table("live/weekly_counts", CELL_WEEK, BY_MONTH)
+    lookup = workspace.table("live/cell_history", CELL, BY_DISTRICT)
 
     def apply_batch(changed: DataFrame, batch: str) -> None:
+        earlier = (weeks.read_near(changed), lookup.read_near(changed)) if weeks.exists() else ()
+        # The lookup goes first: it needs the counts as they were before this batch, also on a replay.
+        lookup.upsert(history.advance_latest_history(changed, *earlier), batch)
         weeks.upsert(changed, batch)
-        their_cells = weeks.read_near(changed).join(changed.select(*CELL).distinct(), CELL, "left_semi")
-        lookup.upsert(history.latest_history(their_cells), batch)
 
     counts = hotspots.cell_week_counts(_placed_stream(spark, data_dir))
     run_stream(counts, workspace, "cell_history", apply_batch, "update", every)
-    return lookup.read()
+    return lookup.read().drop("recent")

@@ -33,14 +33,17 @@ LIKE_A_CLUSTER = {
 
 @contextmanager
 def settings(spark, changes):
-    before = {name: spark.conf.get(name) for name in changes}
+    before = {name: spark.conf.get(name, None) for name in changes}
     try:
         for name, value in changes.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 @contextmanager
@@ -114,3 +117,18 @@ def executed_plan(result):
     """The plan that Spark finally ran for the DataFrame."""
     result.collect()
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def plans_run(spark):
+    """A list that, once the block has ended, holds the plan of every query that it ran."""
+
+    def latest_queries():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(0, store.executionsCount() - 100), 100)
+        return {query.executionId(): query for query in map(latest.apply, range(latest.size()))}
+
+    plans, earlier = [], max(latest_queries(), default=-1)
+    yield plans
+    plans.extend(query.physicalPlanDescription() for number, query in latest_queries().items() if number > earlier)

@@ -60,20 +60,20 @@ SCHEMAS = {
 
 INPUTS = {
     "year": 2024,
-    "month": 12,
-    "day_of_week": "Saturday",
-    "hour": 22,
-    "area": 1,
+    "month": 3,
+    "day_of_week": "Friday",
+    "hour": 9,
+    "area": 14,
     "area_name": "Quillmarket",
     "lat_grid": 34.1,
     "lon_grid": -117.7,
     "dominant_category": "THEFT",
     "dominant_premise": "CORNER SHOP",
-    "lag_1": 8,
-    "lag_2": 6,
-    "lag_3": 7,
-    "rolling_4": 25,
-    "total_previous": 150,
+    "lag_1": 3,
+    "lag_2": 11,
+    "lag_3": 2,
+    "rolling_4": 21,
+    "total_previous": 87,
 }
 
 # The last two sort one way by code point and the other way in UTF-16.
@@ -146,7 +146,7 @@ def report(row_id, day="2023-03-01", **changes) -> dict:
 
 def request(request_id, **changes) -> dict:
     """A form request that passes every rule."""
-    typed = {name: str(value) for name, value in INPUTS.items()} | {"month": "December"}
+    typed = {name: str(value) for name, value in INPUTS.items()} | {"month": "March"}
     sent = {"request_id": request_id, "session_id": 1, "submitted_at": datetime(2024, 3, 1, 9, 30)}
     return sent | typed | changes
 

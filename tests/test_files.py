@@ -2,17 +2,20 @@
 
 import csv
 import random
+import re
+from datetime import date
 from pathlib import Path
 
 import pytest
 
 from cellweek.errors import ValidationError
 from cellweek.operators.requests import RECORD_COLUMNS
-from cellweek.plans import importances, ingest, predictions
+from cellweek.plans import hotspots, importances, ingest, predictions, profiling
+from cellweek.session import DATE_FORMATS
 from cellweek.sources.csv_files import read_incidents_csv
 from cellweek.sources.workspace import Workspace
 from cellweek.spec import REPORT_FIELDS, REPORT_HEADERS
-from tests.support import LIKE_A_CLUSTER, assert_same_rows, settings
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, plans_run, settings
 from tests.tables import NAMES, record, report, write_tables
 
 
@@ -48,10 +51,50 @@ def test_row_ids_follow_file_order_across_splits_and_files(spark, tmp_path):
     write_export(tmp_path / "a.csv", [report(at) for at in range(1, 301)])
     tiny_splits = {"spark.sql.files.maxPartitionBytes": "9000", "spark.sql.files.openCostInBytes": "1"}
     with settings(spark, tiny_splits):
-        raw = read_incidents_csv(spark, str(tmp_path), multi_line=False).collect()
+        raw = read_incidents_csv(spark, str(tmp_path)).collect()
     assert sorted((row.row_id, int(row["Rpt. No"])) for row in raw) == [(at, at) for at in range(1, 2001)]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_with_line_breaks_is_read_by_many_tasks_and_parsed_once(spark, tmp_path, line_end):
+    dice = random.Random(5)
+    # Made-up values with quotes and line breaks, some of them longer than a file split.
+    texts = ["a" + "".join(dice.choices('a ,"\\\n\n\ré', k=dice.choice([0, 3, 8, 6000]))) for _ in range(60)]
+    reports = [report(at, premise=text) for at, text in enumerate(texts)]
+    write_export(tmp_path / "incident_reports.csv", reports, line_end=line_end)
+    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.files.maxPartitionBytes": "5000"}), plans_run(spark) as plans:
+        cleaned = ingest.clean_incidents(spark, str(tmp_path))
+        ingest.cleaning_report(spark, str(tmp_path)).collect()
+    assert sorted(cleaned.select("row_id", "premise").collect()) == list(enumerate(texts, 1))
+    assert sum("from_csv" in plan and "InsertInto" in plan for plan in plans) == 1
+    assert not any("Scan csv" in plan for plan in plans)
+    (copy,) = (plan for plan in plans if "Scan text" in plan and "InsertInto" in plan)
+    assert len(list(Path(re.search("Arguments: file:([^,]+)", copy)[1]).glob("part-*"))) > 5
+
+
+def test_a_stray_quote_swallows_no_record(spark, tmp_path):
+    export = tmp_path / "a.csv"
+    write_export(export, [report(1, premise="5 INCH PIPE"), report(2), report(3, premise="7 INCH")])
+    export.write_text(export.read_text().replace(" INCH", '"'))
+    read = read_incidents_csv(spark, str(export)).select("row_id", "premise")
+    assert sorted(read.collect()) == [(1, '5" PIPE'), (2, "CORNER SHOP"), (3, '7"')]
+
+
+def test_an_export_with_iso_dates_is_profiled_and_labelled(spark, tmp_path, out_dir):
+    dates = ["2024-03-10T02:30:00", "2024-03-04", "03/11/2024 12:00:00 AM", "2024-02-30"]
+    write_export(tmp_path / "incident_reports.csv", [report(at, date_occ=text) for at, text in enumerate(dates)])
+    with settings(spark, LIKE_A_CLUSTER | {DATE_FORMATS: "yyyy-MM-dd'T'HH:mm:ss|yyyy-MM-dd"}):
+        profile = profiling.inspect_raw_reports(spark, str(tmp_path), out_dir, infer=True)
+        labels = hotspots.label_hotspots(spark, str(tmp_path)).select("week_start", "incident_count", "hotspot")
+        assert sorted(labels.collect()) == [(date(2024, 3, 4), 2, 1), (date(2024, 3, 11), 1, 0)]
+
+    types = dict(profile.select("column_name", "data_type").collect())
+    assert [types[name] for name in ("Rpt. No", "lat", "premise")] == ["bigint", "double", "string"]
+    saved = Workspace(spark, out_dir)
+    assert saved.table("raw_profile/dates").read().first().unparsable_count == 1
+    assert saved.table("raw_profile/numbers").read().where("column_name = 'Rpt. No'").first().mean == 1.5
+
+
 def test_an_export_without_a_column_is_refused(spark, tmp_path):
     write_export(tmp_path / "a.csv", [report(1)], list(REPORT_HEADERS)[:-1])
     with pytest.raises(ValidationError, match="LON"):

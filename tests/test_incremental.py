@@ -2,12 +2,13 @@
 
 import random
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from cellweek.errors import ValidationError
 from cellweek.plans import features_sql, maintenance, maintenance_sql, predictions, predictions_sql
-from cellweek.sources.inputs import read_table
+from cellweek.sources.inputs import read_reports, read_table
 from cellweek.sources.workspace import Workspace
 from tests.support import assert_matches_sql, crash_at_write
 from tests.tables import amendment, read_rows, report, write_tables
@@ -86,11 +87,37 @@ def test_later_loads_need_only_their_own_reports(spark, awkward_data, tmp_path,
     assert_matches_sql(refreshed.drop("change"), awkward_data, features_sql.FEATURE_TABLE)
 
 
-def test_a_load_named_by_hand_does_not_move_the_arrival_mark():
-    applied = [*maintenance.pending_loads([], ["2024-02-01"], "2024-03-01"), "backfill from A to Z"]
-    assert maintenance.pending_loads(applied, ["2024-02-01"], "2024-03-01") == {}
-    later = maintenance.pending_loads(applied, ["2024-02-01"], "2024-04-01")
-    assert list(later.values()) == [("2024-03-01", "2024-04-01")]
+def test_reports_added_with_an_older_arrival_time_are_loaded(spark, awkward_data, tmp_path, out_dir):
+    reports = sorted(read_rows(awkward_data, "incident_reports"), key=lambda row: row["received_at"])
+    export = write_tables(tmp_path / "export", incident_reports=reports[200:])
+    maintenance.refresh_feature_table(spark, export, out_dir)
+    backfill = write_tables(tmp_path / "backfill", incident_reports=reports[:50])
+    maintenance.FeatureStore(Workspace(spark, out_dir)).apply("by hand", read_reports(spark, backfill))
+
+    write_tables(export, incident_reports=reports[:200])
+    refreshed = maintenance.refresh_feature_table(spark, export, out_dir)
+    assert_matches_sql(refreshed.drop("change"), awkward_data, features_sql.FEATURE_TABLE)
+
+
+def test_relabelling_notices_a_corrected_export_of_equal_size(spark, tmp_path, out_dir):
+    export = write_tables(tmp_path / "export", incident_reports=[report(1), report(2)], report_amendments=[])
+    maintenance.relabel_after_amendments(spark, export, out_dir)
+    corrected = write_tables(tmp_path / "corrected", incident_reports=[report(1), report(2, lat="0")])
+    (old_file,), (new_file,) = (Path(folder).glob("incident_reports.parquet/*") for folder in (export, corrected))
+    old_file.write_bytes(new_file.read_bytes())
+    (change,) = maintenance.relabel_after_amendments(spark, export, out_dir).collect()
+    assert (change.old_count, change.new_count) == (2, 1)
+
+
+def test_a_grown_export_is_merged_and_an_unchanged_one_is_not_written(spark, awkward_data, tmp_path, out_dir):
+    reports, messages = (read_rows(awkward_data, name) for name in ("incident_reports", "report_amendments"))
+    export = write_tables(tmp_path / "export", incident_reports=reports[::2], report_amendments=messages)
+    maintenance.merge_report_amendments(spark, export, out_dir)
+    write_tables(export, incident_reports=reports[1::2])
+    for _ in range(2):
+        merged = maintenance.merge_report_amendments(spark, export, out_dir)
+        assert_matches_sql(merged, awkward_data, maintenance_sql.AMENDED_REPORTS)
+    assert len(Workspace(spark, out_dir).table("current_reports").writes()) == 2
 
 
 def test_the_log_survives_a_stop_and_other_batch_bounds(spark, awkward_data, out_dir):

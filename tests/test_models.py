@@ -2,9 +2,11 @@
 
 from datetime import date, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from cellweek.errors import (
@@ -15,12 +17,20 @@ from cellweek.errors import (
     ValidationError,
 )
 from cellweek.models import explain
-from cellweek.models.classifiers import HotspotModel, TrainingSet, fit_logistic_regression, fit_random_forest
+from cellweek.models.classifiers import (
+    BYTES_PER_TASK,
+    HotspotModel,
+    TrainingSet,
+    fit_decision_tree,
+    fit_logistic_regression,
+    fit_random_forest,
+    task_count,
+)
 from cellweek.models.encoder import FeatureEncoder
 from cellweek.plans import derived, experiments, features_sql, ingest_sql, stages, training, training_sql
 from cellweek.sources.workspace import Workspace
 from cellweek.spec import CELL_WEEK, HISTORY, MODEL_INPUTS, FeatureSpec
-from tests.support import LIKE_A_CLUSTER, assert_same_rows, settings, sql_rows, crash_at_write
+from tests.support import LIKE_A_CLUSTER, assert_same_rows, crash_at_write, settings, sql_rows
 from tests.tables import report, write_tables
 
 
@@ -71,14 +81,44 @@ def test_logistic_regression_minimises_the_stated_loss(spark, awkward_data):
     assert np.abs(coefficients).max() > 0.5 and np.abs(gradient).max() < 0.01
 
 
-def test_a_seed_gives_the_same_forest_however_the_rows_are_laid_out(spark, awkward_data):
-    rows = derived.feature_rows(spark, awkward_data)
-    encoder = FeatureEncoder.fit(rows)
-    first, second = (
-        fit_random_forest(TrainingSet.prepare(layout, encoder), trees=5).score(rows).collect()
-        for layout in (rows, rows.repartition(7))
+def test_a_seed_gives_the_same_forest_on_any_number_of_cores(spark, small_data):
+    rows = derived.feature_rows(spark, small_data)
+
+    def scores_with(cores):
+        cluster = {"spark.sql.shuffle.partitions": str(cores)}
+        with patch.object(SparkContext, "defaultParallelism", cores), settings(spark, cluster):
+            prepared = TrainingSet.prepare(rows.repartition(cores))
+            return sorted(fit_random_forest(prepared, trees=5).score(rows).collect())
+
+    assert scores_with(1) == scores_with(7)
+
+
+def test_training_tasks_grow_with_the_rows_and_stay_small():
+    assert [task_count(rows, 600) for rows in (1, 1000, 50_000)] == [1, 1, 8]
+    for rows, width in ((10**7, 600), (10**10, 600), (10**6, 100_000)):
+        assert 4 * width * rows / task_count(rows, width) <= BYTES_PER_TASK
+
+
+def test_a_tree_splits_on_every_rare_value_that_decides_the_label(spark):
+    rare = "id % 5000 = 0"
+    rows = spark.range(480_000).selectExpr(
+        "date'2023-01-02' AS week_start",
+        "double(id) AS lat_grid",
+        "0D AS lon_grid",
+        "1 AS size",
+        f"if({rare}, concat('rare ', id DIV 5000 % 8), concat('common ', id % 40)) AS kind",
+        f"int({rare}) AS hotspot",
     )
-    assert_same_rows(first, second)
+    encoder = FeatureEncoder.fit(rows, FeatureSpec(("size", "kind"), ("kind",)))
+    tree = fit_decision_tree(TrainingSet.prepare(rows, encoder))
+    assert tree.score(rows).where("prediction != hotspot").isEmpty()
+
+
+def test_the_served_forest_has_the_stated_shape(forest):
+    model = forest.classifier
+    assert (model.getNumTrees, model.getMaxDepth(), model.getMinInstancesPerNode(), model.getSeed()) == (150, 15, 5, 42)
+    assert (model.getFeatureSubsetStrategy(), model.getImpurity(), model.getBootstrap()) == ("sqrt", "gini", True)
+    assert model.getWeightCol() == "weight"
 
 
 @pytest.mark.parametrize(
@@ -97,7 +137,12 @@ def test_models_rival_the_baseline_and_reload_unchanged(spark, medium_data, trai
     assert pairwise_auc(scores, "probability") >= pairwise_auc(test.collect(), "rolling_4") - margin
     assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in scores)
 
-    reloaded = HotspotModel.load(trained.model(kind)).score(test)
+    model = HotspotModel.load(trained.model(kind))
+    if kind == "decision_tree":
+        tree = model.classifier
+        assert (tree.getMaxDepth(), tree.getMinInstancesPerNode(), tree.getSeed()) == (10, 10, 42)
+        assert len({row.probability for row in scores}) <= 1024
+    reloaded = model.score(test)
     assert_same_rows(reloaded.select(*scores[0].asDict()).collect(), scores)
     assert len(trained.document("encoder").writes()) == 1
 

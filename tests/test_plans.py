@@ -5,7 +5,8 @@ import re
 import pytest
 
 from cellweek.plans import checks, derived, evaluation, exploration, features, hotspots, predictions
-from tests.support import executed_plan
+from cellweek.sources.workspace import Workspace
+from tests.support import executed_plan, plans_run
 
 
 def final_plan(result):
@@ -19,11 +20,6 @@ def final_plan(result):
     return "\n".join(kept)
 
 
-@pytest.fixture(autouse=True)
-def as_if_large(monkeypatch):
-    monkeypatch.setattr("cellweek.operators.frames.SMALL_BYTES_PER_CORE", 0)
-
-
 def test_cleaning_is_one_pass_that_parses_outside_its_filter(spark, small_data):
     plan = final_plan(derived.incidents(spark, small_data))
     assert "Exchange" not in plan and "Python" not in plan
@@ -63,3 +59,23 @@ def test_no_model_is_sorted_in_one_task(spark, small_data):
 )
 def test_row_by_row_jobs_do_not_shuffle(spark, small_data, job):
     assert "Exchange" not in final_plan(job(spark, small_data))
+
+
+def test_a_saved_labelled_table_is_read_once(spark, small_data, out_dir):
+    hotspots.label_incidents(spark, small_data, out_dir)
+    with plans_run(spark) as plans:
+        features.build_feature_table(spark, small_data, out_dir)
+    assert sum(bool(re.search(r"Location: .*/labelled_incidents/", plan)) for plan in plans) == 1
+    assert Workspace(spark, out_dir).table("features").read().count() > 0
+
+
+def test_snapshots_are_put_in_order_once_for_both_outputs(spark, small_data):
+    with plans_run(spark) as plans:
+        features.build_snapshot_table(spark, small_data)
+    assert sum("Arguments: rangepartitioning" in plan for plan in plans) == 1
+
+
+def test_the_history_export_writes_nothing_but_its_csv(spark, small_data):
+    with plans_run(spark) as plans:
+        predictions.export_history_csv(spark, small_data).collect()
+    assert sum("InsertIntoHadoopFsRelationCommand" in plan for plan in plans) == 1

@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import datetime
 from math import isfinite
 from statistics import mean, median
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -13,12 +14,13 @@ from cellweek.errors import MissingArtifactError
 from cellweek.functions.kernels import path_contributions
 from cellweek.operators import predictions, requests
 from cellweek.plans import checks_sql, scoring, steps_sql
+from cellweek.plans import predictions as history_jobs
 from cellweek.sources.inputs import read_table
 from cellweek.sources.workspace import Workspace
 from cellweek.spec import MODEL_INPUTS
 from cellweek.streaming.predictions import stream_score_requests
 from tests.support import assert_same_rows, sql_rows, crash_at_write
-from tests.tables import INPUTS, read_rows, request, write_tables
+from tests.tables import INPUTS, read_rows, record, request, write_tables
 
 
 @pytest.fixture
@@ -59,9 +61,33 @@ def test_busier_cells_score_higher(spark, medium_data, model_dir):
     assert mean(busy) > mean(calm) + 0.1
 
 
-def test_a_named_model_is_never_trained_on_the_spot(spark, small_data, out_dir):
+@pytest.mark.parametrize("serve", [scoring.score_form_requests, scoring.score_api_requests, stream_score_requests])
+@pytest.mark.parametrize("folder", ["out_dir", "model_dir"])
+def test_serving_from_a_folder_never_trains(spark, small_data, out_dir, serve, folder):
     with pytest.raises(MissingArtifactError):
-        scoring.score_api_requests(spark, small_data, model_dir=out_dir)
+        serve(spark, small_data, **{folder: out_dir})
+
+
+def test_logged_requests_are_not_scored_again(spark, tmp_path, out_dir, model_dir):
+    inbox = write_tables(tmp_path / "inbox", form_requests=[request(1), request(2)])
+    scoring.score_form_requests(spark, inbox, out_dir, model_dir)
+    write_tables(inbox, form_requests=[request(2), request(3)])
+    with patch.object(scoring, "answer_requests", wraps=scoring.answer_requests) as answering:
+        answers = scoring.score_form_requests(spark, inbox, out_dir, model_dir)
+    assert [row.request_id for row in answering.call_args.args[1].collect()] == [3]
+    assert sorted(row.request_id for row in answers.collect()) == [1, 2, 3]
+
+
+def test_answers_show_up_in_the_dashboard_the_search_and_the_export(spark, tmp_path, out_dir, model_dir):
+    data = write_tables(tmp_path / "in", form_requests=[request(0), request(7)], prediction_history=[record(7)])
+    scoring.score_form_requests(spark, data, out_dir, model_dir)
+    anything = {"label": None, "probability": (0, 1)}
+    for earlier, expected in ((True, [7, -8, -1]), (False, [-8, -1])):
+        source = {"served_in": out_dir, "earlier": earlier}
+        assert history_jobs.history_dashboard(spark, data, **source).first().total_predictions == len(expected)
+        found = history_jobs.filter_history(spark, data, **anything, **source)
+        for listed in (found, history_jobs.export_history_csv(spark, data, **source)):
+            assert [row.log_id for row in listed.orderBy("position").collect()] == expected
 
 
 def test_calls_get_the_first_status_that_applies(spark, tmp_path, out_dir, model_dir):
@@ -69,7 +95,7 @@ def test_calls_get_the_first_status_that_applies(spark, tmp_path, out_dir, model
     cases = [
         (payload(), "ok", None),
         (json.dumps(dict(reversed(INPUTS.items()))), "ok", None),
-        (payload(lag_1=" 8 ", rolling_4=2.5e1), "ok", None),
+        (payload(lag_1=" 3 ", rolling_4=2.1e1), "ok", None),
         ('{"lag_1": "x", "area_name": 3, ' + payload()[1:], "ok", None),
         (payload().replace("year", "\\u0079ear"), "ok", None),
         (None, "malformed", None),
@@ -155,10 +181,8 @@ def test_scoring_the_feature_table_agrees_with_training(spark, medium_data, trai
 def test_new_answers_continue_the_history(spark, awkward_data, out_dir, model_dir):
     combined = scoring.union_history(spark, awkward_data, out_dir, model_dir).collect()
     answered = scoring.request_log(Workspace(spark, out_dir)).read().count()
-    assert Counter((row.log_id is None, row.request_id is None) for row in combined) == {
-        (False, True): 600,
-        (True, False): answered,
-    }
+    assert Counter(row.request_id is None for row in combined) == {True: 600, False: answered}
+    assert len({row.log_id for row in combined} - {None}) == len(combined)
 
 
 @pytest.mark.parametrize("data", ["small_data", "awkward_data"])
@@ -169,12 +193,12 @@ def test_contributions_add_up_to_the_served_probability(spark, request, model_di
     for row in scoring.explain_forest_scores(spark, data, model_dir=model_dir).collect():
         parts[row.request_id].append(row)
     assert len(parts) == len(served)
-    for record in served:
-        ranked = sorted(parts[record.request_id], key=lambda row: row.contribution_rank)
+    for answer in served:
+        ranked = sorted(parts[answer.request_id], key=lambda row: row.contribution_rank)
         assert sorted(row.input_column for row in ranked) == sorted(MODEL_INPUTS.names)
         assert ranked == sorted(ranked, key=lambda row: -abs(row.contribution))
         rebuilt = ranked[0].base_probability + sum(row.contribution for row in ranked)
-        assert (rebuilt, ranked[0].probability) == pytest.approx((record.probability,) * 2, abs=1e-6)
+        assert (rebuilt, ranked[0].probability) == pytest.approx((answer.probability,) * 2, abs=1e-6)
 
 
 def test_each_split_is_credited_to_its_own_input():

@@ -1,6 +1,7 @@
 """Streams arrive at the batch answer from shuffled deliveries, through a crash and restarts."""
 
 import random
+from pathlib import Path
 
 import pytest
 
@@ -13,12 +14,13 @@ from tests.exact_jobs import EXACT_JOBS
 from tests.support import assert_matches_sql, crash_at_write
 from tests.tables import read_rows, report, write_tables
 
-# Each stream, the table that it reads, and the table that it writes last in a batch.
+# Each stream, the table that it reads, and a table at whose write it is crashed.
 STREAMS = [
     (reports.stream_clean_incidents, "incident_reports", "rejected_reports"),
     (reports.stream_cell_week_counts, "incident_reports", "cell_weeks"),
     (reports.stream_hotspot_alerts, "incident_reports", "alerts"),
     (reports.stream_latest_cell_history, "incident_reports", "cell_history"),
+    (reports.stream_latest_cell_history, "incident_reports", "weekly_counts"),
     (predictions.stream_session_dashboard, "prediction_history", "sessions"),
 ]
 
@@ -58,6 +60,18 @@ def test_an_alert_is_raised_at_the_threshold_and_corrected_later(spark, tmp_path
     assert alerts_after([report(6, "2023-02-27")]) == [(4, True)]
 
 
+@pytest.mark.parametrize("stream", [reports.stream_hotspot_alerts, reports.stream_latest_cell_history])
+def test_one_very_late_report_does_not_make_a_batch_read_the_months_between(spark, tmp_path, out_dir, stream):
+    monthly = [report(month, f"2023-{month:02d}-15") for month in range(1, 7)]
+    stream(spark, write_tables(tmp_path / "inbox", incident_reports=monthly), out_dir)
+    between = list(Path(out_dir).glob("tables/live/*/*/_part=2023-0[2-5]/*.parquet"))
+    for file in between:
+        file.write_text("made-up damage")
+    inbox = write_tables(tmp_path / "inbox", incident_reports=[report(7, "2023-01-15"), report(8, "2023-06-15")])
+    stream(spark, inbox, out_dir).collect()
+    assert len(between) == 4
+
+
 def test_a_stream_refuses_files_without_a_column(spark, small_data, tmp_path):
     read_reports(spark, small_data).drop("lat").write.parquet(str(tmp_path / "incident_reports.parquet"))
     with pytest.raises(ValidationError, match="lat"):

@@ -78,6 +78,29 @@ def test_the_newest_upsert_wins_also_across_a_rewrite(spark, table, out_dir):
     assert len(table.current()) == 3
 
 
+def test_a_batch_with_one_very_late_row_reads_only_its_own_parts(spark, out_dir):
+    table = Workspace(spark, out_dir).table("things", ["id"], "id DIV 10")
+    table.append(rows(spark, 0, 100))
+    batch = rows(spark, 0, 1).union(rows(spark, 98, 102))
+    assert {Path(file).parent.name for file in table.unseen(batch).inputFiles()} == {"_part=0", "_part=9"}
+    table.append_new(batch)
+    table.append_new(rows(spark, 0, 0))
+    assert content(Workspace(spark, out_dir).table("things")) == [(key, "a") for key in range(102)]
+
+
+def test_only_the_part_that_keeps_changing_is_rewritten(spark, out_dir):
+    table = Workspace(spark, out_dir).table("things", ["id"], "id DIV 10")
+    table.upsert(rows(spark, 0, 30), "start")
+    table.upsert(rows(spark, 10, 11, "once"), "single change")
+    for batch in range(UPSERTS_BEFORE_REWRITE + 1):
+        table.upsert(rows(spark, 29, 30, str(batch)), f"batch-{batch}")
+    changed = {10: "once", 29: str(UPSERTS_BEFORE_REWRITE)}
+    assert content(table) == [(key, changed.get(key, "a")) for key in range(30)]
+    (rewrite,) = (write for write in table.writes() if write.mode == "rewrite")
+    assert [part.name for part in Path(rewrite.path).glob("_part=*")] == ["_part=2"]
+    assert len(table.read().inputFiles()) == 5
+
+
 def test_documents_are_replaced_and_damage_is_noticed(spark, out_dir):
     document = Workspace(spark, out_dir).document("figures")
     document.write({"name": "old"})
