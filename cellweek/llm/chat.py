@@ -62,7 +62,9 @@ def _spread_long(transcripts: DataFrame, examples_per_task: int) -> DataFrame:
         .withColumn("targets", F.slice("targets", "first", examples_per_task))
         .withColumn("transcript", F.left("transcript", F.element_at("targets", -1).end))
     )
-    return transcripts.where(~long).unionByName(parts.repartition("conv_id", "first").drop("first"))
+    # Parts are small until expanded, so a stated count must keep Spark from merging them into a few tasks.
+    tasks = int(transcripts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return transcripts.where(~long).unionByName(parts.repartition(tasks, "conv_id", "first").drop("first"))
 
 
 def prefix_examples(
