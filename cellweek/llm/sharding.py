@@ -55,7 +55,9 @@ def assign_shards(docs: DataFrame, shard_count: int, *columns: Column | str) ->
     """
     if shard_count < 1:
         raise ValidationError("there must be at least one shard")
-    placed = _with_prefix_sums(boxed(docs, *columns, key=document_key(), size=stored_size()))
+    sized = boxed(docs, *columns, key=document_key(), size=stored_size())
+    # Finding the ranges takes a pass of its own, which a narrow copy spares the texts.
+    placed = _with_prefix_sums(materialize(sized) if columns else sized)
     # Decimals keep the product exact where it would overflow a long.
     shard = F.expr(f"int((2 * cast(bytes_before AS decimal(20)) + size) * {shard_count:d} DIV (2 * total_bytes))")
     sharded = materialize(placed.select("row", "size", "rows_before", shard.alias("shard")))
