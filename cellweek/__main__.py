@@ -4,7 +4,7 @@ import argparse
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from cellweek.errors import CellweekError
 from cellweek.jobs import jobs
@@ -23,15 +23,15 @@ def _option(text: str) -> tuple[str, object]:
         return name, {"True": True, "False": False, "None": None}.get(value, value)
 
 
-def _parser() -> argparse.ArgumentParser:
-    listing = "\n".join(f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in jobs().items())
+def _parser(catalogue: Mapping[str, Callable]) -> argparse.ArgumentParser:
+    listing = "\n".join(f"  {name}: {job.__doc__.splitlines()[0]}" for name, job in catalogue.items())
     parser = argparse.ArgumentParser(
         prog="cellweek",
         description="Run one job over a folder of input tables and show the start of its result.",
         epilog=f"jobs:\n{listing}",
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
-    parser.add_argument("job", choices=jobs(), metavar="JOB", help="one of the jobs listed below")
+    parser.add_argument("job", choices=catalogue, metavar="JOB", help="one of the jobs listed below")
     parser.add_argument("data_dir", metavar="DATA_DIR", help="the folder of input tables")
     parser.add_argument("--out", metavar="DIR", help="the folder in which to keep the outputs")
     parser.add_argument("--cores", type=int, help="run on this machine with so many cores")
@@ -45,11 +45,12 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the job named on the command line."""
-    parser = _parser()
+def main(arguments: Sequence[str] | None = None, catalogue: Mapping[str, Callable] | None = None) -> None:
+    """Run the job named on the command line, by default one of the hotspot jobs."""
+    catalogue = catalogue or jobs()
+    parser = _parser(catalogue)
     chosen = parser.parse_args(arguments)
-    job, options = jobs()[chosen.job], dict(chosen.set)
+    job, options = catalogue[chosen.job], dict(chosen.set)
     accepted = list(inspect.signature(job).parameters)[2:]
     unknown = [name for name in options if name not in accepted]
     if unknown:
