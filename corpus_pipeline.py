@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences, in five stages.
+"""From raw documents to packed training sequences, in five stages: ``python corpus_pipeline.py run DATA_DIR``.
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but
 the last return the columns that they were given, whatever those are called. Null texts are empty, texts of
@@ -8,6 +8,7 @@ any length are handled whole, and an empty table stays empty.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cellweek.__main__ import main
 from cellweek.llm import jobs, line_dedup, mixing, packing, quality, simhash
 from cellweek.llm.documents import boxed, unboxed
 from cellweek.llm.tokenizer import load_tokenizer
@@ -79,3 +80,7 @@ def run(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFra
     for name, stage in STAGES:
         docs = out.table(name).replace(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    main(catalogue={"run": run})
