@@ -11,8 +11,10 @@ from cellweek.sources.scratch import materialize
 WINDOW_LINES = 3
 
 
-def _lines() -> Column:
-    return F.split(text_or_empty(), "\n")
+def _lines_between(lines: Column, begin: Column, end: Column) -> Column:
+    """Like ``slice``, which inside an array function would copy all the lines on every call."""
+    places = F.when(begin < end, F.sequence(begin, end - 1)).otherwise(F.array())
+    return F.transform(places, lambda place: F.get(lines, place))
 
 
 def _windows(docs: DataFrame, width: int) -> DataFrame:
@@ -28,9 +30,11 @@ def _windows(docs: DataFrame, width: int) -> DataFrame:
 
     def all_windows(lines: Column) -> Column:
         starts = F.when(F.size(lines) >= width, F.sequence(F.lit(0), F.size(lines) - width))
-        return F.transform(starts, lambda line: describe(F.slice(lines, line + 1, width), line))
+        return F.transform(starts, lambda line: describe(_lines_between(lines, line, line + width), line))
 
-    windows = docs.select(document_key().alias("key"), F.inline(let(_lines(), all_windows)))
+    # Selected beside the generator, the key would hash the whole text again for every window.
+    keyed = docs.select(document_key().alias("key"), "text")
+    windows = keyed.select("key", F.inline(let(F.split(text_or_empty(), "\n"), all_windows)))
     return windows.where("has_word").drop("has_word")
 
 
@@ -61,7 +65,7 @@ def _repeated_spans(docs: DataFrame, width: int) -> DataFrame:
 def _outside(lines: Column, spans: Column) -> Column:
     """The lines before, between and after the spans."""
     begins, ends = F.array_prepend(spans["end"], 0), F.array_append(spans["start"], F.size(lines))
-    return F.flatten(F.zip_with(begins, ends, lambda begin, end: F.slice(lines, begin + 1, end - begin)))
+    return F.flatten(F.zip_with(begins, ends, lambda begin, end: _lines_between(lines, begin, end)))
 
 
 def remove_repeated_lines(docs: DataFrame, window_lines: int = WINDOW_LINES) -> DataFrame:

@@ -58,6 +58,11 @@ def test_a_very_long_text_of_one_line_keeps_its_first(spark):
     assert (row.text, row.removed_spans) == ("again", [(1, 100_000)])
 
 
+def test_a_very_long_text_loses_every_one_of_its_many_repeats(spark):
+    row = remove_repeated_lines(documents(spark, [(1, "\n".join(f"a\nb\nc\n{n}" for n in range(80_000)))])).first()
+    assert row.text.split() == ["a", "b", "c", *map(str, range(80_000))] and len(row.removed_spans) == 79_999
+
+
 def test_awkward_rows(awkward):
     result = remove_repeated_lines(awkward)
     assert result.columns == [*awkward.columns, "n_removed_lines", "removed_spans"]
