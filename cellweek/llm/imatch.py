@@ -95,8 +95,9 @@ def imatch_signatures(
     # What belongs to the whole text travels with its first term only.
     leads = F.zeroifnull("place") == 0
     wanted = marked.where(leads | F.isnotnull("listed")).withColumn("once", F.when(leads, F.col("once")))
+    # A set stays as small as one text, however many rows repeat it.
     gathered = wanted.groupBy(*working, "text_hash").agg(
-        F.collect_list("listed").alias("listed"), F.first("once", ignorenulls=True).alias("once")
+        F.collect_set("listed").alias("listed"), F.first("once", ignorenulls=True).alias("once")
     )
 
     def sign(held: Column) -> Column:
@@ -108,7 +109,7 @@ def imatch_signatures(
     return gathered.select(
         *(F.col(alias).alias(name) for alias, name in working.items()),
         "once.carried.*",
-        let(F.sort_array(F.array_distinct("listed")), sign).alias("signatures"),
+        let(F.sort_array("listed"), sign).alias("signatures"),
     )
 
 
