@@ -119,7 +119,8 @@ def attach_edits(docs: DataFrame, edit_log: DataFrame) -> DataFrame:
     """Add the ``edits`` that a log of (doc_id, edit_no, start, length, text) holds for each row, in order.
 
     Null numbers come first, ties go by the other values, and repeated entries all apply. Entries for
-    unknown or null ids are ignored; rows that share an id each get its edits.
+    unknown or null ids are ignored; rows that share an id each get its edits. A document's edits depend
+    on each other and meet in one row, so feed a long log in batches, each onto the trees of the last.
     """
     entries = F.sort_array(F.collect_list(F.struct("edit_no", F.struct("start", "length", "text").alias("edit"))))
     edits = edit_log.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(entries["edit"].alias("edits"))

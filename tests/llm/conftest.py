@@ -2,6 +2,7 @@
 
 import os
 
+import hypothesis
 import pytest
 from tokenizers import Tokenizer
 
@@ -9,6 +10,10 @@ from cellweek.llm.tokenizer import DEFAULT_VOCABULARY, load_tokenizer
 from tests.llm.corpus import AWKWARD, documents, with_clashing_columns
 from tests.support import LIKE_A_CLUSTER, settings
 
+# Spark's background work makes single examples arbitrarily slow, so they get no deadline.
+hypothesis.settings.register_profile("beside_spark", deadline=None, database=None, suppress_health_check=["too_slow"])
+hypothesis.settings.load_profile("beside_spark")
+
 
 @pytest.fixture
 def like_a_cluster(spark):
