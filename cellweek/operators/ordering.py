@@ -23,12 +23,19 @@ def in_blocks(table: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 
 class _Parts:
-    """Sorted rows cut into parts, each one group's share of one block, and windows over them."""
+    """Sorted rows cut into parts, each one group's share of one block, and windows over them.
 
-    def __init__(self, table: DataFrame, groups: Sequence[str], order: Sequence[Column | str]):
-        blocks = materialize(in_blocks(table, [*groups, *order]))
+    ``with_ids`` adds ``_id``, which rises by one from each row of a part to the next.
+    """
+
+    def __init__(
+        self, table: DataFrame, groups: Sequence[str], order: Sequence[Column | str], with_ids: bool = False
+    ):
+        blocks = in_blocks(table, [*groups, *order])
+        if with_ids:
+            blocks = blocks.sortWithinPartitions(*groups, *order).withColumn("_id", F.monotonically_increasing_id())
         # A struct compares equal even where a group column is null.
-        self.rows = blocks.withColumn("_part", F.struct(*groups, BLOCK)).drop(BLOCK)
+        self.rows = materialize(blocks).withColumn("_part", F.struct(*groups, BLOCK)).drop(BLOCK)
         self.whole_group = Window.partitionBy(*(f"_part.{name}" for name in groups))
         start = Window.unboundedPreceding
         self.earlier_parts = self.whole_group.orderBy(f"_part.{BLOCK}").rowsBetween(start, -1)
@@ -78,9 +85,17 @@ def number_rows(
     name: str = "position",
     groups: Sequence[str] = (),
 ) -> DataFrame:
-    """Number the rows of each group, or of the whole table, from 1."""
-    counted = running_totals(table, groups, order, {"_rows": F.lit(1)})
-    return counted.withColumnRenamed("running__rows", name).drop("total__rows")
+    """Number the rows of each group, or of the whole table, from 1.
+
+    The rows are sorted once, and move again only if there are too many groups to broadcast.
+    """
+    parts = _Parts(table, groups, order, with_ids=True)
+    sizes = parts.rows.groupBy("_part").agg(F.count("*").alias("rows"), F.min("_id").alias("first_id"))
+    first_number = F.zeroifnull(F.sum("rows").over(parts.earlier_parts)) + 1
+    shifts = sizes.select("_part", (first_number - F.col("first_id")).alias("_shift"))
+    # Without groups there is one row per shuffle partition. With them, Spark decides by the written size.
+    shifted = parts.rows.join(materialize(shifts) if groups else F.broadcast(shifts), "_part")
+    return shifted.withColumn(name, F.col("_id") + F.col("_shift")).drop("_part", "_id", "_shift")
 
 
 def top_per_group(

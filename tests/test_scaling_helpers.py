@@ -48,6 +48,17 @@ def test_rows_are_numbered_across_blocks(skewed):
     assert [row.position for row in in_order] == list(range(1, 4001))
 
 
+def test_numbering_sorted_rows_neither_shuffles_nor_sorts_them_again(skewed):
+    plan = executed_plan(number_rows(skewed, ["id"])).partition("== Initial Plan ==")[0]
+    above_the_rows = plan.partition("FileScan")[0]
+    assert "BroadcastHashJoin" in above_the_rows and "Exchange" not in above_the_rows and "Sort" not in above_the_rows
+
+
+def test_numbers_within_groups_equal_a_plain_window(skewed):
+    expected = skewed.select("*", F.row_number().over(Window.partitionBy("key").orderBy(F.desc("id"))))
+    assert_same_rows(number_rows(skewed, [F.desc("id")], groups=["key"]).collect(), expected.collect())
+
+
 def test_values_are_carried_over_blocks_that_hold_none(skewed):
     sparse = skewed.withColumn("amount", F.when(F.col("id").isin(40, 41, 42, 43, 3000, 3001), F.col("id")))
     latest = F.last("amount", True).over(Window.partitionBy("key").orderBy("id"))
