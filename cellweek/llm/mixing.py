@@ -33,6 +33,9 @@ ROUNDING_NOISE = 1e-9
 TOLERANCE = 0.005
 MAX_FLIGHTS = 20
 
+# The rows that agree in source, id and text are one unit, of which only the last copy is left to chance.
+_UNIT = ["stratum", "key"]
+
 
 def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights (source, weight) that hand ``cycle`` out again and again in order of name, null last."""
@@ -66,7 +69,7 @@ def _step(copies: list[float], direction: dict[int, int], random: Random) -> Non
         copies[unit] = float(round(moved)) if abs(moved - round(moved)) < ROUNDING_NOISE else moved
 
 
-def fly(copies: list[float], words: list[int], rows: list[int], random: Random) -> list[int]:
+def fly(copies: list[float], words: list[int], random: Random) -> list[int]:
     """Make all but two of the expected ``copies`` whole, keeping both totals; return those left.
 
     Units come longest first. Moving the two longest against the shortest settles long units early, so
@@ -76,27 +79,24 @@ def fly(copies: list[float], words: list[int], rows: list[int], random: Random)
     while len(unsettled) > 2:
         a, b, c = unsettled.popleft(), unsettled.popleft(), unsettled.pop()
         # The cross product of the two constraints lies in the null space of both.
-        turns = (a, b, c), (b, c, a), (c, a, b)
-        direction = {unit: words[j] * rows[k] - words[k] * rows[j] for unit, j, k in turns}
-        _step(copies, direction if any(direction.values()) else {a: rows[b], b: -rows[a]}, random)
+        direction = {a: words[b] - words[c], b: words[c] - words[a], c: words[a] - words[b]}
+        _step(copies, direction if any(direction.values()) else {a: 1, b: -1}, random)
         unsettled.extendleft(unit for unit in (b, a) if copies[unit] % 1)
         if copies[c] % 1:
             unsettled.append(c)
     return list(unsettled)
 
 
-def _fly_and_land(
-    expected: list[float], words: list[int], rows: list[int], random: Random, allowed_miss: float
-) -> list[float]:
+def _fly_and_land(expected: list[float], words: list[int], random: Random, allowed_miss: float) -> list[float]:
     """Fly, and round the last two units in the way that misses the words least, and then the documents."""
 
     def misses(copies: list[float]) -> list[float]:
-        return [abs(sumprod(amounts, copies) - sumprod(amounts, expected)) for amounts in (words, rows)]
+        return [abs(sumprod(words, copies) - sumprod(words, expected)), abs(sum(copies) - sum(expected))]
 
     landings = []
     for _ in range(MAX_FLIGHTS):
         copies = list(expected)
-        unsettled = fly(copies, words, rows, random)
+        unsettled = fly(copies, words, random)
         for choice in product(*((floor(copies[unit]), ceil(copies[unit])) for unit in unsettled)):
             rounded = dict(zip(unsettled, choice))
             landings.append([rounded.get(unit, value) for unit, value in enumerate(copies)])
@@ -106,14 +106,14 @@ def _fly_and_land(
 
 
 def _sample_block(block: pa.Table) -> pa.Table:
-    block = block.sort_by([("words", "descending"), ("draw", "ascending")])
-    copies, words, rows = (block[name].to_pylist() for name in ("copies", "words", "rows"))
+    block = block.sort_by([("size", "descending"), ("draw", "ascending")])
+    copies, words = block["copies"].to_pylist(), block["size"].to_pylist()
     draw, blocks_of_source, target = (block[name][0].as_py() for name in ("draw", "blocks", "target"))
     random = Random(f"{draw} {blocks_of_source}")
     if blocks_of_source == 1:
-        copies = _fly_and_land(copies, words, rows, random, TOLERANCE * target)
+        copies = _fly_and_land(copies, words, random, TOLERANCE * target)
     else:
-        fly(copies, words, rows, random)
+        fly(copies, words, random)
     return block.set_column(block.column_names.index("copies"), "copies", pa.array(copies, pa.float64()))
 
 
@@ -129,6 +129,21 @@ def _sample(units: DataFrame, block_documents: int) -> DataFrame:
     return stack_tables(settled)
 
 
+def _shared_out(keyed: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
+    """Join rows to their unit's plan, and divide its ``copies`` among its ``rows`` as evenly as possible."""
+    each, spare = F.expr("int(copies DIV rows)"), F.col("copies") % F.col("rows")
+    even = join_decisions(keyed, plan.where(spare == 0), _UNIT).withColumn("copies", each)
+    if plan.where(spare > 0).isEmpty():
+        return even
+    repeats = keyed.join(materialize(plan.where(spare > 0)), _UNIT)
+    lot = F.xxhash64(F.lit(seed), F.to_json(F.col("row").dropFields("text")))
+    # The id only orders rows that are equal throughout, and lets many tasks number them.
+    told_apart = materialize(repeats.withColumns({"lot": lot, "id": F.monotonically_increasing_id()}))
+    numbered = number_rows(told_apart, ["lot", "id"], groups=_UNIT)
+    uneven = numbered.withColumn("copies", each + (F.col("position") <= spare).cast("int"))
+    return even.union(uneven.select(*even.columns))
+
+
 def _planned(
     docs: DataFrame, weights: DataFrame, budget_share: float, max_copies: int, seed: int, block_documents: int
 ) -> DataFrame:
@@ -140,10 +155,8 @@ def _planned(
     sized = docs.select(
         stratum.alias("stratum"), document_key().alias("key"), word_count(text_or_empty()).alias("size")
     )
-    units = materialize(
-        sized.groupBy("stratum", "key", "size").agg(F.count("*").alias("rows"), F.sum("size").alias("words"))
-    )
-    totals = units.groupBy("stratum").agg(F.sum("words").alias("source_size"), F.count("*").alias("count"))
+    units = materialize(sized.groupBy(*_UNIT, "size").agg(F.count("*").alias("rows")))
+    totals = units.groupBy("stratum").agg(F.expr("sum(size * rows) AS source_size"), F.count("*").alias("count"))
     given = weights.groupBy(stratum.alias("stratum")).agg(F.max("weight").cast("decimal(28,12)").alias("weight"))
     weighted = totals.join(given, "stratum", "left").withColumn("weight", F.greatest("weight", F.lit(0)))
     sources = _with_targets(materialize(weighted), budget_share, max_copies)
@@ -152,15 +165,15 @@ def _planned(
         "stratum",
         "source_size",
         "target",
-        F.zeroifnull(F.try_divide("target", "source_size")).alias("copies"),
+        F.zeroifnull(F.try_divide("target", "source_size")).alias("rate"),
         F.ceil(F.col("count") / block_documents).alias("blocks"),
     )
     drawn = units.withColumn("draw", F.xxhash64(F.lit(seed), "key"))
-    expected = lookup_join(drawn, rates, ["stratum"], "inner", spread_by="draw", key_sizes=sources)
-    plan = _sample(expected, block_documents).select(
-        "stratum", "key", "size", "source_size", "target", F.col("copies").cast("int")
+    rated = lookup_join(drawn, rates, ["stratum"], "inner", spread_by="draw", key_sizes=sources)
+    plan = _sample(rated.withColumn("copies", F.col("rate") * F.col("rows")), block_documents).select(
+        *_UNIT, "size", "source_size", "target", "rows", F.col("copies").cast("long")
     )
-    return join_decisions(boxed(docs, stratum=stratum, key=document_key()), plan, ["stratum", "key"])
+    return _shared_out(boxed(docs, stratum=stratum, key=document_key()), plan, seed)
 
 
 def plan_mix(
@@ -181,8 +194,8 @@ def plan_mix(
 
     A null source is a source. One without a positive weight, or without words, gives nothing; of
     repeated weights the largest counts. Null and empty texts have size 0, and long ones are counted
-    whole. Rows that agree in id (null included), text and source all count, and are drawn together like
-    one long document. No rows give no rows.
+    whole. Rows that agree in id (null included), text and source all count, however many there are, and
+    their ``copies`` differ by one at most. No rows give no rows.
     """
     planned = _planned(docs, weights, budget_share, max_copies, seed, block_documents)
     return unboxed(planned, **{name: F.col(name) for name in ("size", "source_size", "target", "copies")})

@@ -2,6 +2,7 @@
 
 from collections import Counter, defaultdict
 from itertools import cycle
+from math import sumprod
 from random import Random
 
 import pytest
@@ -65,22 +66,32 @@ def test_pooled_blocks_balance_both_totals_whatever_the_partitions(spark, like_a
     assert set(again.collect()) == set(plan.collect())
 
 
+def test_target_is_met_when_most_rows_repeat_one_document(spark, like_a_cluster):
+    rows = [(None, "w " * 50, "a")] * 900 + [(n, "w " * (n % 40), "a") for n in range(100)]
+    docs, weights = documents(spark, rows), weights_of(spark, [("a", 1.0)])
+    plan = mixing.plan_mix(docs, weights, budget_share=1.37).collect()
+    assert len(plan) == len(rows) and {row.copies for row in plan} == {1, 2}
+    assert abs(sum(row.size * row.copies for row in plan) - plan[0].target) <= 25
+    assert abs(sum(row.copies for row in plan) - 1370) < 2
+    assert Counter(mixing.plan_mix(docs.repartition(7), weights, budget_share=1.37).collect()) == Counter(plan)
+
+
 @given(st.lists(st.tuples(st.integers(0, 5000), st.integers(1, 3)), max_size=40), st.floats(0, 2), st.randoms())
 def test_flight_keeps_both_totals_and_leaves_two_units(units, rate, random):
-    words, rows = [size * count for size, count in units], [count for _, count in units]
-    copies = [rate] * len(units)
-    unsettled = mixing.fly(copies, words, rows, random)
+    words, expected = [size for size, _ in units], [rate * rows for _, rows in units]
+    copies = list(expected)
+    unsettled = mixing.fly(copies, words, random)
     assert len(unsettled) <= 2 and {unit for unit, value in enumerate(copies) if value % 1} == set(unsettled)
-    assert all(rate // 1 <= value <= rate // 1 + 1 for value in copies)
-    for amounts in (words, rows):
-        assert sum(a * b for a, b in zip(amounts, copies)) == pytest.approx(rate * sum(amounts), abs=1e-3)
+    assert all(start // 1 <= value <= start // 1 + 1 for start, value in zip(expected, copies))
+    for amounts in (words, [1] * len(units)):
+        assert sumprod(amounts, copies) == pytest.approx(sumprod(amounts, expected), abs=1e-3)
 
 
 def test_flight_favours_neither_long_nor_short_documents():
     words, totals = [900, 400, 300, 120, 100, 60, 20, 5], [0.0] * 8
     for seed in range(4000):
         copies = [0.3] * 8
-        mixing.fly(copies, words, [1] * 8, Random(seed))
+        mixing.fly(copies, words, Random(seed))
         totals = [total + value for total, value in zip(totals, copies)]
     assert [total / 4000 for total in totals] == pytest.approx([0.3] * 8, abs=0.025)
 
@@ -97,7 +108,8 @@ def test_awkward_rows(awkward):
     sizes = Counter((doc_id, len(words_of(text))) for doc_id, text, _ in AWKWARD)
     assert Counter((row.doc_id, row.size) for row in plan) == sizes
     assert {row.source: row.target for row in plan} == pytest.approx(plain_targets(AWKWARD))
-    assert len({row.copies for row in plan if row.doc_id == 6}) == 1
+    one, other = (row.copies for row in plan if row.doc_id == 6)
+    assert abs(one - other) <= 1
 
     mixed = mixing.mix_sources(awkward, weights)
     assert mixed.dtypes == awkward.dtypes
