@@ -49,7 +49,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each row zero, one or two times, so that the sources share 150% of the words as 5, 2, 1, 5, ...
 
-    A null source comes last in that order. Copies keep their doc_id, and repeated rows are drawn together.
+    A null source comes last in that order. Copies keep their doc_id, and repeated rows each count.
     """
     weights = mixing.repeating_weights(docs, jobs.SOURCE_WEIGHTS)
     return mixing.mix_sources(docs, weights, budget_share=1.5, max_copies=2)
