@@ -9,11 +9,15 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cellweek.errors import ValidationError
 from cellweek.llm.documents import let, text_or_empty
+from cellweek.operators.joins import lookup_join
+from cellweek.operators.ordering import running_totals
+from cellweek.sources.scratch import materialize
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 TRAINED_ROLE = "assistant"
-EXAMPLES_PER_TASK = 64
+BLOCK_TURNS = 256
 
 
 def escape(text: Column) -> Column:
@@ -25,73 +29,101 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(?=\\*+\|)", "<")
 
 
-def _transcripts(turns: DataFrame, keep_unanswered: bool) -> DataFrame:
-    """Per conversation, its whole ``transcript`` and the ``targets``: where each example ends in it."""
-    plain = turns.select("conv_id", "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text"))
-    heading = F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"))
-    rendered = plain.withColumn("body", escape(F.col("text"))).drop("text")
-    written = F.concat(heading, "body", F.lit(TURN_END))
+def _turn_order() -> list[Column | str]:
+    return [F.asc_nulls_last("turn"), "role", "body"]
 
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "body")
-    end = F.sum(F.length(written)).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
-    numbered = rendered.withColumns({"n_turns": F.row_number().over(in_order), "end": end})
 
-    trainable = F.col("role") == TRAINED_ROLE
-    loss_length = F.when(trainable, F.length("body")).otherwise(0)
-    target = F.struct("n_turns", "end", trainable.alias("trainable"), loss_length.alias("loss_length"))
-    gathered = numbered.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("n_turns", written.alias("written")))).alias("turns"),
-        F.sort_array(F.collect_list(target)).alias("ends"),
+def _written() -> Column:
+    return F.concat(F.lit(TURN_START), F.url_encode("role"), F.lit("\n"), "body", F.lit(TURN_END))
+
+
+def _in_blocks(turns: DataFrame, block_turns: int) -> DataFrame:
+    """Cut conversations into blocks, each known by the ``shared_turns`` that come before it.
+
+    Turns of conversations with several blocks also get their ``chars_before`` and the ``total_turns``.
+    """
+    # A struct compares equal even where the id is null.
+    escaped = turns.select(
+        F.struct("conv_id").alias("owner"),
+        "turn",
+        text_or_empty("role").alias("role"),
+        escape(text_or_empty()).alias("body"),
     )
-    closing_turn = F.size("ends") if keep_unanswered else F.lit(0)
-    return gathered.select(
-        "conv_id",
-        F.array_join("turns.written", "").alias("transcript"),
-        F.filter("ends", lambda turn: turn.trainable | (turn.n_turns == closing_turn)).alias("targets"),
-        F.size("ends").alias("all_turns"),
+    long = materialize(escaped.groupBy("owner").count().where(F.col("count") > block_turns))
+    single = {name: F.lit(0).cast("long") for name in ("shared_turns", "chars_before", "total_turns")}
+    if long.isEmpty():
+        return escaped.withColumns(single)
+
+    def chosen(how: str) -> DataFrame:
+        return lookup_join(escaped, long.select("owner"), ["owner"], how, spread_by="turn", key_sizes=long)
+
+    # The id only orders turns that are equal throughout, and lets many tasks count them.
+    told_apart = materialize(chosen("left_semi").withColumn("id", F.monotonically_increasing_id()))
+    amounts = {"turns": F.lit(1), "chars": F.length(_written())}
+    cut = running_totals(told_apart, ["owner"], [*_turn_order(), "id"], amounts).select(
+        *escaped.columns,
+        F.expr(f"(running_turns - 1) DIV {block_turns:d} * {block_turns:d} AS shared_turns"),
+        (F.col("running_chars") - amounts["chars"]).alias("chars_before"),
+        "total_turns",
     )
+    return chosen("left_anti").withColumns(single).unionByName(cut)
+
 
+def _transcripts(blocks: DataFrame) -> DataFrame:
+    """Per block, its ``transcript`` and the ``ends`` of its turns in it."""
+    in_order = Window.partitionBy("owner", "shared_turns").orderBy(*_turn_order())
+    end = F.sum(F.length(_written())).over(in_order.rowsBetween(Window.unboundedPreceding, 0)).cast("int")
+    numbered = blocks.withColumns({"n_turns": F.col("shared_turns") + F.row_number().over(in_order), "end": end})
 
-def _spread_long(transcripts: DataFrame, examples_per_task: int) -> DataFrame:
-    """Deal the examples of long conversations out to many tasks; short ones stay where they are."""
-    long = F.size("targets") > examples_per_task
-    firsts = F.explode(F.sequence(F.lit(1), F.size("targets"), F.lit(examples_per_task)))
-    parts = (
-        transcripts.where(long)
-        .withColumn("first", firsts)
-        .withColumn("targets", F.slice("targets", "first", examples_per_task))
-        .withColumn("transcript", F.left("transcript", F.element_at("targets", -1).end))
+    trainable = F.col("role") == TRAINED_ROLE
+    loss_length = F.when(trainable, F.length("body")).otherwise(0)
+    target = F.struct("n_turns", "end", trainable.alias("trainable"), loss_length.alias("loss_length"))
+    texts = F.sort_array(F.collect_list(F.struct("n_turns", _written().alias("written"))))["written"]
+    return numbered.groupBy("owner", "shared_turns").agg(
+        F.array_join(texts, "").alias("transcript"),
+        F.collect_list(target).alias("ends"),
+        F.min("chars_before").alias("shared_chars"),
+        F.max("n_turns").alias("closing_turn"),
+        F.max(F.greatest("total_turns", "n_turns")).alias("total_turns"),
     )
-    # Parts are small until expanded, so a stated count must keep Spark from merging them into a few tasks.
-    tasks = int(transcripts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return transcripts.where(~long).unionByName(parts.repartition(tasks, "conv_id", "first").drop("first"))
 
 
-def prefix_examples(
-    turns: DataFrame, keep_unanswered: bool = False, examples_per_task: int = EXAMPLES_PER_TASK
-) -> DataFrame:
+def prefix_examples(turns: DataFrame, keep_unanswered: bool = False, block_turns: int = BLOCK_TURNS) -> DataFrame:
     """Expand rows of (conv_id, turn, role, text) into one example per assistant turn.
 
     An example has conv_id, ``n_turns``, ``is_whole`` if those are all, their formatted ``text``,
-    ``trainable``, and the loss mask as ``loss_start`` (code points before it) and ``loss_length``. The
-    mask covers the last reply and nothing else.
+    ``trainable``, and the loss mask as ``loss_start`` (code points of ``text`` before it) and
+    ``loss_length``. The mask covers the last reply and nothing else.
     Turns after the last reply teach nothing and are in no example, unless ``keep_unanswered`` adds one
     with the whole conversation, an empty mask and ``trainable`` false.
 
+    Nothing is truncated, yet no row holds over ``block_turns`` turns: a longer conversation stores each
+    full block of its context once, in the row that ends there, which is marked ``is_shared`` and added
+    without a mask if no reply ends there. An example is then the texts of the shared rows with ``n_turns``
+    up to its ``shared_turns``, ``shared_chars`` code points in all, followed by its own. So the output
+    grows in proportion to the input, and many tasks share a conversation of any length.
+
     Null texts and roles are empty. Null turn numbers come last, ties go by role and escaped text, and
     repeated rows are turns of their own. Rows with a null conv_id form one conversation. Other columns
-    are ignored, and no rows give no rows. Nothing is truncated, so the last example holds the whole
-    conversation, which must fit in one string.
+    are ignored, and no rows give no rows.
     """
-    parts = _spread_long(_transcripts(turns, keep_unanswered), examples_per_task)
-    return parts.select("conv_id", "transcript", "all_turns", F.inline("targets")).select(
-        "conv_id",
+    if block_turns < 1:
+        raise ValidationError("a block must hold at least one turn")
+    n_turns, total_turns = F.col("n_turns"), F.col("total_turns")
+    is_whole = n_turns == total_turns
+    is_shared = (n_turns == F.col("closing_turn")) & ~is_whole
+    ends = _transcripts(_in_blocks(turns, block_turns)).select("*", F.inline("ends"))
+    return ends.where(F.col("trainable") | is_shared | (is_whole & keep_unanswered)).select(
+        "owner.conv_id",
         "n_turns",
-        (F.col("n_turns") == F.col("all_turns")).alias("is_whole"),
+        is_whole.alias("is_whole"),
         F.left("transcript", "end").alias("text"),
         "trainable",
         (F.col("end") - len(TURN_END) - F.col("loss_length")).alias("loss_start"),
         "loss_length",
+        "shared_turns",
+        "shared_chars",
+        is_shared.alias("is_shared"),
     )
 
 

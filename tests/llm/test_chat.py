@@ -2,8 +2,10 @@
 
 from random import Random
 
+import pytest
 from pyspark.sql import functions as F
 
+from cellweek.errors import ValidationError
 from cellweek.llm import chat
 from cellweek.sources.inputs import small_table
 from tests.llm.corpus import assert_runs_no_python, with_clashing_columns
@@ -15,8 +17,17 @@ def turns_of(spark, rows):
 
 
 def read_back(examples):
-    rows = examples.select("conv_id", chat.parse_turns(F.col("text")), chat.trained_text()).collect()
-    return [(conv_id, [tuple(turn) for turn in turns], reply) for conv_id, turns, reply in rows]
+    parsed = examples.withColumns({"turns": chat.parse_turns(F.col("text")), "reply": chat.trained_text()})
+    rows = sorted(parsed.collect(), key=lambda row: row.n_turns)
+    assert all(row.trainable or row.is_shared and row.reply == "" for row in rows)
+    shared = [row for row in rows if row.is_shared]
+
+    def all_turns(example):
+        context = [row for row in shared if row.conv_id == example.conv_id and row.n_turns <= example.shared_turns]
+        assert sum(len(row.text) for row in context) == example.shared_chars
+        return [tuple(turn) for row in [*context, example] for turn in row.turns]
+
+    return [(row.conv_id, all_turns(row), row.reply) for row in rows if row.trainable]
 
 
 def plain_examples(ordered_rows):
@@ -32,10 +43,10 @@ def test_hand_worked_case(spark):
     first = "<|im_start|>user\nHi<|im_end|>\n<|im_start|>assistant\n<\\|x<|im_end|>\n"
     second = first + "<|im_start|>assistant\né<|im_end|>\n"
     whole = second + "<|im_start|>user\nBye<|im_end|>\n"
-    expected = [(1, 2, False, first, True, 52, 4), (1, 3, False, second, True, 89, 1)]
+    expected = [(1, 2, False, first, True, 52, 4, 0, 0, False), (1, 3, False, second, True, 89, 1, 0, 0, False)]
     assert sorted(chat.prefix_examples(turns_of(spark, rows)).collect()) == expected
     with_tail = chat.prefix_examples(turns_of(spark, rows), keep_unanswered=True)
-    assert sorted(with_tail.collect()) == [*expected, (1, 4, True, whole, False, 121, 0)]
+    assert sorted(with_tail.collect()) == [*expected, (1, 4, True, whole, False, 121, 0, 0, 0, False)]
 
 
 def test_stored_conversations_read_back(spark, medium_data):
@@ -53,11 +64,22 @@ def test_no_text_or_role_can_forge_a_turn(spark, like_a_cluster):
         return "".join(random.choices(fragments, k=random.randrange(8)))
 
     rows = [(n % 40, n, random.choice(["user", "assistant", hostile()]), hostile()) for n in range(1200)]
-    examples = chat.prefix_examples(turns_of(spark, rows), examples_per_task=9)
+    examples = chat.prefix_examples(turns_of(spark, rows), block_turns=27)
+    assert_same_rows(read_back(examples), plain_examples(rows))
+
+
+def test_a_conversation_with_most_rows_is_split_and_loses_no_context(spark, like_a_cluster):
+    rows = [(None if n < 400 else n // 4, n, ["user", "assistant"][n % 2], f"turn {n}") for n in range(600)]
+    examples = chat.prefix_examples(turns_of(spark, rows), block_turns=7)
     assert_same_rows(read_back(examples), plain_examples(rows))
+    placed = examples.select("conv_id", F.spark_partition_id(), F.size(chat.parse_turns(F.col("text")))).collect()
+    assert len({task for conv_id, task, _ in placed if conv_id is None}) == 5
+    assert max(turns for _, _, turns in placed) == 7
+    assert_runs_no_python(examples)
 
 
-def test_awkward_rows(spark, like_a_cluster):
+@pytest.mark.parametrize("block_turns", [1, chat.BLOCK_TURNS])
+def test_awkward_rows(spark, like_a_cluster, block_turns):
     in_order = [
         (1, -3, None, None),
         (1, 0, "assistant", None),
@@ -70,9 +92,11 @@ def test_awkward_rows(spark, like_a_cluster):
         (None, 0, "user", "no id"),
         (None, 1, "assistant", "no id either"),
     ]
-    examples = chat.prefix_examples(with_clashing_columns(turns_of(spark, in_order[::-1])))
+    examples = chat.prefix_examples(with_clashing_columns(turns_of(spark, in_order[::-1])), block_turns=block_turns)
     assert_same_rows(read_back(examples), plain_examples(in_order))
 
 
-def test_empty_table(spark):
+def test_empty_table_and_bad_block_size(spark):
     assert chat.prefix_examples(turns_of(spark, []), keep_unanswered=True).isEmpty()
+    with pytest.raises(ValidationError):
+        chat.prefix_examples(turns_of(spark, []), block_turns=0)
