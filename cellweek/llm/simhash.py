@@ -8,7 +8,7 @@ Hashing", 2012).
 
 from collections.abc import Iterator
 from itertools import combinations, pairwise, repeat
-from math import ceil, log2
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +20,6 @@ from cellweek.errors import ValidationError
 from cellweek.functions.kernels import smallest_linked
 from cellweek.llm.documents import boxed, document_key, join_decisions, text_or_empty, unboxed
 from cellweek.operators.components import smallest_reachable
-from cellweek.operators.frames import fan_out
 from cellweek.operators.joins import lookup_join
 from cellweek.sources.scratch import materialize
 
@@ -30,6 +29,12 @@ SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 TILE_SIDE = 1024
 
+# Shuffling one probe is taken to cost as much as verifying this many distances.
+PROBE_COST = 1000
+
+# A bucket is a segment's value, of at most this many bits, below the number of its table.
+_TABLE_SHIFT = 32
+
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
@@ -53,23 +58,42 @@ def simhash(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     return fingerprints(text.cast("binary"))
 
 
-def segments_for(fingerprint_count: int) -> int:
-    """How many segments make the search cheapest: each about as long as the count is in bits."""
-    return min(4, max(2, ceil(BITS / log2(fingerprint_count + 2))))
+def _tables(segments: int, max_distance: int) -> list[tuple[int, int, int]]:
+    """The lowest bit, the width and the search radius of each segment that has to be searched."""
+    cuts = pairwise(BITS * cut // segments for cut in range(segments + 1))
+    # Exceeding the radius in every segment would take more than max_distance bits.
+    tables = [(low, high - low, (max_distance - number) // segments) for number, (low, high) in enumerate(cuts)]
+    return tables[: max_distance + 1]
+
+
+def segments_for(fingerprint_count: int, max_distance: int = MAX_DISTANCE) -> int:
+    """How many segments make the search cheapest. Longer ones have emptier buckets, but larger balls."""
+
+    def cost(segments: int) -> float:
+        return sum(
+            comb(width, flipped) * (PROBE_COST + fingerprint_count / 2**width)
+            for _, width, radius in _tables(segments, max_distance)
+            for flipped in range(radius + 1)
+        )
+
+    return min((2, 3, 4), key=cost)
+
+
+def _ball(width: int, radius: int) -> Column:
+    """Every pattern of ``width`` bits in which at most ``radius`` are set."""
+    bits = [1 << place for place in range(width)]
+    flips = [sum(flipped) for size in range(radius + 1) for flipped in combinations(bits, size)]
+    return F.lit(flips).cast("array<long>")
 
 
-def _table_entries(segments: int, max_distance: int) -> Column:
-    """One row per segment: the fingerprint's ``bucket`` in that table, and the ``flips`` of its ball."""
-    entries = []
-    for segment, (low, high) in enumerate(pairwise(BITS * cut // segments for cut in range(segments + 1))):
-        # Exceeding the radius in every segment would take more than max_distance bits.
-        radius = (max_distance - segment) // segments
-        bits = [1 << place for place in range(high - low)]
-        flips = [sum(flipped) for size in range(radius + 1) for flipped in combinations(bits, size)]
-        if flips:
-            value = F.shiftrightunsigned("fingerprint", low).bitwiseAND(sum(bits))
-            entries.append({"bucket": value + (segment << 32), "flips": F.lit(flips).cast("array<long>")})
-    return fan_out(entries)
+def _visits(entries: DataFrame, balls: Column) -> DataFrame:
+    """Each entry once in its own ``bucket``, where it ``is_stored``, and as a probe in those of its ball."""
+    own = F.col("bucket")
+    flipped = entries.withColumn("flip", F.explode(balls[F.shiftright(own, _TABLE_SHIFT).cast("int")]))
+    probed = own.bitwiseXOR(F.col("flip"))
+    # Closeness is mutual, so only the one with the smaller bucket looks for the other.
+    probes = flipped.where(probed >= own).withColumn("bucket", probed).drop("flip")
+    return entries.withColumn("is_stored", F.lit(True)).union(probes.withColumn("is_stored", F.lit(False)))
 
 
 def _tiles(fingerprints: DataFrame, segments: int, max_distance: int, tile_side: int) -> DataFrame:
@@ -77,19 +101,21 @@ def _tiles(fingerprints: DataFrame, segments: int, max_distance: int, tile_side:
 
     A crowded bucket becomes a grid of tiles, in which every probe still meets every stored value once.
     """
-    entries = fingerprints.select("fingerprint", _table_entries(segments, max_distance))
-    probed = F.col("bucket").bitwiseXOR(F.col("flip"))
-    # Closeness is mutual, so only the one with the smaller bucket looks for the other.
-    probes = entries.withColumn("flip", F.explode("flips")).where(probed >= F.col("bucket"))
-    visits = entries.select("fingerprint", "bucket", F.lit(True).alias("is_stored")).union(
-        probes.select("fingerprint", probed, F.lit(False))
-    )
+    tables = _tables(segments, max_distance)
+    balls = F.array(*(_ball(width, radius) for _, width, radius in tables))
+    buckets = [
+        F.shiftrightunsigned("fingerprint", low).bitwiseAND(2**width - 1) + (number << _TABLE_SHIFT)
+        for number, (low, width, _) in enumerate(tables)
+    ]
+    entries = fingerprints.select("fingerprint", F.explode(F.array(*buckets)).alias("bucket"))
+    visits = _visits(entries, balls)
 
     stored = F.col("is_stored")
-    grids = visits.groupBy("bucket").agg(
-        F.ceil(F.count_if(stored) / tile_side).alias("columns"),
-        F.ceil(F.count_if(~stored) / tile_side).alias("rows"),
-        F.count("*").alias("count"),
+    # All entries of a bucket probe alike, so the grids are sized from the buckets' counts alone.
+    grids = _visits(entries.groupBy("bucket").count(), balls).groupBy("bucket").agg(
+        F.ceil(F.sum(F.when(stored, F.col("count"))) / tile_side).alias("columns"),
+        F.ceil(F.sum(F.when(~stored, F.col("count"))) / tile_side).alias("rows"),
+        F.sum("count").alias("count"),
     )
     crowded = materialize(grids.where("columns > 1 OR rows > 1"))
     sized = lookup_join(visits, crowded.drop("count"), ["bucket"], spread_by="fingerprint", key_sizes=crowded)
@@ -153,7 +179,7 @@ def _components(
         )
     )
     distinct = materialize(hashed.groupBy("fingerprint").count())
-    links = close_links(distinct, max_distance, segments or segments_for(distinct.count()))
+    links = close_links(distinct, max_distance, segments or segments_for(distinct.count(), max_distance))
     roots = smallest_reachable(links).toDF("fingerprint", "root")
     rooted = lookup_join(hashed, roots, ["fingerprint"], spread_by="salt", key_sizes=distinct)
     members = materialize(rooted.withColumn("root", F.coalesce("root", "fingerprint")))

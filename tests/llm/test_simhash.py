@@ -78,6 +78,12 @@ def test_longer_segments_are_chosen_for_more_fingerprints():
     assert [simhash.segments_for(count) for count in (0, 10**5, 10**8, 10**11)] == [4, 4, 3, 2]
 
 
+def test_large_balls_are_avoided_until_the_buckets_overflow():
+    assert [simhash.segments_for(count) for count in (10**7, 10**10)] == [4, 3]
+    assert simhash.segments_for(10**10, max_distance=10) == 3
+    assert simhash.segments_for(10**5, max_distance=1) == 2
+
+
 def test_awkward_rows(awkward):
     result = simhash.near_duplicate_groups(awkward).collect()
     assert Counter((row.doc_id, row.fingerprint % 2**64, row.component_id) for row in result) == expected_rows(AWKWARD)
