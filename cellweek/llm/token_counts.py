@@ -14,11 +14,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cellweek.errors import ValidationError
 from cellweek.llm.batches import texts_of
 from cellweek.llm.documents import boxed, text_or_empty, unboxed
 from cellweek.llm.tokenizer import ByteBpe
+from cellweek.operators.frames import stack_tables
+from cellweek.operators.ordering import number_rows
+from cellweek.sources.scratch import materialize
 
 LEAF_CHARS = 128
+EDITS_PER_PASS = 50_000
 EDITS_TYPE = "array<struct<start: long, length: long, text: string>>"
 
 # A pre-token ends here whatever stands further off, so only a change to the two neighbours can move it.
@@ -120,7 +125,7 @@ def attach_edits(docs: DataFrame, edit_log: DataFrame) -> DataFrame:
 
     Null numbers come first, ties go by the other values, and repeated entries all apply. Entries for
     unknown or null ids are ignored; rows that share an id each get its edits. A document's edits depend
-    on each other and meet in one row, so feed a long log in batches, each onto the trees of the last.
+    on each other and meet in one row, so give a log of unknown length to ``follow_edit_log`` instead.
     """
     entries = F.sort_array(F.collect_list(F.struct("edit_no", F.struct("start", "length", "text").alias("edit"))))
     edits = edit_log.where(F.isnotnull("doc_id")).groupBy("doc_id").agg(entries["edit"].alias("edits"))
@@ -160,3 +165,27 @@ def apply_edits(counted: DataFrame, tokenizer: ByteBpe, leaf_chars: int = LEAF_C
 
     edited = boxed(counted, result=edit(text_or_empty(), "token_tree", F.col("edits").cast(EDITS_TYPE)))
     return unboxed(edited, **{name: F.col("result")[name] for name in results}).drop("edits")
+
+
+def follow_edit_log(
+    counted: DataFrame, edit_log: DataFrame, tokenizer: ByteBpe, edits_per_pass: int = EDITS_PER_PASS
+) -> DataFrame:
+    """Bring rows from ``count_tokens`` up to date with a log in which one document may have any number of edits.
+
+    No row holds over ``edits_per_pass`` edits at a time, and only documents with more take part in further
+    passes. Results and odd cases are those of ``attach_edits`` and ``apply_edits``, without ``encoded_chars``.
+    """
+    if edits_per_pass < 1:
+        raise ValidationError("a pass must apply at least one edit")
+    order = ["edit_no", "start", "length", "text"]
+    entries = number_rows(edit_log.select("doc_id", *order).dropna(subset="doc_id"), order, groups=["doc_id"])
+    entries = materialize(entries.withColumn("pass", F.expr(f"(position - 1) DIV {edits_per_pass:d}")))
+    finished = []
+    while not finished or not counted.isEmpty():
+        due = attach_edits(counted, entries.where(F.col("pass") == len(finished)))
+        edited = boxed(apply_edits(due, tokenizer).drop("encoded_chars"), doc_id=F.col("doc_id"))
+        waiting = entries.where(F.col("pass") == len(finished) + 1).select("doc_id", "pass").distinct()
+        marked = materialize(edited.join(materialize(waiting), "doc_id", "left"))
+        finished.append(unboxed(marked.where(F.isnull("pass"))))
+        counted = unboxed(marked.where(F.isnotnull("pass")))
+    return stack_tables(finished)

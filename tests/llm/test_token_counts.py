@@ -14,7 +14,7 @@ from cellweek.llm import token_counts
 from cellweek.llm.tokenizer import load_tokenizer
 from cellweek.sources.inputs import small_table
 from cellweek.sources.scratch import materialize
-from tests.llm.corpus import AWKWARD, documents, prose, stored_documents
+from tests.llm.corpus import AWKWARD, documents, prose, stored_documents, with_clashing_columns
 
 LOG_COLUMNS = "doc_id long, edit_no long, start long, length long, text string"
 
@@ -95,3 +95,19 @@ def test_empty_table(spark, empty, tokenizer):
     counted = token_counts.count_tokens(empty, tokenizer)
     pending = token_counts.attach_edits(counted, small_table(spark, [], LOG_COLUMNS))
     assert token_counts.apply_edits(pending, tokenizer).isEmpty()
+
+
+def test_a_log_that_is_mostly_one_document_is_followed_in_bounded_passes(spark, like_a_cluster, tokenizer, ids_of):
+    docs = with_clashing_columns(documents(spark, [(1, prose(1)), (1, prose(2)), (2, None), (3, ""), (None, "No id")]))
+    entries = [(1, n // 2, 13 * n % 300, n % 4, f" edit {n}") for n in range(50)]
+    entries += [(2, None, None, None, "twice")] * 2 + [(None, 0, 0, 1, "x"), (9, 0, 0, 1, "x")]
+    log = small_table(spark, entries, "doc_id long, edit_no long, start long, length long, text string")
+    counted = token_counts.count_tokens(docs, tokenizer)
+
+    followed = token_counts.follow_edit_log(counted, log, tokenizer, edits_per_pass=20)
+    at_once = token_counts.apply_edits(token_counts.attach_edits(counted, log), tokenizer)
+    rows = followed.collect()
+    assert followed.columns == counted.columns
+    assert Counter(rows) == Counter(at_once.drop("encoded_chars").collect())
+    assert all(row.n_tokens == len(ids_of(row.text)) for row in rows)
+    assert token_counts.follow_edit_log(counted.limit(0), log.limit(0), tokenizer).isEmpty()
