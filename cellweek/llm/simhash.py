@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from cellweek.errors import ValidationError
-from cellweek.functions.kernels import smallest_linked
 from cellweek.llm.documents import boxed, document_key, join_decisions, text_or_empty, unboxed
 from cellweek.operators.components import smallest_reachable
 from cellweek.operators.joins import lookup_join
@@ -27,13 +26,14 @@ BITS = 64
 HASH_SEED = 42
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
-TILE_SIDE = 1024
+TILE_SIDE = 16_384
 
 # Shuffling one probe is taken to cost as much as verifying this many distances.
 PROBE_COST = 1000
 
 # A bucket is a segment's value, of at most this many bits, below the number of its table.
 _TABLE_SHIFT = 32
+_DISTANCES_PER_STEP = 2**16
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -134,12 +134,33 @@ def _tiles(fingerprints: DataFrame, segments: int, max_distance: int, tile_side:
     return tiles.where((F.size("stored") > 0) & ~only_itself).select("stored", "probes")
 
 
-def _stars(left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
-    """Replace links by ones that connect the same values: from each to the smallest it reaches."""
-    values, ends = np.unique(np.stack([left, right]), return_inverse=True)
-    smallest = values[smallest_linked(len(values), *ends)]
-    linked = smallest != values
-    return pa.record_batch({"node": values[linked], "partner": smallest[linked]})
+def _close_and_far(values: np.ndarray, others: np.ndarray, max_distance: int) -> tuple[np.ndarray, np.ndarray]:
+    """Split the values by whether some other one is within the distance. Each is compared until one is."""
+    close = [values[:0]]
+    while len(values) and len(others):
+        step = max(1, _DISTANCES_PER_STEP // len(values))
+        distance = np.bitwise_count((others[:step, None] ^ values).view(np.uint64))
+        found = ((distance > 0) & (distance <= max_distance)).any(axis=0)
+        close.append(values[found])
+        values, others = values[~found], others[step:]
+    return np.concatenate(close), values
+
+
+def _linked_groups(stored: np.ndarray, probes: np.ndarray, max_distance: int) -> Iterator[np.ndarray]:
+    """The sorted groups that close pairs of a stored value and a probe connect.
+
+    Each group is flooded from one value, and what it has reached is not looked for again. So the denser a
+    crowd of near copies is, the fewer of its distances are needed.
+    """
+    stored, _ = _close_and_far(stored, probes, max_distance)
+    while len(stored):
+        reached, stored = stored[:1], stored[1:]
+        group = [reached]
+        while len(reached):
+            between, probes = _close_and_far(probes, reached, max_distance)
+            reached, stored = _close_and_far(stored, between, max_distance)
+            group += [between, reached]
+        yield np.unique(np.concatenate(group))
 
 
 def close_links(
@@ -147,20 +168,19 @@ def close_links(
 ) -> DataFrame:
     """Links (node, smaller partner) that connect distinct fingerprints just as all close pairs would.
 
-    Each tile verifies whole 64-bit distances and hands on at most one link per value, never all pairs.
+    Each tile verifies whole 64-bit distances and hands on fewer links than it has entries, never all pairs.
     """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tiles in batches:
-            found = []
-            for tile in zip(tiles["stored"], tiles["probes"]):
-                stored, probes = (side.values.to_numpy() for side in tile)
-                distance = np.bitwise_count((probes[:, None] ^ stored).view(np.uint64))
-                rows, columns = np.nonzero((distance > 0) & (distance <= max_distance))
-                if len(rows):
-                    found.append(_stars(probes[rows], stored[columns]))
-            if found:
-                yield pa.concat_batches(found)
+            groups = [
+                group
+                for stored, probes in zip(tiles["stored"], tiles["probes"])
+                for group in _linked_groups(stored.values.to_numpy(), probes.values.to_numpy(), max_distance)
+            ]
+            if groups:
+                partners = np.repeat([group[0] for group in groups], [len(group) - 1 for group in groups])
+                yield pa.record_batch({"node": np.concatenate([group[1:] for group in groups]), "partner": partners})
 
     return _tiles(fingerprints, segments, max_distance, tile_side).mapInArrow(verify, "node long, partner long")
 

@@ -74,6 +74,15 @@ def test_a_crowd_gives_far_fewer_links_than_pairs(spark):
     assert len(crowd) <= links.count() < 30 * len(crowd)
 
 
+def test_crowds_too_large_for_one_step_keep_their_chains_and_their_gaps(spark):
+    random = Random(1)
+    values = {sum(1 << bit for bit in random.sample(range(26), 7)) for _ in range(900)}
+    table = small_table(spark, [[value] for value in values], "fingerprint long")
+    found, expected = dict(smallest_reachable(simhash.close_links(table, 4, 4)).collect()), plain_groups(values, 4)
+    assert {value: found.get(value, value) for value in values} == expected
+    assert 1 < len(set(expected.values())) < 100
+
+
 def test_longer_segments_are_chosen_for_more_fingerprints():
     assert [simhash.segments_for(count) for count in (0, 10**5, 10**8, 10**11)] == [4, 4, 3, 2]
 
