@@ -1,8 +1,10 @@
 """Following hotspots across the map and through time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from cellweek.operators import spatial
+from cellweek.operators import concentration, near_repeats, spatial
 from cellweek.plans import derived
 
 
@@ -24,3 +26,26 @@ def hotspot_regions(spark: SparkSession, data_dir: str) -> DataFrame:
 def hotspot_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link each week's hot patches to the next week's, and describe every resulting flare-up."""
     return spatial.hotspot_episodes(derived.labelled_cell_weeks(spark, data_dir))
+
+
+def incident_density_map(spark: SparkSession, data_dir: str, radius: int = 100, spacing: int = 25) -> DataFrame:
+    """Smooth each year's reports into a heat map, which shows concentrations that cell borders cut apart.
+
+    A report counts within ``radius`` of its place, and map points are ``spacing`` apart, both in 0.0001 degrees.
+    """
+    return concentration.density_map(derived.incidents(spark, data_dir), radius, spacing)
+
+
+def hotspot_significance(spark: SparkSession, data_dir: str, critical_z: float = 1.96) -> DataFrame:
+    """Mark, year by year, the cells around which hot weeks are more or less common than chance explains."""
+    return concentration.hotspot_significance(derived.labelled_cell_weeks(spark, data_dir), critical_z)
+
+
+def near_repeat_risk(
+    spark: SparkSession,
+    data_dir: str,
+    metres: Sequence[float] = near_repeats.DISTANCE_LIMITS,
+    days: Sequence[int] = near_repeats.DAY_LIMITS,
+) -> DataFrame:
+    """Show how far and how long an incident raises the risk of another, to choose cell size and history by."""
+    return near_repeats.near_repeat_risk(derived.incidents(spark, data_dir), metres, days)

@@ -1,6 +1,6 @@
 """The results of the spatial jobs, in DuckDB SQL."""
 
-from cellweek.plans.hotspots_sql import LABELLED_CELL_WEEKS
+from cellweek.plans.hotspots_sql import DATED_INCIDENTS, LABELLED_CELL_WEEKS
 from cellweek.plans.values_sql import CELL, KEY
 
 _GRID = f"""
@@ -69,3 +69,38 @@ FROM (
 )
 GROUP BY origin
 """
+
+DENSITY_MAP = f"""
+WITH places AS (
+    SELECT year, floor(lat * 10000 + 0.5)::BIGINT AS y, floor(lon * 10000 + 0.5)::BIGINT AS x
+    FROM ({DATED_INCIDENTS}) WHERE abs(lat) <= 90 AND abs(lon) <= 180
+), strips AS (
+    SELECT *, 25 * (y // 25 + unnest(range(-5, 6))) AS point_y FROM places
+), points AS (
+    SELECT *, 25 * (x // 25 + unnest(range(-5, 6))) AS point_x FROM strips
+)
+SELECT year, point_y / 10000 AS point_lat, point_x / 10000 AS point_lon, count(*) AS nearby_reports,
+    3 / pi() * sum((1 - squared / 10000) ** 2) AS density
+FROM (SELECT *, (point_y - y) ** 2 + (point_x - x) ** 2 AS squared FROM points)
+WHERE squared < 10000 GROUP BY year, point_y, point_x
+"""
+
+HOT_WEEK_CLUSTERS = f"""
+WITH grid AS ({_GRID}), yearly AS (
+    SELECT year, {CELL}, y, x, count(*) FILTER (hotspot = 1 AND year(week_start) = year) AS hot_weeks
+    FROM (SELECT *, unnest((SELECT list(DISTINCT year(week_start)::INT) FROM grid)) AS year FROM grid)
+    GROUP BY year, {CELL}, y, x
+), around AS (
+    SELECT a.year, a.lat_grid, a.lon_grid, a.hot_weeks, count(*)::INT AS local_cells,
+        sum(b.hot_weeks)::BIGINT AS local_hot_weeks
+    FROM yearly a JOIN yearly b ON a.year = b.year AND {_NEAR} GROUP BY ALL
+), moments AS (
+    SELECT year, count(*) AS n, avg(hot_weeks) AS m, stddev_pop(hot_weeks) AS s FROM yearly GROUP BY year
+)
+SELECT around.*,
+    CASE WHEN s > 0 AND local_cells < n
+         THEN (local_hot_weeks - local_cells * m) / (s * sqrt(local_cells * (n - local_cells) / (n - 1)))
+    END AS z_score,
+    CASE WHEN z_score >= 1.96 THEN 'hot' WHEN z_score <= -1.96 THEN 'cold' ELSE 'none' END AS cluster
+FROM around JOIN moments USING (year)
+"""
