@@ -23,6 +23,8 @@ MONTHS = (
     "December",
 )
 
+DATE_LAYOUTS = ("month_first", "iso", "day_first")
+
 _YEAR = r"(?!0000)\d{4}"
 _ISO_DATE = rf"{_YEAR}-\d\d-\d\d"
 _REPORT_TIME = rf"(\d\d?)/(\d\d?)/({_YEAR}) (0?[1-9]|1[0-2])(:[0-5]?\d:[0-5]?\d) [AaPp][Mm]"
@@ -34,17 +36,38 @@ def _time_by_pattern(name: str, pattern: str) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.lit("1970-01-01").cast("timestamp_ntz"))
 
 
+def _slashed_time(text: str, month_and_day: str = "$1-$2") -> Column:
+    # Reordering into ISO form and casting is faster than pattern parsing, and has no zone gaps.
+    iso = rf"regexp_replace({text}, r'(?s)\A(?:{_REPORT_TIME}\z|.*)', '$3-{month_and_day} $4$5')"
+    half_days = f"int(contains({text}, 'P') OR contains({text}, 'p')) - int(contains({text}, ' 12:'))"
+    return F.expr(f"try_cast({iso} AS timestamp_ntz) + ({half_days}) * INTERVAL 12 HOURS")
+
+
 def report_time(name: str, formats: Sequence[str] = ()) -> Column:
     """The time in ``M/D/YYYY h:m:s AM`` text, or else by the first of the Spark patterns that fits.
 
     Null for other layouts and impossible dates.
     """
+    return F.coalesce(_slashed_time(quoted(name)), *(_time_by_pattern(name, pattern) for pattern in formats))
+
+
+def time_in_layout(name: str, layout: str) -> Column:
+    """The time that the whole text spells in one of ``DATE_LAYOUTS``, or by a Spark pattern; else null.
+
+    ``M/D/YYYY`` and ``D/M/YYYY`` may go on with `` h:m:s AM``, and ``YYYY-MM-DD`` with a ``T`` or a space
+    and ``HH:MM:SS``. A date alone means midnight.
+    """
     text = quoted(name)
-    # Reordering into ISO form and casting is faster than pattern parsing, and has no zone gaps.
-    iso = rf"regexp_replace({text}, r'(?s)\A(?:{_REPORT_TIME}\z|.*)', '$3-$1-$2 $4$5')"
-    half_days = f"int(contains({text}, 'P') OR contains({text}, 'p')) - int(contains({text}, ' 12:'))"
-    standard = F.expr(f"try_cast({iso} AS timestamp_ntz) + ({half_days}) * INTERVAL 12 HOURS")
-    return F.coalesce(standard, *(_time_by_pattern(name, pattern) for pattern in formats))
+    with_clock = f"if(contains({text}, ' '), {text}, {text} || ' 12:00:00 AM')"
+    match layout:
+        case "month_first":
+            return _slashed_time(with_clock)
+        case "day_first":
+            return _slashed_time(with_clock, "$2-$1")
+        case "iso":
+            exact = rf"{text} RLIKE r'\A{_ISO_DATE}(?:[T ]\d\d:\d\d:[0-5]\d)?\z'"
+            return F.expr(f"try_cast(if({exact}, {text}, NULL) AS timestamp_ntz)")
+    return _time_by_pattern(name, layout)
 
 
 def log_time(name: str) -> Column:

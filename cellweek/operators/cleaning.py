@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import total
-from cellweek.functions.dates import clock_hour, report_time, weekday_name
-from cellweek.functions.text import null_if_missing, quoted, to_number
+from cellweek.functions.dates import DATE_LAYOUTS, clock_hour, report_time, time_in_layout, weekday_name
+from cellweek.functions.text import is_missing, null_if_missing, quoted, to_number
 from cellweek.operators.frames import evaluate_once, overall, require_columns
 from cellweek.session import date_formats
 from cellweek.spec import REPORT_DETAILS, REPORT_FIELDS, UNKNOWN_CODE, UNKNOWN_TEXT
@@ -26,6 +26,19 @@ def parse_event_time(reports: DataFrame, source: str = "date_occ", formats: Sequ
     return reports.withColumn("occurred_at", report_time(source, formats))
 
 
+def recover_event_time(
+    reports: DataFrame, layouts: Sequence[str] = DATE_LAYOUTS, source: str = "date_occ"
+) -> DataFrame:
+    """Add ``occurred_at`` by the first layout that fits, and its name as ``layout``, else 'missing' or 'unreadable'."""
+    dated = reports.withColumns(
+        {"layout": F.when(is_missing(source), "missing"), "occurred_at": F.lit(None).cast("timestamp_ntz")}
+    )
+    for layout in layouts:
+        dated = dated.withColumn("occurred_at", F.coalesce("occurred_at", time_in_layout(source, layout)))
+        dated = dated.withColumn("layout", F.coalesce("layout", F.when(F.isnotnull("occurred_at"), layout)))
+    return dated.fillna("unreadable", ["layout"])
+
+
 def calendar_features(reports: DataFrame, time: str = "occurred_at") -> DataFrame:
     """Add the year, month, day and weekday name."""
     return reports.withColumns(
@@ -75,9 +88,13 @@ def fill_defaults(
 def clean_incidents(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Type the raw reports and drop those without a place. Repeats and the ``keep`` columns stay."""
     require_columns(raw, ["row_id", *REPORT_FIELDS, *keep], "raw reports")
+    return clean_dated(parse_event_time(raw), keep)
+
+
+def clean_dated(dated: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """``clean_incidents`` for raw reports whose ``occurred_at`` has been read already."""
     return (
-        raw.transform(parse_event_time)
-        .transform(coerce_numeric, ["lat", "lon"])
+        dated.transform(coerce_numeric, ["lat", "lon"])
         .transform(evaluate_once, "occurred_at", "lat", "lon")
         .transform(filter_valid_coordinates)
         .transform(calendar_features)

@@ -108,23 +108,22 @@ def _interpolated(fraction: float) -> Column:
     return below + F.max(place - F.floor(place)) * (above - below)
 
 
-def describe_numeric(table: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Exact count, mean, deviation, extremes and quartiles of the numbers in text columns.
+def describe_counted_numbers(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Exact statistics of each group's numbers, given every distinct ``text`` with its ``count``.
 
     The built-in ``percentile`` would gather a column's distinct values in one task; here they stay
     spread over sorted blocks. Each distinct text is parsed only once.
     """
-    counts = value_counts(table, names).withColumnRenamed("value", "text")
     numbers = evaluate_once(counts.withColumn("value", to_number("text")), "value")
     ranked = running_totals(
         numbers.where(F.isnotnull("value")),
-        ["column_name"],
+        groups,
         ["value", "text"],
         {"rows": "count", "sum": F.col("value") * F.col("count")},
     )
     mean = F.col("total_sum") / F.col("total_rows")
     squares = F.sum(F.col("count") * F.pow(F.col("value") - mean, 2))
-    figures = ranked.groupBy("column_name").agg(
+    return ranked.groupBy(*groups).agg(
         F.sum("count").alias("value_count"),
         F.max(mean).alias("mean"),
         F.sqrt(F.try_divide(squares, F.sum("count") - 1)).alias("stddev"),
@@ -132,6 +131,11 @@ def describe_numeric(table: DataFrame, names: Sequence[str]) -> DataFrame:
         *(_interpolated(level / 100).alias(f"p{level}") for level in (25, 50, 75)),
         F.max("value").alias("maximum"),
     )
+
+
+def describe_numeric(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Exact count, mean, deviation, extremes and quartiles of the numbers in text columns."""
+    figures = describe_counted_numbers(value_counts(table, names).withColumnRenamed("value", "text"), ["column_name"])
     return with_a_row_for_each(figures, "column_name", names, ["value_count"])
 
 
@@ -148,6 +152,13 @@ def date_parse_audit(table: DataFrame, source: str = "date_occ", formats: Sequen
     )
 
 
+def layout_audit(dated: DataFrame) -> DataFrame:
+    """Per date ``layout``, how many rows were read in it and the range of their times."""
+    return dated.groupBy("layout").agg(
+        F.count("*").alias("row_count"), F.min("occurred_at").alias("earliest"), F.max("occurred_at").alias("latest")
+    )
+
+
 def end_rows(table: DataFrame, side: str, rows: int = 5, order: str = "row_id") -> DataFrame:
     """The 'first' or 'last' rows by a unique id.
 

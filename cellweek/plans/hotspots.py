@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellweek.operators import exploration, hotspots
+from cellweek.functions.dates import DATE_LAYOUTS
+from cellweek.operators import cleaning, exploration, hotspots, profiling
 from cellweek.plans import derived, ingest
 from cellweek.plans.lineage import CLEAN, LABELLED, Lineage
+from cellweek.sources.inputs import read_reports
 from cellweek.sources.scratch import materialize
 from cellweek.sources.workspace import Workspace
 from cellweek.spec import CELL_SIZE, HOTSPOT_QUANTILE
@@ -69,3 +71,26 @@ def hotspot_sensitivity(
 def repeat_report_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each case only once, and list the cell-weeks whose count or label would then differ."""
     return hotspots.repeat_report_impact(derived.placed_incidents(spark, data_dir, ["report_no"]))
+
+
+def recover_report_dates(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, layouts: Sequence[str] = DATE_LAYOUTS
+) -> DataFrame:
+    """Label an export whose dates come in several layouts, and show for every report which one was read.
+
+    ``layouts`` are tried in order; each is 'month_first', 'iso', 'day_first' or a Spark pattern. The labels
+    have a threshold of their own, so they are saved apart from those of ``label_incidents``.
+    """
+    workspace = Workspace(spark, out_dir)
+    dated = cleaning.recover_event_time(read_reports(spark, data_dir), layouts)
+    incidents = cleaning.clean_dated(dated, ["layout"])
+    cell_weeks = hotspots.label_hotspots(materialize(hotspots.cell_week_counts(hotspots.in_cell_weeks(incidents))))
+    labelled = workspace.table("recovered_incidents").replace(hotspots.attach_hotspot_labels(incidents, cell_weeks))
+    read = ["row_id", "layout", "occurred_at"]
+    reports = labelled.select(*read, "incident_count", "hotspot").unionByName(
+        cleaning.without_coordinates(dated).select(*read), allowMissingColumns=True
+    )
+    audit = [row.asDict() for row in sorted(profiling.layout_audit(reports).collect())]
+    unreadable = sum(row["row_count"] for row in audit if row["layout"] == "unreadable")
+    workspace.report("date_layouts", {"layouts": audit, "unreadable": unreadable})
+    return reports

@@ -1,7 +1,18 @@
 """The results of the labelling jobs, in DuckDB SQL."""
 
 from cellweek.plans.ingest_sql import CLEAN_INCIDENTS
-from cellweek.plans.values_sql import CELL, KEY, corner, monday, percentage, union_all
+from cellweek.plans.values_sql import (
+    CELL,
+    KEY,
+    corner,
+    iso_time,
+    monday,
+    number,
+    percentage,
+    present,
+    slashed_time,
+    union_all,
+)
 
 
 def placed(clean: str, size: float = 0.01) -> str:
@@ -79,3 +90,22 @@ SELECT {KEY}, a.incident_count, a.hotspot,
 FROM ({LABELLED_CELL_WEEKS}) a LEFT JOIN ({labelled(_FIRST_FILINGS)}) u USING ({KEY})
 WHERE a.incident_count <> unique_count OR a.hotspot <> unique_hotspot
 """
+
+RECOVERED_DATES = f"""
+WITH readings AS (
+    SELECT row_id, {present("date_occ")} AS text, {number("lat")} AS lat, {number("lon")} AS lon,
+        {slashed_time("date_occ", "%m/%d/%Y")} AS month_first, {iso_time("date_occ")} AS iso,
+        {slashed_time("date_occ", "%d/%m/%Y")} AS day_first
+    FROM incident_reports
+), dated AS (
+    SELECT row_id, lat, lon, coalesce(month_first, iso, day_first) AS occurred_at,
+        CASE WHEN text IS NULL THEN 'missing' WHEN month_first IS NOT NULL THEN 'month_first'
+             WHEN iso IS NOT NULL THEN 'iso' WHEN day_first IS NOT NULL THEN 'day_first'
+             ELSE 'unreadable' END AS layout
+    FROM readings
+), located AS (FROM dated WHERE lat <> 0 AND lon <> 0), labels AS (
+    SELECT row_id, incident_count, hotspot
+    FROM ({placed("FROM located")}) JOIN ({labelled("FROM located")}) USING ({KEY})
+)
+SELECT row_id, layout, occurred_at, incident_count, hotspot FROM dated LEFT JOIN labels USING (row_id)
+"""

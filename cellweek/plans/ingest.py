@@ -4,7 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cellweek.operators import cleaning
+from cellweek.operators import cleaning, file_profiles
 from cellweek.operators.deliveries import LINE, parse_deliveries
 from cellweek.plans import derived
 from cellweek.plans.lineage import CLEAN, Lineage
@@ -16,6 +16,10 @@ from cellweek.sources.workspace import Workspace
 from cellweek.spec import REPORT_FIELDS
 
 
+def _delivered_lines(spark: SparkSession, data_dir: str, files: str | None) -> DataFrame:
+    return read_table(spark, data_dir, "report_file_lines") if files is None else read_delivery_lines(spark, files)
+
+
 def ingest_report_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
 ) -> DataFrame:
@@ -24,11 +28,7 @@ def ingest_report_files(
     The lines come from ``report_file_lines``, or from the folder named by ``files``. A line that an
     earlier run stored is not stored again. Returns every data line with its status.
     """
-    if files is None:
-        lines = read_table(spark, data_dir, "report_file_lines")
-    else:
-        lines = read_delivery_lines(spark, files)
-    parsed = materialize(parse_deliveries(lines))
+    parsed = materialize(parse_deliveries(_delivered_lines(spark, data_dir, files)))
     workspace = Workspace(spark, out_dir)
     tables = {
         "delivered_reports": parsed.where("status = 'ok'").select(*LINE, *REPORT_FIELDS),
@@ -57,3 +57,17 @@ def stage_table(spark: SparkSession, data_dir: str, out_dir: str | None = None)
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show in one row what cleaning cost and what it left, to spot a bad export at a glance."""
     return cleaning.cleaning_report(read_reports(spark, data_dir), derived.incidents(spark, data_dir))
+
+
+def profile_report_files(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, files: str | None = None
+) -> DataFrame:
+    """Infer and describe every column of CSV deliveries, whatever their headers, before deciding to load them.
+
+    The lines come from ``report_file_lines``, or from the folder named by ``files``. Unreadable files and
+    skipped lines are saved per file.
+    """
+    workspace = Workspace(spark, out_dir)
+    tally = materialize(file_profiles.tally_fields(_delivered_lines(spark, data_dir, files)))
+    workspace.table("file_audit").replace(file_profiles.file_audit(tally))
+    return workspace.table("file_profiles").replace(file_profiles.column_profiles(tally))

@@ -10,14 +10,16 @@ _PICKED = ", ".join(
     for name, column in REPORT_HEADERS.items()
 )
 
+_SPLIT_LINES = f"""
+SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN [
+    CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
+    FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)
+] END AS fields
+FROM report_file_lines
+"""
+
 DELIVERED_LINES = f"""
-WITH split AS (
-    SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN [
-        CASE WHEN f[1] = '"' THEN replace(f[2:-2], '""', '"') ELSE f END
-        FOR f IN regexp_extract_all(line_text || ',', '{_FIELD},', 1)
-    ] END AS fields
-    FROM report_file_lines
-), judged AS (
+WITH split AS ({_SPLIT_LINES}), judged AS (
     SELECT l.*, h.fields AS header,
         CASE WHEN NOT coalesce({_ONCE_EACH}, false) THEN 'bad_header'
              WHEN len(l.fields) = len(h.fields) THEN 'ok' ELSE 'malformed' END AS status
@@ -61,3 +63,32 @@ SELECT (SELECT count(*) FROM incident_reports) AS rows_in, count(*) AS rows_out,
     count(DISTINCT area_name) AS area_names, count(DISTINCT category) AS categories
 FROM ({CLEAN_INCIDENTS})
 """
+
+FILE_PROFILES = f"""
+WITH fields AS (
+    SELECT file_id, line_no, len(fields) AS width, unnest(fields) AS text,
+        generate_subscripts(fields, 1)::INT AS position
+    FROM ({_SPLIT_LINES}) WHERE line_text <> ''
+), cells AS (
+    SELECT h.file_id, h.position, h.text AS column_name, v.line_no,
+        {present("v.text")} AS value, {number("v.text")} AS number
+    FROM (FROM fields WHERE line_no = 1) h LEFT JOIN (FROM fields WHERE line_no > 1) v USING (file_id, position, width)
+), figures AS (
+    SELECT file_id, position, column_name,
+        CASE WHEN count(value) = 0 THEN NULL WHEN count(number) < count(value) THEN 'string'
+             WHEN bool_and(NOT regexp_matches(value, '[.eE]') AND TRY_CAST(trim(value) AS BIGINT) IS NOT NULL)
+                 FILTER (value IS NOT NULL) THEN 'bigint'
+             ELSE 'double' END AS inferred_type,
+        count(line_no) AS row_count, count(line_no) - count(value) AS missing_count, count(number) AS number_count,
+        avg(number) AS mean, stddev_samp(number) AS stddev, min(number) AS minimum,
+        quantile_cont(number, 0.25) AS p25, quantile_cont(number, 0.5) AS p50, quantile_cont(number, 0.75) AS p75,
+        max(number) AS maximum
+    FROM cells GROUP BY file_id, position, column_name
+), texts AS (
+    SELECT file_id, position, 'string' AS inferred_type, count(*) AS distinct_count,
+        first(value ORDER BY copies DESC, value) AS top_value, max(copies) AS top_count
+    FROM (SELECT file_id, position, value, count(*) AS copies FROM cells WHERE value IS NOT NULL GROUP BY ALL)
+    GROUP BY file_id, position
+)
+FROM figures LEFT JOIN texts USING (file_id, position, inferred_type)
+"""

@@ -40,6 +40,20 @@ def report_time(text: str) -> str:
     return _time(f"upper({text})", pattern, "%m/%d/%Y %I:%M:%S %p")
 
 
+def slashed_time(text: str, layout: str) -> str:
+    """The time in a date with slashes, with or without a 12-hour clock, or NULL."""
+    day = r"\d\d?/\d\d?/\d{4}"
+    with_clock = _time(f"upper({text})", day + r" \d\d?:\d\d?:\d\d? [AP]M", f"{layout} %I:%M:%S %p")
+    return f"coalesce({with_clock}, {_time(text, day, layout)})"
+
+
+def iso_time(text: str) -> str:
+    """The time in an ISO date, with or without a 24-hour clock, or NULL."""
+    with_clock = log_time(f"replace({text}, 'T', ' ')")
+    alone = _time(text, r"\d{4}-\d\d-\d\d", "%Y-%m-%d")
+    return f"coalesce({with_clock}, {alone})"
+
+
 def log_time(text: str) -> str:
     """The time in a log entry, or NULL."""
     return _time(text, r"\d{4}-\d\d-\d\d \d\d:\d\d:\d\d", "%Y-%m-%d %H:%M:%S")
