@@ -54,6 +54,16 @@ def union_history(history: DataFrame, records: DataFrame) -> DataFrame:
     return alike[0].unionByName(alike[1], allowMissingColumns=True)
 
 
+def with_origin(log: DataFrame, origin: str, id_column: str) -> DataFrame:
+    """A typed log under a ``key`` of origin and source_id, in a form that stacks with any other log.
+
+    Coordinates become text, so that those of an unvalidated log survive.
+    """
+    key = F.struct(F.lit(origin).alias("origin"), F.col(id_column).alias("source_id"))
+    typed = typed_history(log).withColumns({name: F.col(name).cast("string") for name in CELL})
+    return typed.select(key.alias("key"), *RECORD_COLUMNS)
+
+
 def newest_first(id_column: str = "log_id") -> list[Column]:
     """The order in which a typed history is shown."""
     return [F.desc_nulls_last("predicted_at"), F.col(id_column)]

@@ -16,11 +16,14 @@ from cellweek.operators import predictions
 from cellweek.operators.requests import RECORD_COLUMNS
 from cellweek.operators.rules import refused, sound
 from cellweek.plans import derived
-from cellweek.plans.scoring import request_log
+from cellweek.plans.lineage import Lineage
+from cellweek.plans.scoring import request_log, score_form_requests
+from cellweek.plans.training import serving_model
 from cellweek.session import side_by_side
 from cellweek.sources.csv_files import read_csv, with_file_positions
 from cellweek.sources.inputs import read_table
 from cellweek.sources.workspace import Workspace, by_id_run
+from cellweek.spec import OUTPUTS
 
 
 def _history(spark: SparkSession, data_dir: str, served_in: str | None, earlier: bool) -> DataFrame:
@@ -69,23 +72,31 @@ def append_prediction_log(
     return log
 
 
-def history_dashboard(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, served_in: str | None = None, earlier: bool = True
-) -> DataFrame:
-    """Refresh the dashboard's histogram, trend and map, and return its headline figures."""
-    history = _history(spark, data_dir, served_in, earlier)
-    workspace = Workspace(spark, out_dir)
+def _refresh_dashboard(workspace: Workspace, folder: str, history: DataFrame, id_column: str = "log_id") -> DataFrame:
+    """Replace the four panels' tables, and return the headline figures as saved."""
     panels = {
         "headline": predictions.history_kpis,
         "histogram": predictions.probability_histogram,
         "trend": predictions.predictions_per_day,
-        "map": predictions.prediction_map_points,
+        "map": partial(predictions.prediction_map_points, id_column=id_column),
     }
 
     def refresh(name: str) -> DataFrame:
-        return workspace.table(f"dashboard/{name}").replace(panels[name](history))
+        return workspace.table(f"{folder}/{name}").replace(panels[name](history))
+
+    return side_by_side(workspace.spark, [partial(refresh, name) for name in panels])[0]
 
-    return side_by_side(spark, [partial(refresh, name) for name in panels])[0]
+
+def _export_in_order(workspace: Workspace, name: str, ordered: DataFrame) -> DataFrame:
+    """Replace a CSV export, and return its records as read back, each with its ``position``."""
+    return with_file_positions(read_csv(workspace.spark, workspace.export_csv(name, ordered), ordered.schema))
+
+
+def history_dashboard(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, served_in: str | None = None, earlier: bool = True
+) -> DataFrame:
+    """Refresh the dashboard's histogram, trend and map, and return its headline figures."""
+    return _refresh_dashboard(Workspace(spark, out_dir), "dashboard", _history(spark, data_dir, served_in, earlier))
 
 
 def filter_history(
@@ -107,10 +118,8 @@ def export_history_csv(
 ) -> DataFrame:
     """Export the whole history as CSV, newest first, and return the files' content as read back."""
     records = predictions.typed_history(_history(spark, data_dir, served_in, earlier)).select("log_id", *RECORD_COLUMNS)
-    folder = Workspace(spark, out_dir).export_csv(
-        "prediction_history", records.orderBy(*predictions.newest_first())
-    )
-    exported = with_file_positions(read_csv(spark, folder, records.schema))
+    ordered = records.orderBy(*predictions.newest_first())
+    exported = _export_in_order(Workspace(spark, out_dir), "prediction_history", ordered)
     return exported.select("log_id", "position", *RECORD_COLUMNS)
 
 
@@ -155,3 +164,46 @@ def prediction_outcomes(
     """Check past answers against the labels that their cells later got, as weekly counts and Brier score."""
     cell_weeks = derived.labelled_cell_weeks(spark, data_dir)
     return predictions.prediction_outcomes(_history(spark, data_dir, served_in, earlier), cell_weeks)
+
+
+def serve_and_review_predictions(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    model_dir: str | None = None,
+    earlier: bool = True,
+    label: str | None = "HOTSPOT",
+    area: str | None = "Quillmarket",
+    probability: tuple[float, float] = (0.5, 0.9),
+    dates: tuple[str, str] | None = ("2024-03-01", "2024-10-31"),
+) -> DataFrame:
+    """Answer the form's new requests, then refresh a dashboard, a search and an export of all that is logged.
+
+    Returns the export as read back, with whether the search found each record and the headline figures.
+    A record's ``origin`` is 'request' or 'history'; ``earlier=False`` leaves out the latter.
+    """
+    workspace = Workspace(spark, out_dir)
+    model = serving_model(Lineage(workspace, data_dir), model_dir)
+    score_form_requests(spark, data_dir, workspace.path, model.folder.path)
+    records = predictions.with_origin(request_log(workspace).read(), "request", "request_id")
+    if earlier:
+        history = read_table(spark, data_dir, "prediction_history")
+        records = records.unionByName(predictions.with_origin(history, "history", "log_id"))
+
+    key = ["origin", "source_id"]
+    headline = _refresh_dashboard(workspace, "review", records, "key")
+    matches = predictions.filter_history(records, label, area, probability, dates, "key")
+    found = workspace.table("review/search").replace(matches.select("key.*", "position", *RECORD_COLUMNS))
+    ordered = records.orderBy(*predictions.newest_first("key")).select("key.*", *RECORD_COLUMNS)
+    exported = _export_in_order(workspace, "reviewed_predictions", ordered)
+    figures = ["total_predictions", "hotspot_predictions", "average_probability"]
+    return exported.join(found.select(*key, F.lit(True).alias("found")), key, "left").select(
+        *key,
+        "position",
+        "predicted_at",
+        "area_name",
+        "rolling_4",
+        *OUTPUTS,
+        F.isnotnull("found").alias("found"),
+        *(headline.select(name).scalar().alias(name) for name in figures),
+    )

@@ -214,3 +214,40 @@ def test_each_split_is_credited_to_its_own_input():
     values = np.array([[0.0, 7], [1.0, 7], [1.0, -1]])
     credits = path_contributions(values, {name: np.array(column) for name, column in nodes.items()})
     np.testing.assert_allclose(credits, [[-0.3, 0], [0.2, 0.3], [0.2, -0.1]])
+
+
+def test_served_and_earlier_predictions_are_reviewed_together(spark, tmp_path, out_dir, model_dir):
+    # Made-up logs whose ids overlap, with one time shared between them and some damaged values.
+    awkward = 'a "b",\\\nc'
+    history = [
+        record(-2, predicted_at="2024-03-01 09:30:00", area_name="Quillmarket"),
+        record(1, predicted_at="never", area_name=awkward, lat_grid="north", probability="7x"),
+        record(2, area_name="", prediction=0),
+    ]
+    sent = [request(1), request(1), request(-3), request(5, hour="25")]
+    data = write_tables(tmp_path / "data", form_requests=sent, prediction_history=history)
+
+    def review(**options):
+        result = history_jobs.serve_and_review_predictions(spark, data, out_dir, model_dir, **options)
+        return sorted(result.collect(), key=lambda row: row.position)
+
+    rows = review()
+    keys = [("history", 2), ("history", -2), ("request", -3), ("request", 1), ("history", 1)]
+    assert [row[:3] for row in rows] == [(*key, position) for position, key in enumerate(keys, 1)]
+    assert [row.found for row in rows if row.origin == "history"] == [False, True, False]
+    assert (rows[0].area_name, rows[-1].area_name, rows[-1].probability) == (None, awkward, None)
+    headline = 5, sum(row.prediction == 1 for row in rows), mean(row.probability for row in rows[:-1])
+    assert_same_rows([row[-3:] for row in rows], [headline] * 5)
+
+    workspace = Workspace(spark, out_dir)
+    panels = {name: workspace.table(f"review/{name}").read().collect() for name in ("histogram", "trend", "map")}
+    assert sum(row.row_count for row in panels["histogram"]) == sum(row.predictions for row in panels["trend"]) == 4
+    assert {tuple(row.key) for row in panels["map"]} == set(keys[:-1])
+    folder = workspace.export("reviewed_predictions").latest().path
+    exported = spark.read.csv(folder, header=True, escape='"', multiLine=True)
+    assert exported.columns == ["origin", "source_id", *requests.RECORD_COLUMNS]
+    assert exported.where("lat_grid = 'north'").count() == 1
+
+    assert_same_rows(review(), rows)
+    alone = review(earlier=False, label=None, area=None, probability=(0, 1))
+    assert [(*row[:2], row.found) for row in alone] == [("request", -3, True), ("request", 1, True)]
