@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from cellweek.models.classifiers import LEARNERS, HotspotModel, TrainingSet
 from cellweek.models.encoder import MAX_INDICATORS, FeatureEncoder
+from cellweek.models.versions import ForestVersions
 from cellweek.operators import evaluation
 from cellweek.operators.checks import check_feature_table
 from cellweek.operators.evaluation import METRICS, OUTCOMES
@@ -64,13 +65,16 @@ def _training_set(lineage: Lineage) -> TrainingSet:
 
 
 def serving_model(lineage: Lineage, model_dir: str | None = None) -> Output:
-    """Where the model that answers is: in ``model_dir``, or else the workspace's forest.
+    """Where the model that answers is: in ``model_dir``, else the version that reviews chose, else the trained forest.
 
     Serving never trains, so loading from there fails if nothing was saved. Only a call that names no
     folder at all has nowhere to load from, and gets a forest made for the occasion.
     """
     if model_dir is not None:
         return Output(lineage.spark, model_dir)
+    versions = ForestVersions(lineage.workspace)
+    if versions.reviews.exists():
+        return versions.model(versions.serving())
     output = lineage.output(FOREST)
     if lineage.workspace.is_scratch:
         LEARNERS["random_forest"](_training_set(lineage)).save(output)
