@@ -19,6 +19,7 @@ from cellweek.plans import (
     maintenance,
     predictions,
     profiling,
+    promotion,
     scoring,
     spatial,
     stages,
@@ -40,6 +41,7 @@ JOB_MODULES = [
     features,
     training,
     experiments,
+    promotion,
     evaluation,
     importances,
     scoring,

@@ -42,6 +42,7 @@ EXACT_JOBS = {
     ingest.clean_incidents: ingest_sql.CLEAN_INCIDENTS,
     ingest.stage_table: ingest_sql.CLEAN_INCIDENTS,
     ingest.cleaning_report: ingest_sql.CLEANING_REPORT,
+    ingest.profile_report_files: ingest_sql.FILE_PROFILES,
     profiling.inspect_raw_reports: profiling_sql.COLUMN_PROFILE,
     profiling.table_overview: profiling_sql.TABLE_OVERVIEW,
     profiling.null_counts: profiling_sql.CLEAN_NULL_COUNTS,
@@ -58,10 +59,13 @@ EXACT_JOBS = {
     hotspots.class_balance: hotspots_sql.CLASS_BALANCE,
     hotspots.hotspot_sensitivity: hotspots_sql.HOTSPOT_SENSITIVITY,
     hotspots.repeat_report_impact: hotspots_sql.REPEAT_REPORT_IMPACT,
+    hotspots.recover_report_dates: hotspots_sql.RECOVERED_DATES,
     spatial.neighbour_history: spatial_sql.NEIGHBOUR_HISTORY,
     spatial.hotspot_streaks: spatial_sql.HOTSPOT_STREAKS,
     spatial.hotspot_regions: spatial_sql.HOTSPOT_REGIONS,
     spatial.hotspot_episodes: spatial_sql.HOTSPOT_EPISODES,
+    spatial.incident_density_map: spatial_sql.DENSITY_MAP,
+    spatial.hotspot_significance: spatial_sql.HOT_WEEK_CLUSTERS,
     trends.hotspot_transitions: trends_sql.HOTSPOT_TRANSITIONS,
     trends.cell_week_surges: trends_sql.CELL_WEEK_SURGES,
     trends.patrol_hit_rates: trends_sql.PATROL_HIT_RATES,
