@@ -20,7 +20,7 @@ from cellweek.operators import features
 from cellweek.operators.ordering import number_rows
 from cellweek.plans import derived
 from cellweek.plans.lineage import ENCODER, Lineage
-from cellweek.plans.training import BASELINE, auc_order, judge, saved_features, serving_model
+from cellweek.plans.training import BASELINE, auc_order, judge, saved_features, trained_model
 from cellweek.session import side_by_side
 from cellweek.sources.inputs import small_table
 from cellweek.sources.scratch import materialize
@@ -143,6 +143,6 @@ def permutation_importance(
 ) -> DataFrame:
     """Scramble each input in turn and record the test ROC AUC lost: what the forest truly needs."""
     lineage = Lineage(Workspace(spark, out_dir), data_dir)
-    model = HotspotModel.load(serving_model(lineage, model_dir))
+    model = HotspotModel.load(trained_model(lineage, model_dir))
     test = saved_features(lineage).where("split = 'test'")
     return explain.permutation_importance(model, test)

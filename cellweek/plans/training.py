@@ -64,17 +64,14 @@ def _training_set(lineage: Lineage) -> TrainingSet:
     return TrainingSet.prepare(saved_features(lineage).where("split = 'train'"), saved_encoder(lineage))
 
 
-def serving_model(lineage: Lineage, model_dir: str | None = None) -> Output:
-    """Where the model that answers is: in ``model_dir``, else the version that reviews chose, else the trained forest.
+def trained_model(lineage: Lineage, model_dir: str | None = None) -> Output:
+    """Where the model is: in ``model_dir``, or else the workspace's forest, which has seen no test row.
 
-    Serving never trains, so loading from there fails if nothing was saved. Only a call that names no
-    folder at all has nowhere to load from, and gets a forest made for the occasion.
+    Loading from there fails if nothing was saved. Only a call that names no folder at all has nowhere to
+    load from, and gets a forest made for the occasion.
     """
     if model_dir is not None:
         return Output(lineage.spark, model_dir)
-    versions = ForestVersions(lineage.workspace)
-    if versions.reviews.exists():
-        return versions.model(versions.serving())
     output = lineage.output(FOREST)
     if lineage.workspace.is_scratch:
         LEARNERS["random_forest"](_training_set(lineage)).save(output)
@@ -83,6 +80,14 @@ def serving_model(lineage: Lineage, model_dir: str | None = None) -> Output:
     return output
 
 
+def serving_model(lineage: Lineage, model_dir: str | None = None) -> Output:
+    """Where the model that answers is: as in ``trained_model``, unless the workspace's reviews chose one."""
+    versions = ForestVersions(lineage.workspace)
+    if model_dir is None and versions.reviews.exists():
+        return versions.model(versions.serving())
+    return trained_model(lineage, model_dir)
+
+
 def judge(rows: DataFrame, scored: Mapping[str, DataFrame]) -> dict[str, dict]:
     """Counts and metrics of each named scoring of ``rows``, and of ranking them by ``BASELINE``."""
     baseline = rows.withColumns({"prediction": F.lit(0), "probability": F.col(BASELINE)})

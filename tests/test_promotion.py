@@ -11,7 +11,7 @@ from cellweek.models.classifiers import LEARNERS, HotspotModel, fit_random_fores
 from cellweek.models.versions import ForestVersions
 from cellweek.plans import promotion
 from cellweek.plans.lineage import Lineage
-from cellweek.plans.training import judge, saved_features, serving_model
+from cellweek.plans.training import judge, saved_features, serving_model, trained_model
 from cellweek.sources.workspace import Document, Workspace
 
 STUMP = partial(fit_random_forest, trees=1, max_depth=0)
@@ -52,6 +52,7 @@ def test_only_a_better_forest_is_promoted_and_only_by_a_finished_review(spark, s
     assert judge(judged, {"served": served.score(judged)})["served"]["roc_auc"] == first.challenger_auc
     assert first.incumbent_auc == 0.5 and versions.metrics(2).read()["roc_auc"] == first.challenger_auc
     assert HotspotModel.load(versions.model(3)).encoder.to_dict() != served.encoder.to_dict()
+    assert trained_model(lineage).folder.path == workspace.model("random_forest").folder.path
 
     with pytest.raises(ValidationError, match="cannot follow"):
         review(None, "2024-10-07")
