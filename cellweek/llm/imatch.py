@@ -21,6 +21,9 @@ IDF_BAND = (3.0, 7.0)
 # also large edits, so the number of equal hashes grades how alike two texts are.
 SUBSET_SHARES = tuple(0.75**step for step in range(1, 24))
 
+# A text with this share of its terms too common for the band is taken for one of very many near copies.
+SWAMPED_SHARE = 0.9
+
 MIN_TERMS = 5
 BROADCAST_TERMS = 2_000_000
 
@@ -31,16 +34,47 @@ def _distinct_terms() -> Column:
     return F.array_distinct(F.transform(terms, lambda term: F.xxhash64(term)))
 
 
+def _mark_listed(terms: DataFrame, lexicon: DataFrame, broadcast_terms: int) -> DataFrame:
+    """Add ``listed`` to rows of ``text_hash`` and ``term``: the term if the lexicon has it, else null."""
+    listed = lexicon.select("term", F.col("term").alias("listed"))
+    if lexicon.count() <= broadcast_terms:
+        return terms.join(F.broadcast(listed), "term", "left")
+    # Terms too common for the lexicon are the hottest keys of all, so they are counted afresh.
+    return lookup_join(terms, listed, ["term"], spread_by="text_hash")
+
+
+def _term_counts(texts: DataFrame, name: str) -> DataFrame:
+    return texts.select(F.explode("terms").alias("term")).groupBy("term").agg(F.count("*").alias(name))
+
+
+def _swamped_texts(texts: DataFrame, common: DataFrame) -> DataFrame:
+    """The ``text_hash`` of each text that has hardly any terms but the common ones."""
+    terms = texts.select("text_hash", "n_terms", F.explode("terms").alias("term"))
+    marked = _mark_listed(terms, common, BROADCAST_TERMS)
+    tallies = marked.groupBy("text_hash", "n_terms").agg(F.count("listed").alias("n_common"))
+    return materialize(tallies.where(F.col("n_common") >= SWAMPED_SHARE * F.col("n_terms")).select("text_hash"))
+
+
 def build_lexicon(docs: DataFrame, idf_band: tuple[float, float] = IDF_BAND) -> DataFrame:
-    """The hashed terms whose ln(rows / rows with the term) lies in the band, ends included.
+    """The hashed terms whose ln(texts / texts with the term) lies in the band, ends included.
+
+    Returns ``term`` and ``count``. Rows with the same set of terms count as one text, and a term of a
+    single text is left out. The band's upper end bounds the lexicon at e^end times the mean distinct terms
+    of a text, however large the corpus.
 
-    Returns ``term`` and ``count``, counted over every row, empty and repeated ones too. A term of a
-    single row cannot make two texts alike and is left out. The band's upper end bounds the lexicon at
-    e^end times the mean distinct terms of a text, however large the corpus.
+    A large group of near copies makes all its own terms common. So a term is left out as too common only
+    if it still is when the texts that consist almost wholly of common terms count as one.
     """
-    counts = docs.select(F.explode(_distinct_terms()).alias("term")).groupBy("term").count()
-    idf = F.log(docs.count() / F.col("count"))
-    return materialize(counts.where((F.col("count") > 1) & idf.between(*idf_band)))
+    distinct = docs.select(F.sort_array(_distinct_terms()).alias("terms")).distinct()
+    texts = materialize(distinct.withColumns({"text_hash": F.xxhash64("terms"), "n_terms": F.size("terms")}))
+    (lowest, highest), n_texts = idf_band, texts.count()
+    idf = F.log(n_texts / F.col("count"))
+    counts = materialize(_term_counts(texts, "count").where((F.col("count") > 1) & (idf <= highest)))
+
+    swamped = _swamped_texts(texts, counts.where(idf < lowest))
+    recounted = counts.join(_term_counts(texts.join(swamped, "text_hash", "left_semi"), "swamped"), "term", "left")
+    idf_as_one = F.log((n_texts - swamped.count() + 1) / (F.col("count") - F.zeroifnull("swamped") + 1))
+    return materialize(recounted.where(F.greatest(idf, idf_as_one) >= lowest).select("term", "count"))
 
 
 def _subset_hashes(terms: Column, shares: Sequence[float]) -> Column:
@@ -69,10 +103,10 @@ def imatch_signatures(
     lexicon of up to ``broadcast_terms`` terms is broadcast, and a larger one joined with hot terms salted.
     With a broadcast, rows that are already partitioned by one of the keys are not shuffled.
 
-    A text with fewer than ``min_terms`` lexicon terms has only the first signature, taken from all its
-    terms, so short texts do not all collide; null and empty texts share one. Texts of any length are read
-    whole. Rows that agree in text and keys, null included, give one row. Other columns are ignored, and no
-    rows give no rows.
+    A text with fewer than ``min_terms`` lexicon terms takes every signature from all its terms instead, so
+    such texts neither all collide nor lose their near copies; null and empty texts share one signature. Texts
+    of any length are read whole. Rows that agree in text and keys, null included, give one row. Other columns
+    are ignored, and no rows give no rows.
     """
     working = {f"key_{place}": name for place, name in enumerate(keys)}
     texts = docs.select(
@@ -81,35 +115,25 @@ def imatch_signatures(
         F.struct(*carry).alias("carried"),
         _distinct_terms().alias("terms"),
     )
-    once = F.struct("carried", F.xxhash64(F.sort_array("terms")).alias("all_terms"))
-    terms = texts.withColumn("once", once).select(
-        *working, "text_hash", "once", F.posexplode_outer("terms").alias("place", "term")
-    )
-    listed = lexicon.select("term", F.col("term").alias("listed"))
-    if lexicon.count() <= broadcast_terms:
-        marked = terms.join(F.broadcast(listed), "term", "left")
-    else:
-        # Terms too common for the lexicon are the hottest keys of all, so they are counted afresh.
-        marked = lookup_join(terms, listed, ["term"], spread_by="text_hash")
-
     # What belongs to the whole text travels with its first term only.
-    leads = F.zeroifnull("place") == 0
-    wanted = marked.where(leads | F.isnotnull("listed")).withColumn("once", F.when(leads, F.col("once")))
+    zipped = F.arrays_zip("terms", F.array("carried"), F.array("terms"))
+    terms = texts.select(*working, "text_hash", F.inline_outer(zipped).alias("term", "carried", "all_terms"))
+    wanted = _mark_listed(terms, lexicon, broadcast_terms).where(F.isnotnull("carried") | F.isnotnull("listed"))
     # A set stays as small as one text, however many rows repeat it.
     gathered = wanted.groupBy(*working, "text_hash").agg(
-        F.collect_set("listed").alias("listed"), F.first("once", ignorenulls=True).alias("once")
+        F.collect_set("listed").alias("listed"),
+        F.collect_set("all_terms")[0].alias("all_terms"),
+        F.first("carried", ignorenulls=True).alias("carried"),
     )
 
     def sign(held: Column) -> Column:
-        too_few = F.array_prepend(F.array_repeat(F.lit(None).cast("long"), len(shares)), F.col("once.all_terms"))
-        return F.when(F.size(held) < min_terms, too_few).otherwise(
-            F.array_prepend(_subset_hashes(held, shares), F.xxhash64(held))
-        )
+        return F.array_prepend(_subset_hashes(held, shares), F.xxhash64(held))
 
+    telling = F.when(F.size("listed") < min_terms, F.col("all_terms")).otherwise(F.col("listed"))
     return gathered.select(
         *(F.col(alias).alias(name) for alias, name in working.items()),
-        "once.carried.*",
-        let(F.sort_array("listed"), sign).alias("signatures"),
+        "carried.*",
+        let(F.sort_array(telling), sign).alias("signatures"),
     )
 
 

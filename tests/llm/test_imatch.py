@@ -28,15 +28,21 @@ def terms_of(text):
     return {chained_hash(term.encode()) for term in regex.findall(r"[\p{L}\p{N}]+", (text or "").lower())}
 
 
+def plain_lexicon(rows, band):
+    texts = {frozenset(terms_of(text)) for _, text, _ in rows}
+    counts = Counter(term for terms in texts for term in terms)
+    common = {term for term, count in counts.items() if log(len(texts) / count) < band[0]}
+    others = [terms for terms in texts if not terms or len(terms & common) < imatch.SWAMPED_SHARE * len(terms)]
+    recounts = Counter(term for terms in others for term in terms)
+    filler = {term for term in common if log((len(others) + 1) / (recounts[term] + 1)) < band[0]}
+    return {term for term, count in counts.items() if count > 1 and log(len(texts) / count) <= band[1]} - filler
+
+
 def plain_signatures(rows, band):
-    counts = Counter(term for _, text, _ in rows for term in terms_of(text))
-    lexicon = {term for term, count in counts.items() if count > 1 and band[0] <= log(len(rows) / count) <= band[1]}
+    lexicon = plain_lexicon(rows, band)
     for doc_id, text in {row[:2] for row in rows}:
-        held = [pack("<q", term) for term in sorted(terms_of(text) & lexicon)]
-        if len(held) < imatch.MIN_TERMS:
-            every_term = [pack("<q", term) for term in sorted(terms_of(text))]
-            yield doc_id, [chained_hash(*every_term)] + [None] * len(imatch.SUBSET_SHARES)
-            continue
+        listed = terms_of(text) & lexicon
+        held = [pack("<q", term) for term in sorted(listed if len(listed) >= imatch.MIN_TERMS else terms_of(text))]
         signatures = [chained_hash(*held)]
         for number, share in enumerate(imatch.SUBSET_SHARES):
             subset = pack("<i", number)
@@ -68,6 +74,45 @@ def test_likeness_falls_as_more_of_a_text_changes(spark, medium_data):
     assert same == reordered == 1 and touched > 0.5 > rewritten > 0.1 and unrelated < 0.02
 
 
+def likeness_to_first(spark, texts, lexicon):
+    signed = imatch.imatch_signatures(documents(spark, list(enumerate(texts))), lexicon)
+    first = F.lit(signed.where("doc_id = 0").first().signatures).cast("array<long>")
+    scores = signed.where("doc_id > 0").select("doc_id", imatch.likeness(first, F.col("signatures")))
+    return [score for _, score in sorted(scores.collect())]
+
+
+@pytest.mark.parametrize("changed_words", [0, 1, 12])
+def test_a_group_with_a_third_of_the_rows_keeps_its_near_copies(spark, medium_data, changed_words):
+    texts = [text for _, text, _ in stored_documents(medium_data)]
+    words, *others = (text.split() for text in texts if 200 < len(terms_of(text)) < 400)
+    random, vocabulary = Random(0), sorted({word for other in others for word in other if word.isalpha()})
+    group = [" ".join(words[changed_words:] + random.sample(vocabulary, changed_words)) for _ in texts[::2]]
+    third = len(words) // 3
+    rewritten = [" ".join(words[:-third] + other[:third]) for other in others[:20]]
+    probes = [" ".join(words), *group[:20], *rewritten, *map(" ".join, others[:20])]
+
+    def scores_within(corpus):
+        scores = likeness_to_first(spark, probes, imatch.build_lexicon(documents(spark, list(enumerate(corpus)))))
+        return scores[:20], scores[20:40], scores[40:]
+
+    (near, edited, unrelated), (near_alone, edited_alone, _) = scores_within(texts + group), scores_within(texts)
+    assert min(near) > max(unrelated) and mean(unrelated) < 0.02
+    assert mean(near) > 0.9 * mean(near_alone) and mean(edited) > 0.9 * mean(edited_alone) > 0
+
+
+def test_repeated_rows_leave_the_lexicon_as_it_is(spark, small_data):
+    rows = stored_documents(small_data)
+    plain, repeated = (imatch.build_lexicon(documents(spark, rows + rows[:2] * times)) for times in (0, 50))
+    assert_same_rows(repeated.collect(), plain.collect())
+
+
+def test_texts_outside_the_lexicon_keep_their_near_copies(spark, empty):
+    words = [f"word{number}" for number in range(200)]
+    texts = [" ".join(part) for part in (words[:100], words[1:101], words[100:])]
+    near, unrelated = likeness_to_first(spark, texts, imatch.build_lexicon(empty))
+    assert near > 0.5 and unrelated == 0
+
+
 def test_likeness_and_text_skip_absent_signatures(spark):
     table = small_table(spark, [([255, -1, None, None], [255, 2, 3, None])], "a array<long>, b array<long>")
     row = table.select(imatch.likeness(F.col("a"), F.col("b")), imatch.fingerprint_text(F.col("a"))).first()
