@@ -23,7 +23,8 @@ UNKNOWN = -1
 
 
 def _odds(scores: np.ndarray) -> np.ndarray:
-    return np.exp(scores - scores.max(axis=0))
+    shifted = scores - scores.max(axis=0)
+    return np.exp(shifted, out=shifted)
 
 
 def _sum_by(index: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
@@ -44,11 +45,14 @@ def propagate(
     beliefs = scores
 
     def without_replies() -> list[np.ndarray]:
-        return [_odds(beliefs[:, way[0]] - messages[number ^ 1]) for number, way in enumerate(ways)]
+        return [_odds(beliefs.take(way[0], axis=1) - messages[number ^ 1]) for number, way in enumerate(ways)]
 
     for _ in range(sweeps):
         messages = [np.log(table @ told) for (_, _, table), told in zip(ways, without_replies())]
-        beliefs = scores + sum(_sum_by(way[1], sent, scores.shape[1]) for way, sent in zip(ways, messages))
+        beliefs = scores.copy()
+        for (_, receivers, _), sent in zip(ways, messages):
+            for belief, row in zip(beliefs, sent):
+                np.add.at(belief, receivers, row)
 
     ends = without_replies()
     pairs = [

@@ -1,8 +1,7 @@
 """Texts as a skip-chain graph: tokens with features, linked to their neighbours and their other mentions.
 
-A token is a run of letters and digits, with single joining marks inside. A plain lower-case word can
-only be ordinary text, unless ``:``, ``=`` or ``@`` introduces it. Such words are context for the features
-but no nodes, which makes the graph about a tenth of the text.
+A token is a run of letters and digits, with single joining marks inside. Every token is a node, as
+names, user names and passwords may be in lower case or in a script without case.
 """
 
 from collections.abc import Callable, Sequence
@@ -23,7 +22,8 @@ _SEPARATOR = "\nend of text\n"
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _LENGTH_CLASSES = [2, 3, 4, 5, 7, 12, 20]
 
-# Neighbours with one space between them, other neighbours, and mentions of the same token.
+# Neighbours with one space between them of which neither is a plain lower-case word, other neighbours, and
+# mentions of the same token.
 EDGE_KINDS = 3
 NO_FEATURE = 0
 
@@ -55,7 +55,9 @@ def _mixed(*parts: np.ndarray | int) -> np.ndarray:
 
 def _first_equal(ids: np.ndarray) -> np.ndarray:
     """For each id, where it first occurs."""
-    _, first, group = np.unique(ids, return_index=True, return_inverse=True)
+    distinct, group = np.unique(ids, return_inverse=True)
+    first = np.full(len(distinct), len(ids))
+    np.minimum.at(first, group, np.arange(len(ids)))
     return first[group]
 
 
@@ -98,18 +100,19 @@ def build_graph(texts: Sequence[str], alphabet: np.ndarray) -> TokenGraph:
     cuts = np.flatnonzero(inside[1:] != inside[:-1]) + 1
     starts, ends = cuts.reshape(-1, 2).T
     holds, gap_holds = np.bitwise_or.reduceat(kinds, cuts).reshape(-1, 2).T
-    at = np.flatnonzero(holds & (UPPER | DIGIT | _NAME_MARK) | np.roll(gap_holds, 1) & _INTRODUCER)
-    text_no = np.searchsorted(origins, starts[at], "right") - 1
-    own = ends[at] <= (origins + [len(text) for text in texts])[text_no]
-    at, text_no = at[own], text_no[own]
+    text_no = np.searchsorted(origins, starts, "right") - 1
+    at = np.flatnonzero((text_no >= 0) & (ends <= (origins + [len(text) for text in texts])[text_no]))
+    text_no = text_no[at]
 
     hash_outline = _range_hasher(np.where(spelt, kinds, lowered))
     hash_letters, letters_before = _range_hasher(lowered[spelt]), np.cumulative_sum(spelt, include_initial=True)
 
-    def spelling(token: np.ndarray) -> np.ndarray:
-        return hash_letters(letters_before[starts[token]], letters_before[ends[token]])
+    spelling = hash_letters(letters_before[starts], letters_before[ends])
+    gap_after = hash_outline(ends[:-1], starts[1:])
+    plain = holds & (UPPER | DIGIT | _NAME_MARK) == 0
 
-    word, previous, gap = spelling(at), spelling(at - 1), hash_outline(ends[at - 1], starts[at])
+    word, previous, gap = spelling[at], spelling[at - 1], gap_after[at - 1]
+    step = _mixed(plain[at - 1], gap, plain[at])
     length, has_digit = ends[at] - starts[at], holds[at] & DIGIT > 0
     templates = [
         (np.zeros_like(word),),
@@ -117,7 +120,10 @@ def build_graph(texts: Sequence[str], alphabet: np.ndarray) -> TokenGraph:
         (kinds[starts[at]], holds[at], np.digitize(length, _LENGTH_CLASSES) * has_digit),
         (hash_outline(starts[at], ends[at]) * has_digit,),
         (previous, gap),
-        (spelling(at - 2), previous),
+        (spelling[at - 2], previous),
+        # Without capitals, only the phrase before a first name tells that a surname may follow.
+        (spelling[at - 2], gap_after[at - 2], step),
+        (spelling[at - 3], spelling[at - 2], step),
         (gap,),
     ]
     features = np.stack([_mixed(number, *parts) for number, parts in enumerate(templates)])
@@ -135,5 +141,6 @@ def build_graph(texts: Sequence[str], alphabet: np.ndarray) -> TokenGraph:
     left = left[_is_first(_mixed(first[left], first[left + 1]))]
     chain = np.stack([left, left + 1])
     spaced = (starts[at[left] + 1] - ends[at[left]] == 1) & (lowered[ends[at[left]]] == ord(" "))
-    edges = (chain[:, spaced], chain[:, ~spaced], skips)
+    close = spaced & ~plain[at[left]] & ~plain[at[left] + 1]
+    edges = (chain[:, close], chain[:, ~close], skips)
     return TokenGraph(origins, text_no, starts[at], ends[at], features, edges)

@@ -27,15 +27,19 @@ _ALPHABETS = {
     "v": "aeiou",
     "h": "0123456789abcdef",
     "*": ascii_letters + digits,
+    "x": "ابتجدرزسعفقكلمنهوي",
 }
 _LAYOUTS = {
-    "name": ["Avcv Avccvc", "Avcvc Avcvcv", "Avcc Avcv-Avcvc", "Avcvc Avcv Avccv", "Avccvc", "Avcv"],
+    "name": [
+        "Avcv Avccvc", "Avcvc Avcvcv", "Avcc Avcv-Avcvc", "Avcvc Avcv Avccv", "Avccvc", "Avcv",
+        "cvcvc cvccvc", "xxxx xxxxx",
+    ],
     "number": [
         "###-###-####", "(###) ###-####", "###.###.####", "###-####", "#### ### ####", "###-##-####",
         "#########", "############", "################", "A########", "AA####################",
     ],
-    "handle": ["cvcv.cvccvc", "cvcvc_cvcv", "cvccv##", "cvcvc.##", "AvcvAvcc#", "cvcvc_####"],
-    "secret": ["h" * 32, "h" * 40, "*" * 11 + "#", "*" * 24, "cc_" + "*" * 20, "cvcvc####", "Avcvcv##"],
+    "handle": ["cvcv.cvccvc", "cvcvc_cvcv", "cvccv##", "cvcvc.##", "AvcvAvcc#", "cvcvc_####", "ccvccvc"],
+    "secret": ["h" * 32, "h" * 40, "*" * 11 + "#", "*" * 24, "cc_" + "*" * 20, "cvcvc####", "Avcvcv##", "cvccvcvcc"],
 }
 
 # How each kind of personal data is introduced in English, German, French and Spanish.
@@ -71,8 +75,8 @@ def _draw(layouts: list[str], random: Random) -> str:
 
 
 def _variant(value: str, random: Random) -> str:
-    """The value as a later mention may have it: the same, in capitals, or only its last word."""
-    return random.choice([value, value, value.upper(), value.split()[-1]])
+    """The value as a later mention may have it: the same, in capitals, in lower case, or only its last word."""
+    return random.choice([value, value, value.upper(), value.lower(), value.split()[-1]])
 
 
 def _mentions(random: Random) -> Iterator[tuple[str, str, str | None]]:

@@ -125,6 +125,33 @@ def test_one_telling_mention_gives_away_distant_ones(spark, model, unseen_texts)
     assert found == [("name", "Quillfeather"), ("name", "QUILLFEATHER"), ("name", "Odalys Quillfeather")]
 
 
+# Made-up names and passwords.
+@pytest.mark.parametrize(
+    ("text", "values"),
+    [
+        ("password: swordfish and then we use swordfish", ["swordfish", "swordfish"]),
+        ("the username jsmith is taken, so ask jsmith", ["jsmith", "jsmith"]),
+        ("thanks to @jsmith for it, so ask jsmith", ["jsmith", "jsmith"]),
+        ("Write to jsmith@example.com or ask jsmith", ["jsmith@example.com", "jsmith"]),
+        ("my name is john smith and they call me smith", ["john smith", "smith"]),
+        ("my name is דנה לוי and then לוי left", ["דנה לוי", "לוי"]),
+    ],
+)
+def test_values_without_capitals_are_found_at_every_mention(spark, model, text, values):
+    assert [value for _, value in quoted(spark, model, text)] == values
+
+
+def test_held_out_values_without_capitals_or_digits_are_found(spark, model, unseen_texts):
+    texts, truths = zip(*(plant(text, Random(number)) for number, text in enumerate(unseen_texts)))
+    covered = [
+        any(span.start <= start and end <= span.end for span in found)
+        for text, truth, found in zip(texts, truths, spans_in(spark, model, texts))
+        for _, start, end in truth
+        if all(char == " " or char.isalpha() and not char.isupper() for char in text[start:end])
+    ]
+    assert len(covered) > 50 and np.mean(covered) > 0.8
+
+
 def test_a_pattern_match_gives_away_similar_tokens(spark, model):
     text = "\U0001f600 ask oda_quill or try 555.0142 today.\nWrite to Oda.Quill@example.com or +1 (202) 555-0142 now."
     assert quoted(spark, model, text) == [
