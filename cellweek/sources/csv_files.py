@@ -1,6 +1,5 @@
 """CSV in and out, with each record's place in its file, which Spark's readers do not give."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -9,14 +8,12 @@ from pyspark.sql.types import StructType
 
 from cellweek.errors import ValidationError
 from cellweek.functions.text import null_if_missing
-from cellweek.operators.ordering import number_rows
+from cellweek.operators.ordering import carry_forward, number_rows, running_totals
 from cellweek.sources.scratch import materialize
 from cellweek.spec import REPORT_HEADERS
 
-log = logging.getLogger("cellweek")
-
-# A line of whole fields, and then a quoted one that does not end.
-_ENDS_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|[^",]*+),)*+"(?:[^"]++|"")*+\z'
+# A line of whole fields, and then a quoted one that does not end. Only a field's first character can open one.
+_ENDS_OPEN = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 # RFC 4180 quoting. Naming the line separator keeps carriage returns inside values as they are.
 _LOSSLESS = {
@@ -74,42 +71,60 @@ def with_file_positions(scanned: DataFrame) -> DataFrame:
     return numbered.drop("_split", "_seen", "_first", "_size", "_in_file", "_in_all")
 
 
-def _broken_records(lines: DataFrame) -> DataFrame | None:
+def _turning_lines(lines: DataFrame) -> DataFrame:
+    """The lines that begin outside a quoted value and end inside one, or the reverse.
+
+    Each line is read for both ways it may begin. It then keeps the state, swaps it, or settles it whatever it
+    was. So the state after a line is the last settled one, swapped as often as the lines since then say.
+    """
+    quoted = lines.where(F.col("value").contains('"')).select(
+        "file_path",
+        "position",
+        F.col("value").rlike(_ENDS_OPEN).alias("opens"),
+        F.concat(F.lit('"'), "value").rlike(_ENDS_OPEN).alias("stays_open"),
+    )
+    opens, stays_open = F.col("opens"), F.col("stays_open")
+    changing = materialize(quoted.where(opens | ~stays_open))
+    amounts = {"lines": F.lit(1), "swaps": (opens != stays_open).cast("int")}
+    counted = running_totals(changing, ["file_path"], ["position"], amounts)
+    swapped = F.col("running_swaps") % 2 == 1
+    settled = materialize(counted.withColumn("settled", F.when(opens == stays_open, opens != swapped)))
+    carried = carry_forward(settled, ["file_path"], ["position"], "settled")
+    ends_open = (F.coalesce("settled", F.lit(False)) != swapped).alias("ends_open")
+    states = materialize(carried.select("file_path", "position", "running_lines", ends_open))
+
+    begun = states.where("ends_open").selectExpr("file_path", "running_lines + 1 AS running_lines", "true AS begun")
+    both_ends = states.join(begun, ["file_path", "running_lines"], "left")
+    return materialize(both_ends.where(F.isnotnull("begun") != F.col("ends_open")).select("file_path", "position"))
+
+
+def _broken_records(lines: DataFrame) -> DataFrame:
     """For each line of a record that spans several, the ``start`` of that record.
 
-    Lines with an odd number of quotes open and close such records in turn. None if they do not,
-    because a quote stands inside an unquoted value or is never closed.
+    A quoted value that is never closed runs to the end of its file.
     """
-    quotes = F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))
-    odd = lines.where(quotes % 2 == 1).select("file_path", "position", F.col("value").rlike(_ENDS_OPEN).alias("opens"))
-    numbered = number_rows(materialize(odd), ["position"], "turn", ["file_path"])
-    records = materialize(
-        numbered.groupBy("file_path", F.ceil(F.col("turn") / 2).alias("pair")).agg(
-            F.min("position").alias("start"),
-            F.max("position").alias("end"),
-            F.min_by("opens", "position").alias("opens"),
-        )
+    numbered = number_rows(_turning_lines(lines), ["position"], "turn", ["file_path"])
+    records = numbered.groupBy("file_path", F.ceil(F.col("turn") / 2).alias("pair")).agg(
+        F.min("position").alias("start"), F.max("position").alias("end")
     )
-    if not records.where("start = end OR NOT opens").isEmpty():
-        return None
-    return materialize(records.select("start", F.explode(F.sequence("start", "end")).alias("position")))
+    file_ends = lines.groupBy("file_path").agg(F.max("position").alias("file_end"))
+    end = F.when(F.col("start") < F.col("end"), F.col("end")).otherwise(F.col("file_end"))
+    positions = F.explode(F.sequence("start", end)).alias("position")
+    return materialize(records.join(F.broadcast(file_ends), "file_path").select("start", positions))
 
 
 def _read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
     """The ``position`` and the text ``fields`` of every record below the headers."""
-    columns = ", ".join(f"field_{place} string" for place in range(width))
+    columns = ", ".join(f"field_{place} string" for place in range(width + 1))
     lines = materialize(with_file_positions(spark.read.text(path, lineSep="\n")))
     text = F.regexp_replace("value", r"\r\z", "")
-    fields = F.from_csv(text, columns, {"escape": '"'}).alias("fields")
+    # The parser doubles a stray quote at the very end of its input, so a spare empty field comes last.
+    padded = F.concat(text, F.when(F.col("value").rlike(_ENDS_OPEN), "").otherwise(","))
+    fields = F.from_csv(padded, columns, {"escape": '"'}).alias("fields")
     if lines.where("line_no = 1").select(fields).distinct().count() > 1:
         raise ValidationError(f"the files of {path} have different headers")
 
     broken = _broken_records(lines)
-    if broken is None:
-        log.warning("%s has stray quotes, so each of its files has to be read by a single task", path)
-        whole = spark.read.csv(path, columns, header=True, escape='"', multiLine=True)
-        return with_file_positions(whole).select("position", F.struct(*whole.columns).alias("fields"))
-
     body = lines.where("line_no > 1").select("position", "value")
     in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
     mended = body.join(broken, "position").groupBy("start").agg(F.array_join(in_order, "\n"))

@@ -80,6 +80,21 @@ def test_a_stray_quote_swallows_no_record(spark, tmp_path):
     assert sorted(read.collect()) == [(1, '5" PIPE'), (2, "CORNER SHOP"), (3, '7"')]
 
 
+def test_files_with_stray_quotes_are_split_and_read_as_if_whole(spark, tmp_path):
+    dice = random.Random(6)
+    # Made-up fields, some deliberately corrupted by stray quotes. The first file ends inside a quoted value.
+    fields = ["a", '5" b', 'c""', '"d,e"', '"f\ng"', '"h""\n""i\nj,"', '"k"l', '"m" n"', '"\n"', '",\n,"']
+    for name, line_end, last in ("a.csv", "\n", 'o,"p\nq'), ("b.csv", "\r\n", ""):
+        records = [REPORT_HEADERS, *(dice.choices(fields, k=len(REPORT_HEADERS)) for _ in range(300))]
+        (tmp_path / name).write_text("".join(",".join(record) + line_end for record in records) + last, newline="")
+    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.files.maxPartitionBytes": "5000"}), plans_run(spark) as plans:
+        read = sorted(read_incidents_csv(spark, str(tmp_path)).collect())
+    assert not any("Scan csv" in plan for plan in plans)
+    whole = spark.read.options(header=True, escape='"', multiLine=True)
+    expected = [row for path in sorted(tmp_path.iterdir()) for row in whole.csv(str(path)).collect()]
+    assert read == [(at, *row) for at, row in enumerate(expected, 1)] and len(read) == 601
+
+
 def test_an_export_with_iso_dates_is_profiled_and_labelled(spark, tmp_path, out_dir):
     dates = ["2024-03-10T02:30:00", "2024-03-04", "03/11/2024 12:00:00 AM", "2024-02-30"]
     write_export(tmp_path / "incident_reports.csv", [report(at, date_occ=text) for at, text in enumerate(dates)])
