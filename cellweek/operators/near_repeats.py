@@ -29,6 +29,9 @@ DAY_LIMITS = (7, 14, 28)
 # A box with more points is dealt into slices of about this size, which is all that a task holds at once.
 POINTS_PER_SLICE = 2000
 
+# A place's days travel together, in periods of this many times the last day limit.
+REACHES_PER_DIARY = 12
+
 
 def _band(same: Column, gap: Column, limits: Sequence[float]) -> Column:
     """0 where two points agree, else the number of the first limit that their gap keeps, else null."""
@@ -107,26 +110,66 @@ class _Time:
         return _band(F.expr("a.day = b.day"), F.expr("abs(a.day - b.day)"), self.limits)
 
 
-def _close_pairs(events: DataFrame, axes: Sequence[_Space | _Time], points_per_slice: int) -> Counter:
-    """The number of pairs for each tuple of bands, one band per axis. A band of None is out of reach."""
-    coordinates = [name for axis in axes for name in axis.coordinates]
-    box = [name for axis in axes for name in axis.box]
-    hosts = visitors = materialize(events.groupBy(*coordinates).agg(F.sum("weight").alias("weight")))
-    for axis in axes:
-        hosts, visitors = axis.at_home(hosts), axis.visiting(visitors)
-
+def _meet(
+    hosts: DataFrame, visitors: DataFrame, box: Sequence[str], coordinates: Sequence[str], points_per_slice: int
+) -> DataFrame:
+    """Each visitor ``a`` beside every host ``b`` of its box whose coordinates do not come before its own."""
     needed = hosts.groupBy(*box).agg(F.ceil(F.count("*") / points_per_slice).alias("slices"))
     crowded, slices = materialize(needed.where("slices > 1")), F.coalesce("slices", F.lit(1))
-    hosts = hosts.join(crowded, box, "left").withColumn("slice", F.pmod(F.xxhash64(*coordinates), slices))
-    visitors = visitors.join(crowded, box, "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
+    hosts = hosts.join(crowded, [*box], "left").withColumn("slice", F.pmod(F.xxhash64(*coordinates), slices))
+    visitors = visitors.join(crowded, [*box], "left").withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1)))
 
     in_order = "true"
     for name in reversed(coordinates):
         in_order = f"a.{name} < b.{name} OR a.{name} = b.{name} AND ({in_order})"
-    itself = " AND ".join(f"a.{name} = b.{name}" for name in coordinates)
+    return visitors.alias("a").join(hosts.alias("b").hint("merge"), [*box, "slice"]).where(in_order)
+
+
+def _close_pairs(events: DataFrame, axis: _Space | _Time, points_per_slice: int) -> Counter:
+    """The number of pairs in each band of one axis. A band of None is out of reach."""
+    points = materialize(events.groupBy(*axis.coordinates).agg(F.sum("weight").alias("weight")))
+    met = _meet(axis.at_home(points), axis.visiting(points), axis.box, axis.coordinates, points_per_slice)
+    itself = " AND ".join(f"a.{name} = b.{name}" for name in axis.coordinates)
     pairs = F.expr(f"if({itself}, a.weight * (a.weight - 1) DIV 2, a.weight * b.weight)")
-    met = visitors.alias("a").join(hosts.alias("b").hint("merge"), [*box, "slice"]).where(in_order)
-    sums = met.groupBy(*(axis.band() for axis in axes)).agg(F.sum(pairs))
+    return Counter(dict(met.groupBy(axis.band()).agg(F.sum(pairs)).collect()))
+
+
+def diaries(events: DataFrame, reach: int) -> DataFrame:
+    """Per place and long ``period``, the ``days`` within reach of that period, and their ``weights``.
+
+    The first ``own`` of them lie in the period itself.
+    """
+    length = REACHES_PER_DIARY * reach
+    first, last = (F.floor((F.col("day") + shift) / length) for shift in (-reach, reach))
+    copied = events.withColumn("period", F.explode(F.sequence(first, last)))
+    borrowed = F.floor(F.col("day") / length) != F.col("period")
+    # Lists do not shrink by being gathered early, so the rows move first.
+    gathered = copied.repartition("lat", "lon", "period").groupBy("lat", "lon", "period").agg(
+        F.sort_array(F.collect_list(F.struct(borrowed, "day", "weight"))).alias("entries"),
+        F.count_if(~borrowed).cast("int").alias("own"),
+    )
+    return gathered.selectExpr("lat", "lon", "period", "own", "entries.day AS days", "entries.weight AS weights")
+
+
+def _pairs_close_in_both(events: DataFrame, space: _Space, time: _Time, points_per_slice: int) -> Counter:
+    """The number of pairs for each band of distance and of days.
+
+    A place visits its neighbours once per period with all its days, rather than once for each day.
+    """
+    reach = time.limits[-1]
+    points = materialize(diaries(events, reach))
+    own = points.where("own > 0").withColumns({name: F.slice(name, 1, "own") for name in ("days", "weights")})
+    met = _meet(space.at_home(own), space.visiting(points), [*space.box, "period"], space.coordinates, points_per_slice)
+    lists = [F.col(f"{side}.{name}").alias(f"{side}_{name}") for side in "ab" for name in ("days", "weights")]
+    near = met.select(space.band().alias("band"), *lists).where("band IS NOT NULL")
+    days = (
+        near.select("*", F.posexplode("a_days").alias("a_at", "a_day"))
+        .select("*", F.posexplode("b_days").alias("b_at", "b_day"))
+        .where(f"b_day - a_day BETWEEN if(band = 0, 0, -{reach}) AND {reach}")
+        .selectExpr("band", "abs(b_day - a_day) AS gap", "a_weights[a_at] AS a_weight", "b_weights[b_at] AS b_weight")
+    )
+    pairs = F.expr("if(band = 0 AND gap = 0, a_weight * (a_weight - 1) DIV 2, a_weight * b_weight)")
+    sums = days.groupBy("band", _band(F.col("gap") == 0, F.col("gap"), time.limits)).agg(F.sum(pairs))
     return Counter({tuple(bands): count for *bands, count in sums.collect()})
 
 
@@ -151,12 +194,12 @@ def near_repeat_risk(
     spark, space, time = incidents.sparkSession, _Space(metres), _Time(days)
     day = F.unix_date(F.to_date("occurred_at")).alias("day")
     events = materialize(on_the_globe(incidents).groupBy("lat", "lon", day).agg(F.count("*").alias("weight")))
-    near, soon, both = side_by_side(
-        spark, [partial(_close_pairs, events, axes, points_per_slice) for axes in ([space], [time], [space, time])]
-    )
+    margins = [partial(_close_pairs, events, axis, points_per_slice) for axis in (space, time)]
+    joint = partial(_pairs_close_in_both, events, space, time, points_per_slice)
+    near, soon, both = side_by_side(spark, [*margins, joint])
     pairs = comb(events.agg(total("weight")).first()[0], 2)
-    by_distance = _with_remainder([near[(band,)] for band in range(len(metres) + 1)], pairs)
-    by_days = _with_remainder([soon[(band,)] for band in range(len(days) + 1)], pairs)
+    by_distance = _with_remainder([near[band] for band in range(len(metres) + 1)], pairs)
+    by_days = _with_remainder([soon[band] for band in range(len(days) + 1)], pairs)
     table = [
         _with_remainder([both[distance, band] for band in range(len(days) + 1)], whole)
         for distance, whole in enumerate(by_distance[:-1])

@@ -89,3 +89,14 @@ def test_three_hot_cells_in_a_row_of_twelve_are_a_cluster(spark):
     assert found[2023, 10.05] == (1, 3, 3, pytest.approx(sqrt(11)), "hot")
     assert found[2023, 10.0] == (0, 2, 0, pytest.approx(-sqrt(11 / 15)), "none")
     assert found[2024, 10.05] == (0, 3, 0, None, "none")
+
+
+def test_a_busy_place_visits_its_neighbours_once_per_period_not_per_day(spark):
+    events = spark.range(-100, 900).selectExpr("34D AS lat", "-118D AS lon", "int(id) AS day", "id + 101 AS weight")
+    diaries = near_repeats.diaries(events, 28).collect()
+    assert len(diaries) == 4
+    assert sorted(day for diary in diaries for day in diary.days[: diary.own]) == list(range(-100, 900))
+    for diary in diaries:
+        own = diary.days[: diary.own]
+        assert sorted(diary.days) == list(range(max(min(own) - 28, -100), min(max(own) + 29, 900)))
+        assert diary.weights == [day + 101 for day in diary.days]
