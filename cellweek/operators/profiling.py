@@ -6,15 +6,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import heaviest, total
-from cellweek.functions.text import is_missing, null_if_missing, quoted, to_number
+from cellweek.functions.text import MISSING_TOKENS, is_missing, null_if_missing, quoted, to_number
 from cellweek.operators.cleaning import parse_event_time
 from cellweek.operators.frames import evaluate_once, fan_out, overall, stack_tables, with_a_row_for_each
 from cellweek.operators.ordering import running_totals
 
+# The sieve for repeated rows is broadcast, so it has at most this many 64-bit words however large the table.
+SIEVE_WORDS = 2**19
+
 
 def missing_as_null(table: DataFrame) -> DataFrame:
     """Turn missing-value tokens and NaN into null in every column."""
-    texts = {name: null_if_missing(name) for name in text_columns(table)}
+    # Spelled as IN lists, the code for a dozen columns grows too long for the JVM to compile.
+    tokens = F.lit(list(MISSING_TOKENS))
+    texts = {name: F.col(quoted(name)) for name in text_columns(table)}
+    texts = {name: F.when(~F.array_contains(tokens, text), text) for name, text in texts.items()}
     floats = {
         name: F.nanvl(quoted(name), F.lit(None))
         for name, kind in table.dtypes
@@ -86,16 +92,33 @@ def column_profile(table: DataFrame) -> DataFrame:
     )
 
 
+def possible_copies(table: DataFrame, words: int = SIEVE_WORDS) -> DataFrame:
+    """All rows that have a copy, and few others. Only hashes are shuffled to find them.
+
+    Each hash that occurs twice sets one bit in a sieve of at most ``words`` integers, a power of two, and the rows
+    whose bit is set are kept. A fuller sieve lets more single rows through, but never loses a copy.
+    """
+    rows = table.select(F.struct(*map(quoted, table.columns)).alias("row")).withColumn("hash", F.xxhash64("row"))
+    place = {"word": F.expr(f"shiftright(hash, 6) & {words - 1}"), "bit": F.expr("shiftleft(1L, int(hash & 63))")}
+    repeated = rows.groupBy("hash").count().where("count > 1")
+    sieve = repeated.withColumns(place).groupBy("word").agg(F.bit_or("bit").alias("bits"))
+    return rows.withColumns(place).join(F.broadcast(sieve), "word").where("bits & bit != 0").select("row.*")
+
+
 def duplicate_row_count(table: DataFrame, ignore: Sequence[str] = ("row_id",)) -> DataFrame:
-    """One row on how many rows merely repeat another; missing values equal each other."""
-    content = missing_as_null(table.drop(*ignore))
-    groups = content.groupBy(F.struct(*map(quoted, content.columns)))
-    return groups.agg(F.count("*").alias("_copies")).agg(
-        total("_copies").alias("row_count"),
-        F.count("*").alias("distinct_rows"),
+    """One row on how many rows merely repeat another; missing values equal each other.
+
+    Rows that may have a copy are compared in full, so the counts are exact.
+    """
+    suspects = possible_copies(missing_as_null(table.drop(*ignore)))
+    groups = suspects.groupBy(F.struct(*map(quoted, suspects.columns))).agg(F.count("*").alias("_copies"))
+    repeats = groups.agg(
         total(F.col("_copies") - 1).alias("duplicate_rows"),
         F.count_if(F.col("_copies") > 1).alias("repeated_groups"),
     )
+    return repeats.withColumn("row_count", F.zeroifnull(overall(table, F.count("*")))).selectExpr(
+        "row_count", "row_count - duplicate_rows AS distinct_rows", "duplicate_rows", "repeated_groups"
+    )
 
 
 def _interpolated(fraction: float) -> Column:
