@@ -64,3 +64,79 @@ def path_contributions(values: np.ndarray, nodes: dict[str, np.ndarray]) -> np.n
             credits[rows, column] += nodes["rate"][child] - nodes["rate"][at]
             at = child
     return credits / len(nodes["roots"])
+
+
+# 65,536 equally likely outcomes of how often a bootstrap sample draws a row: Poisson with mean 1.
+_DRAWS = np.searchsorted(
+    np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)])), (np.arange(2**16) + 0.5) / 2**16
+).astype(np.uint8)
+
+
+def random_subsets(random: np.random.Generator, count: int, size: int, width: int) -> np.ndarray:
+    """``count`` rows of ``size`` different numbers below ``width``, every such set being equally likely."""
+    if size >= width:
+        return np.tile(np.arange(width), (count, 1))
+    subsets, unsettled = random.integers(width, size=(count, size)), np.arange(count)
+    while len(unsettled):
+        drawn = np.sort(subsets[unsettled])
+        repeated = drawn[:, 1:] == drawn[:, :-1]
+        drawn[:, 1:][repeated] = random.integers(width, size=repeated.sum())
+        subsets[unsettled] = drawn
+        unsettled = unsettled[repeated.any(axis=1)]
+    return subsets
+
+
+def code_counts(
+    blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]],
+    nodes: np.ndarray,
+    is_open: np.ndarray,
+    depth: int,
+    features: np.ndarray,
+    numeric: int,
+    tried: int,
+    bootstrap: bool,
+    seed: tuple[int, ...],
+) -> dict[str, np.ndarray]:
+    """Walk blocks of (codes, labels, lots) down a tree, and count the classes per open node and tried code.
+
+    Code -1 counts all rows of a node. A row's lot and the seed fix how often it is drawn, and the seed
+    which features a node tries, so all tasks agree on both.
+    """
+    opened, width, span = np.flatnonzero(is_open), features[-1] + 1, len(features) + 1
+    slots = np.where(is_open, np.cumsum(is_open) - 1, len(opened))
+    tries = np.zeros((len(opened) + 1, width + 1), bool)
+    subsets = random_subsets(np.random.default_rng([*seed, 1 + depth]), len(opened), tried, width)
+    np.put_along_axis(tries[:-1], subsets, True, axis=1)
+    tries_number = tries[:, :numeric].copy()
+    tries_any_number = tries_number.any(axis=1)
+    scrambler = np.random.default_rng([*seed, 0]).integers(2**64, dtype=np.uint64) | np.uint64(1)
+    left, column = nodes["left"].astype(np.intp), nodes["input"].astype(np.intp)
+    low, extent = nodes["low"].copy(), (nodes["high"] - nodes["low"] + 1).astype(np.uint32)
+
+    totals, found = np.zeros(2 * len(tries)), []
+    for codes, labels, lots in blocks:
+        draws = _DRAWS.take((lots * scrambler >> 48).view(np.int64)) if bootstrap else np.ones(len(lots), np.uint8)
+        rows = np.flatnonzero(draws > 0)
+        flat, starts, draws, labels = codes.ravel(), rows * codes.shape[1], draws.take(rows), labels.take(rows)
+        at = np.zeros(len(rows), np.intp)
+        for _ in range(depth):
+            above = flat.take(starts + column.take(at)) - low.take(at)
+            at = left.take(at) + (above.view(np.uint32) < extent.take(at))
+        slot = slots.take(at)
+        totals += np.bincount(2 * slot + labels, draws, len(totals))
+        some = np.flatnonzero(tries_any_number.take(slot))
+        which, inputs = np.divmod(np.flatnonzero(tries_number.take(slot.take(some), axis=0)), max(numeric, 1))
+        hits, by_code = [(some.take(which), inputs)], slot * (width + 1) + (width - len(features))
+        for place in range(numeric, codes.shape[1]):
+            hits.append((np.flatnonzero(tries.take(by_code + flat[place:].take(starts))), place))
+        for hit, place in hits:
+            keys = (slot.take(hit) * span + flat.take(starts.take(hit) + place) + 1) * 2 + labels.take(hit)
+            found.append(keys.repeat(draws.take(hit)))
+
+    keys, counts = np.unique(np.concatenate(found), return_counts=True)
+    opens = np.diff(keys >> 1, prepend=-1) > 0
+    classes = np.zeros((opens.sum(), 2), np.int64)
+    classes[np.cumsum(opens) - 1, keys & 1] = counts
+    slot, code = np.divmod(np.r_[np.arange(len(opened)) * span, keys[opens] >> 1], span)
+    cold, hot = np.r_[totals[:-2].astype(np.int64).reshape(-1, 2), classes].T
+    return {"node": opened[slot], "code": code - 1, "cold": cold, "hot": hot}

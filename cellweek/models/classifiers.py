@@ -1,8 +1,12 @@
 """Class-balanced classifiers that recognise hotspot cell-weeks, saved together with their encoder."""
 
 import json
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, field
+from functools import partial
 from math import ceil, sqrt
+from threading import Lock
+from typing import TypeVar
 
 from pyspark.ml import Model
 from pyspark.ml.classification import (
@@ -19,12 +23,15 @@ from pyspark.sql import functions as F
 
 from cellweek.errors import SingleClassError, UnreadableArtifactError, ValidationError
 from cellweek.models.encoder import FeatureEncoder
+from cellweek.models.trees import CodedRows, fit_trees
 from cellweek.operators.features import balanced_class_weights, class_sizes
 from cellweek.sources.inputs import small_table
 from cellweek.sources.scratch import checkpoint
 from cellweek.sources.workspace import Output
 from cellweek.spec import CELL, CELL_WEEK, SEED
 
+Form = TypeVar("Form")
+
 MODEL_TYPES = {
     "logistic_regression": LogisticRegressionModel,
     "decision_tree": DecisionTreeClassificationModel,
@@ -37,6 +44,13 @@ BYTES_PER_TASK = 128 * 1024 * 1024
 # Merging one task's statistics costs about as much as learning from this many rows.
 ROWS_PER_MERGE = 1000
 
+# MLlib grows the trees while its dense copy of the matrix takes no more than this.
+DENSE_BYTES = 256 * 1024 * 1024
+
+# A sparse matrix is shared by a multiple of this many tasks, which divides evenly over common numbers of cores.
+SPARSE_TASKS = 12
+BYTES_PER_ENTRY = 12
+
 
 def task_count(rows: int, width: int) -> int:
     """How many tasks share a matrix. It depends on the data alone, so every cluster fits the same model.
@@ -47,31 +61,69 @@ def task_count(rows: int, width: int) -> int:
     return ceil(max(1, sqrt(rows / ROWS_PER_MERGE), 4 * rows * (width + 2 * TREES) / BYTES_PER_TASK))
 
 
+def sparse_task_count(rows: int, inputs: int) -> int:
+    """How many tasks share a large matrix that stays sparse, where a row has only one entry per input.
+
+    A regression runs all of them again in each of its hundreds of iterations, so they are few and large.
+    """
+    return SPARSE_TASKS * ceil(BYTES_PER_ENTRY * rows * inputs / BYTES_PER_TASK / SPARSE_TASKS)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
-    """Encoded, weighted rows that any number of models can be fitted on."""
+    """Labelled rows that any number of models can be fitted on. Each form of them is stored on first use."""
 
     encoder: FeatureEncoder
-    matrix: DataFrame
-    rows: int
+    train: DataFrame
+    sizes: dict[int, int]
+    _forms: dict = field(default_factory=dict, repr=False)
+    _lock: Lock = field(default_factory=Lock, repr=False)
 
     @classmethod
     def prepare(cls, train: DataFrame, encoder: FeatureEncoder | None = None) -> "TrainingSet":
-        """Encode labelled cell-weeks, fitting an encoder to them only if none is given."""
+        """Take labelled cell-weeks, fitting an encoder to them only if none is given."""
         sizes = class_sizes(train)
         if sizes.keys() != {0, 1}:
             raise SingleClassError(f"training needs both classes, but the rows per label are {sizes}")
-        rows = sum(sizes.values())
-        encoder = encoder or FeatureEncoder.fit(train)
+        return cls(encoder or FeatureEncoder.fit(train), train, sizes)
+
+    @property
+    def rows(self) -> int:
+        return sum(self.sizes.values())
+
+    @property
+    def fits_densely(self) -> bool:
+        """Whether the matrix is small even with its zeros spelled out, as MLlib's trees hold it."""
+        return 4 * self.rows * len(self.encoder.layout) <= DENSE_BYTES
+
+    @property
+    def matrix(self) -> DataFrame:
+        """The encoded ``features``, ``label`` and ``weight`` of every row."""
+        return self._stored("matrix", self._encode)
+
+    @property
+    def coded(self) -> CodedRows:
+        """The rows as one code per input, for growing trees on a large matrix."""
+        return self._stored("coded", partial(CodedRows.prepare, self.train, self.encoder, self.sizes))
+
+    def _stored(self, form: str, build: Callable[[], Form]) -> Form:
+        with self._lock:
+            if form not in self._forms:
+                self._forms[form] = build()
+            return self._forms[form]
+
+    def _encode(self) -> DataFrame:
+        tasks = task_count(self.rows, len(self.encoder.layout))
+        if not self.fits_densely:
+            tasks = min(tasks, sparse_task_count(self.rows, len(self.encoder.spec.names)))
         # Bootstrap samples follow the row order, so fixing that makes a seed give the same forest.
         ordered = (
-            balanced_class_weights(train, sizes)
-            .repartition(task_count(rows, len(encoder.layout)), *CELL_WEEK)
+            balanced_class_weights(self.train, self.sizes)
+            .repartition(tasks, *CELL_WEEK)
             .sortWithinPartitions(*CELL, "week_start")
         )
         # The vector's attributes mark indicators as categories, so trees can split on even the rarest.
-        matrix = encoder.transform(ordered).select("features", F.col("hotspot").alias("label"), "weight")
-        return cls(encoder, checkpoint(matrix), rows)
+        return checkpoint(self.encoder.transform(ordered).select("features", F.col("hotspot").alias("label"), "weight"))
 
 
 @dataclass(frozen=True)
@@ -148,12 +200,16 @@ def _tree_settings(max_depth: int, min_leaf: int, seed: int) -> dict:
     }
 
 
+def _fit_trees(learner: DecisionTreeClassifier | RandomForestClassifier, training: TrainingSet) -> Model:
+    return learner.fit(training.matrix) if training.fits_densely else fit_trees(learner, training.coded)
+
+
 def fit_decision_tree(
     training: TrainingSet, max_depth: int = 10, min_leaf: int = 10, seed: int = SEED
 ) -> HotspotModel:
     """Grow one tree with Gini splits."""
     learner = DecisionTreeClassifier(**_tree_settings(max_depth, min_leaf, seed))
-    return HotspotModel("decision_tree", training.encoder, learner.fit(training.matrix))
+    return HotspotModel("decision_tree", training.encoder, _fit_trees(learner, training))
 
 
 def fit_random_forest(
@@ -163,7 +219,7 @@ def fit_random_forest(
     learner = RandomForestClassifier(
         numTrees=trees, featureSubsetStrategy="sqrt", **_tree_settings(max_depth, min_leaf, seed)
     )
-    return HotspotModel("random_forest", training.encoder, learner.fit(training.matrix))
+    return HotspotModel("random_forest", training.encoder, _fit_trees(learner, training))
 
 
 LEARNERS = {

@@ -111,6 +111,10 @@ class FeatureEncoder:
             name: (F.col(name) - self.means[name]) / self.scales[name] for name in self.spec.numeric
         }
 
+    def required_z_scores(self) -> list[Column]:
+        """The z-scores in order, failing on a null as ``transform`` does."""
+        return [F.coalesce(z_score, F.raise_error(f"{name} is null")) for name, z_score in self.z_scores().items()]
+
     def with_positions(self, rows: DataFrame) -> DataFrame:
         """Add ``NAME_position``: the indicator that each category sets; null if unseen or null."""
         sizes = [len(self.categories[name]) for name in self.spec.categorical]
