@@ -6,6 +6,7 @@ from unittest.mock import patch
 import pytest
 
 from cellweek.operators import profiling
+from cellweek.plans.profiling import inspect_raw_reports
 
 
 @pytest.fixture
@@ -29,3 +30,10 @@ def test_different_rows_with_one_hash_are_no_copies(spark):
     rows = spark.createDataFrame([("a", None), (None, "a"), (None, "NA"), ("", None)], "one string, two string")
     assert profiling.possible_copies(profiling.missing_as_null(rows)).count() == 4
     assert profiling.duplicate_row_count(rows).collect() == [(4, 3, 1, 1)]
+
+
+def test_inspecting_an_export_compares_only_possible_copies(spark, small_data):
+    with patch.object(profiling, "possible_copies", wraps=profiling.possible_copies) as sieve:
+        inspect_raw_reports(spark, small_data)
+    (table,) = sieve.call_args.args
+    assert profiling.possible_copies(table).count() < table.count() / 10
