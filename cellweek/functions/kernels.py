@@ -140,3 +140,53 @@ def code_counts(
     slot, code = np.divmod(np.r_[np.arange(len(opened)) * span, keys[opens] >> 1], span)
     cold, hot = np.r_[totals[:-2].astype(np.int64).reshape(-1, 2), classes].T
     return {"node": opened[slot], "code": code - 1, "cold": cold, "hot": hot}
+
+
+def log_loss_sums(block: np.ndarray, numeric: int, point: np.ndarray) -> dict[str, np.ndarray]:
+    """The weighted log loss of a block of rows and its derivatives, at coefficients followed by the intercept.
+
+    A row holds its label, weight and ``numeric`` values, then its indicators' rising positions or -1. An entry is
+    a flat index into a matrix: one triangle of the curvature, then a line for the gradient and one for the loss.
+    """
+    size, labels, weights = len(point), block[:, 0], block[:, 1]
+    values, places = np.vstack([block[:, 2 : 2 + numeric].T, np.ones(len(block))]), np.r_[:numeric, size - 1]
+    indicators = block[:, 2 + numeric :].T.astype(np.int64, order="C")
+    margins = point[places] @ values + np.where(indicators >= 0, point[indicators], 0).sum(axis=0)
+    if_cold, if_hot = np.logaddexp(0, margins), np.logaddexp(0, -margins)
+    slopes, bends = weights * (np.exp(-if_hot) - labels), weights * np.exp(-if_hot - if_cold)
+
+    bent, (first, second) = values * bends, np.triu_indices(len(places))
+    parts = [(places[first] * size + places[second], (bent @ values.T)[first, second])]
+    gradient = np.bincount(places, values @ slopes, size)
+    for at, positions in enumerate(indicators):
+        gradient += np.bincount(positions + 1, slopes, size + 1)[1:]
+        for place, amounts in zip(places, bent):
+            sums = np.bincount(positions + 1, amounts)[1:]
+            parts.append((place * size + np.flatnonzero(sums), sums[sums != 0]))
+        for others in indicators[at:]:
+            known = (positions >= 0) & (others >= 0)
+            pairs, pair = np.unique((positions * size + others)[known], return_inverse=True)
+            parts.append((pairs, np.bincount(pair, bends[known])))
+    parts.append((size * size + np.arange(size + 1), np.r_[gradient, weights @ np.where(labels, if_hot, if_cold)]))
+    return dict(zip(("entry", "value"), map(np.concatenate, zip(*parts))))
+
+
+def solve_symmetric(
+    row: np.ndarray, column: np.ndarray, value: np.ndarray, ridge: np.ndarray, target: np.ndarray
+) -> np.ndarray:
+    """Solve a positive definite system by conjugate gradients, given one triangle and a diagonal to add."""
+    size, off = len(target), row != column
+    diagonal = ridge + np.bincount(row[~off], value[~off], size)
+    row, column, value = row[off], column[off], value[off]
+    solution, residual, direction = np.zeros(size), target, target / diagonal
+    start = error = residual @ direction
+    for _ in range(10 * size):
+        if not error > 1e-10 * start:
+            break
+        image = np.bincount(row, value * direction[column], size) + np.bincount(column, value * direction[row], size)
+        image = image + diagonal * direction
+        length = error / (direction @ image)
+        solution, residual = solution + length * direction, residual - length * image
+        error, earlier = residual @ (residual / diagonal), error
+        direction = residual / diagonal + error / earlier * direction
+    return solution

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweek.errors import SingleClassError, UnreadableArtifactError, ValidationError
+from cellweek.models import regression
 from cellweek.models.encoder import FeatureEncoder
 from cellweek.models.trees import CodedRows, fit_trees
 from cellweek.operators.features import balanced_class_weights, class_sizes
@@ -44,7 +45,7 @@ BYTES_PER_TASK = 128 * 1024 * 1024
 # Merging one task's statistics costs about as much as learning from this many rows.
 ROWS_PER_MERGE = 1000
 
-# MLlib grows the trees while its dense copy of the matrix takes no more than this.
+# MLlib fits the models while a dense copy of the matrix takes no more than this.
 DENSE_BYTES = 256 * 1024 * 1024
 
 # A sparse matrix is shared by a multiple of this many tasks, which divides evenly over common numbers of cores.
@@ -64,7 +65,7 @@ def task_count(rows: int, width: int) -> int:
 def sparse_task_count(rows: int, inputs: int) -> int:
     """How many tasks share a large matrix that stays sparse, where a row has only one entry per input.
 
-    A regression runs all of them again in each of its hundreds of iterations, so they are few and large.
+    A regression runs all of them again in every iteration, so they are few and large.
     """
     return SPARSE_TASKS * ceil(BYTES_PER_ENTRY * rows * inputs / BYTES_PER_TASK / SPARSE_TASKS)
 
@@ -186,7 +187,13 @@ def fit_logistic_regression(training: TrainingSet, max_iterations: int = 1000) -
     learner = LogisticRegression(
         weightCol="weight", regParam=1 / training.rows, standardization=False, maxIter=max_iterations
     )
-    return HotspotModel("logistic_regression", training.encoder, learner.fit(training.matrix))
+    encoder = training.encoder
+    if training.fits_densely or len(encoder.layout) > regression.MAX_WIDTH:
+        return HotspotModel("logistic_regression", encoder, learner.fit(training.matrix))
+    weighted = balanced_class_weights(training.train, training.sizes)
+    tasks = sparse_task_count(training.rows, len(encoder.spec.names))
+    fitted = regression.fit_by_newton(learner, weighted, encoder, training.rows, tasks)
+    return HotspotModel("logistic_regression", encoder, fitted)
 
 
 def _tree_settings(max_depth: int, min_leaf: int, seed: int) -> dict:
