@@ -28,10 +28,13 @@ _LOSSLESS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
 }
 
+# Values may hold line breaks, so a file is read whole by one task. A full file is continued in the next.
+ROWS_PER_FILE = 200_000
+
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write headed UTF-8 CSV to a new folder. Sorted rows stay sorted across the files' names."""
-    rows.write.options(**_LOSSLESS).partitionBy(*partition_by).csv(path)
+    rows.write.options(**_LOSSLESS, maxRecordsPerFile=ROWS_PER_FILE).partitionBy(*partition_by).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
