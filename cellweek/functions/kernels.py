@@ -1,6 +1,7 @@
 """The array routines that run inside tasks, each on a bounded slice that Spark has cut."""
 
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark import cloudpickle
@@ -73,7 +74,7 @@ _DRAWS = np.searchsorted(
 
 
 def random_subsets(random: np.random.Generator, count: int, size: int, width: int) -> np.ndarray:
-    """``count`` rows of ``size`` different numbers below ``width``, every such set being equally likely."""
+    """``count`` rows of ``size`` rising numbers below ``width``, every such set being equally likely."""
     if size >= width:
         return np.tile(np.arange(width), (count, 1))
     subsets, unsettled = random.integers(width, size=(count, size)), np.arange(count)
@@ -86,60 +87,135 @@ def random_subsets(random: np.random.Generator, count: int, size: int, width: in
     return subsets
 
 
+def _packed(flags: np.ndarray) -> np.ndarray:
+    octets = np.packbits(flags, bitorder="little")
+    return np.concatenate([octets, np.zeros(-len(octets) % 8, np.uint8)]).view(np.int64)
+
+
+def _flags(words: np.ndarray) -> np.ndarray:
+    return np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
+
+
+class RowSets:
+    """A slice of rows whose subsets take one bit per row, so that a split moves 64 rows in one step.
+
+    ``numbers`` and ``indicators`` have one line per input, and indicators that can be split on lie below ``span``.
+    Of an indicator only the words that are not zero are kept, which are few if the rows are sorted by them.
+    """
+
+    REMEMBERED_SPLITS = 1024
+
+    def __init__(self, numbers: np.ndarray, indicators: np.ndarray, span: int):
+        self.numbers, self.size = numbers, numbers.shape[1]
+        self._all, self._right_sides = _packed(np.ones(self.size, bool)), {}
+        order = np.argsort(indicators.astype(np.min_scalar_type(span)), axis=None, kind="stable")
+        codes, rows = indicators.take(order), order % self.size
+        starts = np.flatnonzero(np.diff(codes, prepend=-1) | np.diff(rows >> 6, prepend=-1))
+        entries = np.column_stack([codes[starts], rows[starts] >> 6, np.bitwise_or.reduceat(1 << (rows & 63), starts)])
+        self._entries = np.split(entries, np.searchsorted(entries[:, 0], np.arange(span), "right"))
+
+    def _right_side(self, column: int, low: float) -> np.ndarray:
+        side = self._right_sides.get((column, low))
+        if side is None:
+            if column < len(self.numbers):
+                side = _packed(self.numbers[column] >= low)
+            else:
+                side, entries = np.zeros(len(self._all), np.int64), self._entries[int(low)]
+                side[entries[:, 1]] = entries[:, 2]
+            if column < len(self.numbers) or len(self._right_sides) < self.REMEMBERED_SPLITS:
+                self._right_sides[column, low] = side
+        return side
+
+    def leaves(
+        self, left: np.ndarray, right: np.ndarray, column: np.ndarray, low: np.ndarray
+    ) -> Iterator[tuple[int, np.ndarray]]:
+        """Each leaf of a tree with its set of rows. A leaf has a negative ``left``.
+
+        A row goes ``right`` if its number in ``column`` is at least ``low`` or, past the numbers, if it sets
+        the indicator ``low``.
+        """
+        nodes = list(zip(left.tolist(), right.tolist(), column.tolist(), low.tolist()))
+        pending = [(0, self._all)]
+        while pending:
+            node, members = pending.pop()
+            first, second, at, bound = nodes[node]
+            if first < 0:
+                yield node, members
+            else:
+                moved = members & self._right_side(at, bound)
+                pending += (first, members ^ moved), (second, moved)
+
+    def rows(self, members: np.ndarray) -> np.ndarray:
+        """The places of the rows in a set."""
+        words = np.flatnonzero(members != 0)
+        if 2 * len(words) > len(members):
+            return np.flatnonzero(_flags(members))
+        bits = np.flatnonzero(_flags(members.take(words)))
+        return words.take(bits >> 6) << 6 | bits & 63
+
+    def overlaps(self, members: np.ndarray, indicators: list[int]) -> np.ndarray:
+        """(indicator, word, bits) for the rows of a set that have one of the indicators."""
+        entries = np.concatenate([self._entries[indicator] for indicator in indicators])
+        entries[:, 2] &= members.take(entries[:, 1])
+        return entries.compress(entries[:, 2] != 0, axis=0)
+
+
 def code_counts(
-    blocks: list[tuple[np.ndarray, np.ndarray, np.ndarray]],
+    sets: RowSets,
+    labels: np.ndarray,
+    lots: np.ndarray,
     nodes: np.ndarray,
     is_open: np.ndarray,
     depth: int,
     features: np.ndarray,
-    numeric: int,
     tried: int,
     bootstrap: bool,
     seed: tuple[int, ...],
 ) -> dict[str, np.ndarray]:
-    """Walk blocks of (codes, labels, lots) down a tree, and count the classes per open node and tried code.
+    """Count the classes of coded rows per open node and tried code, touching only rows that have such a code.
 
-    Code -1 counts all rows of a node. A row's lot and the seed fix how often it is drawn, and the seed
-    which features a node tries, so all tasks agree on both.
+    Code -1 stands for a whole node: the root's rows are counted, and any other node repeats its known totals.
+    A row's lot and the seed fix how often it is drawn, and the seed which features a node tries, so all tasks
+    agree on both.
     """
-    opened, width, span = np.flatnonzero(is_open), features[-1] + 1, len(features) + 1
-    slots = np.where(is_open, np.cumsum(is_open) - 1, len(opened))
-    tries = np.zeros((len(opened) + 1, width + 1), bool)
+    opened, numeric, width, span = np.flatnonzero(is_open), len(sets.numbers), features[-1] + 1, len(features) + 1
     subsets = random_subsets(np.random.default_rng([*seed, 1 + depth]), len(opened), tried, width)
-    np.put_along_axis(tries[:-1], subsets, True, axis=1)
-    tries_number = tries[:, :numeric].copy()
-    tries_any_number = tries_number.any(axis=1)
+    is_number = subsets < numeric
+    choices = np.where(is_number, subsets, subsets + len(features) - width)
+    tries = dict(zip(opened.tolist(), zip(is_number.sum(axis=1).tolist(), choices)))
     scrambler = np.random.default_rng([*seed, 0]).integers(2**64, dtype=np.uint64) | np.uint64(1)
-    left, column = nodes["left"].astype(np.intp), nodes["input"].astype(np.intp)
-    low, extent = nodes["low"].copy(), (nodes["high"] - nodes["low"] + 1).astype(np.uint32)
-
-    totals, found = np.zeros(2 * len(tries)), []
-    for codes, labels, lots in blocks:
-        draws = _DRAWS.take((lots * scrambler >> 48).view(np.int64)) if bootstrap else np.ones(len(lots), np.uint8)
-        rows = np.flatnonzero(draws > 0)
-        flat, starts, draws, labels = codes.ravel(), rows * codes.shape[1], draws.take(rows), labels.take(rows)
-        at = np.zeros(len(rows), np.intp)
-        for _ in range(depth):
-            above = flat.take(starts + column.take(at)) - low.take(at)
-            at = left.take(at) + (above.view(np.uint32) < extent.take(at))
-        slot = slots.take(at)
-        totals += np.bincount(2 * slot + labels, draws, len(totals))
-        some = np.flatnonzero(tries_any_number.take(slot))
-        which, inputs = np.divmod(np.flatnonzero(tries_number.take(slot.take(some), axis=0)), max(numeric, 1))
-        hits, by_code = [(some.take(which), inputs)], slot * (width + 1) + (width - len(features))
-        for place in range(numeric, codes.shape[1]):
-            hits.append((np.flatnonzero(tries.take(by_code + flat[place:].take(starts))), place))
-        for hit, place in hits:
-            keys = (slot.take(hit) * span + flat.take(starts.take(hit) + place) + 1) * 2 + labels.take(hit)
-            found.append(keys.repeat(draws.take(hit)))
-
-    keys, counts = np.unique(np.concatenate(found), return_counts=True)
-    opens = np.diff(keys >> 1, prepend=-1) > 0
-    classes = np.zeros((opens.sum(), 2), np.int64)
-    classes[np.cumsum(opens) - 1, keys & 1] = counts
-    slot, code = np.divmod(np.r_[np.arange(len(opened)) * span, keys[opens] >> 1], span)
-    cold, hot = np.r_[totals[:-2].astype(np.int64).reshape(-1, 2), classes].T
-    return {"node": opened[slot], "code": code - 1, "cold": cold, "hot": hot}
+
+    def classes(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
+        draws = _DRAWS.take((lots.take(rows) * scrambler >> 48).view(np.int64)) if bootstrap else None
+        return np.bincount(2 * groups + labels.take(rows), draws, 2 * count).reshape(-1, 2)
+
+    known = np.column_stack([nodes["cold"][opened], nodes["hot"][opened]])
+    keys, counts = [opened * span], [known if depth else classes(np.arange(sets.size), np.zeros(sets.size, int), 1)]
+    overlaps, bins = {}, np.searchsorted(features, numeric)
+    lefts = np.where(nodes["high"] < 0, -1, nodes["left"])
+    for node, members in sets.leaves(lefts, lefts + 1, nodes["input"], nodes["low"]):
+        if node not in tries:
+            continue
+        numbers, chosen = tries[node]
+        if numbers < len(chosen):
+            overlaps[node] = sets.overlaps(members, chosen[numbers:].tolist())
+        if numbers:
+            rows = sets.rows(members)
+            binned = sum(classes(rows, sets.numbers[column].take(rows), bins) for column in chosen[:numbers])
+            filled = np.flatnonzero(binned[:, 0] + binned[:, 1])
+            keys.append(node * span + 1 + filled)
+            counts.append(binned.take(filled, axis=0))
+    if overlaps:
+        codes, words, bits = np.concatenate(list(overlaps.values())).T
+        pairs = np.repeat(list(overlaps), list(map(len, overlaps.values()))) * span + 1 + codes
+        opens, places = np.diff(pairs, prepend=-1) != 0, np.flatnonzero(_flags(bits.copy()))
+        rows, groups = (words << 6).take(places >> 6) | places & 63, (np.cumsum(opens) - 1).take(places >> 6)
+        keys.append(pairs[opens])
+        counts.append(classes(rows, groups, opens.sum()))
+
+    (node, code), (cold, hot) = np.divmod(np.concatenate(keys), span), np.concatenate(counts).astype(np.int64).T
+    drawn = (code == 0) | (cold + hot > 0)
+    return {"node": node[drawn], "code": code[drawn] - 1, "cold": cold[drawn], "hot": hot[drawn]}
 
 
 def log_loss_sums(block: np.ndarray, numeric: int, point: np.ndarray) -> dict[str, np.ndarray]:

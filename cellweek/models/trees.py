@@ -23,12 +23,12 @@ from pyspark.ml.classification import (
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cellweek.functions.kernels import code_counts
+from cellweek.functions.kernels import RowSets, code_counts
 from cellweek.models.encoder import FeatureEncoder
 from cellweek.models.handover import as_model, model_metadata
 from cellweek.operators.ordering import running_totals
 from cellweek.sources.inputs import small_table
-from cellweek.sources.scratch import checkpoint, materialize
+from cellweek.sources.scratch import checkpoint
 from cellweek.spec import CELL_WEEK
 
 BINS = 32
@@ -99,7 +99,11 @@ class CodedRows:
 
         cores = train.sparkSession.sparkContext.defaultParallelism
         spread = rows.repartition(cores * ceil(total / ROWS_PER_TASK / cores), "lot")
-        blocks = checkpoint(spread.mapInArrow(pack, "codes binary, labels binary, lots binary"))
+        # Rows that set the same indicators then share the words of a ``RowSets``.
+        vocabularies = [len(encoder.categories[name]) for name in encoder.spec.categorical]
+        widest_first = [F.col("indicators")[at] for at in np.argsort(vocabularies)[::-1].tolist()]
+        ordered = spread.sortWithinPartitions(*widest_first, "hotspot")
+        blocks = checkpoint(ordered.mapInArrow(pack, "codes binary, labels binary, lots binary"))
         return cls(encoder, thresholds, (total / 2 / sizes[0], total / 2 / sizes[1]), blocks)
 
     @property
@@ -123,8 +127,13 @@ def _count_level(rows: CodedRows, level: Broadcast, tried: int, bootstrap: bool,
             for batch in batches
             for block in batch.to_pylist()
         ]
-        for tree, (nodes, is_open) in level.value.items() if blocks else ():
-            counts = code_counts(blocks, nodes, is_open, depth, features, numeric, tried, bootstrap, (seed, tree))
+        if not blocks:
+            return
+        codes, labels, lots = map(np.concatenate, zip(*blocks))
+        sets = RowSets(codes[:, :numeric].T.copy(), codes[:, numeric:].T.copy(), len(features))
+        del blocks, codes
+        for tree, (nodes, is_open) in level.value.items():
+            counts = code_counts(sets, labels, lots, nodes, is_open, depth, features, tried, bootstrap, (seed, tree))
             yield pa.record_batch({"tree": np.full(len(counts["node"]), tree), **counts})
 
     return rows.blocks.mapInArrow(count, "tree long, node long, code long, cold long, hot long")
@@ -132,8 +141,9 @@ def _count_level(rows: CodedRows, level: Broadcast, tried: int, bootstrap: bool,
 
 def _best_splits(rows: CodedRows, counts: DataFrame, min_leaf: int) -> DataFrame:
     """Per node, its class counts and the allowed split that removes most impurity; without one, no gain."""
+    # Below the root a node's totals are known from its parent's split, and every task repeats them.
     sums = counts.repartition("tree", "node").groupBy("tree", "node", "code").agg(
-        F.sum("cold").alias("cold"), F.sum("hot").alias("hot")
+        *(F.expr(f"if(node > 0 AND code = -1, max({name}), sum({name})) AS {name}") for name in ("cold", "hot"))
     )
     # To the right go a bin and all above it, or the rows that set an indicator.
     high = F.expr(f"if(code BETWEEN 0 AND {len(rows.thresholds) * BINS - 1}, code - code % {BINS} + {BINS - 1}, code)")
