@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cellweek.functions.aggregates import dominant, first_by
 from cellweek.functions.dates import week_label
-from cellweek.operators.frames import require_columns, with_a_row_for_each
+from cellweek.operators.frames import named, require_columns, with_a_row_for_each
 from cellweek.operators.history import earlier_in_cell, fill_quiet_weeks, with_history
 from cellweek.operators.hotspots import hotspot_threshold, label_against
 from cellweek.spec import CELL, CELL_WEEK, FIRST_TEST_YEAR, HISTORY, MODEL_INPUTS, REPORT_DETAILS
@@ -27,6 +27,10 @@ KEYED_INPUTS = [*CELL_WEEK, *(name for name in MODEL_INPUTS.names if name not in
 FEATURE_COLUMNS = [*KEYED_INPUTS, "incident_count", "hotspot", "split"]
 TIME_ORDER = ["week_start", "year", "month", "day", "hour", *CELL]
 
+# A cell-week with this many reports is too large to gather in one task. So small a sample is enough to notice it.
+CROWDED_REPORTS = 500_000
+CROWD_SAMPLE = 0.001
+
 
 def dominant_values(table: DataFrame, keys: Sequence[str], names: Sequence[str]) -> DataFrame:
     """Each group's most frequent value of each column, chosen independently."""
@@ -49,23 +53,38 @@ def first_per_cell_week(placed: DataFrame, names: Sequence[str] = REPORT_DETAILS
     )
 
 
-def cell_week_profiles(placed: DataFrame, *more: Column) -> DataFrame:
-    """Each cell-week's count, its first report's year and month, its dominant values and ``more`` aggregates.
+def crowded_cell_weeks(sampled: DataFrame, share: float = CROWD_SAMPLE) -> list[int]:
+    """The hashes of the cell-weeks with about ``CROWDED_REPORTS`` or more, judged by a ``share`` of all incidents."""
+    sizes = sampled.groupBy(F.xxhash64(*CELL_WEEK).alias("hash")).count()
+    return [row.hash for row in sizes.where(F.col("count") >= CROWDED_REPORTS * share).collect()]
+
+
+def cell_week_profiles(placed: DataFrame, crowded: Sequence[int] | None = None, **more: Column) -> DataFrame:
+    """Each cell-week's count, its first report's year and month, its dominant values and ``more`` plain aggregates.
 
     Incidents that are labelled already pass on their count and label. There is one shuffle, in which
-    tasks send value frequencies rather than reports, so a hot cell is no burden.
+    tasks send value frequencies rather than reports, so a hot cell is no burden. But packing frequencies costs
+    far more than sending the few reports of an ordinary cell-week. If the ``crowded_cell_weeks`` are given, only
+    they travel as frequencies. The result is the same whichever are named.
     """
     require_columns(placed, PROFILE_SOURCES, "incidents")
     if "hotspot" in placed.columns:
-        figures = [F.max(name).alias(name) for name in ("incident_count", "hotspot")]
+        figures = {name: F.max(name) for name in ("incident_count", "hotspot")}
     else:
-        figures = [F.count("*").alias("incident_count")]
-    return placed.groupBy(*CELL_WEEK).agg(
-        *figures,
-        *(first_by(name).alias(name) for name in ("year", "month")),
-        *(dominant(source).alias(name) for name, source in DOMINANT_SOURCES.items()),
-        *more,
-    )
+        figures = {"incident_count": F.count("*")}
+    figures |= {name: first_by(name) for name in ("year", "month")}
+    figures |= {name: dominant(source) for name, source in DOMINANT_SOURCES.items()} | more
+    if crowded is None:
+        return placed.groupBy(*CELL_WEEK).agg(*named(figures))
+    if crowded:
+        is_crowded = F.xxhash64(*CELL_WEEK).isin(*crowded)
+        ordinary = cell_week_profiles(placed.where(~is_crowded), [], **more)
+        return ordinary.unionByName(cell_week_profiles(placed.where(is_crowded), **more))
+    cell_week = Window.partitionBy(*CELL_WEEK).orderBy("week_start")
+    whole = cell_week.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    columns = {name: figure.over(whole) for name, figure in figures.items()}
+    gathered = placed.select(*CELL_WEEK, *named(columns), F.row_number().over(cell_week).alias("_place"))
+    return gathered.where("_place = 1").drop("_place")
 
 
 def drop_incomplete_rows(table: DataFrame, names: Sequence[str] = HISTORY) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cellweek.operators import cleaning, features, history, hotspots
 from cellweek.sources.inputs import read_reports
 from cellweek.sources.scratch import materialize
-from cellweek.spec import CELL_SIZE, REPORT_DETAILS
+from cellweek.spec import CELL_SIZE, REPORT_DETAILS, SEED
 
 
 def incidents(spark: SparkSession, data_dir: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -42,7 +42,9 @@ def first_reports(
 
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell-weeks with their counts and dominant values."""
-    return materialize(features.cell_week_profiles(placed_incidents(spark, data_dir)))
+    sampled = cleaning.clean_incidents(read_reports(spark, data_dir).sample(features.CROWD_SAMPLE, SEED))
+    crowded = features.crowded_cell_weeks(hotspots.in_cell_weeks(sampled))
+    return materialize(features.cell_week_profiles(placed_incidents(spark, data_dir), crowded=crowded))
 
 
 def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,12 +47,12 @@ def profiles_of_labelled(labelled: DataFrame) -> DataFrame:
     require_columns(labelled, ["week", *CELL, "incident_count", "hotspot"], "labelled incidents")
     dated = labelled.where(F.isnotnull("week"))
     placed = parse_week_start(dated, on_error="keep")
-    disagrees = F.expr("min(incident_count) < max(incident_count) OR min(hotspot) < max(hotspot) AS disagrees")
-    profiles = materialize(features.cell_week_profiles(placed, disagrees))
-    if not profiles.where("disagrees OR week_start IS NULL").isEmpty():
+    lowest = {"lowest_count": F.min("incident_count"), "lowest_label": F.min("hotspot")}
+    profiles = materialize(features.cell_week_profiles(placed, **lowest))
+    if not profiles.where("lowest_count < incident_count OR lowest_label < hotspot OR week_start IS NULL").isEmpty():
         # Only a faulty table is read again, to say what is wrong with it.
         check_group_consistency(parse_week_start(dated, on_error="raise"), strict=True)
-    return profiles.drop("disagrees")
+    return profiles.drop(*lowest)
 
 
 def labelled_profiles(lineage: Lineage) -> DataFrame:
