@@ -40,10 +40,15 @@ def first_reports(
     return hotspots.label_hotspots(materialize(firsts))
 
 
+def crowded_cell_weeks(spark: SparkSession, data_dir: str, cell_size: float = CELL_SIZE) -> list[int]:
+    """The cell-weeks that are too large to gather in one task. They decide how rows travel, never a result."""
+    sampled = cleaning.clean_incidents(read_reports(spark, data_dir).sample(features.CROWD_SAMPLE, SEED))
+    return features.crowded_cell_weeks(hotspots.in_cell_weeks(sampled, cell_size))
+
+
 def profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cell-weeks with their counts and dominant values."""
-    sampled = cleaning.clean_incidents(read_reports(spark, data_dir).sample(features.CROWD_SAMPLE, SEED))
-    crowded = features.crowded_cell_weeks(hotspots.in_cell_weeks(sampled))
+    crowded = crowded_cell_weeks(spark, data_dir)
     return materialize(features.cell_week_profiles(placed_incidents(spark, data_dir), crowded=crowded))
 
 

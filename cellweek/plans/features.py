@@ -15,10 +15,10 @@ from cellweek.plans.hotspots import label_incidents
 from cellweek.plans.lineage import FEATURES, LABELLED, Lineage
 from cellweek.session import side_by_side
 from cellweek.sources.csv_files import read_csv
-from cellweek.sources.inputs import read_table
+from cellweek.sources.inputs import read_table, reports_version
 from cellweek.sources.scratch import checkpoint, materialize
 from cellweek.sources.workspace import Workspace
-from cellweek.spec import CELL, CELL_WEEK, FIRST_TEST_YEAR, MODEL_INPUTS, SNAPSHOT_INPUTS, FeatureSpec
+from cellweek.spec import CELL, CELL_SIZE, CELL_WEEK, FIRST_TEST_YEAR, MODEL_INPUTS, SNAPSHOT_INPUTS, FeatureSpec
 
 
 def export_splits(workspace: Workspace, name: str, rows: DataFrame, spec: FeatureSpec) -> None:
@@ -42,13 +42,13 @@ def _split_figures(rows: DataFrame) -> dict[str, dict]:
     return figures
 
 
-def profiles_of_labelled(labelled: DataFrame) -> DataFrame:
+def profiles_of_labelled(labelled: DataFrame, crowded: list[int] | None = None) -> DataFrame:
     """Cell-week profiles from a labelled table, which must agree with itself."""
     require_columns(labelled, ["week", *CELL, "incident_count", "hotspot"], "labelled incidents")
     dated = labelled.where(F.isnotnull("week"))
     placed = parse_week_start(dated, on_error="keep")
     lowest = {"lowest_count": F.min("incident_count"), "lowest_label": F.min("hotspot")}
-    profiles = materialize(features.cell_week_profiles(placed, **lowest))
+    profiles = materialize(features.cell_week_profiles(placed, crowded, **lowest))
     if not profiles.where("lowest_count < incident_count OR lowest_label < hotspot OR week_start IS NULL").isEmpty():
         # Only a faulty table is read again, to say what is wrong with it.
         check_group_consistency(parse_week_start(dated, on_error="raise"), strict=True)
@@ -62,7 +62,10 @@ def labelled_profiles(lineage: Lineage) -> DataFrame:
         return hotspots.label_hotspots(derived.profiles(lineage.spark, lineage.data_dir))
     if not lineage.is_current(LABELLED):
         label_incidents(lineage.spark, lineage.data_dir, lineage.workspace.path, **lineage.settings(LABELLED))
-    return profiles_of_labelled(labelled.read())
+    if reports_version(lineage.spark, lineage.data_dir) is None:
+        return profiles_of_labelled(labelled.read())
+    cell_size = lineage.settings(LABELLED).get("cell_size", CELL_SIZE)
+    return profiles_of_labelled(labelled.read(), derived.crowded_cell_weeks(lineage.spark, lineage.data_dir, cell_size))
 
 
 def save_features(lineage: Lineage, profiles: DataFrame, first_test_year: int = FIRST_TEST_YEAR) -> DataFrame:

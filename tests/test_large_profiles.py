@@ -6,6 +6,7 @@ import pytest
 
 from cellweek.operators import features
 from cellweek.plans import derived
+from cellweek.plans import features as feature_jobs
 
 
 @pytest.fixture
@@ -42,3 +43,12 @@ def test_profiles_are_the_same_whichever_cell_weeks_count_as_crowded(placed):
 def test_ordinary_cell_weeks_of_raw_reports_pack_no_frequencies(spark, awkward_data):
     with patch.object(derived, "materialize", lambda rows: rows):
         assert not packs_frequencies(derived.profiles(spark, awkward_data))
+
+
+def test_ordinary_cell_weeks_of_a_labelled_table_pack_no_frequencies(placed):
+    labelled = placed.selectExpr(
+        "* EXCEPT (week_start)", "'2023-01-02/2023-01-08' AS week", "3L AS incident_count", "1 AS hotspot"
+    )
+    with patch.object(feature_jobs, "materialize", wraps=feature_jobs.materialize) as stored:
+        assert feature_jobs.profiles_of_labelled(labelled, []).count() == 702
+    assert not packs_frequencies(stored.call_args.args[0])
