@@ -218,6 +218,29 @@ def code_counts(
     return {"node": node[drawn], "code": code[drawn] - 1, "cold": cold[drawn], "hot": hot[drawn]}
 
 
+def forest_votes(sets: RowSets, forest: list[dict[str, np.ndarray]]) -> np.ndarray:
+    """Each row's hotspot probability. A node's ``shares`` hold the cold one as real and the hot one as imaginary part.
+
+    A tree's leaves are numbered, and each binary digit of a row's leaf number is gathered in a set of its own.
+    """
+    votes = np.zeros(sets.size, complex)
+    for tree in forest:
+        leaves, digits = [], []
+        for number, (leaf, members) in enumerate(sets.leaves(tree["left"], tree["right"], tree["input"], tree["low"])):
+            leaves.append(leaf)
+            if number >> len(digits):
+                digits.append(np.zeros_like(members))
+            for place, digit in enumerate(digits):
+                if number >> place & 1:
+                    digit |= members
+        numbers = np.zeros(sets.size, np.min_scalar_type(len(leaves)))
+        for digit in reversed(digits):
+            numbers += numbers
+            numbers += _flags(digit)[: sets.size].view(np.uint8)
+        votes += tree["shares"][leaves].take(numbers)
+    return votes.imag / (votes.real + votes.imag)
+
+
 def log_loss_sums(block: np.ndarray, numeric: int, point: np.ndarray) -> dict[str, np.ndarray]:
     """The weighted log loss of a block of rows and its derivatives, at coefficients followed by the intercept.
 

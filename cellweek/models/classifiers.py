@@ -25,6 +25,7 @@ from cellweek.errors import SingleClassError, UnreadableArtifactError, Validatio
 from cellweek.models import regression
 from cellweek.models.encoder import FeatureEncoder
 from cellweek.models.trees import CodedRows, fit_trees
+from cellweek.models.votes import FlatForest, saved_nodes
 from cellweek.operators.features import balanced_class_weights, class_sizes
 from cellweek.sources.inputs import small_table
 from cellweek.sources.scratch import checkpoint
@@ -129,12 +130,16 @@ class TrainingSet:
 
 @dataclass(frozen=True)
 class HotspotModel:
-    """A fitted classifier with its encoder and, if known, the count that made a week hot."""
+    """A fitted classifier with its encoder and, if known, the count that made a week hot.
+
+    A forest that was grown on a large matrix is also kept ``flat``, and scores rows in that form.
+    """
 
     kind: str
     encoder: FeatureEncoder
     classifier: Model
     threshold: float | None = None
+    flat: FlatForest | None = field(default=None, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         # Asking for the probabilities alone evaluates the model once per row.
@@ -142,12 +147,12 @@ class HotspotModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the unrounded hotspot ``probability`` and the ``prediction``, without any shuffle."""
-        scored = self.classifier.transform(self.encoder.transform(rows))
-        return (
-            scored.withColumn("probability", vector_to_array("_chances")[1])
-            .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-            .drop("features", "_chances")
-        )
+        if self.flat:
+            scored = self.flat.with_probability(rows)
+        else:
+            chances = self.classifier.transform(self.encoder.transform(rows))
+            scored = chances.withColumn("probability", vector_to_array("_chances")[1]).drop("features", "_chances")
+        return scored.withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
 
     def feature_importances(self, spark: SparkSession) -> DataFrame:
         """A tree model's share of impurity decrease per encoded feature, highest first."""
@@ -166,7 +171,7 @@ class HotspotModel:
         manifest = {"kind": self.kind, "threshold": self.threshold, "encoder": self.encoder.to_dict()}
         with output.writing(batch=batch) as folder:
             self.classifier.save((folder / "classifier").path)
-            (folder / "model.json").create(json.dumps(manifest, indent=2))
+            (folder / "model.json").create(json.dumps(manifest | {"flat": bool(self.flat)}, indent=2))
 
     @classmethod
     def load(cls, output: Output) -> "HotspotModel":
@@ -175,8 +180,10 @@ class HotspotModel:
         try:
             manifest = json.loads((folder / "model.json").read_text())
             encoder = FeatureEncoder.from_dict(manifest["encoder"])
-            classifier = MODEL_TYPES[manifest["kind"]].load((folder / "classifier").path)
-            return cls(manifest["kind"], encoder, classifier, manifest["threshold"])
+            spark, path = output.spark, (folder / "classifier").path
+            classifier = MODEL_TYPES[manifest["kind"]].load(path)
+            flat = FlatForest(spark, encoder, saved_nodes(spark, path)) if manifest.get("flat") else None
+            return cls(manifest["kind"], encoder, classifier, manifest["threshold"], flat)
         except Exception as cause:
             raise UnreadableArtifactError(f"cannot load the model at {folder.path}") from cause
 
@@ -207,8 +214,14 @@ def _tree_settings(max_depth: int, min_leaf: int, seed: int) -> dict:
     }
 
 
-def _fit_trees(learner: DecisionTreeClassifier | RandomForestClassifier, training: TrainingSet) -> Model:
-    return learner.fit(training.matrix) if training.fits_densely else fit_trees(learner, training.coded)
+def _fit_trees(
+    kind: str, learner: DecisionTreeClassifier | RandomForestClassifier, training: TrainingSet
+) -> HotspotModel:
+    if training.fits_densely:
+        return HotspotModel(kind, training.encoder, learner.fit(training.matrix))
+    classifier, nodes = fit_trees(learner, training.coded)
+    flat = FlatForest(training.train.sparkSession, training.encoder, nodes) if kind == "random_forest" else None
+    return HotspotModel(kind, training.encoder, classifier, flat=flat)
 
 
 def fit_decision_tree(
@@ -216,7 +229,7 @@ def fit_decision_tree(
 ) -> HotspotModel:
     """Grow one tree with Gini splits."""
     learner = DecisionTreeClassifier(**_tree_settings(max_depth, min_leaf, seed))
-    return HotspotModel("decision_tree", training.encoder, _fit_trees(learner, training))
+    return _fit_trees("decision_tree", learner, training)
 
 
 def fit_random_forest(
@@ -226,7 +239,7 @@ def fit_random_forest(
     learner = RandomForestClassifier(
         numTrees=trees, featureSubsetStrategy="sqrt", **_tree_settings(max_depth, min_leaf, seed)
     )
-    return HotspotModel("random_forest", training.encoder, _fit_trees(learner, training))
+    return _fit_trees("random_forest", learner, training)
 
 
 LEARNERS = {

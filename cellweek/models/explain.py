@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cellweek.errors import ValidationError
 from cellweek.functions.kernels import path_contributions
 from cellweek.models.classifiers import HotspotModel, task_count
+from cellweek.models.votes import saved_nodes
 from cellweek.operators.evaluation import roc_auc
 from cellweek.operators.frames import overall, with_a_row_for_each
 from cellweek.operators.ordering import number_rows
@@ -66,20 +67,7 @@ def forest_nodes(spark: SparkSession, model: HotspotModel, folder: str) -> dict[
     """Read the node table of the forest saved in a folder into flat arrays."""
     if model.kind != "random_forest" or model.classifier.totalNumNodes > MAX_NODES:
         raise ValidationError(f"only a forest of at most {MAX_NODES} nodes can be explained")
-    saved = spark.read.parquet(f"{folder}/classifier/data").select("treeID", "nodeData.*")
-    # A split on an indicator lists the values that go left. Where that is 1, the children change places.
-    on_indicator = "split.numCategories > 0"
-    mirrored = f"{on_indicator} AND array_contains(split.leftCategoriesOrThreshold, 1D)"
-    table = saved.selectExpr(
-        "treeID AS tree",
-        "id",
-        f"if({mirrored}, rightChild, leftChild) AS left",
-        f"if({mirrored}, leftChild, rightChild) AS right",
-        "split.featureIndex AS feature",
-        f"if({on_indicator}, 0.5D, zeroifnull(get(split.leftCategoriesOrThreshold, 0))) AS threshold",
-        "zeroifnull(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])) AS rate",
-    )
-    ordered = table.toArrow().sort_by([("tree", "ascending"), ("id", "ascending")])
+    ordered = saved_nodes(spark, f"{folder}/classifier")
     node = {name: ordered[name].to_numpy() for name in ordered.column_names}
     tree_start = np.arange(len(ordered)) - node["id"]
     spec = model.encoder.spec

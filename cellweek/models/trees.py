@@ -222,6 +222,7 @@ def _node_table(rows: CodedRows, tree: int, nodes: np.ndarray) -> pa.Table:
         "tree": np.full(len(nodes), tree, np.int32),
         "id": ids,
         "left": np.where(splits, ids[nodes["left"]], -1),
+        "right": np.where(splits, ids[nodes["left"]] + 1, -1),
         "feature": np.where(splits, rows.features[nodes["low"]], -1).astype(np.int32),
         "threshold": lower_edges[nodes["low"]],
         "gain": np.where(splits, nodes["gain"], -1.0),
@@ -232,8 +233,8 @@ def _node_table(rows: CodedRows, tree: int, nodes: np.ndarray) -> pa.Table:
     return pa.table(columns).filter(kept)
 
 
-def fit_trees(learner: DecisionTreeClassifier | RandomForestClassifier, rows: CodedRows) -> Model:
-    """Grow what a Gini learner's settings describe, and hand it to MLlib in the layout of a saved model."""
+def fit_trees(learner: DecisionTreeClassifier | RandomForestClassifier, rows: CodedRows) -> tuple[Model, pa.Table]:
+    """Grow what a Gini learner's settings describe, as an MLlib model and as the table of its nodes."""
     spark, width = rows.blocks.sparkSession, len(rows.encoder.layout)
     is_forest = isinstance(learner, RandomForestClassifier)
     shape = (learner.getNumTrees(), ceil(sqrt(width)), learner.getBootstrap()) if is_forest else (1, width, False)
@@ -245,7 +246,7 @@ def fit_trees(learner: DecisionTreeClassifier | RandomForestClassifier, rows: Co
             id, double(hot > cold) AS prediction,
             zeroifnull(try_divide(2 * cold * hot, pow(cold + hot, 2))) AS impurity,
             array(cold, hot) AS impurityStats, size AS rawCount, gain,
-            left AS leftChild, if(left < 0, -1, left + 1) AS rightChild,
+            left AS leftChild, right AS rightChild,
             struct(
                 feature AS featureIndex, array(threshold) AS leftCategoriesOrThreshold,
                 if(feature < {len(rows.thresholds)}, -1, 2) AS numCategories
@@ -254,8 +255,8 @@ def fit_trees(learner: DecisionTreeClassifier | RandomForestClassifier, rows: Co
     )
     sizes = {"numFeatures": width, "numClasses": 2}
     if not is_forest:
-        return as_model(DecisionTreeClassificationModel, learner, {"data": saved.select("nodeData.*")}, **sizes)
+        return as_model(DecisionTreeClassificationModel, learner, {"data": saved.select("nodeData.*")}, **sizes), table
     member = model_metadata(spark, DecisionTreeClassificationModel, learner.uid, {})
     members, schema = [(at, member, 1.0) for at in range(len(forest))], "treeID int, metadata string, weights double"
     tables = {"data": saved, "treesMetadata": small_table(spark, members, schema)}
-    return as_model(RandomForestClassificationModel, learner, tables, numTrees=len(forest), **sizes)
+    return as_model(RandomForestClassificationModel, learner, tables, numTrees=len(forest), **sizes), table
