@@ -7,7 +7,7 @@ The result is an ordinary MLlib model, and it does not depend on how the rows ar
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from math import ceil, sqrt
 
 import numpy as np
@@ -66,12 +66,17 @@ def cut_points(rows: DataFrame, inputs: int) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class CodedRows:
-    """Training rows in blocks of codes. Each numeric input owns ``BINS`` codes, and then each indicator one."""
+    """Training rows in blocks of codes. Each numeric input owns ``BINS`` codes, and then each indicator one.
+
+    A level's splits do not depend on how deep the trees may get. They are kept in ``levels``, so that forests that
+    differ only in depth count their common levels once.
+    """
 
     encoder: FeatureEncoder
     thresholds: list[np.ndarray]
     class_weights: tuple[float, float]
     blocks: DataFrame
+    levels: dict = field(default_factory=dict, repr=False)
 
     @classmethod
     def prepare(cls, train: DataFrame, encoder: FeatureEncoder, sizes: dict[int, int]) -> "CodedRows":
@@ -184,12 +189,14 @@ def grow(
     growing = {tree: (nodes, np.array([True])) for tree, nodes in enumerate(forest)}
     depth = 0
     while growing:
-        level = rows.blocks.sparkSession.sparkContext.broadcast(growing)
-        best = _best_splits(rows, _count_level(rows, level, tried, bootstrap, seed % 2**64, depth), min_leaf)
-        chosen = best.toArrow().sort_by("node").to_pandas()
-        level.destroy()
+        key = trees, tried, bootstrap, min_leaf, seed, depth
+        if key not in rows.levels:
+            level = rows.blocks.sparkSession.sparkContext.broadcast(growing)
+            best = _best_splits(rows, _count_level(rows, level, tried, bootstrap, seed % 2**64, depth), min_leaf)
+            rows.levels[key] = best.toArrow().sort_by("node").to_pandas()
+            level.destroy()
         growing, depth = {}, depth + 1
-        for tree, found in chosen.groupby("tree"):
+        for tree, found in rows.levels[key].groupby("tree"):
             nodes, splits = forest[tree], found[(found.gain > 0) & (depth <= max_depth)]
             nodes["cold"][found.node], nodes["hot"][found.node] = found.cold, found.hot
             for name in ("low", "high", "gain"):

@@ -1,6 +1,7 @@
 """Training on matrices that are too wide to hold with their zeros."""
 
 from collections import Counter
+from dataclasses import replace
 from unittest.mock import patch
 
 import numpy as np
@@ -115,3 +116,15 @@ def test_the_sparse_tree_equals_the_dense_one(narrow):
     np.testing.assert_allclose(probabilities(sparse, rows), probabilities(dense, rows), atol=1e-9)
     importances = [model.classifier.featureImportances.toArray() for model in (sparse, dense)]
     np.testing.assert_allclose(*importances, atol=1e-9)
+
+
+def test_a_deeper_forest_counts_only_its_further_levels(narrow):
+    coded = narrow[1].coded
+    trees.grow(coded, 5, 4, True, 2, 10, 42)
+    with patch.object(trees, "_count_level", wraps=trees._count_level) as passes:
+        continued = trees.grow(coded, 5, 4, True, 3, 10, 42)
+        assert passes.call_count == 1
+        trees.grow(coded, 5, 4, True, 1, 20, 42)
+        assert passes.call_count == 2
+    afresh = trees.grow(replace(coded, levels={}), 5, 4, True, 3, 10, 42)
+    assert [nodes.tolist() for nodes in continued] == [nodes.tolist() for nodes in afresh]
