@@ -14,6 +14,9 @@ from cellweek.operators.ordering import running_totals
 # The sieve for repeated rows is broadcast, so it has at most this many 64-bit words however large the table.
 SIEVE_WORDS = 2**19
 
+# Nearly all hashes differ, so a task that counts them holds an entry for each.
+HASHES_PER_TASK = 500_000
+
 
 def missing_as_null(table: DataFrame) -> DataFrame:
     """Turn missing-value tokens and NaN into null in every column."""
@@ -100,7 +103,8 @@ def possible_copies(table: DataFrame, words: int = SIEVE_WORDS) -> DataFrame:
     """
     rows = table.select(F.struct(*map(quoted, table.columns)).alias("row")).withColumn("hash", F.xxhash64("row"))
     place = {"word": F.expr(f"shiftright(hash, 6) & {words - 1}"), "bit": F.expr("shiftleft(1L, int(hash & 63))")}
-    repeated = rows.groupBy("hash").count().where("count > 1")
+    hashes = rows.select("hash").repartition(1 + table.count() // HASHES_PER_TASK, "hash")
+    repeated = hashes.groupBy("hash").count().where("count > 1")
     sieve = repeated.withColumns(place).groupBy("word").agg(F.bit_or("bit").alias("bits"))
     return rows.withColumns(place).join(F.broadcast(sieve), "word").where("bits & bit != 0").select("row.*")
 

@@ -37,3 +37,11 @@ def test_inspecting_an_export_compares_only_possible_copies(spark, small_data):
         inspect_raw_reports(spark, small_data)
     (table,) = sieve.call_args.args
     assert profiling.possible_copies(table).count() < table.count() / 10
+
+
+def test_hashes_are_counted_in_more_tasks_as_the_table_grows(mostly_single):
+    with patch.object(profiling, "HASHES_PER_TASK", 500):
+        for table, tasks in ((mostly_single, 11), (mostly_single.union(mostly_single), 21)):
+            plan = profiling.possible_copies(table)._jdf.queryExecution().executedPlan().toString()
+            assert f", {tasks}), REPARTITION_BY_NUM" in plan.partition("partial_count")[2]
+        assert profiling.duplicate_row_count(mostly_single).collect() == [(5030, 5000, 30, 20)]
