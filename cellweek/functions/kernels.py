@@ -96,6 +96,30 @@ def _flags(words: np.ndarray) -> np.ndarray:
     return np.unpackbits(words.view(np.uint8), bitorder="little").view(bool)
 
 
+def _set_bits(words: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The row of each bit that is set in the numbered words, and which of the entries it comes from."""
+    octets = np.ascontiguousarray(bits).view(np.uint8)
+    filled = np.flatnonzero(octets != 0)
+    places = np.flatnonzero(_flags(octets.take(filled)))
+    octet = filled.take(places >> 3)
+    entry = octet >> 3
+    return words.take(entry) << 6 | (octet & 7) << 3 | places & 7, entry
+
+
+def _filled_words(members: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    (words,) = (members != 0).nonzero()
+    return words, members.take(words)
+
+
+def _listed(nodes: dict[int, tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """The rows in the ``_filled_words`` of some nodes, and the node of each."""
+    if not nodes:
+        return np.zeros(0, int), np.zeros(0, int)
+    words, bits = zip(*nodes.values())
+    rows, entry = _set_bits(np.concatenate(words), np.concatenate(bits))
+    return rows, np.repeat(list(nodes), list(map(len, words))).take(entry)
+
+
 class RowSets:
     """A slice of rows whose subsets take one bit per row, so that a split moves 64 rows in one step.
 
@@ -105,14 +129,20 @@ class RowSets:
 
     REMEMBERED_SPLITS = 1024
 
+    # A set costs the same however empty it is, so a node with less than this share of the rows lists them instead.
+    SMALLEST_SHARE = 1 / 128
+
     def __init__(self, numbers: np.ndarray, indicators: np.ndarray, span: int):
-        self.numbers, self.size = numbers, numbers.shape[1]
+        self._table, self.size = np.concatenate([numbers, indicators]), numbers.shape[1]
+        self.numbers, self.indicators = np.split(self._table, [len(numbers)])
         self._all, self._right_sides = _packed(np.ones(self.size, bool)), {}
         order = np.argsort(indicators.astype(np.min_scalar_type(span)), axis=None, kind="stable")
         codes, rows = indicators.take(order), order % self.size
         starts = np.flatnonzero(np.diff(codes, prepend=-1) | np.diff(rows >> 6, prepend=-1))
         entries = np.column_stack([codes[starts], rows[starts] >> 6, np.bitwise_or.reduceat(1 << (rows & 63), starts)])
         self._entries = np.split(entries, np.searchsorted(entries[:, 0], np.arange(span), "right"))
+        self._lines = np.full(span + 1, len(numbers))
+        self._lines[entries[:, 0]] = len(numbers) + order[starts] // self.size
 
     def _right_side(self, column: int, low: float) -> np.ndarray:
         side = self._right_sides.get((column, low))
@@ -145,6 +175,39 @@ class RowSets:
                 moved = members & self._right_side(at, bound)
                 pending += (first, members ^ moved), (second, moved)
 
+    def descend(
+        self, left: np.ndarray, right: np.ndarray, column: np.ndarray, low: np.ndarray, weight: np.ndarray
+    ) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]:
+        """Send the rows down a tree. Returns the set of each heavy leaf, then all other rows and the leaf of each.
+
+        A leaf has a negative ``left``. A row goes ``right`` if its number in ``column`` is at least ``low`` or, past
+        the numbers, if it sets the indicator ``low``. A node's ``weight`` decides how rows travel, never where to.
+        """
+        is_heavy = weight >= weight[0] * self.SMALLEST_SHARE
+        heavy, light, pending = {}, [], [(0, 0, self._all)]
+        while pending:
+            node, depth, members = pending.pop()
+            if depth == len(light):
+                light.append({})
+            if not is_heavy[node]:
+                light[depth][node] = _filled_words(members)
+            elif left[node] < 0:
+                heavy[node] = members
+            else:
+                moved = members & self._right_side(column.item(node), low.item(node))
+                pending += (left.item(node), depth + 1, members ^ moved), (right.item(node), depth + 1, moved)
+
+        on_number = column < len(self.numbers)
+        starts = self.size * np.where(on_number, column, self._lines.take(np.where(on_number, 0, low).astype(int)))
+        children = np.where(left < 0, np.arange(len(left)), [left, right]).T.ravel()
+        rows, at = _listed({})
+        while light or (left.take(at) >= 0).any():
+            values, bounds = self._table.take(starts.take(at) + rows), low.take(at)
+            at = children.take(2 * at + ((values == bounds) | (values > bounds) & on_number.take(at)))
+            if light and (joining := light.pop(0)):
+                rows, at = map(np.concatenate, zip((rows, at), _listed(joining)))
+        return heavy, rows, at
+
     def rows(self, members: np.ndarray) -> np.ndarray:
         """The places of the rows in a set."""
         words = np.flatnonzero(members != 0)
@@ -160,6 +223,27 @@ class RowSets:
         return entries.compress(entries[:, 2] != 0, axis=0)
 
 
+def _tried_codes(
+    sets: RowSets, rows: np.ndarray, slots: np.ndarray, choices: np.ndarray, span: int
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(rows, slots, codes) wherever a row has a code that is tried by its slot, a line of rising ``choices``."""
+    # Eight slots share the bits of a byte, which keeps the table within the processor's cache.
+    lines, tried = np.arange(len(choices)), np.zeros((len(choices) // 8 + 1) * span, np.uint8)
+    starts, bits = (lines >> 3) * span, (1 << (lines & 7)).astype(np.uint8)
+    np.add.at(tried, (starts[:, None] + choices).ravel(), bits.repeat(choices.shape[1]))
+    starts, bits = starts.take(slots), bits.take(slots)
+    for indicators in sets.indicators:
+        codes = indicators.take(rows)
+        found = np.flatnonzero(tried.take(starts + codes) & bits != 0)
+        yield rows.take(found), slots.take(found), codes.take(found)
+    for columns in choices.T:
+        found = np.flatnonzero((columns < len(sets.numbers)).take(slots))
+        rows, slots = rows.take(found), slots.take(found)
+        yield rows, slots, sets.numbers.take((columns * sets.size).take(slots) + rows)
+        if not len(rows):
+            return
+
+
 def code_counts(
     sets: RowSets,
     labels: np.ndarray,
@@ -182,7 +266,7 @@ def code_counts(
     subsets = random_subsets(np.random.default_rng([*seed, 1 + depth]), len(opened), tried, width)
     is_number = subsets < numeric
     choices = np.where(is_number, subsets, subsets + len(features) - width)
-    tries = dict(zip(opened.tolist(), zip(is_number.sum(axis=1).tolist(), choices)))
+    numbers_tried, slot = is_number.sum(axis=1), np.cumsum(is_open) - 1
     scrambler = np.random.default_rng([*seed, 0]).integers(2**64, dtype=np.uint64) | np.uint64(1)
 
     def classes(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
@@ -193,10 +277,17 @@ def code_counts(
     keys, counts = [opened * span], [known if depth else classes(np.arange(sets.size), np.zeros(sets.size, int), 1)]
     overlaps, bins = {}, np.searchsorted(features, numeric)
     lefts = np.where(nodes["high"] < 0, -1, nodes["left"])
-    for node, members in sets.leaves(lefts, lefts + 1, nodes["input"], nodes["low"]):
-        if node not in tries:
+    heavy, rows, at = sets.descend(lefts, lefts + 1, nodes["input"], nodes["low"].copy(), nodes["cold"] + nodes["hot"])
+    waiting = np.flatnonzero(is_open.take(at))
+    found = _tried_codes(sets, rows.take(waiting), slot.take(at.take(waiting)), choices, span)
+    rows, slots, codes = map(np.concatenate, zip(*found))
+    pairs, groups = np.unique(opened.take(slots) * span + 1 + codes, return_inverse=True)
+    keys.append(pairs)
+    counts.append(classes(rows, groups, len(pairs)))
+    for node, members in heavy.items():
+        if not is_open[node]:
             continue
-        numbers, chosen = tries[node]
+        numbers, chosen = numbers_tried[slot[node]], choices[slot[node]]
         if numbers < len(chosen):
             overlaps[node] = sets.overlaps(members, chosen[numbers:].tolist())
         if numbers:
@@ -208,10 +299,9 @@ def code_counts(
     if overlaps:
         codes, words, bits = np.concatenate(list(overlaps.values())).T
         pairs = np.repeat(list(overlaps), list(map(len, overlaps.values()))) * span + 1 + codes
-        opens, places = np.diff(pairs, prepend=-1) != 0, np.flatnonzero(_flags(bits.copy()))
-        rows, groups = (words << 6).take(places >> 6) | places & 63, (np.cumsum(opens) - 1).take(places >> 6)
+        opens, (rows, entry) = np.diff(pairs, prepend=-1) != 0, _set_bits(words, bits)
         keys.append(pairs[opens])
-        counts.append(classes(rows, groups, opens.sum()))
+        counts.append(classes(rows, (np.cumsum(opens) - 1).take(entry), opens.sum()))
 
     (node, code), (cold, hot) = np.divmod(np.concatenate(keys), span), np.concatenate(counts).astype(np.int64).T
     drawn = (code == 0) | (cold + hot > 0)

@@ -42,3 +42,34 @@ def test_a_level_draws_only_the_rows_that_have_a_tried_code():
     with patch.object(kernels, "_DRAWS", Mock(wraps=kernels._DRAWS)) as draws:
         count_below_a_split(*coded_rows(100_000), 9, True)
     assert 0 < sum(len(call.args[0]) for call in draws.take.call_args_list) < 2000
+
+
+def bushy_tree(bins, codes, depth):
+    """A made-up full tree that splits on bins and indicators by turns, and the leaf of each row."""
+    random, inner = np.random.default_rng(depth), 2**depth - 1
+    nodes = trees._leaves(0, np.zeros(2 * inner + 1), 0)
+    at, nodes["cold"][0] = np.zeros(len(bins), int), len(bins)
+    for level in range(depth):
+        ids, column = np.arange(2**level - 1, 2 ** (level + 1) - 1), level % 2
+        low = column * trees.BINS + random.integers(4 if column else trees.BINS, size=len(ids))
+        nodes["left"][ids], nodes["input"][ids], nodes["low"][ids] = 2 * ids + 1, column, low
+        nodes["high"][ids] = low if column else trees.BINS - 1
+        at = 2 * at + 1 + (codes == nodes["low"][at] if column else bins >= nodes["low"][at])
+        nodes["cold"] += np.bincount(at, minlength=len(nodes))
+    return nodes, at
+
+
+def test_light_nodes_are_counted_exactly_without_a_set_each():
+    bins, codes, labels, lots = coded_rows(200_000)
+    codes[1000:] = trees.BINS + codes[1000:] % 5
+    nodes, leaves = bushy_tree(bins, codes, 10)
+    is_open = (nodes["high"] < 0) & (np.arange(len(nodes)) % 7 > 0)
+    sets, found = kernels.RowSets(bins[None], codes[None], len(FEATURES)), Counter()
+    with patch.object(sets, "overlaps", wraps=sets.overlaps) as by_set:
+        counts = kernels.code_counts(sets, labels, lots, nodes, is_open, 10, FEATURES, 1 + INDICATORS, False, (42, 0))
+    assert 0 < by_set.call_count <= 128
+    for node, code, cold, hot in zip(*counts.values()):
+        if code >= 0:
+            found.update({(node, code, 0): cold, (node, code, 1): hot})
+    entries = (entry for column in (bins, codes) for entry in zip(leaves, column, labels))
+    assert found == Counter(entry for entry in entries if is_open[entry[0]] and entry[1] < len(FEATURES))
