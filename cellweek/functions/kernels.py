@@ -156,25 +156,6 @@ class RowSets:
                 self._right_sides[column, low] = side
         return side
 
-    def leaves(
-        self, left: np.ndarray, right: np.ndarray, column: np.ndarray, low: np.ndarray
-    ) -> Iterator[tuple[int, np.ndarray]]:
-        """Each leaf of a tree with its set of rows. A leaf has a negative ``left``.
-
-        A row goes ``right`` if its number in ``column`` is at least ``low`` or, past the numbers, if it sets
-        the indicator ``low``.
-        """
-        nodes = list(zip(left.tolist(), right.tolist(), column.tolist(), low.tolist()))
-        pending = [(0, self._all)]
-        while pending:
-            node, members = pending.pop()
-            first, second, at, bound = nodes[node]
-            if first < 0:
-                yield node, members
-            else:
-                moved = members & self._right_side(at, bound)
-                pending += (first, members ^ moved), (second, moved)
-
     def descend(
         self, left: np.ndarray, right: np.ndarray, column: np.ndarray, low: np.ndarray, weight: np.ndarray
     ) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]:
@@ -309,25 +290,14 @@ def code_counts(
 
 
 def forest_votes(sets: RowSets, forest: list[dict[str, np.ndarray]]) -> np.ndarray:
-    """Each row's hotspot probability. A node's ``shares`` hold the cold one as real and the hot one as imaginary part.
-
-    A tree's leaves are numbered, and each binary digit of a row's leaf number is gathered in a set of its own.
-    """
-    votes = np.zeros(sets.size, complex)
+    """Each row's hotspot probability. A node's ``shares`` hold the cold as real and the hot as imaginary part."""
+    votes, leaves = np.zeros(sets.size, complex), np.zeros(sets.size, int)
     for tree in forest:
-        leaves, digits = [], []
-        for number, (leaf, members) in enumerate(sets.leaves(tree["left"], tree["right"], tree["input"], tree["low"])):
-            leaves.append(leaf)
-            if number >> len(digits):
-                digits.append(np.zeros_like(members))
-            for place, digit in enumerate(digits):
-                if number >> place & 1:
-                    digit |= members
-        numbers = np.zeros(sets.size, np.min_scalar_type(len(leaves)))
-        for digit in reversed(digits):
-            numbers += numbers
-            numbers += _flags(digit)[: sets.size].view(np.uint8)
-        votes += tree["shares"][leaves].take(numbers)
+        heavy, rows, at = sets.descend(tree["left"], tree["right"], tree["input"], tree["low"], tree["weight"])
+        leaves[rows] = at
+        rows, at = _listed({leaf: _filled_words(members) for leaf, members in heavy.items()})
+        leaves[rows] = at
+        votes += tree["shares"].take(leaves)
     return votes.imag / (votes.real + votes.imag)
 
 

@@ -18,7 +18,7 @@ from cellweek.functions.kernels import RowSets, forest_votes
 from cellweek.models.encoder import FeatureEncoder
 from cellweek.operators.frames import require_columns
 
-# A task visits every node once per slice of about this many rows.
+# A task visits every heavy node once per slice of about this many rows.
 ROWS_PER_SLICE = 200_000
 
 
@@ -59,6 +59,7 @@ class FlatForest:
             "right": node["right"],
             "input": np.minimum(node["feature"], numeric),
             "low": np.where(node["feature"] < numeric, np.nextafter(node["threshold"], np.inf), node["feature"]),
+            "weight": total,
             "shares": node["cold"] / total + 1j * (node["hot"] / total),
         }
         later_roots = np.flatnonzero(node["id"] == 0)[1:]

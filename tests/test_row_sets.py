@@ -73,3 +73,20 @@ def test_light_nodes_are_counted_exactly_without_a_set_each():
             found.update({(node, code, 0): cold, (node, code, 1): hot})
     entries = (entry for column in (bins, codes) for entry in zip(leaves, column, labels))
     assert found == Counter(entry for entry in entries if is_open[entry[0]] and entry[1] < len(FEATURES))
+
+
+def vote_with_a_bushy_tree(count):
+    """Check the votes for so many rows against their leaves, and return how many splits worked on sets."""
+    bins, codes, _, _ = coded_rows(count)
+    codes = trees.BINS + codes % 5
+    nodes, leaves = bushy_tree(bins, codes, 12)
+    left, rates = np.where(nodes["high"] < 0, -1, nodes["left"]), np.arange(len(nodes)) / 2**13
+    tree = {"left": left, "right": left + 1, "input": nodes["input"], "low": nodes["low"], "weight": nodes["cold"]}
+    sets = kernels.RowSets(bins[None], codes[None], len(FEATURES))
+    with patch.object(sets, "_right_side", wraps=sets._right_side) as by_set:
+        assert (kernels.forest_votes(sets, [tree | {"shares": 1 - rates + 1j * rates}]) == rates[leaves]).all()
+    return by_set.call_count
+
+
+def test_only_the_heavy_nodes_of_a_tree_vote_by_sets():
+    assert 0 < vote_with_a_bushy_tree(200_000) < 400
