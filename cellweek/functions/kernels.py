@@ -132,6 +132,9 @@ class RowSets:
     # A set costs the same however empty it is, so a node with less than this share of the rows lists them instead.
     SMALLEST_SHARE = 1 / 128
 
+    # Handling a node on its own costs as much as moving this many listed rows, however short the slice is.
+    FEWEST_ROWS = 1000
+
     def __init__(self, numbers: np.ndarray, indicators: np.ndarray, span: int):
         self._table, self.size = np.concatenate([numbers, indicators]), numbers.shape[1]
         self.numbers, self.indicators = np.split(self._table, [len(numbers)])
@@ -164,7 +167,7 @@ class RowSets:
         A leaf has a negative ``left``. A row goes ``right`` if its number in ``column`` is at least ``low`` or, past
         the numbers, if it sets the indicator ``low``. A node's ``weight`` decides how rows travel, never where to.
         """
-        is_heavy = weight >= weight[0] * self.SMALLEST_SHARE
+        is_heavy = weight >= weight[0] * max(self.SMALLEST_SHARE, self.FEWEST_ROWS / self.size)
         heavy, light, pending = {}, [], [(0, 0, self._all)]
         while pending:
             node, depth, members = pending.pop()

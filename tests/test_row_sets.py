@@ -90,3 +90,8 @@ def vote_with_a_bushy_tree(count):
 
 def test_only_the_heavy_nodes_of_a_tree_vote_by_sets():
     assert 0 < vote_with_a_bushy_tree(200_000) < 400
+
+
+@pytest.mark.parametrize("count", [1, 65, 900])
+def test_a_short_slice_visits_no_node_on_its_own(count):
+    assert vote_with_a_bushy_tree(count) == 0
