@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import partial
+from functools import cached_property, partial
 from math import ceil, sqrt
 from threading import Lock
 from typing import TypeVar
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cellweek.errors import SingleClassError, UnreadableArtifactError, ValidationError
 from cellweek.models import regression
 from cellweek.models.encoder import FeatureEncoder
+from cellweek.models.handover import ModelTables
 from cellweek.models.trees import CodedRows, fit_trees
 from cellweek.models.votes import FlatForest, saved_nodes
 from cellweek.operators.features import balanced_class_weights, class_sizes
@@ -137,13 +138,16 @@ class HotspotModel:
 
     kind: str
     encoder: FeatureEncoder
-    classifier: Model
+    fitted: Model | ModelTables
     threshold: float | None = None
     flat: FlatForest | None = field(default=None, repr=False, compare=False)
 
-    def __post_init__(self) -> None:
+    @cached_property
+    def classifier(self) -> Model:
+        """The MLlib model. It holds an object per node, so one that is kept as tables is built only on request."""
+        model = self.fitted.build() if isinstance(self.fitted, ModelTables) else self.fitted
         # Asking for the probabilities alone evaluates the model once per row.
-        self.classifier.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_chances")
+        return model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("_chances")
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the unrounded hotspot ``probability`` and the ``prediction``, without any shuffle."""
@@ -170,7 +174,7 @@ class HotspotModel:
         """Publish the classifier, encoder and input lists as one new version."""
         manifest = {"kind": self.kind, "threshold": self.threshold, "encoder": self.encoder.to_dict()}
         with output.writing(batch=batch) as folder:
-            self.classifier.save((folder / "classifier").path)
+            self.fitted.save((folder / "classifier").path)
             (folder / "model.json").create(json.dumps(manifest | {"flat": bool(self.flat)}, indent=2))
 
     @classmethod
@@ -181,9 +185,11 @@ class HotspotModel:
             manifest = json.loads((folder / "model.json").read_text())
             encoder = FeatureEncoder.from_dict(manifest["encoder"])
             spark, path = output.spark, (folder / "classifier").path
-            classifier = MODEL_TYPES[manifest["kind"]].load(path)
-            flat = FlatForest(spark, encoder, saved_nodes(spark, path)) if manifest.get("flat") else None
-            return cls(manifest["kind"], encoder, classifier, manifest["threshold"], flat)
+            kind, threshold = manifest["kind"], manifest["threshold"]
+            if not manifest.get("flat"):
+                return cls(kind, encoder, MODEL_TYPES[kind].load(path), threshold)
+            tables = ModelTables.read(spark, MODEL_TYPES[kind], path, "data", "treesMetadata")
+            return cls(kind, encoder, tables, threshold, FlatForest(spark, encoder, saved_nodes(spark, path)))
         except Exception as cause:
             raise UnreadableArtifactError(f"cannot load the model at {folder.path}") from cause
 
@@ -219,9 +225,9 @@ def _fit_trees(
 ) -> HotspotModel:
     if training.fits_densely:
         return HotspotModel(kind, training.encoder, learner.fit(training.matrix))
-    classifier, nodes = fit_trees(learner, training.coded)
+    tables, nodes = fit_trees(learner, training.coded)
     flat = FlatForest(training.train.sparkSession, training.encoder, nodes) if kind == "random_forest" else None
-    return HotspotModel(kind, training.encoder, classifier, flat=flat)
+    return HotspotModel(kind, training.encoder, tables, flat=flat)
 
 
 def fit_decision_tree(

@@ -2,6 +2,7 @@
 
 import json
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame, SparkSession
@@ -16,12 +17,40 @@ def model_metadata(spark: SparkSession, kind: type[Model], uid: str, settings: d
     return json.dumps(origin | sizes | {"uid": uid, "timestamp": 0, "paramMap": settings, "defaultParamMap": {}})
 
 
+@dataclass(frozen=True)
+class ModelTables:
+    """A model in the form in which MLlib saves it. It can be read and saved without building its objects."""
+
+    kind: type[Model]
+    metadata: str
+    tables: Mapping[str, DataFrame]
+
+    @classmethod
+    def of(cls, kind: type[Model], learner: Estimator, tables: Mapping[str, DataFrame], **sizes: int) -> "ModelTables":
+        """The given tables with the learner's settings."""
+        settings = {param.name: learner.getOrDefault(param) for param in learner.params if learner.isSet(param)}
+        return cls(kind, model_metadata(tables["data"].sparkSession, kind, learner.uid, settings, **sizes), tables)
+
+    @classmethod
+    def read(cls, spark: SparkSession, kind: type[Model], path: str, *names: str) -> "ModelTables":
+        """The named tables of the model saved at a path."""
+        metadata = spark.read.text(f"{path}/metadata").first()[0]
+        if not json.loads(metadata)["class"].endswith(f".{kind.__name__}"):
+            raise ValueError(f"{path} holds no {kind.__name__}")
+        return cls(kind, metadata, {name: spark.read.parquet(f"{path}/{name}") for name in names})
+
+    def save(self, path: str) -> None:
+        folder = Location(self.tables["data"].sparkSession, path)
+        (folder / "metadata" / "part-00000").create(self.metadata)
+        for name, table in self.tables.items():
+            table.write.parquet((folder / name).path)
+
+    def build(self) -> Model:
+        path = scratch_path(self.tables["data"].sparkSession)
+        self.save(path)
+        return self.kind.load(path)
+
+
 def as_model(kind: type[Model], learner: Estimator, tables: Mapping[str, DataFrame], **sizes: int) -> Model:
     """The model that has the learner's settings and consists of the given tables."""
-    spark = tables["data"].sparkSession
-    settings = {param.name: learner.getOrDefault(param) for param in learner.params if learner.isSet(param)}
-    folder = Location(spark, scratch_path(spark))
-    (folder / "metadata" / "part-00000").create(model_metadata(spark, kind, learner.uid, settings, **sizes))
-    for name, table in tables.items():
-        table.write.parquet((folder / name).path)
-    return kind.load(folder.path)
+    return ModelTables.of(kind, learner, tables, **sizes).build()

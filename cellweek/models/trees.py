@@ -13,7 +13,6 @@ from math import ceil, sqrt
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.ml import Model
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
@@ -22,10 +21,11 @@ from pyspark.ml.classification import (
 )
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from cellweek.functions.kernels import RowSets, code_counts
 from cellweek.models.encoder import FeatureEncoder
-from cellweek.models.handover import as_model, model_metadata
+from cellweek.models.handover import ModelTables, model_metadata
 from cellweek.operators.ordering import running_totals
 from cellweek.sources.inputs import small_table
 from cellweek.sources.scratch import checkpoint
@@ -240,14 +240,22 @@ def _node_table(rows: CodedRows, tree: int, nodes: np.ndarray) -> pa.Table:
     return pa.table(columns).filter(kept)
 
 
-def fit_trees(learner: DecisionTreeClassifier | RandomForestClassifier, rows: CodedRows) -> tuple[Model, pa.Table]:
-    """Grow what a Gini learner's settings describe, as an MLlib model and as the table of its nodes."""
+def fit_trees(
+    learner: DecisionTreeClassifier | RandomForestClassifier, rows: CodedRows
+) -> tuple[ModelTables, pa.Table]:
+    """Grow what a Gini learner's settings describe, in MLlib's saved form and as the table of its nodes."""
     spark, width = rows.blocks.sparkSession, len(rows.encoder.layout)
     is_forest = isinstance(learner, RandomForestClassifier)
     shape = (learner.getNumTrees(), ceil(sqrt(width)), learner.getBootstrap()) if is_forest else (1, width, False)
     forest = grow(rows, *shape, learner.getMaxDepth(), learner.getMinInstancesPerNode(), learner.getSeed())
-    table = pa.concat_tables(_node_table(rows, tree, nodes) for tree, nodes in enumerate(forest))
-    saved = spark.createDataFrame(table.combine_chunks()).selectExpr(
+    by_tree = [_node_table(rows, tree, nodes) for tree, nodes in enumerate(forest)]
+    table, shared = pa.concat_tables(by_tree), spark.sparkContext.broadcast(by_tree)
+
+    def nodes_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tree in (tree for batch in batches for tree in batch["id"].to_pylist()):
+            yield from shared.value[tree].to_batches()
+
+    saved = spark.range(len(forest)).mapInArrow(nodes_of, from_arrow_schema(table.schema)).selectExpr(
         "tree AS treeID",
         f"""struct(
             id, double(hot > cold) AS prediction,
@@ -262,8 +270,9 @@ def fit_trees(learner: DecisionTreeClassifier | RandomForestClassifier, rows: Co
     )
     sizes = {"numFeatures": width, "numClasses": 2}
     if not is_forest:
-        return as_model(DecisionTreeClassificationModel, learner, {"data": saved.select("nodeData.*")}, **sizes), table
+        tables = {"data": saved.select("nodeData.*")}
+        return ModelTables.of(DecisionTreeClassificationModel, learner, tables, **sizes), table
     member = model_metadata(spark, DecisionTreeClassificationModel, learner.uid, {})
     members, schema = [(at, member, 1.0) for at in range(len(forest))], "treeID int, metadata string, weights double"
     tables = {"data": saved, "treesMetadata": small_table(spark, members, schema)}
-    return as_model(RandomForestClassificationModel, learner, tables, numTrees=len(forest), **sizes), table
+    return ModelTables.of(RandomForestClassificationModel, learner, tables, numTrees=len(forest), **sizes), table
