@@ -160,7 +160,8 @@ class HotspotModel:
 
     def feature_importances(self, spark: SparkSession) -> DataFrame:
         """A tree model's share of impurity decrease per encoded feature, highest first."""
-        layout, weights = self.encoder.layout, self.classifier.featureImportances.toArray()
+        layout = self.encoder.layout
+        weights = self.flat.importances() if self.flat else self.classifier.featureImportances.toArray()
         if len(layout) != len(weights):
             raise ValidationError(f"{len(layout)} feature names do not fit {len(weights)} importances")
         order = sorted(range(len(layout)), key=lambda at: (-weights[at], layout[at]))

@@ -35,6 +35,7 @@ def saved_nodes(spark: SparkSession, folder: str) -> pa.Table:
         f"if({mirrored}, leftChild, rightChild) AS right",
         "split.featureIndex AS feature",
         f"if({on_indicator}, 0.5D, zeroifnull(get(split.leftCategoriesOrThreshold, 0))) AS threshold",
+        "gain",
         "impurityStats[0] AS cold",
         "impurityStats[1] AS hot",
         "zeroifnull(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])) AS rate",
@@ -66,6 +67,15 @@ class FlatForest:
         trees = zip(*(np.split(column, later_roots) for column in columns.values()))
         return self.spark.sparkContext.broadcast([dict(zip(columns, tree)) for tree in trees])
 
+    def importances(self) -> np.ndarray:
+        """Each feature's share of a tree's weighted impurity decrease, averaged over the trees that split."""
+        names = "tree", "feature", "gain", "cold", "hot"
+        splits = self.nodes.select(names).filter(self.nodes["gain"].to_numpy() > 0)
+        tree, feature, gain, cold, hot = (splits[name].to_numpy() for name in names)
+        decrease = gain * (cold + hot)
+        shares = np.bincount(feature, decrease / np.bincount(tree, decrease)[tree], len(self.encoder.layout))
+        return shares / (shares.sum() or 1)
+
     def with_probability(self, rows: DataFrame) -> DataFrame:
         """Add the unrounded hotspot ``probability``."""
         encoder, trees = self.encoder, self._trees
