@@ -1,5 +1,6 @@
 """Turning model inputs into feature vectors, with statistics from the training rows only."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 from fractions import Fraction
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cellweek.errors import ValidationError
+from cellweek.functions.aggregates import total
 from cellweek.operators.frames import fan_out, require_columns
 from cellweek.sources.inputs import small_table
 from cellweek.spec import MODEL_INPUTS, FeatureSpec
@@ -29,17 +31,23 @@ def collect_categories(
     return {name: sorted(value for owner, value in pairs if owner == name) for name in names}
 
 
-def _exact_sums(name: str) -> Column:
-    """An input's count, sum and sum of squares, as decimals, which add up alike in any order."""
-    value = F.col(name).cast("decimal(18,6)")
-    return F.struct(F.count(value), F.sum(value), F.sum(value * value))
+def _exact_sums(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each input's count, sum and sum of squares in millionths, as decimals, which add up alike in any order.
 
+    Decimals are slow, so equal values are counted first.
+    """
+    numbers = F.array(*(F.col(name).cast("double") for name in names)).cast("array<double>")
+    counted = rows.select(F.posexplode(numbers).alias("input", "value")).groupBy("input", "value").count()
+    value, count = (F.col("value").cast("decimal(18,6)") * 10**6).cast("decimal(18,0)"), F.col("count")
+    sums = total(count, value.isNotNull()), F.sum(value * count), F.sum(value * value * count)
+    return counted.groupBy("input").agg(*sums)
 
-def _mean_and_scale(count: int, total: Decimal | None, squares: Decimal | None) -> tuple[float, float]:
+
+def _mean_and_scale(count: int, values: Decimal | None, squares: Decimal | None) -> tuple[float, float]:
     if count == 0:
         return 0.0, 1.0
-    mean = Fraction(total) / count
-    return float(mean), sqrt(Fraction(squares) / count - mean**2) or 1.0
+    mean = Fraction(values) / 10**6 / count
+    return float(mean), sqrt(Fraction(squares) / 10**12 / count - mean**2) or 1.0
 
 
 @dataclass(frozen=True)
@@ -60,11 +68,11 @@ class FeatureEncoder:
         Numeric inputs count to six decimals, which holds counts and cell corners exactly.
         """
         require_columns(train, spec.names, "training rows")
-        rows, *sums = train.agg(F.count("*"), *map(_exact_sums, spec.numeric)).first()
-        if rows == 0:
+        if train.isEmpty():
             raise ValidationError("there are no training rows to fit the encoder on")
         means, scales, categories = {}, {}, {}
-        for name, figures in zip(spec.numeric, sums):
+        for at, *figures in sorted(_exact_sums(train, spec.numeric).collect()):
+            name = spec.numeric[at]
             means[name], scales[name] = _mean_and_scale(*figures)
         if spec.categorical:
             values = train.unpivot([], list(spec.categorical), "name", "value").dropna().distinct()
