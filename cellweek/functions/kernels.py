@@ -304,6 +304,20 @@ def forest_votes(sets: RowSets, forest: list[dict[str, np.ndarray]]) -> np.ndarr
     return votes.imag / (votes.real + votes.imag)
 
 
+def _pair_sums(first: np.ndarray, second: np.ndarray, amounts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of positions as flat indexes, and each one's total. Only pairs that outnumber the rows are sorted."""
+    top, side = first.min(initial=size), second.min(initial=size)
+    width = second.max(initial=side) - side + 1
+    cells = (first - top) * width + (second - side)
+    if cells.max(initial=0) < len(cells):
+        sums = np.bincount(cells, amounts)
+        cells, sums = np.flatnonzero(sums), sums[sums != 0]
+    else:
+        cells, pair = np.unique(cells, return_inverse=True)
+        sums = np.bincount(pair, amounts)
+    return (cells // width + top) * size + cells % width + side, sums
+
+
 def log_loss_sums(block: np.ndarray, numeric: int, point: np.ndarray) -> dict[str, np.ndarray]:
     """The weighted log loss of a block of rows and its derivatives, at coefficients followed by the intercept.
 
@@ -325,10 +339,11 @@ def log_loss_sums(block: np.ndarray, numeric: int, point: np.ndarray) -> dict[st
         for place, amounts in zip(places, bent):
             sums = np.bincount(positions + 1, amounts)[1:]
             parts.append((place * size + np.flatnonzero(sums), sums[sums != 0]))
-        for others in indicators[at:]:
+        # An indicator times itself is the indicator times the intercept, whose sums came last.
+        parts.append((np.flatnonzero(sums) * (size + 1), sums[sums != 0]))
+        for others in indicators[at + 1 :]:
             known = (positions >= 0) & (others >= 0)
-            pairs, pair = np.unique((positions * size + others)[known], return_inverse=True)
-            parts.append((pairs, np.bincount(pair, bends[known])))
+            parts.append(_pair_sums(positions[known], others[known], bends[known], size))
     parts.append((size * size + np.arange(size + 1), np.r_[gradient, weights @ np.where(labels, if_hot, if_cold)]))
     return dict(zip(("entry", "value"), map(np.concatenate, zip(*parts))))
 

@@ -5,6 +5,7 @@ from unittest.mock import patch
 import numpy as np
 from pyspark.ml.classification import LogisticRegression
 
+from cellweek.functions.kernels import log_loss_sums
 from cellweek.models import classifiers, regression
 from cellweek.models.classifiers import TrainingSet, fit_logistic_regression
 from cellweek.models.encoder import FeatureEncoder
@@ -33,3 +34,17 @@ def test_newton_steps_reach_the_minimum_even_with_unseen_categories(spark):
     coefficients = fitted.coefficients.toArray()
     errors = weights * (1 / (1 + np.exp(-(inputs @ coefficients + fitted.intercept))) - labels)
     assert np.abs(np.r_[inputs.T @ errors + coefficients, errors.sum()]).max() < 1e-6
+
+
+def test_the_curvature_sorts_only_the_pairs_of_two_long_vocabularies():
+    random, count, size = np.random.default_rng(1), 2000, 205
+    positions = random.integers([1, 4, 104], [4, 104, 204], (count, 3))
+    positions[random.random((count, 3)) < 0.1] = -1
+    block = np.column_stack([random.integers(2, size=count), random.random((count, 2)), positions])
+    with patch.object(np, "unique", wraps=np.unique) as sorts:
+        sums = log_loss_sums(block, 1, np.zeros(size))
+    assert sorts.call_count == 1
+    inputs = np.zeros((count, size))
+    inputs[np.arange(count)[:, None], positions], inputs[:, 0], inputs[:, -1] = 1, block[:, 2], 1
+    half = np.bincount(sums["entry"], sums["value"])[: size * size].reshape(size, size)
+    np.testing.assert_allclose(half + half.T - np.diag(half.diagonal()), inputs.T * block[:, 1] / 4 @ inputs)
