@@ -63,7 +63,7 @@ def score_form_requests(
     workspace = Workspace(spark, out_dir)
     delivered, log = _delivered_requests(spark, data_dir), request_log(workspace)
     model = HotspotModel.load(serving_model(Lineage(workspace, data_dir), model_dir))
-    reviewed = requests.review_requests(log.unseen(delivered).distinct())
+    reviewed = materialize(requests.review_requests(log.unseen(delivered).distinct()))
     records = materialize(answer_requests(model, reviewed))
     require_sound_records(records)
     request_quarantine(workspace).append_new(refused(reviewed))
