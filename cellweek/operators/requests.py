@@ -87,10 +87,12 @@ def review_calls(calls: DataFrame, spec: FeatureSpec = MODEL_INPUTS) -> DataFram
     }
     status = F.when(members.isNull(), "malformed")
     offending = F.when(members.isNull(), None)
-    for fault, culprits in faults.items():
+    for fault in faults:
+        culprits = F.col(f"_{fault}")
         status = status.when(F.size(culprits) > 0, fault)
         offending = offending.when(F.size(culprits) > 0, culprits)
-    return typed.select(
+    # Branches of a condition share no work, so the keys are compared beforehand.
+    return typed.withColumns({f"_{fault}": culprits for fault, culprits in faults.items()}).select(
         "call_id", status.otherwise("ok").alias("status"), offending.alias("offending_keys"), *spec.names
     )
 

@@ -1,5 +1,6 @@
 """The serving jobs parse and check each row once."""
 
+from cellweek.operators.requests import review_calls
 from cellweek.plans import scoring
 from tests.support import plans_run
 
@@ -13,3 +14,10 @@ def plans_of(job, spark, data_dir, out_dir, trained):
 def test_form_requests_are_reviewed_once(spark, small_data, out_dir, trained):
     plans = plans_of(scoring.union_history, spark, small_data, out_dir, trained)
     assert sum("unknown_name" in plan for plan in plans) == 1
+
+
+def test_the_keys_of_a_call_are_compared_once_per_fault(spark):
+    reviewed = review_calls(spark.range(1).selectExpr("id AS call_id", "to_json(struct(id AS hotspot)) AS payload"))
+    plan = reviewed._jdf.queryExecution().optimizedPlan().toJSON()
+    assert (plan.count("ArrayExcept"), plan.count("ArrayIntersect")) == (2, 2)
+    assert reviewed.first()[:3] == (0, "leakage", ["hotspot"])
