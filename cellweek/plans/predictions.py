@@ -22,6 +22,7 @@ from cellweek.plans.training import serving_model
 from cellweek.session import side_by_side
 from cellweek.sources.csv_files import read_csv, with_file_positions
 from cellweek.sources.inputs import read_table
+from cellweek.sources.scratch import materialize
 from cellweek.sources.workspace import Workspace, by_id_run
 from cellweek.spec import OUTPUTS
 
@@ -189,6 +190,8 @@ def serve_and_review_predictions(
     if earlier:
         history = read_table(spark, data_dir, "prediction_history")
         records = records.unionByName(predictions.with_origin(history, "history", "log_id"))
+    # Every panel, the search and the export read the records, which are therefore parsed only once.
+    records = materialize(records)
 
     key = ["origin", "source_id"]
     headline = _refresh_dashboard(workspace, "review", records, "key")

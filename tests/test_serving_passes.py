@@ -1,7 +1,7 @@
 """The serving jobs parse and check each row once."""
 
 from cellweek.operators.requests import review_calls
-from cellweek.plans import scoring
+from cellweek.plans import predictions, scoring
 from tests.support import plans_run
 
 
@@ -21,3 +21,8 @@ def test_the_keys_of_a_call_are_compared_once_per_fault(spark):
     plan = reviewed._jdf.queryExecution().optimizedPlan().toJSON()
     assert (plan.count("ArrayExcept"), plan.count("ArrayIntersect")) == (2, 2)
     assert reviewed.first()[:3] == (0, "leakage", ["hotspot"])
+
+
+def test_a_review_reads_the_earlier_history_once(spark, small_data, out_dir, trained):
+    plans = plans_of(predictions.serve_and_review_predictions, spark, small_data, out_dir, trained)
+    assert sum("prediction_history.parquet" in plan for plan in plans) == 1
