@@ -80,10 +80,12 @@ def cell_week_profiles(placed: DataFrame, crowded: Sequence[int] | None = None,
         is_crowded = F.xxhash64(*CELL_WEEK).isin(*crowded)
         ordinary = cell_week_profiles(placed.where(~is_crowded), [], **more)
         return ordinary.unionByName(cell_week_profiles(placed.where(is_crowded), **more))
-    cell_week = Window.partitionBy(*CELL_WEEK).orderBy("week_start")
+    # A sort looks at whole rows only where their first key is equal. Weeks nearly always are, and hashes seldom.
+    hashed = placed.withColumn("_hash", F.hash(*CELL_WEEK))
+    cell_week = Window.partitionBy("_hash", *CELL_WEEK).orderBy("week_start")
     whole = cell_week.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     columns = {name: figure.over(whole) for name, figure in figures.items()}
-    gathered = placed.select(*CELL_WEEK, *named(columns), F.row_number().over(cell_week).alias("_place"))
+    gathered = hashed.select(*CELL_WEEK, *named(columns), F.row_number().over(cell_week).alias("_place"))
     return gathered.where("_place = 1").drop("_place")
 
 

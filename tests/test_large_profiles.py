@@ -52,3 +52,10 @@ def test_ordinary_cell_weeks_of_a_labelled_table_pack_no_frequencies(placed):
     with patch.object(feature_jobs, "materialize", wraps=feature_jobs.materialize) as stored:
         assert feature_jobs.profiles_of_labelled(labelled, []).count() == 702
     assert not packs_frequencies(stored.call_args.args[0])
+
+
+def test_reports_are_sorted_by_hash_first_and_both_zeros_share_a_cell(placed):
+    signed = placed.selectExpr("* EXCEPT (lon_grid)", "(row_id % 3 - 1) * 0D AS lon_grid")
+    profiles = features.cell_week_profiles(signed, crowded=[])
+    assert "Sort [_hash" in profiles._jdf.queryExecution().executedPlan().toString()
+    assert set(profiles.collect()) == set(features.cell_week_profiles(placed).collect())
