@@ -71,9 +71,16 @@ def time_in_layout(name: str, layout: str) -> Column:
 
 
 def log_time(name: str) -> Column:
-    """The time in text that is exactly a real ``YYYY-MM-DD HH:MM:SS``, else null."""
-    exact = rf"{quoted(name)} RLIKE r'\A{_ISO_DATE} \d\d:\d\d:\d\d\z'"
-    return F.expr(f"try_cast(if({exact}, {quoted(name)}, NULL) AS timestamp_ntz)")
+    """The time in text that is exactly a real ``YYYY-MM-DD HH:MM:SS``, else null.
+
+    A typed time is held to the same rule without being spelled out.
+    """
+    text = quoted(name)
+    spelled = rf"{text} RLIKE r'\A{_ISO_DATE} \d\d:\d\d:\d\d\z'"
+    time = f"try_cast({text} AS timestamp_ntz)"
+    typed = f"year({time}) BETWEEN 1 AND 9999 AND extract(SECOND FROM {time}) = second({time})"
+    exact = f"if(typeof({text}) = 'timestamp_ntz', {typed}, {spelled})"
+    return F.expr(f"try_cast(if({exact}, {text}, NULL) AS timestamp_ntz)")
 
 
 def whole_seconds(time: Column | str) -> Column:

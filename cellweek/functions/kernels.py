@@ -1,6 +1,7 @@
 """The array routines that run inside tasks, each on a bounded slice that Spark has cut."""
 
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -71,6 +72,7 @@ def path_contributions(values: np.ndarray, nodes: dict[str, np.ndarray]) -> np.n
 _DRAWS = np.searchsorted(
     np.cumsum(np.exp(-1) / np.cumprod([1, *range(1, 12)])), (np.arange(2**16) + 0.5) / 2**16
 ).astype(np.uint8)
+_FIRST_DRAWN = int(np.searchsorted(_DRAWS, 1))
 
 
 def random_subsets(random: np.random.Generator, count: int, size: int, width: int) -> np.ndarray:
@@ -127,8 +129,6 @@ class RowSets:
     Of an indicator only the words that are not zero are kept, which are few if the rows are sorted by them.
     """
 
-    REMEMBERED_SPLITS = 1024
-
     # A set costs the same however empty it is, so a node with less than this share of the rows lists them instead.
     SMALLEST_SHARE = 1 / 128
 
@@ -138,7 +138,7 @@ class RowSets:
     def __init__(self, numbers: np.ndarray, indicators: np.ndarray, span: int):
         self._table, self.size = np.concatenate([numbers, indicators]), numbers.shape[1]
         self.numbers, self.indicators = np.split(self._table, [len(numbers)])
-        self._all, self._right_sides = _packed(np.ones(self.size, bool)), {}
+        self._all, self._right_sides, self._highest = _packed(np.ones(self.size, bool)), {}, self._table.max()
         order = np.argsort(indicators.astype(np.min_scalar_type(span)), axis=None, kind="stable")
         codes, rows = indicators.take(order), order % self.size
         starts = np.flatnonzero(np.diff(codes, prepend=-1) | np.diff(rows >> 6, prepend=-1))
@@ -148,49 +148,69 @@ class RowSets:
         self._lines[entries[:, 0]] = len(numbers) + order[starts] // self.size
 
     def _right_side(self, column: int, low: float) -> np.ndarray:
-        side = self._right_sides.get((column, low))
-        if side is None:
-            if column < len(self.numbers):
-                side = _packed(self.numbers[column] >= low)
-            else:
-                side, entries = np.zeros(len(self._all), np.int64), self._entries[int(low)]
-                side[entries[:, 1]] = entries[:, 2]
-            if column < len(self.numbers) or len(self._right_sides) < self.REMEMBERED_SPLITS:
-                self._right_sides[column, low] = side
-        return side
+        if (column, low) not in self._right_sides:
+            self._right_sides[column, low] = _packed(self.numbers[column] >= low)
+        return self._right_sides[column, low]
 
     def descend(
-        self, left: np.ndarray, right: np.ndarray, column: np.ndarray, low: np.ndarray, weight: np.ndarray
+        self,
+        left: np.ndarray,
+        right: np.ndarray,
+        column: np.ndarray,
+        low: np.ndarray,
+        weight: np.ndarray,
+        sample: np.ndarray | None = None,
+        wanted: np.ndarray | None = None,
     ) -> tuple[dict[int, np.ndarray], np.ndarray, np.ndarray]:
         """Send the rows down a tree. Returns the set of each heavy leaf, then all other rows and the leaf of each.
 
         A leaf has a negative ``left``. A row goes ``right`` if its number in ``column`` is at least ``low`` or, past
         the numbers, if it sets the indicator ``low``. A node's ``weight`` decides how rows travel, never where to.
+        If they are given, ``sample`` flags the rows that set out and ``wanted`` the nodes that they are followed to.
         """
         is_heavy = weight >= weight[0] * max(self.SMALLEST_SHARE, self.FEWEST_ROWS / self.size)
-        heavy, light, pending = {}, [], [(0, 0, self._all)]
+        wanted = np.ones(len(left), bool) if wanted is None else wanted
+        on_number = column < len(self.numbers)
+        heavy, light, pending = {}, defaultdict(dict), [(0, 0, self._all.copy() if sample is None else _packed(sample))]
         while pending:
             node, depth, members = pending.pop()
-            if depth == len(light):
-                light.append({})
+            if not wanted[node]:
+                continue
             if not is_heavy[node]:
                 light[depth][node] = _filled_words(members)
             elif left[node] < 0:
                 heavy[node] = members
-            else:
+            elif on_number[node]:
                 moved = members & self._right_side(column.item(node), low.item(node))
-                pending += (left.item(node), depth + 1, members ^ moved), (right.item(node), depth + 1, moved)
+                members ^= moved
+                pending += (left.item(node), depth + 1, members), (right.item(node), depth + 1, moved)
+            else:
+                # Only the indicator's own words change, and the left child keeps its parent's set.
+                entries, child = self._entries[int(low[node])], right.item(node)
+                words = entries[:, 1]
+                before = members.take(words)
+                bits = before & entries[:, 2]
+                members[words] = before ^ bits
+                pending.append((left.item(node), depth + 1, members))
+                if is_heavy[child]:
+                    moved = np.zeros(len(members), np.int64)
+                    moved[words] = bits
+                    pending.append((child, depth + 1, moved))
+                elif wanted[child]:
+                    light[depth + 1][child] = words, bits
 
-        on_number = column < len(self.numbers)
         starts = self.size * np.where(on_number, column, self._lines.take(np.where(on_number, 0, low).astype(int)))
+        high = np.where(on_number, self._highest, low)
         children = np.where(left < 0, np.arange(len(left)), [left, right]).T.ravel()
-        rows, at = _listed({})
-        while light or (left.take(at) >= 0).any():
-            values, bounds = self._table.take(starts.take(at) + rows), low.take(at)
-            at = children.take(2 * at + ((values == bounds) | (values > bounds) & on_number.take(at)))
-            if light and (joining := light.pop(0)):
-                rows, at = map(np.concatenate, zip((rows, at), _listed(joining)))
-        return heavy, rows, at
+        goes_on, (rows, at), depth = wanted & (left >= 0), _listed({}), min(light, default=0)
+        while light or goes_on.take(at).any():
+            values = self._table.take(starts.take(at) + rows)
+            at = children.take(2 * at + ((values >= low.take(at)) & (values <= high.take(at))))
+            if depth in light:
+                rows, at = map(np.concatenate, zip((rows, at), _listed(light.pop(depth))))
+            depth += 1
+        arrived = np.flatnonzero(wanted.take(at))
+        return heavy, rows.take(arrived), at.take(arrived)
 
     def rows(self, members: np.ndarray) -> np.ndarray:
         """The places of the rows in a set."""
@@ -200,6 +220,17 @@ class RowSets:
         bits = np.flatnonzero(_flags(members.take(words)))
         return words.take(bits >> 6) << 6 | bits & 63
 
+    def owners(self, disjoint: list[np.ndarray]) -> np.ndarray:
+        """The number of the set that holds each row, else 0. Each binary digit of it is a union of sets."""
+        numbers = np.zeros(64 * len(self._all), np.min_scalar_type(len(disjoint)))
+        for digit in reversed(range(len(disjoint).bit_length())):
+            union = np.zeros_like(self._all)
+            for number, members in enumerate(disjoint):
+                if number >> digit & 1:
+                    union |= members
+            numbers += numbers + _flags(union)
+        return numbers[: self.size]
+
     def overlaps(self, members: np.ndarray, indicators: list[int]) -> np.ndarray:
         """(indicator, word, bits) for the rows of a set that have one of the indicators."""
         entries = np.concatenate([self._entries[indicator] for indicator in indicators])
@@ -228,6 +259,15 @@ def _tried_codes(
             return
 
 
+def _paths_to(ends: np.ndarray, lefts: np.ndarray) -> np.ndarray:
+    """Flag some nodes and their ancestors, in a tree where each right child follows its left one."""
+    parents, on_path, splits = np.zeros(len(lefts), int), np.zeros(len(lefts), bool), np.flatnonzero(lefts >= 0)
+    parents[lefts[splits]] = parents[lefts[splits] + 1] = splits
+    while not on_path[ends].all():
+        on_path[ends], ends = True, parents[ends]
+    return on_path
+
+
 def code_counts(
     sets: RowSets,
     labels: np.ndarray,
@@ -240,7 +280,7 @@ def code_counts(
     bootstrap: bool,
     seed: tuple[int, ...],
 ) -> dict[str, np.ndarray]:
-    """Count the classes of coded rows per open node and tried code, touching only rows that have such a code.
+    """Count the classes of coded rows per open node and tried code, following only drawn rows towards such nodes.
 
     Code -1 stands for a whole node: the root's rows are counted, and any other node repeats its known totals.
     A row's lot and the seed fix how often it is drawn, and the seed which features a node tries, so all tasks
@@ -252,25 +292,24 @@ def code_counts(
     choices = np.where(is_number, subsets, subsets + len(features) - width)
     numbers_tried, slot = is_number.sum(axis=1), np.cumsum(is_open) - 1
     scrambler = np.random.default_rng([*seed, 0]).integers(2**64, dtype=np.uint64) | np.uint64(1)
+    outcomes = (lots * scrambler >> 48).astype(np.uint16)
 
     def classes(rows: np.ndarray, groups: np.ndarray, count: int) -> np.ndarray:
-        draws = _DRAWS.take((lots.take(rows) * scrambler >> 48).view(np.int64)) if bootstrap else None
-        return np.bincount(2 * groups + labels.take(rows), draws, 2 * count).reshape(-1, 2)
+        draws = _DRAWS.take(outcomes.take(rows)) if bootstrap else None
+        return np.bincount(2 * groups.astype(int, copy=False) + labels.take(rows), draws, 2 * count).reshape(-1, 2)
 
     known = np.column_stack([nodes["cold"][opened], nodes["hot"][opened]])
     keys, counts = [opened * span], [known if depth else classes(np.arange(sets.size), np.zeros(sets.size, int), 1)]
     overlaps, bins = {}, np.searchsorted(features, numeric)
     lefts = np.where(nodes["high"] < 0, -1, nodes["left"])
-    heavy, rows, at = sets.descend(lefts, lefts + 1, nodes["input"], nodes["low"].copy(), nodes["cold"] + nodes["hot"])
-    waiting = np.flatnonzero(is_open.take(at))
-    found = _tried_codes(sets, rows.take(waiting), slot.take(at.take(waiting)), choices, span)
+    shape = lefts, lefts + 1, nodes["input"], nodes["low"].astype(sets.numbers.dtype), nodes["cold"] + nodes["hot"]
+    heavy, rows, at = sets.descend(*shape, outcomes >= _FIRST_DRAWN if bootstrap else None, _paths_to(opened, lefts))
+    found = _tried_codes(sets, rows, slot.take(at), choices, span)
     rows, slots, codes = map(np.concatenate, zip(*found))
     pairs, groups = np.unique(opened.take(slots) * span + 1 + codes, return_inverse=True)
     keys.append(pairs)
     counts.append(classes(rows, groups, len(pairs)))
     for node, members in heavy.items():
-        if not is_open[node]:
-            continue
         numbers, chosen = numbers_tried[slot[node]], choices[slot[node]]
         if numbers < len(chosen):
             overlaps[node] = sets.overlaps(members, chosen[numbers:].tolist())
@@ -294,13 +333,12 @@ def code_counts(
 
 def forest_votes(sets: RowSets, forest: list[dict[str, np.ndarray]]) -> np.ndarray:
     """Each row's hotspot probability. A node's ``shares`` hold the cold as real and the hot as imaginary part."""
-    votes, leaves = np.zeros(sets.size, complex), np.zeros(sets.size, int)
+    votes = np.zeros(sets.size, complex)
     for tree in forest:
         heavy, rows, at = sets.descend(tree["left"], tree["right"], tree["input"], tree["low"], tree["weight"])
-        leaves[rows] = at
-        rows, at = _listed({leaf: _filled_words(members) for leaf, members in heavy.items()})
-        leaves[rows] = at
-        votes += tree["shares"].take(leaves)
+        shares = tree["shares"].take([*heavy, 0]).take(sets.owners(list(heavy.values())))
+        shares[rows] = tree["shares"].take(at)
+        votes += shares
     return votes.imag / (votes.real + votes.imag)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "null", "None", "NaN", "nan")
 
 # A plain cast would also accept "1d", "0x1p3" and "Infinity".
-_DECIMAL = r"\A *[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)? *\z"
+_DECIMAL = r"\A *+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+ *+\z"
 
 _WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
 
@@ -33,10 +33,11 @@ def null_if_missing(name: str) -> Column:
 
 
 def to_number(name: str) -> Column:
-    """The finite double that decimal text spells, else null."""
-    value = f"try_cast(if({quoted(name)} RLIKE r'{_DECIMAL}', {quoted(name)}, NULL) AS double)"
-    # Adding zero times the value changes only an overflow to infinity, which becomes NaN.
-    return F.expr(f"nanvl({value} + {value} * 0, NULL)")
+    """The finite double that decimal text spells, else null. A double is not spelled out first."""
+    text = quoted(name)
+    value = f"try_cast(if(typeof({text}) = 'double' OR {text} RLIKE r'{_DECIMAL}', {text}, NULL) AS double)"
+    # The remainder changes only an overflow to infinity, which becomes NaN, and reads the text just once.
+    return F.expr(f"nanvl({value} % double('Infinity'), NULL)")
 
 
 def strip(text: Column | str) -> Column:

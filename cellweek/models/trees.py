@@ -121,11 +121,12 @@ class CodedRows:
 def _count_level(rows: CodedRows, level: Broadcast, tried: int, bootstrap: bool, seed: int, depth: int) -> DataFrame:
     """Each task's class counts per tree, open node and tried code. Code -1 stands for the whole node."""
     numeric, features = len(rows.thresholds), rows.features
+    narrow = np.min_scalar_type(len(features))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks = [
             (
-                np.frombuffer(block["codes"], np.int32).reshape(len(block["labels"]), -1),
+                np.frombuffer(block["codes"], np.int32).astype(narrow).reshape(len(block["labels"]), -1),
                 np.frombuffer(block["labels"], np.int8),
                 np.frombuffer(block["lots"], np.uint64),
             )

@@ -17,13 +17,15 @@ def with_problems(table: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     found = [
         F.struct(
             F.lit(field).alias("field"),
-            reason.alias("reason"),
+            F.get("problems", at).alias("reason"),
             F.col(field).cast("string").alias("raw_value"),
         )
-        for field, reason in rules.items()
+        for at, field in enumerate(rules)
     ]
-    checked = evaluate_once(table.withColumn("problems", F.array(*found)), "problems")
-    return checked.withColumn("problems", F.filter("problems", lambda it: it["reason"].isNotNull()))
+    reasons = evaluate_once(table.withColumn("problems", F.array(*rules.values())), "problems")
+    # Most rows have no reason at all, and are spared a description of every field.
+    described = F.when(F.array_max("problems").isNull(), F.array()).otherwise(F.array(*found))
+    return reasons.withColumn("problems", F.filter(described, lambda it: it["reason"].isNotNull()))
 
 
 def sound(reviewed: DataFrame) -> DataFrame:

@@ -13,12 +13,11 @@ from pyspark.sql import functions as F
 from cellweek.errors import ValidationError
 from cellweek.functions.dates import log_time
 from cellweek.operators import predictions
+from cellweek.operators.frames import stack_tables
 from cellweek.operators.requests import RECORD_COLUMNS
 from cellweek.operators.rules import refused, sound
 from cellweek.plans import derived
-from cellweek.plans.lineage import Lineage
-from cellweek.plans.scoring import request_log, score_form_requests
-from cellweek.plans.training import serving_model
+from cellweek.plans.scoring import request_log, serve_form_requests
 from cellweek.session import side_by_side
 from cellweek.sources.csv_files import read_csv, with_file_positions
 from cellweek.sources.inputs import read_table
@@ -184,21 +183,29 @@ def serve_and_review_predictions(
     A record's ``origin`` is 'request' or 'history'; ``earlier=False`` leaves out the latter.
     """
     workspace = Workspace(spark, out_dir)
-    model = serving_model(Lineage(workspace, data_dir), model_dir)
-    score_form_requests(spark, data_dir, workspace.path, model.folder.path)
-    records = predictions.with_origin(request_log(workspace).read(), "request", "request_id")
-    if earlier:
-        history = read_table(spark, data_dir, "prediction_history")
-        records = records.unionByName(predictions.with_origin(history, "history", "log_id"))
-    # Every panel, the search and the export read the records, which are therefore parsed only once.
-    records = materialize(records)
-
     key = ["origin", "source_id"]
-    headline = _refresh_dashboard(workspace, "review", records, "key")
-    matches = predictions.filter_history(records, label, area, probability, dates, "key")
-    found = workspace.table("review/search").replace(matches.select("key.*", "position", *RECORD_COLUMNS))
-    ordered = records.orderBy(*predictions.newest_first("key")).select("key.*", *RECORD_COLUMNS)
-    exported = _export_in_order(workspace, "reviewed_predictions", ordered)
+
+    def served() -> DataFrame:
+        serve_form_requests(workspace, data_dir, model_dir)
+        return predictions.with_origin(request_log(workspace).read(), "request", "request_id")
+
+    def history() -> DataFrame:
+        # Every panel, the search and the export read these records, whose text is therefore parsed only once.
+        stored = read_table(spark, data_dir, "prediction_history")
+        return materialize(predictions.with_origin(stored, "history", "log_id"))
+
+    records = stack_tables(side_by_side(spark, [served, history] if earlier else [served]))
+
+    def search() -> DataFrame:
+        matches = predictions.filter_history(records, label, area, probability, dates, "key")
+        return workspace.table("review/search").replace(matches.select("key.*", "position", *RECORD_COLUMNS))
+
+    def export() -> DataFrame:
+        ordered = records.orderBy(*predictions.newest_first("key")).select("key.*", *RECORD_COLUMNS)
+        return _export_in_order(workspace, "reviewed_predictions", ordered)
+
+    dashboard = partial(_refresh_dashboard, workspace, "review", records, "key")
+    headline, found, exported = side_by_side(spark, [dashboard, search, export])
     figures = ["total_predictions", "hotspot_predictions", "average_probability"]
     return exported.join(found.select(*key, F.lit(True).alias("found")), key, "left").select(
         *key,

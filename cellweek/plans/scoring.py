@@ -12,6 +12,7 @@ from cellweek.operators import predictions, requests
 from cellweek.operators.rules import enforce, refused, sound, violations
 from cellweek.plans.lineage import Lineage
 from cellweek.plans.training import saved_features, serving_model
+from cellweek.session import side_by_side
 from cellweek.sources.inputs import read_table
 from cellweek.sources.scratch import materialize
 from cellweek.sources.workspace import Table, Workspace, by_id_run
@@ -43,6 +44,23 @@ def _delivered_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "form_requests", requests.REQUEST_COLUMNS)
 
 
+def serve_form_requests(workspace: Workspace, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """``score_form_requests`` within a workspace. The requests are reviewed while the model is being obtained."""
+    delivered, log = _delivered_requests(workspace.spark, data_dir), request_log(workspace)
+    model, reviewed = side_by_side(
+        workspace.spark,
+        [
+            lambda: HotspotModel.load(serving_model(Lineage(workspace, data_dir), model_dir)),
+            lambda: materialize(requests.review_requests(log.unseen(delivered).distinct())),
+        ],
+    )
+    records = materialize(answer_requests(model, reviewed))
+    require_sound_records(records)
+    request_quarantine(workspace).append_new(refused(reviewed))
+    log.append(records)
+    return log.read_near(delivered).join(delivered.select("request_id").distinct(), "request_id", "left_semi")
+
+
 def score_hotspots(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
@@ -60,15 +78,7 @@ def score_form_requests(
 
     A request that is in the log already is not scored again; its logged answer is returned.
     """
-    workspace = Workspace(spark, out_dir)
-    delivered, log = _delivered_requests(spark, data_dir), request_log(workspace)
-    model = HotspotModel.load(serving_model(Lineage(workspace, data_dir), model_dir))
-    reviewed = materialize(requests.review_requests(log.unseen(delivered).distinct()))
-    records = materialize(answer_requests(model, reviewed))
-    require_sound_records(records)
-    request_quarantine(workspace).append_new(refused(reviewed))
-    log.append(records)
-    return log.read_near(delivered).join(delivered.select("request_id").distinct(), "request_id", "left_semi")
+    return serve_form_requests(Workspace(spark, out_dir), data_dir, model_dir)
 
 
 def union_history(

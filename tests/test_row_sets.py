@@ -75,6 +75,43 @@ def test_light_nodes_are_counted_exactly_without_a_set_each():
     assert found == Counter(entry for entry in entries if is_open[entry[0]] and entry[1] < len(FEATURES))
 
 
+def count_in_a_bushy_tree(is_open_every):
+    """Check a bootstrap sample's counts, and return the rows that were followed and those that matter."""
+    bins, codes, labels, lots = coded_rows(50_000)
+    codes = trees.BINS + codes % 5
+    nodes, leaves = bushy_tree(bins, codes, 8)
+    is_open = (nodes["high"] < 0) & (np.arange(len(nodes)) % is_open_every == 0)
+    sets, found = kernels.RowSets(bins[None], codes[None], len(FEATURES)), Counter()
+    with patch.object(sets, "descend", wraps=sets.descend) as descent:
+        counts = kernels.code_counts(sets, labels, lots, nodes, is_open, 8, FEATURES, 1 + INDICATORS, True, (42, 0))
+    for node, code, cold, hot in zip(*counts.values()):
+        if code >= 0:
+            found.update({(node, code, 0): cold, (node, code, 1): hot})
+    scrambler = np.random.default_rng([42, 0, 0]).integers(2**64, dtype=np.uint64) | np.uint64(1)
+    drawn = np.arange(len(lots)).repeat(kernels._DRAWS[lots * scrambler >> 48] * is_open[leaves])
+    assert found == Counter((leaves[row], column[row], labels[row]) for column in (bins, codes) for row in drawn)
+    heavy, listed, _ = sets.descend(*descent.call_args.args)
+    return sorted(np.concatenate([listed, *map(sets.rows, heavy.values())])), sorted(set(drawn))
+
+
+@pytest.mark.parametrize("is_open_every", [1, 3])
+def test_a_level_follows_only_the_drawn_rows_of_open_nodes(is_open_every):
+    followed, needed = count_in_a_bushy_tree(is_open_every)
+    assert np.array_equal(followed, needed)
+
+
+def test_codes_of_one_byte_are_counted_like_wide_ones():
+    bins, codes, labels, lots = coded_rows(5000)
+    features = np.r_[np.arange(7).repeat(trees.BINS), 7 + np.arange(30)]
+    numbers, indicators = bins + trees.BINS * np.arange(7)[:, None], 7 * trees.BINS + codes[None] % 31
+
+    def counts(kind):
+        sets, root = kernels.RowSets(numbers.astype(kind), indicators.astype(kind), 254), trees._leaves(0, [0], [0])
+        return kernels.code_counts(sets, labels, lots, root, np.array([True]), 0, features, 37, True, (42, 0))
+
+    np.testing.assert_equal(counts(np.uint8), counts(int))
+
+
 def vote_with_a_bushy_tree(count):
     """Check the votes for so many rows against their leaves, and return how many splits worked on sets."""
     bins, codes, _, _ = coded_rows(count)

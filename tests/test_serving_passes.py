@@ -1,5 +1,12 @@
 """The serving jobs parse and check each row once."""
 
+from threading import Barrier
+from unittest.mock import patch
+
+import pytest
+
+from cellweek.functions.dates import log_time
+from cellweek.functions.text import to_number
 from cellweek.operators.requests import review_calls
 from cellweek.plans import predictions, scoring
 from tests.support import plans_run
@@ -26,3 +33,53 @@ def test_the_keys_of_a_call_are_compared_once_per_fault(spark):
 def test_a_review_reads_the_earlier_history_once(spark, small_data, out_dir, trained):
     plans = plans_of(predictions.serve_and_review_predictions, spark, small_data, out_dir, trained)
     assert sum("prediction_history.parquet" in plan for plan in plans) == 1
+
+
+def test_a_review_makes_no_copy_of_the_request_log(spark, small_data, out_dir, trained):
+    with patch.object(predictions, "materialize", wraps=predictions.materialize) as stored:
+        plans_of(predictions.serve_and_review_predictions, spark, small_data, out_dir, trained)
+    copied = [file for call in stored.call_args_list for file in call.args[0].inputFiles()]
+    assert copied and not any("/tables/request_log/" in file for file in copied)
+
+
+def test_requests_are_reviewed_while_the_model_is_obtained(spark, small_data, out_dir, trained):
+    both_begun = Barrier(2, timeout=20)
+
+    def meeting(module, name):
+        step = getattr(module, name)
+
+        def once_both_have_begun(*arguments):
+            both_begun.wait()
+            return step(*arguments)
+
+        return patch.object(module, name, once_both_have_begun)
+
+    with meeting(scoring, "serving_model"), meeting(scoring.requests, "review_requests"):
+        plans_of(scoring.score_form_requests, spark, small_data, out_dir, trained)
+
+
+def optimized(rows):
+    return rows._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_number_is_matched_and_cast_once(spark, tmp_path):
+    spark.range(3).selectExpr("string(id) AS text").write.parquet(path := str(tmp_path / "texts"))
+    plan = optimized(spark.read.parquet(path).select(to_number("text").alias("number")))
+    assert (plan.count("RLIKE"), plan.count("try_cast")) == (1, 1)
+
+
+@pytest.mark.parametrize(
+    ("read", "kind", "texts"),
+    [
+        (to_number, "double", ["0.1", "-0.0", "4.9e-324", "-1.7976931348623157e308", "NaN", "Infinity", "-Infinity"]),
+        (log_time, "timestamp_ntz", ["2024-03-10 02:30:00", "1969-12-31 23:59:59.5", "2024-01-01 00:00:00.000001"]),
+        (log_time, "timestamp_ntz", ["0001-01-01", "9999-12-31 23:59:59", "0000-12-31", "+10000-01-01", "-0001-01-01"]),
+    ],
+)
+def test_typed_values_are_read_like_their_text_without_being_spelled_out(spark, tmp_path, read, kind, texts):
+    values = spark.createDataFrame([(text,) for text in [*texts, None]], "text string")
+    values.selectExpr(f"cast(text AS {kind}) AS value").write.parquet(path := str(tmp_path / "values"))
+    both = spark.read.parquet(path).selectExpr("value", "string(value) AS text")
+    assert "RLIKE" not in optimized(both.select(read("value").alias("read")))
+    typed, spelled = zip(*both.select(read("value").cast("string"), read("text").cast("string")).collect())
+    assert typed == spelled and any(typed)
