refresh_feature_table: profile a load without sorting whole splits

Symptom: Profiling a large load spills, and more shuffle partitions do not help.
Evidence: The six most-frequent-value aggregates fall back to sorting every row of a task's input split, which Spark leaves out of peak memory. On 3 million reports their map stage took 5 of 25 JVM CPU seconds.
Fix: Send ordinary cell-weeks as rows and only crowded ones as frequencies, as a full rebuild does, so that a sort holds one shuffle partition.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1189 -> 1189 s, shuffle 6.00 -> 5.32 GB, spill 0.09 -> 0.00 GB, read 2.75 -> 2.90 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 839 -> 235 MB; at 6 GB of input CPU 5402 -> 5221 s, shuffle 40.33 -> 36.37 GB, spill 7.90 -> 0.00 GB, read 16.68 -> 17.56 GB, longest task 60 -> 37 s, peak JVM execution memory of a task 973 -> 512 MB; with hot keys, at 1 GB of input CPU 1217 -> 1160 s, shuffle 6.00 -> 5.32 GB, spill 0.09 -> 0.00 GB, read 2.75 -> 2.90 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 839 -> 235 MB.

@@ -7,14 +7,20 @@ from pyspark.sql import functions as F
 
 from cellweek.errors import ValidationError
 from cellweek.operators import amendments, cleaning, hotspots, increments
-from cellweek.operators.features import FEATURE_COLUMNS, PROFILE_SOURCES, cell_week_profiles
+from cellweek.operators.features import (
+    CROWD_SAMPLE,
+    FEATURE_COLUMNS,
+    PROFILE_SOURCES,
+    cell_week_profiles,
+    crowded_cell_weeks,
+)
 from cellweek.operators.frames import require_columns
 from cellweek.operators.rules import refused, sound
 from cellweek.plans import derived
 from cellweek.sources.inputs import files_version, read_reports, read_table, reports_version, small_table
 from cellweek.sources.scratch import materialize
 from cellweek.sources.workspace import BY_MONTH, Table, Workspace
-from cellweek.spec import CELL_WEEK, REPORT_FIELDS
+from cellweek.spec import CELL_WEEK, REPORT_FIELDS, SEED
 
 
 def record_amendments(workspace: Workspace, data_dir: str) -> Table:
@@ -124,11 +130,15 @@ class FeatureStore:
             self._update_features(loads[number])
 
     def _update_profiles(self, load: str, earlier_loads: list[str]) -> None:
-        affected = self.incidents.read_batches(load).where(F.isnotnull("week_start"))
+        arrived = self.incidents.read_batches(load).where(F.isnotnull("week_start"))
+        affected = nearby = arrived
         if earlier_loads:
-            earlier = self.incidents.read_batches(*earlier_loads, near=affected)
-            affected = increments.with_earlier_incidents(affected, earlier, self.profiles.read())
-        self.profiles.upsert(cell_week_profiles(affected), load)
+            earlier = self.incidents.read_batches(*earlier_loads, near=arrived)
+            affected = increments.with_earlier_incidents(arrived, earlier, self.profiles.read())
+            nearby = arrived.unionByName(earlier)
+        # To pack frequencies for all cell-weeks, and not just the crowded ones, a task must sort all that it reads.
+        crowded = crowded_cell_weeks(nearby.sample(CROWD_SAMPLE, SEED))
+        self.profiles.upsert(cell_week_profiles(affected, crowded), load)
 
     def _update_features(self, load: str) -> None:
         profiles = self.profiles.read()
