refresh_feature_table: write receipts without shuffling or sorting them

Symptom: One task of a load's write holds several times the memory of any other, and spills on large loads.
Evidence: Receipts were padded to the width of an incident and shuffled with them. They compress so well that 1.5 million went to one task, whose sort took 268 MB on 3 million reports.
Fix: Write the receipts straight into their own part, under the same marker as the load's incidents, so that a load is still stored whole or not at all.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1189 -> 1189 s, shuffle 6.00 -> 5.32 GB, spill 0.09 -> 0.00 GB, read 2.75 -> 2.90 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 839 -> 235 MB; at 6 GB of input CPU 5402 -> 5221 s, shuffle 40.33 -> 36.37 GB, spill 7.90 -> 0.00 GB, read 16.68 -> 17.56 GB, longest task 60 -> 37 s, peak JVM execution memory of a task 973 -> 512 MB; with hot keys, at 1 GB of input CPU 1217 -> 1160 s, shuffle 6.00 -> 5.32 GB, spill 0.09 -> 0.00 GB, read 2.75 -> 2.90 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 839 -> 235 MB.

@@ -119,7 +119,7 @@ class FeatureStore:
     def apply(self, load: str, raw: DataFrame) -> None:
         """Take in a load's reports unless that name was applied before, and update the features."""
         placed = hotspots.in_cell_weeks(cleaning.clean_incidents(raw)).select(*PROFILE_SOURCES)
-        self.incidents.append(placed.unionByName(raw.select("row_id"), allowMissingColumns=True), load)
+        self.incidents.append(placed, load, keyless=raw.select("row_id"))
         self.catch_up()
 
     def catch_up(self) -> None:

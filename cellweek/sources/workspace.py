@@ -41,6 +41,9 @@ UPSERTS_BEFORE_REWRITE = 16
 
 _MARKER = re.compile(r"(?P<number>\d+)\.(?P<mode>replace|append|upsert|rewrite)(?:\.(?P<batch>.+))?")
 
+# The part of the rows whose key is null.
+_KEYLESS_PART = "none"
+
 # Ways to cut a table into parts. Each gives a bounded number, whatever the keys.
 BY_MONTH = "date_format(week_start, 'yyyy-MM')"
 BY_DISTRICT = "pmod(xxhash64(round(lat_grid, 1), round(lon_grid, 1)), 64)"
@@ -163,10 +166,14 @@ class Table(Output):
         path = self._write(rows, "replace", batch, partition_by)
         return self.spark.read.schema(rows.schema).parquet(path).select(*map(quoted, rows.columns))
 
-    def append(self, rows: DataFrame, batch: str = "") -> None:
-        """Add rows. A named batch that has been applied before is skipped."""
+    def append(self, rows: DataFrame, batch: str = "", keyless: DataFrame | None = None) -> None:
+        """Add rows. A named batch that has been applied before is skipped.
+
+        ``keyless`` are further rows of the same write. They lack the key, and any column that they lack reads
+        as null. As they all belong to one part, they go straight there, without being shuffled or sorted.
+        """
         if batch not in self.batches():
-            self._write(self._conformed(rows), "append", batch)
+            self._write(self._conformed(rows), "append", batch, (), keyless)
 
     def append_new(self, rows: DataFrame) -> None:
         """Add the rows whose key is not stored yet, so that offering a row again is harmless."""
@@ -182,17 +189,22 @@ class Table(Output):
         if crowded:
             self._write(self._combined(crowded), "rewrite" if self.part else "replace", "")
 
-    def _write(self, rows: DataFrame, mode: str, batch: str, partition_by: Sequence[str] = ()) -> str:
+    def _write(
+        self, rows: DataFrame, mode: str, batch: str, partition_by: Sequence[str] = (), keyless: DataFrame | None = None
+    ) -> str:
         description = {"key": self.key, "part": self.part, "schema": rows.schema.jsonValue()}
         if self.part:
             rows, partition_by = rows.withColumn("_part", self._part_name()).hint("rebalance", "_part"), ["_part"]
         with self.writing(mode, batch) as folder:
             rows.write.parquet(folder.path, partitionBy=list(partition_by) or None)
+            if keyless is not None:
+                home = folder / f"_part={_KEYLESS_PART}" if self.part else folder
+                keyless.write.parquet(home.path, mode="append")
             (folder / "_table.json").create(json.dumps(description))
         return folder.path
 
     def _part_name(self) -> Column:
-        return F.coalesce(F.expr(self.part).cast("string"), F.lit("none"))
+        return F.coalesce(F.expr(self.part).cast("string"), F.lit(_KEYLESS_PART))
 
     def _list_parts(self, write: Write) -> list[str]:
         if not self.part:

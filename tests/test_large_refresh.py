@@ -1,5 +1,6 @@
 """A refresh keeps what each task holds small, and its result stays that of a rebuild."""
 
+import re
 from datetime import date, datetime, timedelta
 from unittest.mock import patch
 
@@ -7,7 +8,9 @@ import pytest
 
 from cellweek.operators import features
 from cellweek.plans import maintenance, maintenance_sql
-from tests.support import assert_matches_sql, plans_run
+from cellweek.sources.inputs import read_reports
+from cellweek.sources.workspace import BY_MONTH, Workspace
+from tests.support import assert_matches_sql, assert_same_rows, plans_run
 from tests.tables import report, write_tables
 
 LATE = {"received_at": datetime(2024, 8, 1)}
@@ -40,3 +43,27 @@ def test_a_cell_week_that_two_loads_crowd_is_not_gathered_in_one_task(spark, odd
         refreshed = maintenance.refresh_feature_table(spark, odd_reports)
     assert sum("partial_mode" in plan for plan in plans) == 1
     assert_matches_sql(refreshed, odd_reports, maintenance_sql.REFRESHED_FEATURES)
+
+
+def test_every_report_gets_a_receipt_without_shuffle_or_sort(spark, odd_reports, out_dir):
+    with plans_run(spark) as plans:
+        maintenance.refresh_feature_table(spark, odd_reports, out_dir)
+    writes = [plan for plan in plans if re.search(r"Arguments: file:\S*/_part=none,", plan)]
+    assert len(writes) == 2 and not any("Exchange" in plan or "Sort" in plan for plan in writes)
+
+    store, raw = maintenance.FeatureStore(Workspace(spark, out_dir)), read_reports(spark, odd_reports)
+    receipts = store.incidents.read().where("week_start IS NULL")
+    assert_same_rows(receipts.select("row_id").collect(), raw.select("row_id").collect())
+    assert [row.row_id for row in store.unseen(raw).collect()] == [None]
+
+
+@pytest.mark.parametrize("part", [BY_MONTH, None])
+def test_keyless_rows_are_stored_with_the_others_or_not_at_all(spark, out_dir, part):
+    table = Workspace(spark, out_dir).table("rows", ["week_start"], part)
+    rows = spark.sql("SELECT date'2023-01-02' AS week_start, 1L AS id")
+    with pytest.raises(Exception, match="made-up crash"):
+        table.append(rows, "first", keyless=spark.sql("SELECT bigint(raise_error('made-up crash')) AS id"))
+    assert not table.exists()
+    for _ in range(2):
+        table.append(rows, "first", keyless=spark.range(2))
+    assert_same_rows(table.read().collect(), [(week(0), 1), (None, 0), (None, 1)])
