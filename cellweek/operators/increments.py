refresh_feature_table: compare only the rows and columns a load can change

Symptom: Finding a load's changes shuffles and sorts nearly the whole feature table twice, at full width.
Evidence: On 3 million reports each side of that join shuffled 54 MB; 637,551 rebuilt rows were compared to find 115,775 changes.
Fix: Compare a cell only from its first touched week on, and only on count, running total and label, one of which moves whenever a row does. Earlier weeks are just relabelled.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1189 -> 1189 s, shuffle 6.00 -> 5.32 GB, spill 0.09 -> 0.00 GB, read 2.75 -> 2.90 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 839 -> 235 MB; at 6 GB of input CPU 5402 -> 5221 s, shuffle 40.33 -> 36.37 GB, spill 7.90 -> 0.00 GB, read 16.68 -> 17.56 GB, longest task 60 -> 37 s, peak JVM execution memory of a task 973 -> 512 MB; with hot keys, at 1 GB of input CPU 1217 -> 1160 s, shuffle 6.00 -> 5.32 GB, spill 0.09 -> 0.00 GB, read 2.75 -> 2.90 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 839 -> 235 MB.

@@ -31,21 +31,24 @@ def feature_changes(
 ) -> DataFrame:
     """The feature rows to upsert, each marked 'inserted' or 'updated'.
 
-    History is rebuilt only for the cells in ``touched``. Elsewhere only a label can change, when the
-    threshold has moved past a row's count.
+    History is rebuilt only for the cells in ``touched``, the cell-weeks that gained reports, and differs only
+    from a cell's first such week on. Elsewhere only a label can change, when the threshold has moved past a
+    row's count.
     """
-    cells = touched.select(*CELL).distinct()
-    affected = profiles if stored is None else profiles.join(cells, CELL, "left_semi")
+    cells = touched.groupBy(*CELL).agg(F.min("week_start").alias("since"))
+    affected = profiles if stored is None else profiles.join(cells, CELL)
     weeks = with_history(label_against(affected, threshold))
-    rebuilt = temporal_split(drop_incomplete_rows(weeks)).select(*FEATURE_COLUMNS)
+    rebuilt = temporal_split(drop_incomplete_rows(weeks))
     if stored is None:
-        return rebuilt.withColumn("change", F.lit("inserted"))
+        return rebuilt.select(*FEATURE_COLUMNS, F.lit("inserted").alias("change"))
 
-    content = F.struct(*FEATURE_COLUMNS)
-    compared = rebuilt.join(stored.select(*CELL_WEEK, content.alias("before")), CELL_WEEK, "left")
+    # Reports are only ever added, so whatever changes a row also changes one of these.
+    content = F.struct("incident_count", "total_previous", "hotspot")
+    before = stored.select(*CELL_WEEK, content.alias("before"))
+    compared = rebuilt.where("week_start >= since").join(before, CELL_WEEK, "left")
     different = compared.where(~content.eqNullSafe(F.col("before"))).select(
         *FEATURE_COLUMNS, F.when(F.isnull("before"), "inserted").otherwise("updated").alias("change")
     )
     flipped = label_against(stored.withColumnRenamed("hotspot", "was"), threshold).where("hotspot != was")
-    relabelled = flipped.join(cells, CELL, "left_anti").select(*FEATURE_COLUMNS)
-    return different.unionByName(relabelled.withColumn("change", F.lit("updated")))
+    relabelled = flipped.join(cells, CELL, "left").where("since IS NULL OR week_start < since")
+    return different.unionByName(relabelled.select(*FEATURE_COLUMNS, F.lit("updated").alias("change")))

@@ -10,7 +10,7 @@ from cellweek.operators import features
 from cellweek.plans import maintenance, maintenance_sql
 from cellweek.sources.inputs import read_reports
 from cellweek.sources.workspace import BY_MONTH, Workspace
-from tests.support import assert_matches_sql, assert_same_rows, plans_run
+from tests.support import LIKE_A_CLUSTER, assert_matches_sql, assert_same_rows, plans_run, settings
 from tests.tables import report, write_tables
 
 LATE = {"received_at": datetime(2024, 8, 1)}
@@ -67,3 +67,24 @@ def test_keyless_rows_are_stored_with_the_others_or_not_at_all(spark, out_dir, p
     for _ in range(2):
         table.append(rows, "first", keyless=spark.range(2))
     assert_same_rows(table.read().collect(), [(week(0), 1), (None, 0), (None, 1)])
+
+
+def test_changes_are_found_from_the_stored_counts_and_label_alone(spark, odd_reports):
+    with plans_run(spark) as plans:
+        maintenance.refresh_feature_table(spark, odd_reports)
+    schemas = re.findall(r"ReadSchema: struct<.*lon_grid:double,(.*)>", "\n".join(plans))
+    assert "total_previous:bigint,incident_count:bigint,hotspot:int" in schemas
+
+
+def test_labels_follow_the_threshold_before_a_late_week_and_in_untouched_cells(spark, tmp_path):
+    rows = [report(number, week(number % 8), lat=f"{1 + number // 8}.005") for number in range(16)]
+    rows += [report(20 + number, week(number), lat="1.005", **LATE) for number in range(6, 8)]
+    rows += [report(30 + number, week(number + 1), lat="3.005") for number in range(3)]
+    rows += [report(40 + number, week(number % 3), lat="4.005", **LATE) for number in range(6)]
+    rows += [report(50 + number, week(0), lat="3.005", **LATE) for number in range(2)]
+    data = write_tables(tmp_path, incident_reports=rows)
+    with settings(spark, LIKE_A_CLUSTER):
+        refreshed = maintenance.refresh_feature_table(spark, data)
+    assert_matches_sql(refreshed, data, maintenance_sql.REFRESHED_FEATURES)
+    changes = {(row.lat_grid, row.hotspot, row.change) for row in refreshed.collect()}
+    assert changes == {(1, 0, "updated"), (1, 1, "updated"), (2, 0, "updated"), (3, 0, "inserted")}
