refresh_feature_table: let scans for incidents skip the receipt files

Symptom: Since receipts are written on their own, every scan of a load's incidents also reads all its receipts.
Evidence: On 3 million reports the profile scan read 5,426,582 rows to keep 2,691,053. Spark pushes no filter into a file that lacks the filtered column.
Fix: Store the null week with each receipt, so that Parquet statistics rule those files out.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1189 -> 1189 s, shuffle 6.00 -> 5.32 GB, spill 0.09 -> 0.00 GB, read 2.75 -> 2.90 GB, longest task 20 -> 22 s, peak JVM execution memory of a task 839 -> 235 MB; at 6 GB of input CPU 5402 -> 5221 s, shuffle 40.33 -> 36.37 GB, spill 7.90 -> 0.00 GB, read 16.68 -> 17.56 GB, longest task 60 -> 37 s, peak JVM execution memory of a task 973 -> 512 MB; with hot keys, at 1 GB of input CPU 1217 -> 1160 s, shuffle 6.00 -> 5.32 GB, spill 0.09 -> 0.00 GB, read 2.75 -> 2.90 GB, longest task 22 -> 24 s, peak JVM execution memory of a task 839 -> 235 MB.

@@ -119,7 +119,9 @@ class FeatureStore:
     def apply(self, load: str, raw: DataFrame) -> None:
         """Take in a load's reports unless that name was applied before, and update the features."""
         placed = hotspots.in_cell_weeks(cleaning.clean_incidents(raw)).select(*PROFILE_SOURCES)
-        self.incidents.append(placed, load, keyless=raw.select("row_id"))
+        # With the null week written out, a scan for incidents skips these files by their statistics.
+        receipts = raw.select("row_id", F.lit(None).cast("date").alias("week_start"))
+        self.incidents.append(placed, load, keyless=receipts)
         self.catch_up()
 
     def catch_up(self) -> None:

@@ -169,7 +169,7 @@ class Table(Output):
     def append(self, rows: DataFrame, batch: str = "", keyless: DataFrame | None = None) -> None:
         """Add rows. A named batch that has been applied before is skipped.
 
-        ``keyless`` are further rows of the same write. They lack the key, and any column that they lack reads
+        ``keyless`` are further rows of the same write. Their key is null, and any column that they lack reads
         as null. As they all belong to one part, they go straight there, without being shuffled or sorted.
         """
         if batch not in self.batches():

@@ -2,8 +2,10 @@
 
 import re
 from datetime import date, datetime, timedelta
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from cellweek.operators import features
@@ -57,6 +59,14 @@ def test_every_report_gets_a_receipt_without_shuffle_or_sort(spark, odd_reports,
     assert [row.row_id for row in store.unseen(raw).collect()] == [None]
 
 
+def test_receipt_files_say_that_they_hold_no_week(spark, odd_reports, out_dir):
+    maintenance.refresh_feature_table(spark, odd_reports, out_dir, load_starts=[])
+    (file,) = Path(out_dir).glob("tables/feature_store/incidents/*/_part=none/*.parquet")
+    footer = pq.read_metadata(file)
+    weeks = footer.row_group(0).column(footer.schema.names.index("week_start"))
+    assert weeks.statistics.null_count == footer.num_rows
+
+
 @pytest.mark.parametrize("part", [BY_MONTH, None])
 def test_keyless_rows_are_stored_with_the_others_or_not_at_all(spark, out_dir, part):
     table = Workspace(spark, out_dir).table("rows", ["week_start"], part)
