@@ -72,7 +72,13 @@ def stream_cell_week_counts(
     labelled = hotspots.label_against(counts, threshold).drop("threshold")
     workspace = Workspace(spark, out_dir)
     table = workspace.table("live/cell_weeks", CELL_WEEK, BY_MONTH)
-    run_stream(labelled, workspace, "cell_weeks", table.upsert, "update", every)
+
+    def apply_batch(changed: DataFrame, batch: str) -> None:
+        # A stream with state runs without adaptive execution, and so ignores the table's hint to gather its parts.
+        # In ranges of the key each task writes to a month or a few, not to all, and a busy month is still shared.
+        table.upsert(changed.repartitionByRange(*CELL_WEEK), batch)
+
+    run_stream(labelled, workspace, "cell_weeks", apply_batch, "update", every)
     return table.read()
 
 

@@ -72,6 +72,32 @@ def test_one_very_late_report_does_not_make_a_batch_read_the_months_between(spar
     assert len(between) == 4
 
 
+def test_a_batch_of_counts_writes_about_one_file_per_month(spark, small_data, out_dir):
+    reports.stream_cell_week_counts(spark, small_data, out_dir)
+    files = list(Path(out_dir).glob("tables/live/cell_weeks/*/_part=*/*.parquet"))
+    months, tasks = {file.parent for file in files}, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks < len(months) <= len(files) < len(months) + tasks
+
+
+def test_the_counts_of_one_busy_week_are_written_by_all_tasks(spark, tmp_path, out_dir):
+    inbox = write_tables(tmp_path / "inbox", incident_reports=[report(at, lat=f"{at}.005") for at in range(80)])
+    reports.stream_cell_week_counts(spark, inbox, out_dir)
+    files = list(Path(out_dir).glob("tables/live/cell_weeks/*/_part=2023-02/*.parquet"))
+    assert len(files) == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_counts_pass_through_batches_without_usable_reports_and_count_repeats(spark, tmp_path, out_dir):
+    def counts_after(arrivals):
+        inbox = write_tables(tmp_path / "inbox", incident_reports=arrivals)
+        return [row[3:] for row in reports.stream_cell_week_counts(spark, inbox, out_dir).collect()]
+
+    unusable = [report(1, lat=None), report(2, date_occ=None)]
+    assert counts_after(unusable) == []
+    assert counts_after([report(3, category=None)] * 3) == [(3, "Unknown", 0)]
+    assert counts_after(unusable) == [(3, "Unknown", 0)]
+    assert counts_after([report(None)] * 3) == [(6, "THEFT", 1)]
+
+
 def test_a_stream_refuses_files_without_a_column(spark, small_data, tmp_path):
     read_reports(spark, small_data).drop("lat").write.parquet(str(tmp_path / "incident_reports.parquet"))
     with pytest.raises(ValidationError, match="lat"):
